@@ -17,8 +17,8 @@ DELAY_QUANTILES = (0.5, 0.9, 0.99)
 
 # An estimated quantile is off by at most one part in this many of the sorted values.
 QUANTILE_ACCURACY = 10_000
-# The relative standard error of an estimated distinct count.
-DISTINCT_ERROR = 0.01
+# Distinct counts are exact up to 2**SKETCH_BITS; above, their standard error is under one percent.
+SKETCH_BITS = 14
 
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -100,6 +100,11 @@ def estimated_reporters(measurements: DataFrame) -> DataFrame:
     """
     return measurements.groupBy(floor_time("event_time", HOUR).alias("hour_start")).agg(
         F.count("*").alias("row_count"),
-        F.approx_count_distinct("facility_code", DISTINCT_ERROR).alias("approx_facilities"),
-        F.approx_count_distinct(F.xxhash64(*UNIT_KEY), DISTINCT_ERROR).alias("approx_units"),
+        _estimated_distinct("facility_code").alias("approx_facilities"),
+        _estimated_distinct(*UNIT_KEY).alias("approx_units"),
     )
+
+
+def _estimated_distinct(*columns: str) -> Column:
+    # Sketching the hash also counts blank codes, which a sketch of text would skip.
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), SKETCH_BITS))

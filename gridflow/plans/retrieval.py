@@ -12,6 +12,9 @@ from gridflow.sources import csv
 from gridflow.sources.service import Transport, send_requests
 from gridflow.sources.tables import Table
 
+# Requests that the service is asked to serve at once.
+CONNECTIONS = 8
+
 
 def catalogue_request(spark: SparkSession, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The one request for the list of facilities."""
@@ -36,7 +39,7 @@ def fetch(
     catalogues: Table,
     metrics: Table,
     selection: Selection = DEFAULT_SELECTION,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
 ) -> None:
     """Land the catalogue, and then the power and emissions of every facility in it."""
     land_answers(catalogue_request(catalogues.spark, selection), transport, token, catalogues)

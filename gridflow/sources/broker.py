@@ -30,9 +30,10 @@ FAILED = "failed"
 UNCONFIRMED = "unconfirmed"
 
 MESSAGES_PER_BLOCK = 20_000
+MQTT_PORT = 1883
 
 
-def mqtt_topic(host: str, name: str, port: int = 1883) -> Topic:
+def mqtt_topic(host: str, name: str, port: int = MQTT_PORT) -> Topic:
     """A topic of an MQTT broker, published to at quality of service 0. Executors need ``paho-mqtt``."""
 
     @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from contextlib import closing
@@ -21,9 +22,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -47,7 +51,10 @@ class Location:
         """What follows ``prefix`` in the names of the folder's entries that start with it."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+        # One text, "{path,path}", spares several calls into the JVM for each of possibly thousands of entries.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._hadoop_path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = re.findall(r"/([^/]+)(?:,[a-z0-9]+:|\}$)", listing)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def read_text(self) -> str:

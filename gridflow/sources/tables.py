@@ -46,7 +46,7 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Replace all rows. Like every write, it is skipped, returning False, if ``label`` was used before."""
         written = self._commit(REPLACE, rows, label)
-        self._commits.release(self._current_commits())
+        self._commits.release(self._needed_commits())
         return written
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
@@ -60,6 +60,14 @@ class Table:
         """Where the stream that feeds this table records how far it has read."""
         return f"{self.location.path}/_progress"
 
+    def superseded_paths(self) -> list[str]:
+        """Folders that hold no current rows. A job removes only those it wrote itself; expire the rest at will."""
+        history, needed = self._commits.history(), self._needed_commits()
+        return [self._commits.folder(commit).path for commit in history if commit not in needed]
+
+    def _needed_commits(self) -> set[Commit]:
+        return set(self._current_commits())
+
     def _current_commits(self) -> list[Commit]:
         history = self._commits.history()
         if not history:
@@ -111,8 +119,7 @@ class DailyTable(Table):
 
     def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
         """Like ``read``, with the partition column as the last column."""
-        commits = self._current_commits()
-        return self._scan_days(commits, days)
+        return self._scan_days(self._current_commits(), days)
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days into which rows fall. The calendar bounds their number."""
@@ -149,11 +156,15 @@ class DailyTable(Table):
 
     def _rewrite_days(self, rows: DataFrame, label: str | None) -> bool:
         written = self._commit(REWRITE, rows, label)
-        commits = self._current_commits()
-        holders = {commit for day in self._commits_by_day(commits).values() for commit in day}
-        self._commits.release({commits[0], commits[-1], *holders})
+        self._commits.release(self._needed_commits())
         return written
 
+    def _needed_commits(self) -> set[Commit]:
+        commits = self._current_commits()
+        # A replacement hides all earlier commits, and the newest labels guard against a retry.
+        needed = {commit for commit in commits if commit.mode == REPLACE or commit.number == commits[-1].number}
+        return needed.union(*self._commits_by_day(commits).values())
+
     def _commits_by_day(self, commits: Sequence[Commit]) -> dict[date, list[Commit]]:
         """The commits that hold each day's rows: its last rewrite and whatever was added after it."""
         holders: dict[date, list[Commit]] = {}
