@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridflow.functions.evaluation import ColumnOrName, as_column, let
-from gridflow.schemas import TEXT, as_text, record
+from gridflow.functions.numbers import parse_decimal
+from gridflow.schemas import NUMBER, TEXT, as_text, record
 
 _FRAME = "gridflow_frame_7c1e52d9"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
+# Read as text, a bare NaN or Infinity comes with quotes around it.
+_NON_FINITE = ("NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"')
 
 
 def parse_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
-    All leaves of ``schema`` must be text. A part of the document with another shape than declared
-    becomes null and leaves its neighbours intact. Only such documents take the slower second path.
+    The leaves of ``schema`` are text or doubles, and a double may come as numeric text. A part with
+    another shape than declared becomes null and leaves its neighbours intact. Only documents that
+    stray from the schema take the slower second path.
     """
     text = as_column(text)
-    as_declared = _parse_whole(text, schema)
-    if schema == as_text(schema):
-        return as_declared
     by_parts = let(_parse_whole(text, as_text(schema)), lambda fields: _parse_fields(fields, schema))
-    return F.coalesce(as_declared, by_parts)
+    return F.coalesce(_parse_whole(text, schema), by_parts)
 
 
 def object_keys(text: ColumnOrName) -> Column:
@@ -61,4 +62,7 @@ def _parse_part(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         elements = F.from_json(text, T.ArrayType(TEXT))
         return F.when(text.startswith("["), F.transform(elements, lambda e: _parse_part(e, data_type.elementType)))
+    if data_type == NUMBER:
+        non_finite = F.when(text.isin(*_NON_FINITE), F.btrim(text, F.lit('"')).try_cast("double"))
+        return non_finite.otherwise(parse_decimal(F.trim(text)))
     return text

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.evaluation import ColumnOrName, as_column
 from gridflow.functions.numbers import plain_decimal
+from gridflow.functions.text import fill
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -23,7 +24,7 @@ def point_fields(name: str) -> list[Column]:
 def point_wkt(geometry: ColumnOrName) -> Column:
     """A point as well-known text, such as ``POINT(151.0 -33.5)``."""
     geometry = as_column(geometry)
-    return F.concat(F.lit("POINT("), plain_decimal(geometry["x"]), F.lit(" "), plain_decimal(geometry["y"]), F.lit(")"))
+    return fill("POINT({x} {y})", x=plain_decimal(geometry["x"]), y=plain_decimal(geometry["y"]))
 
 
 def is_on_globe(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:

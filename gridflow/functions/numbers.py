@@ -73,8 +73,8 @@ def three_decimals(value: ColumnOrName) -> Column:
     fraction = size % 1.0
     thousandths = _nearest_thousandth(fraction)
     whole = size.try_cast("long") + (thousandths == 1000).cast("long")
-    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    exact = F.format_string("%s%d.%03d", sign, whole, thousandths % 1000)
+    sign = F.when(F.signum(value).cast("string").startswith("-"), "-").otherwise("")
+    exact = F.concat(sign, whole.cast("string"), F.lit("."), F.lpad((thousandths % 1000).cast("string"), 3, "0"))
     return F.when(size < 2.0**63, exact).when(is_finite(value), F.format_string("%.3f", value))
 
 

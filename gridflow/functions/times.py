@@ -35,7 +35,7 @@ def iso_text(instant: ColumnOrName, zone: timezone = MARKET_TIME) -> Column:
     clock = F.timestamp_add("MICROSECOND", local - fraction, F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.concat(
         F.replace(clock.cast("string"), F.lit(" "), F.lit("T")),
-        F.when(fraction > 0, F.format_string(".%06d", fraction)).otherwise(""),
+        F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise(""),
         F.lit(datetime(1970, 1, 1, tzinfo=zone).isoformat().removeprefix("1970-01-01T00:00:00")),
     )
 

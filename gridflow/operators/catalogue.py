@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.documents import parse_object
 from gridflow.functions.evaluation import with_parsed
-from gridflow.functions.numbers import parse_decimal
+from gridflow.functions.numbers import nan_to_null
 from gridflow.market import DEFAULT_SELECTION, METRICS, Selection
 from gridflow.schemas import CATALOGUE_BODY, CATALOGUE_RESPONSE
 
@@ -37,8 +37,8 @@ def last_entries(parsed: DataFrame) -> DataFrame:
         .select(
             "facility_code",
             F.col("entry.name").alias("facility_name"),
-            parse_decimal("entry.location.lat").alias("lat"),
-            parse_decimal("entry.location.lng").alias("lon"),
+            nan_to_null("entry.location.lat").alias("lat"),
+            nan_to_null("entry.location.lng").alias("lon"),
         )
     )
 

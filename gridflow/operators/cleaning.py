@@ -11,7 +11,7 @@ from gridflow.schemas import READING, READING_NUMBERS
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The raw rows among CSV records."""
-    return records.where(F.col("malformed_line").isNull()).select(*READING.names)
+    return records.where(F.col("malformed_line").isNull()).drop("malformed_line", "source_file")
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:
@@ -26,11 +26,13 @@ def as_records(raw: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """What belongs in quarantine, with a ``reason``: malformed lines, and times that are given but unreadable."""
-    unreadable = F.col("timestamp").isNotNull() & parse_instant("timestamp").isNull()
+    unreadable = F.col("timestamp").isNotNull() & F.col("event_time").isNull()
     reason = F.when(F.col("malformed_line").isNotNull(), "malformed_line").when(unreadable, "bad_time")
-    return records.select(
-        *READING.names, "malformed_line", F.col("source_file").cast("string"), reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return (
+        parse_times(records)
+        .select(*READING.names, "malformed_line", F.col("source_file").cast("string"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def blanks_as_null(raw: DataFrame) -> DataFrame:
@@ -50,21 +52,23 @@ def is_complete() -> Column:
     return complete
 
 
+def parse_times(raw: DataFrame) -> DataFrame:
+    """Add ``event_time``, null if unreadable, unless it is there. Jobs do this once, before they cache rows."""
+    return raw if "event_time" in raw.columns else with_parsed(raw, "event_time", parse_instant("timestamp"))
+
+
 def with_event_time(raw: DataFrame) -> DataFrame:
     """Put the instant ``event_time`` in the place of the ``timestamp`` text; rows without one are left out."""
-    return (
-        with_parsed(raw, "event_time", parse_instant("timestamp"))
-        .where(F.col("event_time").isNotNull())
-        .select(*("event_time" if name == "timestamp" else name for name in raw.columns))
-    )
+    columns = ("event_time" if name == "timestamp" else name for name in raw.columns if name != "event_time")
+    return parse_times(raw).where(F.col("event_time").isNotNull()).select(*columns)
 
 
 def clean(raw: DataFrame) -> DataFrame:
     """Complete rows with a readable time, exact repeats counted once.
 
-    Repeats are found before the time is parsed, so rows that only spell it differently all stay.
+    Repeats are compared by the time's text, so rows that only spell it differently all stay.
     """
-    return with_event_time(raw.select(*READING.names).where(is_complete()).distinct())
+    return with_event_time(raw.where(is_complete()).distinct())
 
 
 def cleaning_account(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.geo import is_on_globe
 from gridflow.functions.numbers import finite_or_null, is_finite, three_decimals
-from gridflow.functions.text import html_text, or_empty
+from gridflow.functions.text import fill, html_text, or_empty
 from gridflow.functions.times import iso_text
 from gridflow.operators.ordering import first_rows
 from gridflow.operators.status import display_order
@@ -31,8 +31,8 @@ PLACEHOLDER_ROWS = 300
 ZOOM = 5
 EMPTY_MAP_LAT, EMPTY_MAP_LON, EMPTY_MAP_ZOOM = -25.0, 134.0, 4
 NO_VALUE_LABEL = "Waiting for stream"
-TOOLTIP = "%s | %s"
-POPUP = "<b>%s</b><br>Facility code: %s<br>Unit code: %s<br>Latest time: %s<br>%s: %s"
+TOOLTIP = "{name} | {label}"
+POPUP = "<b>{name}</b><br>Facility code: {code}<br>Unit code: {unit}<br>Latest time: {time}<br>{metric}: {label}"
 
 
 def placeholders(facilities: DataFrame, count: int = PLACEHOLDER_ROWS) -> DataFrame:
@@ -64,17 +64,18 @@ def markers(status: DataFrame, *metrics: str) -> DataFrame:
     The popup is escaped HTML. The tooltip is plain text.
     """
     labels = F.array(*(_label(DISPLAY_METRICS[metric]) for metric in metrics))
-    popup_fields = [html_text(name) for name in ("facility_name", "facility_code", "unit_code")]
-    return (
-        status.where(is_finite("latitude", "longitude"))
-        .select("*", F.inline(labels))
-        .withColumns(
-            {
-                "tooltip": F.format_string(TOOLTIP, or_empty("facility_name"), "label"),
-                "popup_html": F.format_string(POPUP, *popup_fields, or_empty(iso_text("event_time")), "metric", "label"),
-            }
-        )
+    tooltip = fill(TOOLTIP, name=or_empty("facility_name"), label="label")
+    popup = fill(
+        POPUP,
+        name=html_text("facility_name"),
+        code=html_text("facility_code"),
+        unit=html_text("unit_code"),
+        time=or_empty(iso_text("event_time")),
+        metric="metric",
+        label="label",
     )
+    labelled = status.where(is_finite("latitude", "longitude")).select("*", F.inline(labels))
+    return labelled.withColumns({"tooltip": tooltip, "popup_html": popup})
 
 
 def _label(metric: DisplayMetric) -> Column:

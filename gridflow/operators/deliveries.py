@@ -9,7 +9,7 @@ from gridflow.functions.times import calendar_day, micros, period_number, second
 from gridflow.market import HOUR
 from gridflow.operators.model import unit_rows
 from gridflow.operators.status import dated_rows
-from gridflow.schemas import LOG, NUMBER, READING_KEY, STATUS_COLUMNS
+from gridflow.schemas import READING_KEY, STATUS_COLUMNS
 
 # One lost five-minute reading does not end a session.
 SESSION_GAP = timedelta(minutes=10)
@@ -79,13 +79,18 @@ def lateness(log: DataFrame) -> DataFrame:
 
 
 def drop_replays(log: DataFrame) -> DataFrame:
-    """Each distinct reading once. On a stream there is no watermark, as a replay may come at any time."""
-    # Stream state compares bytes, so equal numbers must have equal bits: one NaN, and no negative zero.
-    identity = (
-        (F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) if LOG[name].dataType == NUMBER else F.col(name)).alias(name)
-        for name in STATUS_COLUMNS
+    """Each distinct reading once; on a stream, in update mode, in the batch that first brings it.
+
+    On a stream ``dropDuplicates`` would send all copies of a reading to one task. An aggregate
+    combines them first. It remembers the time of the first batch, which a repeated batch keeps.
+    """
+    return (
+        log.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*STATUS_COLUMNS)
+        .agg(F.min("batch_time").alias("first_seen"))
+        .where(F.col("first_seen") == F.current_timestamp())
+        .drop("first_seen")
     )
-    return log.select(*STATUS_COLUMNS, F.struct(*identity).alias("identity")).dropDuplicates(["identity"]).drop("identity")
 
 
 def reporting_spans(log: DataFrame) -> DataFrame:

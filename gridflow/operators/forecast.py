@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridflow.execution import checkpointed
 from gridflow.functions.numbers import finite_or_null, is_finite
 from gridflow.market import SLOT
-from gridflow.operators.series import in_day_blocks, power_before
+from gridflow.operators.series import in_blocks, power_before
 from gridflow.schemas import READING_KEY
 
 logger = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ class Backtest:
 def movements(readings: DataFrame) -> DataFrame:
     """Readings that follow another by one slot, with ``previous_mw``, ``change`` and ``regime`` from before them."""
     earlier = {f"back_{slots}": power_before(slots * SLOT) for slots in (1, 2, 3)}
-    rows = in_day_blocks(readings, 3 * SLOT).withColumns(earlier)
+    rows = in_blocks(readings, 3 * SLOT).withColumns(earlier)
     last, second, third = map(F.col, earlier)
     step, step_before = last - second, second - third
 

@@ -8,22 +8,19 @@ from pyspark.sql import functions as F
 from gridflow.functions.documents import object_keys, parse_object
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.geo import point
-from gridflow.functions.numbers import is_finite, parse_decimal
+from gridflow.functions.numbers import is_finite
 from gridflow.functions.text import decode_utf8
 from gridflow.functions.times import iso_text, parse_instant
 from gridflow.market import MARKET_TIME
 from gridflow.operators.cleaning import is_complete, with_event_time
 from gridflow.operators.ordering import first_rows, number_rows, sort_evenly
-from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING, READING_NUMBERS, as_text
+from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING, READING_NUMBERS
 
 EVENT_ORDER = ("event_time", "facility_code", "unit_code", "facility_name", "power_mw", "emissions_t", "lat", "lon")
 
 # Up to this cap, the first messages are picked without sorting the others.
 _SMALL_CAP = 100_000
 
-# Spark's JSON reader hands a bare NaN or Infinity over as text in quotes.
-_NON_FINITE = ("NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"')
-
 
 def publishable(raw: DataFrame) -> DataFrame:
     """Raw rows that make a message: all fields present, finite numbers and a readable time. Repeats stay."""
@@ -69,32 +66,23 @@ def payload_texts(deliveries: DataFrame) -> DataFrame:
 
 
 def decode(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's typed ``message``, and the first ``reason`` to refuse it, if any."""
-    fields, message = F.col("fields"), F.col("message")
-    typed = F.struct(
-        *(fields[name].alias(name) for name in ("facility_name", "facility_code", "unit_code")),
-        *(_message_number(fields[name]).alias(name) for name in READING_NUMBERS),
-        parse_instant(fields["timestamp"]).alias("event_time"),
-    )
-    # A null field is either absent or an explicit null; only then are the keys looked at.
-    has_null = _any_null(fields, MESSAGE_KEYS)
-    lacks_key = F.when(has_null, F.size(F.array_except(F.lit(list(MESSAGE_KEYS)), object_keys("text"))) > 0)
+    """Add each delivery's typed ``message`` and ``event_time``, and the first ``reason`` to refuse it, if any."""
+    message = F.col("message")
+    # A null field may be absent or merely null; only then are the keys looked at.
+    missing_keys = F.array_except(F.lit(list(MESSAGE_KEYS)), object_keys("text"))
     reason = (
         F.when(F.col("text").isNull(), "bad_utf8")
-        .when(fields.isNull(), "bad_json")
-        .when(lacks_key, "missing_key")
+        .when(message.isNull(), "bad_json")
+        .when(_any_null(message, MESSAGE_KEYS) & (F.size(missing_keys) > 0), "missing_key")
         .when(_any_null(message, READING_NUMBERS), "bad_number")
-        .when(fields["timestamp"].isNotNull() & message["event_time"].isNull(), "bad_time")
+        .when(message["timestamp"].isNotNull() & F.col("event_time").isNull(), "bad_time")
     )
     decoded = deliveries.withColumn("text", decode_utf8("payload"))
-    decoded = with_parsed(decoded, "fields", parse_object("text", as_text(READING)))
-    return with_parsed(decoded, "message", typed).select(*DELIVERY.names, "message", reason.alias("reason"))
-
-
-def _message_number(text: Column) -> Column:
-    return F.when(text.isin(*_NON_FINITE), F.btrim(text, F.lit('"')).try_cast("double")).otherwise(
-        parse_decimal(F.trim(text))
-    )
+    decoded = with_parsed(decoded, "message", parse_object("text", READING))
+    decoded = with_parsed(decoded, "event_time", parse_instant(message["timestamp"]))
+    # Only refused payloads are needed later; the others would double the size of a cached batch.
+    refused_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return decoded.withColumn("reason", reason).withColumn("payload", refused_payload).drop("text")
 
 
 def _any_null(struct: Column, names: tuple[str, ...]) -> Column:
@@ -105,7 +93,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
     """Accepted deliveries as log rows."""
     return (
         decoded.where(F.col("reason").isNull())
-        .select("delivered_at", "message.*", point("message.lon", "message.lat").alias("geometry"))
+        .select("delivered_at", "event_time", "message.*", point("message.lon", "message.lat").alias("geometry"))
         .withColumnsRenamed({"delivered_at": "received_at", "lat": "latitude", "lon": "longitude"})
         .select(*LOG.names)
     )
@@ -113,7 +101,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Refused deliveries with their original bytes and the reason."""
-    return decoded.where(F.col("reason").isNotNull()).drop("message")
+    return decoded.where(F.col("reason").isNotNull()).select(*DELIVERY.names, "reason")
 
 
 def verdict_counts() -> list[Column]:

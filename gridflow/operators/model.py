@@ -45,7 +45,7 @@ def units(raw: DataFrame) -> DataFrame:
 
 def measurements(raw: DataFrame) -> DataFrame:
     """One typed row per raw row with both codes and a readable time. Repeats and missing measures stay."""
-    timed = with_event_time(unit_rows(raw, "timestamp", *MEASURES))
+    timed = unit_rows(with_event_time(raw), "event_time", *MEASURES)
     return timed.select("event_time", *UNIT_KEY, *(nan_to_null(name).alias(name) for name in MEASURES))
 
 
@@ -56,7 +56,7 @@ def one_per_instant(rows: DataFrame, *precedence: str) -> DataFrame:
 
 def usable_measurements(raw: DataFrame) -> DataFrame:
     """Measurements in which both measures are finite."""
-    return with_event_time(unit_rows(raw.where(is_finite(*MEASURES)), "timestamp", *MEASURES))
+    return measurements(raw.where(is_finite(*MEASURES)))
 
 
 def readings(raw: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def facility_periods(raw: DataFrame) -> DataFrame:
     no task sees more of a facility than one day of it, or two rows for each day.
     """
     states = (
-        with_event_time(_facility_rows(raw, "timestamp"))
+        _facility_rows(with_event_time(raw), "event_time")
         .groupBy("facility_code", F.col("event_time").alias("valid_from"))
         .agg(F.min(F.struct("facility_name", "latitude", "longitude")).alias("state"))
     )

@@ -1,35 +1,37 @@
 """Each unit's series in time: trailing figures, coverage, gaps and interpolation.
 
-No window runs over the whole history of a unit. Series are cut into days with a short overlap,
-or are first condensed to one bit per slot.
+No window runs over the whole history of a unit. Series are cut into overlapping blocks of a few
+hours, or are first condensed to one bit per slot.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import is_finite
-from gridflow.functions.times import micros, parse_instant, period_number, period_start
+from gridflow.functions.times import micros, period_number, period_start
 from gridflow.market import DAY, DEFAULT_SELECTION, HOUR, SLOT, Selection
+from gridflow.operators.cleaning import parse_times
 from gridflow.operators.model import unit_rows
 from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY
 
 LONGEST_FILLED_GAP = timedelta(minutes=30)
+BLOCK = timedelta(hours=4)
 
 _BITS_PER_WORD = 64
 
 
-def in_day_blocks(readings: DataFrame, look_back: timedelta) -> DataFrame:
-    """Put readings into one ``block`` per day, each preceded by the last ``look_back`` of the day before.
+def in_blocks(readings: DataFrame, look_back: timedelta, length: timedelta = BLOCK) -> DataFrame:
+    """Put readings into numbered ``block``s of time, each preceded by the ``look_back`` before it.
 
     Those copies have ``is_context`` set. Compute over ``along_block``, then drop them.
     """
-    day = period_number("event_time", DAY)
+    own = period_number("event_time", length)
     return (
-        readings.withColumn("block", F.explode(F.sequence(day, period_number("event_time", DAY, look_back))))
-        .withColumn("is_context", F.col("block") != day)
+        readings.withColumn("block", F.explode(F.sequence(own, period_number("event_time", length, look_back))))
+        .withColumn("is_context", F.col("block") != own)
         .withColumn("elapsed", F.unix_micros("event_time"))
     )
 
@@ -39,26 +41,42 @@ def along_block() -> WindowSpec:
 
 
 def power_before(span: timedelta) -> Column:
-    """The unit's power exactly ``span`` earlier, or null. Needs ``in_day_blocks``."""
+    """The unit's power exactly ``span`` earlier, or null. Needs ``in_blocks``."""
     return F.max("power_mw").over(along_block().rangeBetween(-micros(span), -micros(span)))
 
 
 def rolling_power(readings: DataFrame) -> DataFrame:
-    """Every reading with its unit's mean power over the hour up to it, and the change since the slot before."""
-    trailing_hour = along_block().rangeBetween(1 - micros(HOUR), Window.currentRow)
+    """Every reading with its unit's mean power over the hour up to it, and the change since the slot before.
+
+    The hour up to 10:20 is the rest of the clock hour after 9:20 plus the clock hour so far. Both
+    are running totals, whereas Spark adds up a sliding frame anew for each row, however dense the series.
+    """
+    is_context, power = F.col("is_context"), F.col("power_mw")
+    within_hour = F.pmod("elapsed", F.lit(micros(HOUR)))
+    later_in_hour = along_block().orderBy(within_hour.desc()).rangeBetween(Window.unboundedPreceding, -1)
+
+    def over_trailing_hour(total: Callable[[Column], Column]) -> Column:
+        rest_of_last_hour = total(F.when(is_context, power)).over(later_in_hour)
+        return F.zeroifnull(rest_of_last_hour) + total(F.when(~is_context, power)).over(along_block())
+
     figures = {
-        "hour_readings": F.count("*").over(trailing_hour),
-        "hour_mean_mw": F.avg("power_mw").over(trailing_hour),
-        "ramp_mw": F.col("power_mw") - power_before(SLOT),
+        "hour_readings": over_trailing_hour(F.count),
+        "hour_sum": over_trailing_hour(F.sum),
+        "ramp_mw": power - power_before(SLOT),
     }
-    blocks = in_day_blocks(readings, HOUR).withColumns(figures)
-    return blocks.where(~F.col("is_context")).select(*READING_KEY, "power_mw", *figures)
+    return (
+        in_blocks(readings, look_back=HOUR, length=HOUR)
+        .withColumns(figures)
+        .where(~is_context)
+        .withColumn("hour_mean_mw", F.col("hour_sum") / F.col("hour_readings"))
+        .select(*READING_KEY, "power_mw", "hour_readings", "hour_mean_mw", "ramp_mw")
+    )
 
 
 def on_grid(readings: DataFrame, longest_gap: timedelta = LONGEST_FILLED_GAP) -> DataFrame:
     """The series at the five-minute marks: read there, or interpolated between two close readings."""
     previous = F.lag(F.struct("event_time", "elapsed", *MEASURES)).over(along_block())
-    steps = in_day_blocks(readings, longest_gap).withColumn("previous", previous).where(~F.col("is_context"))
+    steps = in_blocks(readings, longest_gap).withColumn("previous", previous).where(~F.col("is_context"))
 
     # Each reading accounts for the marks after its predecessor, or only for its own after a long gap.
     gap = F.col("elapsed") - F.col("previous.elapsed")
@@ -96,7 +114,7 @@ def _bit(slot: Column) -> Column:
 
 def completeness(raw: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Per unit, the slots of the selected period with any row and with a usable one."""
-    rows = with_parsed(unit_rows(raw, "timestamp", *MEASURES), "event_time", parse_instant("timestamp"))
+    rows = unit_rows(parse_times(raw), "event_time", *MEASURES)
     time = F.col("event_time")
     since_start = F.timestamp_micros(F.unix_micros(time) - F.unix_micros(F.lit(selection.start)))
     slot = F.when((time >= selection.start) & (time < selection.end), period_number(since_start, SLOT))

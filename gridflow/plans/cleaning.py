@@ -40,11 +40,11 @@ def integrate(records: DataFrame, integrated_csv: str, quarantine: Table) -> boo
     """
 
     def write(folder: str) -> None:
-        with cached(records):
-            ordered = cleaning.clean(cleaning.well_formed(records)).orderBy(*EVENT_ORDER)
+        with cached(cleaning.parse_times(records)) as parsed:
+            ordered = cleaning.clean(cleaning.well_formed(parsed)).orderBy(*EVENT_ORDER)
             run_together(
                 records.sparkSession,
-                lambda: quarantine.replace(cleaning.rejected_records(records)),
+                lambda: quarantine.replace(cleaning.rejected_records(parsed)),
                 lambda: csv.write_csv(ordered.withColumn("timestamp", iso_text("event_time")), folder),
             )
 

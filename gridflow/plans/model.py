@@ -11,7 +11,7 @@ from gridflow.operators import cleaning
 from gridflow.operators import model as derive
 from gridflow.plans.cleaning import integrate
 from gridflow.plans.retrieval import retrieve
-from gridflow.schemas import MEASURES, READING_KEY
+from gridflow.schemas import MEASURES, READING, READING_KEY
 from gridflow.sources import csv
 from gridflow.sources.model import Model
 from gridflow.sources.tables import DailyTable, Table
@@ -35,12 +35,12 @@ def build(csv_path: str, model: Model, keep_log: bool = False, read: Callable =
     A missing CSV fails the job before anything is written. The log starts empty unless ``keep_log``.
     Pass ``read=csv.read_landed`` for files from other systems.
     """
-    with cached(read(model.spark, csv_path)) as records:
+    with cached(cleaning.parse_times(read(model.spark, csv_path))) as records:
         raw = cleaning.well_formed(records)
         run_together(
             model.spark,
             lambda: replace_tables(raw, model),
-            lambda: model.raw.replace(raw),
+            lambda: model.raw.replace(raw.select(*READING.names)),
             lambda: model.rejected_readings.replace(cleaning.rejected_records(records)),
         )
     if keep_log:

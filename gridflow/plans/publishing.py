@@ -26,13 +26,13 @@ class Cycle:
 
 def publish_cycle(records: DataFrame, feed: Feed, quarantine: Table, cap: int | None = None) -> Cycle:
     """Append the readings among CSV records to the feed in event order: the first ``cap``, or all."""
-    with cached(records):
-        readings = messages.publishable(cleaning.well_formed(records))
+    with cached(cleaning.parse_times(records)) as parsed:
+        readings = messages.publishable(cleaning.well_formed(parsed))
         numbered, prepared, _ = run_together(
             records.sparkSession,
             lambda: messages.numbered_messages(readings, cap),
             readings.count,
-            lambda: quarantine.replace(cleaning.rejected_records(records)),
+            lambda: quarantine.replace(cleaning.rejected_records(parsed)),
         )
         if cap is not None:
             numbered = checkpointed(numbered)

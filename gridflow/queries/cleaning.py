@@ -28,7 +28,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five clean readings in event order."""
-    ends = preview(cleaning.clean(load(spark, data_dir, "raw_readings")))
+    ends = preview(cleaning.clean(cleaning.parse_times(load(spark, data_dir, "raw_readings", spread=True))))
     return ends.rows.select("side", "seq", "event_time", "facility_name", *UNIT_KEY, *MEASURES)
 
 

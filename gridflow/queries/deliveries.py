@@ -28,9 +28,9 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log, and pass each distinct reading on once."""
-    path = scratch_folder(spark, "first-deliveries")
-    start_replay_filter(load_stream(spark, data_dir, "received_log"), path).awaitTermination()
-    return spark.read.parquet(path)
+    firsts = Table(spark, scratch_folder(spark, "first-deliveries"))
+    start_replay_filter(load_stream(spark, data_dir, "received_log"), firsts).awaitTermination()
+    return firsts.read()
 
 
 def stream_unlisted_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

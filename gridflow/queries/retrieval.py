@@ -35,7 +35,13 @@ def fetch_metric_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = catalogue.metric_requests(listed_facilities(spark, data_dir))
     record = responses.last_responses(load(spark, data_dir, "metric_responses"))
     landing = Table(spark, scratch_folder(spark, "metric-responses"))
-    retrieval.land_answers(service.with_recorded_answers(requests, record), service.replay_transport, "", landing)
+    retrieval.land_answers(
+        service.with_recorded_answers(requests, record),
+        service.replay_transport,
+        token="",
+        landing=landing,
+        connections=spark.sparkContext.defaultParallelism,
+    )
     return landing.read().select(*requests.columns, "status_code", "body")
 
 

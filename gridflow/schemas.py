@@ -51,8 +51,8 @@ METRIC_RESPONSE = record(
 READING_FILE = record(file_id=ID, landed_at=INSTANT, content=TEXT)
 DELIVERY = record(delivery_id=ID, delivered_at=INSTANT, payload=T.BinaryType())
 
-# JSON bodies. Their leaves are read as text, so that one odd value cannot spoil a whole document.
-CATALOGUE_BODY = record(data=T.ArrayType(record(code=TEXT, name=TEXT, location=record(lat=TEXT, lng=TEXT))))
+# JSON bodies. A point is a mixed [time, value] pair, so both are read as text.
+CATALOGUE_BODY = record(data=T.ArrayType(record(code=TEXT, name=TEXT, location=record(lat=NUMBER, lng=NUMBER))))
 SERIES = record(columns=record(unit_code=TEXT), data=T.ArrayType(T.ArrayType(TEXT)))
 METRIC_BODY = record(data=T.ArrayType(record(results=T.ArrayType(SERIES))))
 

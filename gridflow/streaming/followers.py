@@ -16,7 +16,7 @@ from gridflow.plans.log import merge_status
 from gridflow.schemas import MEASURES, READING_KEY, STATUS_COLUMNS
 from gridflow.sources.model import BY_EVENT_DATE
 from gridflow.sources.tables import DailyTable, DayPartition, Table
-from gridflow.streaming.runner import start_appending, start_batches, state_on_disk
+from gridflow.streaming.runner import start_batches, state_on_disk
 
 # A day of kept readings is compacted once this many batches have added to it.
 _WRITES_BEFORE_COMPACTION = 50
@@ -34,10 +34,16 @@ def start_latest_status(log: DataFrame, status: Table, every: timedelta | None =
     return start_batches(log.select(*STATUS_COLUMNS), merge, status.progress_path(), every)
 
 
-def start_replay_filter(log: DataFrame, path: str, every: timedelta | None = None) -> StreamingQuery:
-    """Append each distinct reading to a Parquet folder when it first arrives."""
+def start_replay_filter(log: DataFrame, firsts: Table, every: timedelta | None = None) -> StreamingQuery:
+    """Append each distinct reading to ``firsts`` when it first arrives."""
+
+    def append(rows: DataFrame, label: str) -> None:
+        if not firsts.append(rows, label):
+            # Spark saves a batch's state only when its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+
     with state_on_disk(log.sparkSession):
-        return start_appending(deliveries.drop_replays(log), path, every)
+        return start_batches(deliveries.drop_replays(log), append, firsts.progress_path(), every)
 
 
 def start_catalogue_alerts(

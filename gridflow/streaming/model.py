@@ -29,7 +29,7 @@ def start_model_updates(records: DataFrame, model: Model, every: timedelta | Non
                 lambda: model.measurements.append(derive.measurements(raw), label),
             )
 
-    return start_batches(records, update, f"{model.path}/_progress", every)
+    return start_batches(cleaning.parse_times(records), update, f"{model.path}/_progress", every)
 
 
 def _insert_unseen(rows: DataFrame, table: Table, key: Sequence[str], label: str) -> None:

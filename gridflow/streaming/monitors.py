@@ -14,7 +14,7 @@ from gridflow.functions.times import floor_time
 from gridflow.market import HOUR
 from gridflow.operators import messages
 from gridflow.sources.tables import Table
-from gridflow.streaming.runner import paced, start_appending, start_batches
+from gridflow.streaming.runner import paced, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -31,10 +31,10 @@ def log_counts(counts: IngestCounts) -> None:
 
 def start_tap(deliveries: DataFrame, path: str | None = None, every: timedelta | None = None) -> StreamingQuery:
     """Show each delivery as text without validating it: in a Parquet folder, or else on the console."""
-    texts = messages.payload_texts(deliveries)
+    writer = paced(messages.payload_texts(deliveries).writeStream, every)
     if path is None:
-        return paced(texts.writeStream.format("console").option("truncate", False), every).start()
-    return start_appending(texts, path, every)
+        return writer.start(format="console", truncate=False)
+    return writer.start(path, format="parquet", checkpointLocation=f"{path}/_progress")
 
 
 def start_ingest_counts(

@@ -30,4 +30,4 @@ def start_publisher(records: DataFrame, feed: Feed, quarantine: Table, every: ti
             )
         logger.info("Cycle %s published %d messages.", label, published)
 
-    return start_batches(records, publish, f"{feed.location.path}/_progress", every)
+    return start_batches(cleaning.parse_times(records), publish, f"{feed.location.path}/_progress", every)

@@ -15,8 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridflow.sources.locations import Location
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def paced(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
@@ -39,26 +43,21 @@ def start_batches(
         # Batch ids start again with every new progress folder; the stream's id keeps the labels apart.
         handle(rows, f"{json.loads(metadata.read_text())['id']}.{batch_id}")
 
-    return paced(stream.writeStream.foreachBatch(labelled), every).option("checkpointLocation", progress_path).start()
-
-
-def start_appending(stream: DataFrame, path: str, every: timedelta | None) -> StreamingQuery:
-    """Append a stream's rows to a Parquet folder exactly once, through Spark's own file sink."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{path}/_progress")
-    return paced(writer, every).start(path)
+    writer = stream.writeStream.outputMode("update").foreachBatch(labelled).option("checkpointLocation", progress_path)
+    return paced(writer, every).start()
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block RocksDB state, unless the session chooses a store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
+    """Give streams that start in this block state that can outgrow memory. The session's own choices stand."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def stop_cleanly(query: StreamingQuery, patience: timedelta = timedelta(minutes=5)) -> None:

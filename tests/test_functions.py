@@ -84,7 +84,7 @@ def test_a_part_of_the_wrong_shape_leaves_its_neighbours_intact(spark):
     assert parsed["data"] == [
         {"code": "A", "name": None, "location": None},
         None,
-        {"code": "B", "name": None, "location": {"lat": "1.5", "lng": None}},
+        {"code": "B", "name": None, "location": {"lat": 1.5, "lng": None}},
     ]
 
 

@@ -101,12 +101,11 @@ def test_latest_status(spark, arrivals, table):
     assert bag(table.read()) == bag(latest_status(log_frame(spark, RECEIVED_LOG)))
 
 
-def test_replays_are_dropped_however_late(spark, arrivals, tmp_path):
-    path = str(tmp_path / "first")
+def test_replays_are_dropped_however_late(spark, arrivals, table):
     first = [logged(9000, power_mw=NAN), logged(None, power_mw=0.0)]
     later = [logged(9000, 99999, power_mw=-NAN), logged(None, power_mw=-0.0), logged(0, 99999)]
-    arrivals.play(LOG, [first, later], lambda log: followers.start_replay_filter(log, path))
-    assert bag(spark.read.parquet(path)) == bag(log_frame(spark, [*first, logged(0)]), *STATUS_COLUMNS)
+    arrivals.play(LOG, [first, later], lambda log: followers.start_replay_filter(log, table))
+    assert bag(table.read()) == bag(log_frame(spark, [*first, logged(0)]), *STATUS_COLUMNS)
 
 
 def test_a_correction_in_a_later_batch_replaces_its_reading(spark, arrivals, tmp_path, monkeypatch):
