@@ -104,6 +104,12 @@ def fetch(spark: SparkSession, args: Arguments) -> None:
     retrieval.fetch(transport, token, *_landed_responses(spark, args), _selection(args), args.connections)
 
 
+def retry(spark: SparkSession, args: Arguments) -> None:
+    """Ask again for the series whose last answer is missing or unusable."""
+    transport, token = service.http_transport(args.base_url), args.token_file.read_text().strip()
+    retrieval.fetch_unanswered(transport, token, *_landed_responses(spark, args), _selection(args), args.connections)
+
+
 def batch(spark: SparkSession, args: Arguments) -> None:
     """Turn landed responses into the raw CSV, the integrated CSV and the model."""
     catalogues, metrics = (table.read() for table in _landed_responses(spark, args))
@@ -128,7 +134,8 @@ def update_model(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Append a readings CSV to the feed, in event order."""
-    publishing.publish_cycle(args.read(spark, args.csv), Feed(spark, args.feed), Table(spark, args.quarantine), args.cap)
+    records = args.read(spark, args.csv)
+    publishing.publish_cycle(records, Feed(spark, args.feed), Table(spark, args.quarantine), args.cap)
 
 
 def publish_files(spark: SparkSession, args: Arguments) -> None:
@@ -185,6 +192,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     fetch: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
+    retry: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
     batch: ("responses", "caches", "model", *_SELECTION),
     clean: ("csv", "integrated_csv", "quarantine", "--landed"),
     build: ("csv", "model", "--keep-log", "--landed"),

@@ -37,8 +37,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def blanks_as_null(raw: DataFrame) -> DataFrame:
     """Spell every missing value one way: NaN and empty text become null."""
-    return raw.select(
-        *((nan_to_null(name) if name in READING_NUMBERS else F.nullif(name, F.lit(""))).alias(name) for name in READING.names)
+    return raw.withColumns(
+        {name: nan_to_null(name) if name in READING_NUMBERS else F.nullif(name, F.lit("")) for name in READING.names}
     )
 
 

@@ -14,6 +14,8 @@ from gridflow.schemas import MEASURES, UNIT_KEY
 MIN_TRAINING_ROWS = 12
 # Readings further than this many standard deviations from their unit's plain ratio are spikes.
 SPIKE_DEVIATIONS = 3.0
+# The share of the plain ratio's absolute error that a line must save to be used.
+MIN_GAIN = 0.1
 
 
 def emission_factors(readings: DataFrame) -> DataFrame:
@@ -40,50 +42,74 @@ def powered_readings(raw: DataFrame) -> DataFrame:
     return one_per_instant(rows, *MEASURES)
 
 
-def _ratio() -> Column:
-    return F.zeroifnull(F.try_divide(F.sum("emissions_t"), F.sum("power_mw")))
-
-
 def fit_emission_models(training: DataFrame) -> DataFrame:
-    """Per unit with enough readings, spikes aside: a line, the power range it was seen on, and the plain ratio."""
-    power, emissions = F.col("power_mw"), F.col("emissions_t")
-    miss_mean = F.avg(emissions) - _ratio() * F.avg(power)
-    miss_variance = F.var_pop(emissions) - 2 * _ratio() * F.covar_pop(emissions, power) + _ratio() ** 2 * F.var_pop(power)
-    # The floor covers rounding, so that a perfectly proportional unit keeps its readings.
-    miss = F.sqrt(F.greatest(miss_variance + miss_mean**2, F.avg(emissions**2) * 1e-12))
-    rough = (
-        training.groupBy(*UNIT_KEY)
-        .agg(F.count("*").alias("rows"), _ratio().alias("rough_ratio"), miss.alias("usual_miss"))
-        .where(F.col("rows") >= MIN_TRAINING_ROWS)
-    )
-    is_spike = F.abs(emissions - F.col("rough_ratio") * power) > SPIKE_DEVIATIONS * F.col("usual_miss")
-    slope = F.zeroifnull(F.regr_slope(emissions, power))
+    """A ``model`` for every unit with enough readings.
+
+    The plain model is the unit's emissions per MW. A line with idle emissions takes its place only
+    where, spikes aside, it explains the training readings clearly better.
+    """
+    plain = _plain_models(training)
+    candidates = _without_spikes(training, plain).groupBy(*plain.columns).agg(_line().alias("line"))
+    line_is_better = F.sum(_miss("line")) < (1 - MIN_GAIN) * F.sum(_miss("plain"))
     return (
-        join_back(training, rough, UNIT_KEY)
-        .where(~is_spike)
-        .groupBy(*UNIT_KEY)
-        .agg(
-            slope.alias("slope"),
-            (F.avg(emissions) - slope * F.avg(power)).alias("intercept"),
-            F.min(power).alias("low_mw"),
-            F.max(power).alias("high_mw"),
-            _ratio().alias("ratio"),
-        )
+        _without_spikes(training, candidates)
+        .groupBy(*UNIT_KEY, "plain", "line")
+        .agg(line_is_better.alias("line_is_better"))
+        .select(*UNIT_KEY, F.when(F.col("line_is_better"), F.col("line")).otherwise(F.col("plain")).alias("model"))
     )
 
 
 def with_estimate(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Rows of modelled units with ``estimate_t``, which is finite and not negative.
-
-    A line from a narrow power range says little outside it, so from there on the plain ratio applies.
-    """
-    seen = F.least(F.greatest("power_mw", "low_mw"), "high_mw")
-    estimate = F.col("intercept") + F.col("slope") * seen + F.col("ratio") * (F.col("power_mw") - seen)
-    estimate = F.greatest(finite_or_null(estimate), F.lit(0.0))
-    return join_back(rows, models, UNIT_KEY).select(*rows.columns, estimate.alias("estimate_t"))
+    """Rows of modelled units with ``estimate_t``, which is finite and not negative."""
+    return join_back(rows, models, UNIT_KEY).select(*rows.columns, _estimate("model").alias("estimate_t"))
 
 
 def estimate_after(rows: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the known emissions before ``cutoff``, and estimate every row from then on."""
     is_past = F.col("event_time") < cutoff
     return with_estimate(rows.where(~is_past), fit_emission_models(rows.where(is_past & is_finite("emissions_t"))))
+
+
+def _model(slope: Column, intercept: Column, low_mw: Column, high_mw: Column) -> Column:
+    """A line over the power range it was seen on. It says little outside, so there the plain ratio takes over."""
+    parts = {"slope": slope, "intercept": intercept, "low_mw": low_mw, "high_mw": high_mw, "ratio": _ratio()}
+    return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+
+def _ratio() -> Column:
+    return F.zeroifnull(F.try_divide(F.sum("emissions_t"), F.sum("power_mw")))
+
+
+def _line() -> Column:
+    slope = F.zeroifnull(F.regr_slope("emissions_t", "power_mw"))
+    return _model(slope, F.avg("emissions_t") - slope * F.avg("power_mw"), F.min("power_mw"), F.max("power_mw"))
+
+
+def _plain_models(training: DataFrame) -> DataFrame:
+    """Per unit with enough readings, the ``plain`` model and its root mean square error, ``usual_miss``."""
+    power, emissions, ratio, zero = F.col("power_mw"), F.col("emissions_t"), _ratio(), F.lit(0.0)
+    squared_miss = F.avg(emissions**2) - 2 * ratio * F.avg(emissions * power) + ratio**2 * F.avg(power**2)
+    # The floor covers rounding, so that a perfectly proportional unit has no spikes.
+    usual_miss = F.sqrt(F.greatest(squared_miss, F.avg(emissions**2) * 1e-12))
+    return (
+        training.groupBy(*UNIT_KEY)
+        .agg(F.count("*").alias("rows"), _model(zero, zero, zero, zero).alias("plain"), usual_miss.alias("usual_miss"))
+        .where(F.col("rows") >= MIN_TRAINING_ROWS)
+    )
+
+
+def _without_spikes(training: DataFrame, models: DataFrame) -> DataFrame:
+    """Training rows near their unit's plain ratio, each with its unit's models."""
+    off_ratio = F.abs(F.col("emissions_t") - F.col("plain.ratio") * F.col("power_mw"))
+    return join_back(training, models, UNIT_KEY).where(off_ratio <= SPIKE_DEVIATIONS * F.col("usual_miss"))
+
+
+def _estimate(model_column: str) -> Column:
+    model, power = F.col(model_column), F.col("power_mw")
+    seen = F.least(F.greatest(power, model["low_mw"]), model["high_mw"])
+    estimate = model["intercept"] + model["slope"] * seen + model["ratio"] * (power - seen)
+    return F.greatest(finite_or_null(estimate), F.lit(0.0))
+
+
+def _miss(model_column: str) -> Column:
+    return F.abs(F.col("emissions_t") - _estimate(model_column))

@@ -58,7 +58,8 @@ def top_emitters(readings: DataFrame, count: int = 10) -> DataFrame:
     """Each market day's largest emitters, with their share of all emissions of that day."""
     totals = readings.groupBy(_market_date(), "facility_code").agg(F.sum("emissions_t").alias("emissions_t"))
     day_totals = totals.groupBy("market_date").agg(F.sum("emissions_t").alias("day_total"))
-    ranking = Window.partitionBy("market_date").orderBy(F.round("emissions_t", _RANKING_DECIMALS).desc(), "facility_code")
+    largest_first = F.round("emissions_t", _RANKING_DECIMALS).desc()
+    ranking = Window.partitionBy("market_date").orderBy(largest_first, "facility_code")
     # With nothing else in this window, each task passes on only its own leaders.
     leaders = totals.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
     return leaders.join(day_totals, "market_date").select(

@@ -104,7 +104,7 @@ def backtest(readings: DataFrame, cutoff: datetime) -> Backtest:
     rows = checkpointed(movements(readings))
     is_past = F.col("event_time") < cutoff
     model = fit(rows.where(is_past))
-    forecasts = rows.where(~is_past).select(*READING_KEY, "power_mw", "previous_mw", model.forecast().alias("forecast_mw"))
+    forecasts = rows.where(~is_past).withColumn("forecast_mw", model.forecast()).drop("change", "regime")
     errors = (F.avg(F.abs(F.col(name) - F.col("power_mw"))) for name in ("forecast_mw", "previous_mw"))
     model_error, previous_error = forecasts.select(*errors).first()
     logger.info("Mean absolute error in MW: %s for the model, %s for the last reading.", model_error, previous_error)

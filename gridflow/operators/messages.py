@@ -19,7 +19,7 @@ from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING, READING_NUMBE
 EVENT_ORDER = ("event_time", "facility_code", "unit_code", "facility_name", "power_mw", "emissions_t", "lat", "lon")
 
 # Up to this cap, the first messages are picked without sorting the others.
-_SMALL_CAP = 100_000
+_SMALL_CAP = 10_000
 
 
 def publishable(raw: DataFrame) -> DataFrame:

@@ -60,6 +60,17 @@ def current_series(responses: DataFrame) -> DataFrame:
     return usable_responses(parse_responses(last_responses(responses)))
 
 
+def unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests whose last response is missing or unusable, with the ``reason``. Each costs a facility its readings."""
+    answers = parse_responses(last_responses(responses)).select("facility_code", "metric", "response_id", "reason")
+    reason = F.when(F.col("response_id").isNull(), "no_response").otherwise(F.col("reason"))
+    return (
+        requests.join(answers, ["facility_code", "metric"], "left")
+        .select(*requests.columns, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def point_time(point: Column) -> Column:
     """The time text of a ``[time, value]`` point."""
     return F.get(point, 0)

@@ -97,7 +97,8 @@ def _boxes(places: DataFrame, bits: int, *kept: str) -> DataFrame:
         F.max(position).alias("last"),
         (F.count("*") <= 2).alias("fully_sampled"),
     )
-    return places.withColumn("cube", _cube(bits)).groupBy(*kept, "cell", "cube").agg(box.alias("box")).select(*kept, "box")
+    cubes = places.withColumn("cube", _cube(bits)).groupBy(*kept, "cell", "cube")
+    return cubes.agg(box.alias("box")).select(*kept, "box")
 
 
 def _nearby_cells(cells: DataFrame) -> DataFrame:

@@ -47,6 +47,19 @@ def fetch(
     land_answers(catalogue.metric_requests(facilities, selection), transport, token, metrics, connections)
 
 
+def fetch_unanswered(
+    transport: Transport,
+    token: str,
+    catalogues: Table,
+    metrics: Table,
+    selection: Selection = DEFAULT_SELECTION,
+    connections: int = CONNECTIONS,
+) -> None:
+    """After a ``fetch``, ask once more for just the series whose last answer is missing or unusable."""
+    requests = catalogue.metric_requests(catalogue.current_facilities(catalogues.read(), selection), selection)
+    land_answers(responses.unanswered(requests, metrics.read()).drop("reason"), transport, token, metrics, connections)
+
+
 def list_facilities(catalogues: DataFrame, quarantine: Table, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The current facilities. Responses without a readable list go to ``quarantine``."""
     parsed = catalogue.parse_catalogues(catalogues, selection)

@@ -43,7 +43,8 @@ def dashboard_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dashboard_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a dashboard current while the deliveries stream in, and return the status rows of its last snapshot."""
     model, served = new_model(spark), _new_dashboard(spark)
-    deliveries, facilities = load_stream(spark, data_dir, "topic_messages"), _known_facilities(spark, data_dir)
+    deliveries = load_stream(spark, data_dir, "topic_messages", spread=True)
+    facilities = _known_facilities(spark, data_dir)
     start_serving(deliveries, model.log, model.rejected_messages, facilities, served, every=None).awaitTermination()
     return status.dated_rows(_shown_with(served.current(), "rows_shown", "centre_lat", "centre_lon")).drop("position")
 

@@ -1,6 +1,7 @@
 """Reading landed CSV files, and caching readings as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridflow.execution import scratch_folder
 from gridflow.operators import cleaning, quality
@@ -32,6 +33,13 @@ def csv_scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.read()
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to tell the sender of each landed file: its malformed lines and its unreadable times, with their text."""
+    rejected = cleaning.rejected_records(csv.parse_lines(csv.content_lines(load(spark, data_dir, "reading_files"))))
+    text = F.coalesce("malformed_line", "timestamp")
+    return rejected.select(F.col("source_file").cast("long").alias("file_id"), "reason", text.alias("rejected_text"))
+
+
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, how many lines load and whether it repeats an earlier file."""
     files = load(spark, data_dir, "reading_files")

@@ -13,6 +13,13 @@ from gridflow.queries.shared_sql import (
 
 CSV_SCAN_READINGS = f"SELECT * FROM {LANDED_READINGS}"
 
+REJECTED_LINES = f"""
+    SELECT file_id, 'malformed_line' AS reason, line AS rejected_text FROM {CSV_RECORDS} WHERE NOT well_formed
+    UNION ALL
+    SELECT file_id, 'bad_time', timestamp FROM {CSV_RECORDS}
+    WHERE well_formed AND timestamp IS NOT NULL AND {instant("timestamp")} IS NULL
+"""
+
 CSV_LOAD_REPORT = f"""
     WITH files AS (
         SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY landed_at, file_id) AS original

@@ -57,7 +57,8 @@ FACILITY_HISTORY = f"""
         SELECT * FROM states
         QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY facility_code ORDER BY valid_from)
     )
-    SELECT facility_code, valid_from, lead(valid_from) OVER (PARTITION BY facility_code ORDER BY valid_from) AS valid_to,
+    SELECT facility_code, valid_from,
+        lead(valid_from) OVER (PARTITION BY facility_code ORDER BY valid_from) AS valid_to,
         state.facility_name, state.latitude, state.longitude
     FROM changes
 """

@@ -53,6 +53,12 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("response_id", "facility_code", "metric", "status_code", "reason")
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to send again, because a listed facility's last response is missing or unusable."""
+    requests = catalogue.metric_requests(listed_facilities(spark, data_dir))
+    return responses.unanswered(requests, load(spark, data_dir, "metric_responses"))
+
+
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's power and emissions points in the requested week, one row each."""
     return responses.points_in_period(_current_series(spark, data_dir))

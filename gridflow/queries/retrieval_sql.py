@@ -30,7 +30,8 @@ _SERIES = f"""(
 )"""
 
 _POINTS = f"""(
-    SELECT * EXCLUDE (pair), pair[1] AS timestamp, {instant("pair[1]")} AS event_time, {number("pair[2]")} AS metric_value
+    SELECT * EXCLUDE (pair), pair[1] AS timestamp, {instant("pair[1]")} AS event_time,
+        {number("pair[2]")} AS metric_value
     FROM (
         SELECT facility_code, metric, series_no, CAST(generate_subscripts(points, 1) - 1 AS INTEGER) AS point_no,
             unit_code, json_extract_string(unnest(points), ['$[0]', '$[1]']) AS pair
@@ -46,6 +47,12 @@ _POSITIONAL_PAIRS = f"""(
     WHERE p.metric = 'power' AND e.metric = 'emissions'
 )"""
 
+_REQUESTS = f"""(
+    SELECT facility_code, unnest(['power', 'emissions']) AS metric, 'NEM' AS network_id, '5m' AS request_interval,
+        '2026-05-09T00:00:00' AS date_start, '2026-05-16T00:00:00' AS date_end
+    FROM {CATALOGUE}
+)"""
+
 CATALOGUE_FACILITIES = f"SELECT * FROM {CATALOGUE}"
 
 CATALOGUE_COVERAGE = f"""
@@ -61,10 +68,13 @@ CATALOGUE_COVERAGE = f"""
 """
 
 FETCH_METRIC_RESPONSES = f"""
-    SELECT facility_code, metric, 'NEM' AS network_id, '5m' AS request_interval,
-        '2026-05-09T00:00:00' AS date_start, '2026-05-16T00:00:00' AS date_end, status_code, body
-    FROM (SELECT facility_code, unnest(['power', 'emissions']) AS metric FROM {CATALOGUE})
-    LEFT JOIN {_LAST_RESPONSES} USING (facility_code, metric)
+    SELECT r.*, status_code, body FROM {_REQUESTS} r LEFT JOIN {_LAST_RESPONSES} USING (facility_code, metric)
+"""
+
+UNANSWERED_REQUESTS = f"""
+    SELECT r.*, CASE WHEN a.response_id IS NULL THEN 'no_response' ELSE a.reason END AS reason
+    FROM {_REQUESTS} r LEFT JOIN {_parsed(_LAST_RESPONSES)} a USING (facility_code, metric)
+    WHERE a.response_id IS NULL OR a.reason IS NOT NULL
 """
 
 REJECTED_RESPONSES = f"""

@@ -107,7 +107,8 @@ CATALOGUE = f"""(
             json_extract_string(unnest(entries), ['$.code', '$.name', '$.location.lat', '$.location.lng']) AS entry
         FROM lists
     )
-    SELECT entry[1] AS facility_code, entry[2] AS facility_name, {number("entry[3]")} AS lat, {number("entry[4]")} AS lon
+    SELECT entry[1] AS facility_code, entry[2] AS facility_name,
+        {number("entry[3]")} AS lat, {number("entry[4]")} AS lon
     FROM listed WHERE entry[1] IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY entry[1] ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
 )"""
@@ -117,18 +118,18 @@ CSV_FIELDS = r"""(
         SELECT file_id, unnest(list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '')[2:]) AS line
         FROM reading_files
     ), unquoted AS (
-        SELECT file_id, list_transform(
+        SELECT file_id, line, list_transform(
             regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
             lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS texts
         FROM lines
     )
-    SELECT file_id, list_transform(
+    SELECT file_id, line, list_transform(
         texts, lambda f: CASE WHEN f NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None') THEN f END) AS field
     FROM unquoted
 )"""
 
 CSV_RECORDS = f"""(
-    SELECT file_id, field[1] AS facility_name, field[2] AS facility_code, field[3] AS unit_code,
+    SELECT file_id, line, field[1] AS facility_name, field[2] AS facility_code, field[3] AS unit_code,
         {number("field[4]")} AS power_mw, {number("field[5]")} AS emissions_t, field[6] AS timestamp,
         {number("field[7]")} AS lat, {number("field[8]")} AS lon,
         len(field) = 8 AND list_count([field[4], field[5], field[7], field[8]])
@@ -145,7 +146,8 @@ def _message_text(key: str) -> str:
 
 def _message_number(key: str) -> str:
     text = f"trim({_message_text(key)}, ' ')"
-    return f"CASE WHEN {text} IN ('NaN', 'Infinity', '-Infinity') THEN TRY_CAST({text} AS DOUBLE) ELSE {number(text)} END"
+    is_non_finite = f"{text} IN ('NaN', 'Infinity', '-Infinity')"
+    return f"CASE WHEN {is_non_finite} THEN TRY_CAST({text} AS DOUBLE) ELSE {number(text)} END"
 
 
 DECODED = f"""(

@@ -19,10 +19,10 @@ def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_status_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log, define the named status view over it, and return the view's rows with their points."""
-    log = new_model(spark).log
-    log.append(load(spark, data_dir, "received_log"))
+    """Define the named status view over a new log, fill the log, and return the view's rows with their points."""
+    log = new_model(spark).log.ensure()
     log.define_status_view()
+    log.append(load(spark, data_dir, "received_log"))
     return spark.table(STATUS_VIEW_NAME).select("*", *point_fields("geometry")).drop("geometry")
 
 

@@ -18,7 +18,7 @@ def stream_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the existing log, and return all its rows."""
     model = new_model(spark)
     model.log.append(load(spark, data_dir, "received_log"))
-    deliveries = load_stream(spark, data_dir, "topic_messages")
+    deliveries = load_stream(spark, data_dir, "topic_messages", spread=True)
     start_subscriber(deliveries, model.log, model.rejected_messages, every=None).awaitTermination()
     return model.log.read().select(*STATUS_COLUMNS)
 
@@ -56,5 +56,5 @@ def stream_payload_tap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of received, accepted and rejected deliveries per hour."""
     hourly = Table(spark, scratch_folder(spark, "ingest-counts"))
-    start_ingest_counts(load_stream(spark, data_dir, "topic_messages"), hourly).awaitTermination()
+    start_ingest_counts(load_stream(spark, data_dir, "topic_messages", spread=True), hourly).awaitTermination()
     return hourly.read()

@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams checkpoint DataFrames in every batch; let Spark release those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs dozens of small plans, and a stream runs them again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,19 +26,26 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
     A row group is read by one task, so a small table may keep a single core busy. Ask for
     ``spread`` where costly parsing follows; tables that fill the cluster are never shuffled for it.
     """
-    location = Location(spark, data_dir) / f"{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(location.path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores and _WORTH_SPREADING_BYTES < location.size() < _ROW_GROUP_BYTES:
-        return rows.repartition(cores, F.col("_metadata.row_index"))
-    return rows
+    table = Location(spark, data_dir) / f"{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table.path)
+    return _spread_if_small(rows, table) if spread else rows
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream of its files. A backlog comes in batches of bounded size."""
+def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Like ``load``, as a stream of the table's files. A backlog comes in batches of bounded size."""
+    folder = Location(spark, data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source takes a single file only when a pattern names it.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    rows = reader.parquet(f"{folder.path}/{{{name}}}.parquet")
+    return _spread_if_small(rows, folder / f"{name}.parquet") if spread else rows
+
+
+def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = table.usage()
+    if files < cores and _WORTH_SPREADING_BYTES < size < _ROW_GROUP_BYTES:
+        return rows.repartition(cores, F.col("_metadata.row_index"))
+    return rows
 
 
 def batch_bytes(spark: SparkSession) -> int:

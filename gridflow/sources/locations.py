@@ -43,9 +43,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
-    def size(self) -> int:
-        """The number of bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """What follows ``prefix`` in the names of the folder's entries that start with it."""

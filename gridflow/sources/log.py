@@ -72,7 +72,8 @@ class ReceivedLog(DailyTable):
                 if holders[0].mode == REWRITE
             ),
         ]
-        return f"SELECT {', '.join(LOG.names)} FROM parquet.{_quoted(self.location.path)} WHERE {' AND '.join(conditions)}"
+        files = f"parquet.{_quoted(self.location.path)}"
+        return f"SELECT {', '.join(LOG.names)} FROM {files} WHERE {' AND '.join(conditions)}"
 
 
 def _quoted(identifier: str) -> str:

@@ -19,7 +19,7 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 class Table:

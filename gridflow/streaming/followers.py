@@ -99,7 +99,8 @@ class ReportingSessions:
         self._spans = DailyTable(spark, path, DayPartition("event_date", "first_time"))
 
     def start(self, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        return start_batches(log.select("facility_code", "event_time"), self._update, self._spans.progress_path(), every)
+        rows = log.select("facility_code", "event_time")
+        return start_batches(rows, self._update, self._spans.progress_path(), every)
 
     def read(self) -> DataFrame:
         return deliveries.sessions(self._spans.read())

@@ -17,7 +17,9 @@ logger = logging.getLogger(__name__)
 CYCLE = timedelta(seconds=60)
 
 
-def start_publisher(records: DataFrame, feed: Feed, quarantine: Table, every: timedelta | None = CYCLE) -> StreamingQuery:
+def start_publisher(
+    records: DataFrame, feed: Feed, quarantine: Table, every: timedelta | None = CYCLE
+) -> StreamingQuery:
     """Append each cycle's complete CSV records to the feed in event order. No file is skipped or sent twice."""
 
     def publish(batch: DataFrame, label: str) -> None:

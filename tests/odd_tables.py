@@ -48,8 +48,8 @@ RAW_READINGS = [
     *(reading(20, facility_code=code, unit_code=code) for code in ("", "  ", "a", "A\t")),
     *(reading(5 * step, facility_code="N", facility_name=name) for step, name in enumerate(AWKWARD_NAMES)),
     *(
-        reading(MIDNIGHT + minutes, facility_code="B", unit_code="B1", power_mw=100.0 + minutes, emissions_t=minutes % 7)
-        for minutes in (-70, -60, -55, -30, -5, 0, 5, 55, DAY - 10, DAY + 20, 2 * DAY - 15, 2 * DAY + 20)
+        reading(MIDNIGHT + past, facility_code="B", unit_code="B1", power_mw=100.0 + past, emissions_t=past % 7)
+        for past in (-70, -60, -55, -30, -5, 0, 5, 55, DAY - 10, DAY + 20, 2 * DAY - 15, 2 * DAY + 20)
     ),
     *(
         reading(MIDNIGHT + minutes, facility_code="H", facility_name=name)
@@ -95,11 +95,12 @@ CATALOGUE_RESPONSES = [
 ]
 
 _PLAIN = metric_body(series("U1", (0, 1.0), (5, 2.0), (5, 2.0)))
+_BAD_POINTS = ["junk", None, [], [iso(5)], ["--", 2]]
 
 METRIC_RESPONSES = [
     metric_response(1, "A", "power", metric_body(series("A1", (0, 1), (5, 2.5), (10, None)), series("A2", (0, 7)))),
     metric_response(2, "A", "emissions", metric_body(series("A2", (0, 0.7), (0, None)), series("A1", (5, "n/a"))), 206),
-    metric_response(3, "B", "power", metric_body(series(" B1", (-5, 1), "junk", None, [], [iso(5)], ["--", 2], (10, 3)))),
+    metric_response(3, "B", "power", metric_body(series(" B1", (-5, 1), *_BAD_POINTS, (10, 3)))),
     metric_response(4, "B", "emissions", metric_body(series(" B1", *((5 * step, step) for step in range(9))), 5), 429),
     metric_response(5, "C", "power", metric_body({"columns": None}, series(None, (0, 1)))),
     metric_response(6, "C", "emissions", metric_body(series(None, (0, 1), (7 * DAY, 1), (5, {"v": 1}), (10, True)))),

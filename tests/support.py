@@ -123,7 +123,8 @@ def bag(rows: DataFrame, *columns) -> Counter:
 
 def evaluate(spark, function, inputs: list, arrow_type: pa.DataType) -> list:
     """A column function applied to each input."""
-    return values(spark.createDataFrame(pa.table({"input": pa.array(inputs, arrow_type)})), function("input").alias("out"))
+    rows = spark.createDataFrame(pa.table({"input": pa.array(inputs, arrow_type)}))
+    return values(rows, function("input").alias("out"))
 
 
 def data_files(folder: Path, suffix: str) -> list[Path]:

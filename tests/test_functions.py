@@ -20,13 +20,15 @@ instants = st.datetimes(datetime(1600, 1, 1), datetime(9000, 1, 1), timezones=st
 
 
 def test_every_spelling_of_a_time_gives_the_same_instant(spark):
-    texts = ["2026-05-09T00:05:00+10:00", "2026-05-08 14:05:00Z", "2026-05-08T14:05:00.000", "2026-05-08T10:35:00-03:30"]
+    texts = ["2026-05-09T00:05:00+10:00", "2026-05-08 14:05:00Z"]
+    texts += ["2026-05-08T14:05:00.000", "2026-05-08T10:35:00-03:30"]
     assert evaluate(spark, parse_instant, texts, pa.string()) == [at(5)] * 4
 
 
 def test_partial_and_impossible_times_are_unreadable(spark):
     texts = [None, "", "now", "2026-05-09", "2026-05-09T00:05", "2026-02-29T00:00:00", "2026-05-09T24:00:00"]
-    texts += ["2026-05-09T00:05:00\n", "2026-05-09T00:05:00.1234567", "2026-05-09T00:05:00+25:00", "0000-01-01 00:00:00"]
+    texts += ["2026-05-09T00:05:00\n", "2026-05-09T00:05:00.1234567"]
+    texts += ["2026-05-09T00:05:00+25:00", "0000-01-01 00:00:00"]
     assert evaluate(spark, parse_instant, texts, pa.string()) == [None] * len(texts)
 
 
@@ -79,7 +81,8 @@ def test_only_exactly_one_json_object_is_parsed(spark):
 
 
 def test_a_part_of_the_wrong_shape_leaves_its_neighbours_intact(spark):
-    text = json.dumps({"data": [{"location": [1, {"lat": 2}], "code": "A"}, 5, {"code": "B", "location": {"lat": 1.5}}]})
+    entries = [{"location": [1, {"lat": 2}], "code": "A"}, 5, {"code": "B", "location": {"lat": 1.5}}]
+    text = json.dumps({"data": entries})
     (parsed,) = evaluate(spark, lambda column: parse_object(column, CATALOGUE_BODY), [text], pa.string())
     assert parsed["data"] == [
         {"code": "A", "name": None, "location": None},

@@ -20,8 +20,8 @@ TOKEN = "not-a-real-token"
 
 @pytest.fixture
 def catalogues(spark):
-    rows = [catalogue_response(1, [entry("A"), entry("B")]), catalogue_response(2, "<html>"), catalogue_response(3, "{}")]
-    return frame(spark, CATALOGUE_RESPONSE, rows)
+    bodies = [[entry("A"), entry("B")], "<html>", "{}"]
+    return frame(spark, CATALOGUE_RESPONSE, [catalogue_response(number, body) for number, body in enumerate(bodies)])
 
 
 @pytest.fixture
@@ -62,7 +62,7 @@ def test_pairing_by_time_recovers_what_the_audit_finds_lost(catalogues, metrics)
     ]
 
 
-def test_fetch_lands_every_answer_once_and_never_stores_the_token(spark, tmp_path):
+def test_fetch_lands_every_answer_without_the_token_and_a_retry_asks_only_for_failures(spark, tmp_path):
     listing, body = json.dumps({"data": [entry("A"), entry("A"), entry("B")]}), metric_body(series("A1", (0, 1)))
     calls, expected_token = spark.sparkContext.accumulator(0), TOKEN
 
@@ -88,6 +88,9 @@ def test_fetch_lands_every_answer_once_and_never_stores_the_token(spark, tmp_pat
     assert TOKEN not in repr(metrics.read().collect() + catalogues.read().collect())
     assert not any(TOKEN.encode() in file.read_bytes() for file in tmp_path.rglob("*") if file.is_file())
 
+    retrieval.fetch_unanswered(lambda *_: (200, body), TOKEN, catalogues, metrics, Selection(network_id="ISLE"))
+    assert (metrics.read().count(), responses.current_series(metrics.read()).count()) == (6, 4)
+
 
 def test_the_http_transport_returns_errors_as_answers(monkeypatch):
     sent = []

@@ -58,8 +58,9 @@ def test_long_chains_poles_the_date_line_and_missing_places(spark):
     generator = random.Random(1)
     chain = [(499 * METRE * step, 45.0) for step in range(-700, 700) if step != 450]
     scattered = [(generator.uniform(-30.1, -30), generator.uniform(140, 140.1)) for _ in range(500)]
-    edges = [(90.0, 0.0), (90.0, 120.0), (89.999, -60.0), (10.0, 180.0), (10.0, -179.999), (0.0, 0.0), (0.0, 501 * METRE)]
-    check(spark, [*chain, *scattered, *edges, (None, 1.0), (1.0, NAN), (90.1, 0.0), (0.0, -181.0)])
+    edges = [(90.0, 0.0), (90.0, 120.0), (89.999, -60.0), (10.0, 180.0), (10.0, -179.999)]
+    just_apart = [(0.0, 0.0), (0.0, 501 * METRE)]
+    check(spark, [*chain, *scattered, *edges, *just_apart, (None, 1.0), (1.0, NAN), (90.1, 0.0), (0.0, -181.0)])
 
 
 def test_dense_crowds_that_barely_touch_or_barely_miss(spark):

@@ -175,7 +175,8 @@ def test_serving_starts_with_placeholders_and_survives_a_stop_before_a_refresh(s
     def serve(dashboard):
         facilities = derive.facilities(raw_frame(spark, [reading()]))
         stream = arrivals.stream(DELIVERY)
-        subscriber.start_serving(stream, model.log, model.rejected_messages, facilities, dashboard, None).awaitTermination()
+        query = subscriber.start_serving(stream, model.log, model.rejected_messages, facilities, dashboard, every=None)
+        query.awaitTermination()
 
     served = Dashboard(spark, tmp_path / "dashboard")
     arrivals.add(DELIVERY, delivery_rows([payload(5), payload(5, facility_code="B")]))
