@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.market import DEFAULT_SELECTION, Selection
 from gridflow.operators.cleaning import well_formed
 from gridflow.operators.dashboard import DISPLAY_METRICS
-from gridflow.plans import cleaning, log, model, publishing, retrieval
+from gridflow.plans import cleaning, model, publishing, retrieval
 from gridflow.plans.dashboard import Dashboard
 from gridflow.session import build_session
 from gridflow.sources import broker, csv, service
@@ -168,9 +168,9 @@ def serve(spark: SparkSession, args: Arguments) -> None:
     _wait(start_serving(deliveries, stored.log, stored.rejected_messages, stored.facilities.read(), dashboard, every))
 
 
-def compact_log(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the log's small files into few per arrival day."""
-    log.compact(Model(spark, args.model).log)
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the many small files of the log and the model's other tables into few."""
+    Model(spark, args.model).compact()
 
 
 def reset_log(spark: SparkSession, args: Arguments) -> None:
@@ -203,7 +203,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     tap: ("feed", "--once"),
     subscribe: ("feed", "model", "--once"),
     serve: ("feed", "model", "dashboard", "--metric", "--once"),
-    compact_log: ("model",),
+    compact: ("model",),
     reset_log: ("model",),
     sql: ("model", "statement", "--output"),
     query: ("name", "data_dir", "--output"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.numbers import is_finite
 from gridflow.functions.times import micros, period_number, period_start
-from gridflow.market import DAY, DEFAULT_SELECTION, HOUR, SLOT, Selection
+from gridflow.market import DEFAULT_SELECTION, HOUR, SLOT, Selection
 from gridflow.operators.cleaning import parse_times
 from gridflow.operators.model import unit_rows
 from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY

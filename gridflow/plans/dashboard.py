@@ -27,7 +27,8 @@ class Snapshot:
         return self._read("shown")
 
     def preview(self) -> DataFrame:
-        return self._read("preview")
+        """The first rows on display, in order."""
+        return self._read("preview").orderBy("position")
 
     def markers(self) -> DataFrame:
         return self._read("markers")
@@ -69,11 +70,15 @@ class Dashboard:
             def save(name: str, rows: DataFrame) -> None:
                 rows.write.parquet((folder / name).path)
 
+            def save_in_order() -> None:
+                shown = number_rows(status, display_order(), "position")
+                preview = shown.where(F.col("position") < dashboard.PREVIEW_ROWS)
+                run_together(self.spark, lambda: save("shown", shown), lambda: save("preview", preview))
+
             summary = dashboard.viewport(status).withColumn("shows_placeholders", F.lit(shows_placeholders))
             run_together(
                 self.spark,
-                lambda: save("shown", number_rows(status, display_order(), "position")),
-                lambda: save("preview", dashboard.preview(status)),
+                save_in_order,
                 lambda: save("markers", dashboard.markers(status, self.metric)),
                 lambda: save("summary", summary),
             )

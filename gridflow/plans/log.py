@@ -1,7 +1,5 @@
 """Taking deliveries into the log and into a stored status table, one batch at a time."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from gridflow.execution import cached, run_together
@@ -11,8 +9,6 @@ from gridflow.schemas import STATUS_COLUMNS
 from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
 
-logger = logging.getLogger(__name__)
-
 
 def ingest(decoded: DataFrame, log: ReceivedLog, quarantine: Table, label: str | None = None) -> bool:
     """Append accepted deliveries to the log and the others to ``quarantine``, once per label.
@@ -35,12 +31,6 @@ def reset_and_replay(deliveries: DataFrame, log: ReceivedLog, quarantine: Table)
         log.append(messages.accepted(decoded))
 
 
-def compact(log: ReceivedLog) -> None:
-    """Rewrite the days that grew by appends into few files. A stop changes nothing, and appends may go on."""
-    days = log.compact()
-    logger.info("Compacted %d arrival days of %s.", len(days), log.location.path)
-
-
 def merge_status(rows: DataFrame, status: Table, label: str | None) -> bool:
     """Bring a stored latest status up to date with new log rows.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridflow.execution import scratch_folder
 from gridflow.functions.geo import point_fields
 from gridflow.operators import messages
-from gridflow.plans.log import compact, reset_and_replay
+from gridflow.plans.log import reset_and_replay
 from gridflow.queries.model import new_model
 from gridflow.schemas import STATUS_COLUMNS
 from gridflow.sources.datasets import load, load_stream
@@ -42,7 +42,7 @@ def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log as parallel appends leave it, a file per task and day; compact it, and return it."""
     log = new_model(spark).log
     log.append(load(spark, data_dir, "received_log").repartition(spark.sparkContext.defaultParallelism))
-    compact(log)
+    log.compact()
     return log.read_with_day().select("arrival_date", "received_at", *STATUS_COLUMNS, *point_fields("geometry"))
 
 

@@ -30,6 +30,9 @@ _KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed_line"}
 # A Unicode noncharacter, which text for interchange does not hold.
 _NEVER_IN_TEXT = "\ufffe"
 _WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": ""}
+# Lines are read as one column. Naming it like the header makes Spark warn of files with another one.
+_HEADER = ",".join(READING.names)
+_LINE = record(**{_HEADER: TEXT})
 
 
 def write_csv(readings: DataFrame, path: str) -> None:
@@ -79,17 +82,17 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_landed``, as a stream of the files that land in a folder."""
-    reader = spark.readStream.schema("line string").options(maxBytesPerTrigger=batch_bytes(spark), **_WHOLE_LINES)
+    reader = spark.readStream.schema(_LINE).options(maxBytesPerTrigger=batch_bytes(spark), **_WHOLE_LINES)
     return parse_lines(_with_source_file(reader.csv(path)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of landed files with one record per line. Large files are split among tasks."""
-    return _with_source_file(spark.read.schema("line string").options(**_WHOLE_LINES).csv(path))
+    return _with_source_file(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(path))
 
 
 def _with_source_file(lines: DataFrame) -> DataFrame:
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), "line")
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col(_HEADER).alias("line"))
 
 
 def content_lines(files: DataFrame) -> DataFrame:

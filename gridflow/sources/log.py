@@ -59,6 +59,9 @@ class ReceivedLog(DailyTable):
             WHERE (facility_code, event_time) IN (SELECT facility_code, max(event_time) FROM logged GROUP BY ALL)
         """)
 
+    def _release_superseded(self) -> None:
+        """Keep compacted appends: streams and views over the log may still be reading them."""
+
     def _as_sql(self) -> str:
         """A query over the log's folder. Unlike a DataFrame, SQL text lists the files on every use."""
         commits = self._current_commits()

@@ -29,6 +29,13 @@ class Model:
         self.rejected_readings = Table(spark, f"{path}/rejected_readings")
         self.rejected_messages = Table(spark, f"{path}/rejected_messages")
 
+    def compact(self) -> None:
+        """Rewrite the small files that streams have appended. A stop changes nothing, and the streams may go on."""
+        appended = self.log, self.measurements, self.facilities, self.units
+        for table in (*appended, self.rejected_readings, self.rejected_messages):
+            if table.exists():
+                table.compact()
+
     def define_views(self) -> list[str]:
         """Offer the built model to ``spark.sql`` in this session, and return the names of its views."""
         tables = {

@@ -1,4 +1,7 @@
-"""Parquet tables with Spark's three ways of saving, made safe to interrupt and to repeat."""
+"""Parquet tables with Spark's three ways of saving, made safe to interrupt and to repeat.
+
+The three are to replace a table, to append to it, and to rewrite some of its partitions.
+"""
 
 import json
 from collections.abc import Callable, Collection, Sequence
@@ -26,7 +29,8 @@ class Table:
     """A folder of Parquet commits: the last replacement and whatever was added after it.
 
     Readers never see half a write, a failed write leaves the table as it was, and new rows may be
-    computed from the table itself. A table has one writer at a time.
+    computed from the table itself. Every write takes a ``label``; if that was used before, the
+    write is skipped and returns False. A table has one writer at a time, compaction aside.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,35 +43,36 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the result."""
-        commits = self._current_commits()
-        schema = self._schema(commits[-1])
-        return self._scan([self._commits.folder(commit) for commit in commits], schema).select(*schema.names)
+        return self._read(self._current_commits())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Replace all rows. Like every write, it is skipped, returning False, if ``label`` was used before."""
-        written = self._commit(REPLACE, rows, label)
-        self._commits.release(self._needed_commits())
-        return written
+        return self._commit(REPLACE, rows, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         return self._commit(APPEND, rows, label)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
-        """Replace the table by ``combine`` of its rows and the new ones, once per label."""
+        """Replace the table by ``combine`` of its rows and the new ones."""
         return self.replace(combine(self.read().unionByName(rows) if self.exists() else rows), label)
 
+    def compact(self) -> None:
+        """Rewrite a table that has grown by appends into few files.
+
+        The result takes its place right behind the last commit that it read, so appends may go on meanwhile.
+        """
+        commits = self._current_commits()
+        if commits[-1].mode == APPEND:
+            self._commit(REPLACE, self._read(commits).hint("rebalance"), None, number=commits[-1].number)
+
     def progress_path(self) -> str:
         """Where the stream that feeds this table records how far it has read."""
         return f"{self.location.path}/_progress"
 
     def superseded_paths(self) -> list[str]:
-        """Folders that hold no current rows. A job removes only those it wrote itself; expire the rest at will."""
+        """Folders that hold no current rows. A job removes only those it wrote itself; the rest may be expired."""
         history, needed = self._commits.history(), self._needed_commits()
         return [self._commits.folder(commit).path for commit in history if commit not in needed]
 
-    def _needed_commits(self) -> set[Commit]:
-        return set(self._current_commits())
-
     def _current_commits(self) -> list[Commit]:
         history = self._commits.history()
         if not history:
@@ -75,34 +80,60 @@ class Table:
         start = max((index for index, commit in enumerate(history) if commit.mode == REPLACE), default=0)
         return history[start:]
 
+    def _needed_commits(self) -> set[Commit]:
+        # The newest labels guard against a retry, even once their rows have been compacted.
+        history = self._commits.history()
+        return {commit for commit in history if commit.number == history[-1].number} | self._commits_in_effect()
+
+    def _commits_in_effect(self) -> set[Commit]:
+        return set(self._current_commits())
+
     def _schema(self, commit: Commit) -> StructType:
         return StructType.fromJson(json.loads((self._commits.folder(commit) / _SCHEMA_FILE).read_text()))
 
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan([self._commits.folder(commit) for commit in commits], self._schema(commits[-1]))
+
     def _scan(self, folders: Sequence[Location], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(folder.path for folder in folders))
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
 
     def _commit(self, mode: str, rows: DataFrame, label: str | None, number: int | None = None) -> bool:
         def write(folder: Location) -> None:
+            if mode != REPLACE:
+                self._require_same_columns(rows)
             self._write_files(mode, rows, folder)
             (folder / _SCHEMA_FILE).write_text(rows.schema.json())
 
-        return self._commits.add(mode, label, write, number)
+        written = self._commits.add(mode, label, write, number)
+        if mode != APPEND:
+            self._release_superseded()
+        return written
+
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        for last in self._commits.history()[-1:]:
+            stored, new = self._schema(last).simpleString(), rows.schema.simpleString()
+            if stored != new:
+                raise ValueError(f"{self.location.path} holds {stored}, not {new}")
 
     def _write_files(self, mode: str, rows: DataFrame, folder: Location) -> None:
         rows.write.parquet(folder.path)
 
+    def _release_superseded(self) -> None:
+        self._commits.release(self._needed_commits())
+
 
 class DayPartition(NamedTuple):
-    """A partition column that holds the UTC date of a time column, which must not be null."""
+    """A partition column that holds the UTC date of a time column."""
 
     name: str
     time_column: str
 
     def value(self) -> Column:
-        return calendar_day(self.time_column).alias(self.name)
+        refusal = F.raise_error(f"A row without {self.time_column} belongs to no day.")
+        return F.coalesce(calendar_day(self.time_column), refusal).alias(self.name)
 
 
 class DailyTable(Table):
@@ -119,7 +150,7 @@ class DailyTable(Table):
 
     def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
         """Like ``read``, with the partition column as the last column."""
-        return self._scan_days(self._current_commits(), days)
+        return self._read_days(self._current_commits(), days)
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days into which rows fall. The calendar bounds their number."""
@@ -127,43 +158,32 @@ class DailyTable(Table):
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
         """Rewrite the touched days as ``combine`` of stored and new rows; it must keep rows in their day."""
-        return self._rewrite_days(combine(self._stored_beside(rows).unionByName(rows)), label)
+        return self._commit(REWRITE, combine(self._stored_beside(rows).unionByName(rows)), label)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> bool:
         """Insert rows, replacing stored rows with the same key. The key must include the time column."""
         kept = self._stored_beside(rows).join(rows.select(*key), list(key), "left_anti")
-        return self._rewrite_days(kept.unionByName(rows).select(*rows.columns), label)
-
-    def compact(self, min_writes: int = 1) -> list[date]:
-        """Rewrite into few files the days with at least ``min_writes`` writes since they were last rewritten.
+        return self._commit(REWRITE, kept.unionByName(rows).select(*rows.columns), label)
 
-        Return those days. The result takes its place right behind the last commit that it read,
-        so appends may go on meanwhile.
-        """
+    def compact(self, min_appends: int = 1) -> None:
+        """Rewrite into few files the days with at least ``min_appends`` appends. Appends may go on meanwhile."""
         commits = self._current_commits()
-        days = sorted(
+        days = {
             day
             for day, holders in self._commits_by_day(commits).items()
-            if sum(commit.mode != REWRITE for commit in holders) >= min_writes
-        )
+            if sum(commit.mode == APPEND for commit in holders) >= min_appends
+        }
         if days:
-            rows = self._scan_days(commits, days).drop(self.partition.name)
+            rows = self._read_days(commits, days).drop(self.partition.name)
             self._commit(REWRITE, rows, None, number=commits[-1].number)
-        return days
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         return self.read(self.days_of(rows)) if self.exists() else empty_frame(self.spark, rows.schema)
 
-    def _rewrite_days(self, rows: DataFrame, label: str | None) -> bool:
-        written = self._commit(REWRITE, rows, label)
-        self._commits.release(self._needed_commits())
-        return written
-
-    def _needed_commits(self) -> set[Commit]:
+    def _commits_in_effect(self) -> set[Commit]:
         commits = self._current_commits()
-        # A replacement hides all earlier commits, and the newest labels guard against a retry.
-        needed = {commit for commit in commits if commit.mode == REPLACE or commit.number == commits[-1].number}
-        return needed.union(*self._commits_by_day(commits).values())
+        # Even with all its days rewritten, a replacement still hides the commits before it.
+        return {commit for commit in commits if commit.mode == REPLACE}.union(*self._commits_by_day(commits).values())
 
     def _commits_by_day(self, commits: Sequence[Commit]) -> dict[date, list[Commit]]:
         """The commits that hold each day's rows: its last rewrite and whatever was added after it."""
@@ -178,15 +198,14 @@ class DailyTable(Table):
                 holders.setdefault(day, []).append(commit)
         return holders
 
-    def _scan_days(self, commits: Sequence[Commit], days: Collection[date] | None) -> DataFrame:
+    def _read_days(self, commits: Sequence[Commit], days: Collection[date] | None) -> DataFrame:
         folders = [
             self._commits.folder(commit) / f"{self.partition.name}={day}"
             for day, holders in self._commits_by_day(commits).items()
             if days is None or day in days
             for commit in holders
         ]
-        schema = self._schema(commits[-1]).add(self.partition.name, "date")
-        return self._scan(folders, schema).select(*schema.names)
+        return self._scan(folders, self._schema(commits[-1]).add(self.partition.name, "date"))
 
     def _write_files(self, mode: str, rows: DataFrame, folder: Location) -> None:
         dated = rows.select("*", self.partition.value())

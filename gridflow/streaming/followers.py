@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.execution import cached, checkpointed
+from gridflow.execution import cached, checkpointed, with_defaults
 from gridflow.operators import catalogue, deliveries, energy
 from gridflow.operators.joins import join_back
 from gridflow.operators.model import logged_readings
@@ -16,10 +16,10 @@ from gridflow.plans.log import merge_status
 from gridflow.schemas import MEASURES, READING_KEY, STATUS_COLUMNS
 from gridflow.sources.model import BY_EVENT_DATE
 from gridflow.sources.tables import DailyTable, DayPartition, Table
-from gridflow.streaming.runner import start_batches, state_on_disk
+from gridflow.streaming.runner import STATE_ON_DISK, start_batches
 
 # A day of kept readings is compacted once this many batches have added to it.
-_WRITES_BEFORE_COMPACTION = 50
+_APPENDS_BEFORE_COMPACTION = 50
 
 
 def start_latest_status(log: DataFrame, status: Table, every: timedelta | None = None) -> StreamingQuery:
@@ -42,7 +42,7 @@ def start_replay_filter(log: DataFrame, firsts: Table, every: timedelta | None =
             # Spark saves a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
 
-    with state_on_disk(log.sparkSession):
+    with with_defaults(log.sparkSession, STATE_ON_DISK):
         return start_batches(deliveries.drop_replays(log), append, firsts.progress_path(), every)
 
 
@@ -86,7 +86,7 @@ class HourlyTotals:
             affected = join_back(kept, touched, self._KEY, "left_semi")
             with cached(energy.hourly_totals(logged_readings(affected))) as totals:
                 self._totals.upsert(totals, self._KEY, label)
-        self._readings.compact(_WRITES_BEFORE_COMPACTION)
+        self._readings.compact(_APPENDS_BEFORE_COMPACTION)
 
 
 class ReportingSessions:

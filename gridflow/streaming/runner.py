@@ -6,17 +6,18 @@ has arrived and then stop.
 
 import json
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridflow.sources.locations import Location
 
 _STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+
+# Settings for a stream whose state may outgrow the executors' memory.
+STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
@@ -47,19 +48,6 @@ def start_batches(
     return paced(writer, every).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block state that can outgrow memory. The session's own choices stand."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def stop_cleanly(query: StreamingQuery, patience: timedelta = timedelta(minutes=5)) -> None:
     """Let the running batch finish, then stop. A batch that is cut short is repeated at the next start."""
     deadline = time.monotonic() + patience.total_seconds()

@@ -26,7 +26,7 @@ def test_from_a_raw_csv_to_the_dashboard(spark, run, tmp_path):
     run("subscribe", "@feed", "@model", "--once")
     run("publish", "@integrated", "@feed", "@unpublished")
     run("serve", "@feed", "@model", "@dashboard", "--once")
-    run("compact-log", "@model")
+    run("compact", "@model")
     run("sql", "@model", "SELECT power_mw FROM latest_facility_status", "--output", "@answer")
 
     assert values(Dashboard(spark, tmp_path / "dashboard").current().markers(), "tooltip") == ["Alpha | 2.000 MW"]

@@ -36,7 +36,7 @@ def test_readers_never_see_half_a_snapshot(spark, facilities, tmp_path, monkeypa
     def stop(*_):
         raise Interrupted
 
-    monkeypatch.setattr(dashboard, "preview", stop)
+    monkeypatch.setattr("gridflow.plans.dashboard.number_rows", stop)
     with pytest.raises(Interrupted):
         served.refresh(status_of(spark, logged(emissions_t=2.0)), facilities)
     assert values(served.current().markers(), "label") == ["0.062 t"]

@@ -1,7 +1,7 @@
 import pytest
 
 from gridflow.operators.status import latest_rows
-from gridflow.plans.log import compact, merge_status, reset_and_replay
+from gridflow.plans.log import merge_status, reset_and_replay
 from gridflow.schemas import LOG, STATUS_COLUMNS
 from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
@@ -28,7 +28,7 @@ def test_views_show_later_appends_once_whenever_the_log_is_compacted(spark, log)
 
     other_process = ReceivedLog(spark.newSession(), log.location.path)
     other_process.append(log_frame(other_process.spark, [logged(0), logged(5)]))
-    compact(other_process)
+    other_process.compact()
     log.define_view("defined_later")
     other_process.append(log_frame(other_process.spark, [logged(5, unit_code="A2")]))
 
@@ -53,10 +53,10 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, log, monkeypatch)
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(log, "_write_files", write_then_stop)
-        compact(log)
+        log.compact()
     assert bag(log.read().drop("geometry")) == before
 
-    compact(log)
+    log.compact()
     assert bag(log.read().drop("geometry")) == before
     assert len(log.read().inputFiles()) == len(log.days_of(log.read())) < files
 
@@ -77,7 +77,7 @@ def test_a_follower_sees_each_row_since_the_reset_once(spark, log, tmp_path):
     log.reset()
     for _ in range(2):
         log.append(log_frame(spark, [logged(5)]))
-        compact(log)
+        log.compact()
         start_latest_status(log.read_stream(), status).awaitTermination()
     assert values(status.read(), "event_time") == [at(5), at(5)]
 

@@ -109,7 +109,7 @@ def test_replays_are_dropped_however_late(spark, arrivals, table):
 
 
 def test_a_correction_in_a_later_batch_replaces_its_reading(spark, arrivals, tmp_path, monkeypatch):
-    monkeypatch.setattr(followers, "_WRITES_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(followers, "_APPENDS_BEFORE_COMPACTION", 2)
     totals = followers.HourlyTotals(spark, tmp_path / "hourly")
     parts = [*halves(RECEIVED_LOG), [logged(0, 9999, power_mw=-1.0), logged(5, -1, power_mw=500.0)]]
     arrivals.play(LOG, parts, totals.start)

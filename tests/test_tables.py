@@ -28,6 +28,10 @@ def ids(table) -> list[int]:
     return sorted(values(table.read(), "id"))
 
 
+def rewritten_days(folder) -> list[str]:
+    return sorted(path.name.removeprefix("event_date=") for path in folder.glob("daily/*rewrite*/event_date=*"))
+
+
 def test_replace_and_append(spark, table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
@@ -68,12 +72,30 @@ def test_only_a_runs_own_old_commits_are_removed(spark, table, monkeypatch):
         Location(spark, table.location.path).discard()
 
 
+def test_rows_that_do_not_fit_are_refused(spark, table, daily):
+    table.append(spark.range(1))
+    with pytest.raises(ValueError, match="holds"):
+        table.append(spark.range(1).toDF("other"))
+    with pytest.raises(Exception, match="belongs to no day"):
+        daily.append(log_frame(spark, [logged(None)]))
+
+
+def test_a_compacted_table_still_knows_its_last_batch(spark, table):
+    for label in "abc":
+        table.append(spark.range(2), label)
+    table.compact()
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    assert not table.append(spark.range(2), "c")
+    assert ids(table) == [0, 0, 0, 1, 1, 1] and len(table.read().inputFiles()) == 1
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, daily, tmp_path):
     daily.replace(log_frame(spark, [logged(0), logged(5), logged(DAY)]))
     daily.upsert(log_frame(spark, [logged(5, power_mw=1.0), logged(10, power_mw=2.0)]), READING_KEY)
     rows = sorted(tuples(daily.read(), "event_time", "power_mw"))
     assert rows == [(at(0), 10.0), (at(5), 1.0), (at(10), 2.0), (at(DAY), 10.0)]
-    assert [path.name for path in tmp_path.glob("daily/*rewrite*/event_date=*")] == ["event_date=2026-05-08"]
+    assert rewritten_days(tmp_path) == ["2026-05-08"]
     assert len(daily.read([date(2026, 5, 9)]).inputFiles()) == 1
 
 
@@ -82,9 +104,11 @@ def test_compaction_keeps_the_rows_and_skips_tidy_days(spark, daily, tmp_path):
         daily.append(log_frame(spark, [logged(minutes)]))
     before = bag(daily.read().drop("geometry"))
 
-    assert daily.compact(min_writes=2) == [date(2026, 5, 8)]
-    assert daily.compact() == [date(2026, 5, 9)]
-    assert daily.compact() == []
+    daily.compact(min_appends=2)
+    assert rewritten_days(tmp_path) == ["2026-05-08"]
+    for _ in range(2):
+        daily.compact()
+        assert rewritten_days(tmp_path) == ["2026-05-08", "2026-05-09"]
 
     for path in daily.superseded_paths():
         shutil.rmtree(path)
