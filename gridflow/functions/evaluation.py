@@ -1,6 +1,7 @@
-"""Ways to evaluate a costly expression only once."""
+"""Ways to keep expressions cheap to build and to evaluate."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def array_literal(values: Iterable[int | date], element_type: str) -> Column:
+    """Numbers or dates as an array. One text is far cheaper to hand to Spark than thousands of literals."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{element_type}>")
+
+
 def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 

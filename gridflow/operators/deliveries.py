@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions.times import calendar_day, micros, period_number, seconds_between
-from gridflow.market import HOUR
+from gridflow.functions.times import calendar_day, period_number, seconds_between
 from gridflow.operators.model import unit_rows
+from gridflow.operators.ordering import with_running_max
 from gridflow.operators.status import dated_rows
 from gridflow.schemas import READING_KEY, STATUS_COLUMNS
 
@@ -35,45 +35,18 @@ def reconcile(measurements: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def lateness(log: DataFrame) -> DataFrame:
-    """Per facility, how many rows arrived behind a newer event, and how far behind at most.
-
-    The newest event before each arrival is a running maximum. It is taken within each hour of
-    arrival and over the maxima of earlier hours, so no task sorts a facility's whole history.
-    """
-    arrivals = (
-        dated_rows(log)
-        .groupBy("facility_code", "received_at", "event_time")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("hour", period_number("received_at", HOUR))
-    )
-    earlier_hours = Window.partitionBy("facility_code").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    # What earlier hours have seen enters each hour as a row without copies that arrives just before it.
-    carried = (
-        arrivals.groupBy("facility_code", "hour")
-        .agg(F.max("event_time").alias("newest"))
-        .select(
-            "facility_code",
-            "hour",
-            F.timestamp_micros(F.col("hour") * micros(HOUR) - 1).alias("received_at"),
-            F.max("newest").over(earlier_hours).alias("event_time"),
-            F.lit(0).alias("copies"),
-        )
-    )
-    earlier_in_hour = (
-        Window.partitionBy("facility_code", "hour")
-        .orderBy(F.unix_micros("received_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    is_late = F.col("event_time") < F.col("front")
+    """Per facility, how many rows arrived behind a newer event, and how far behind at most."""
+    # Rows that arrive together are taken oldest event first, so that none makes another late.
+    order = ("received_at", "event_time")
+    arrivals = dated_rows(log).select("facility_code", *order)
+    behind = F.when(F.col("event_time") < F.col("front"), seconds_between("event_time", "front"))
     return (
-        arrivals.unionByName(carried)
-        .withColumn("front", F.max("event_time").over(earlier_in_hour))
-        .where(F.col("copies") > 0)
+        with_running_max(arrivals, "facility_code", order, "event_time", "front")
         .groupBy("facility_code")
         .agg(
-            F.sum("copies").alias("deliveries"),
-            F.sum(F.when(is_late, F.col("copies")).otherwise(0)).alias("late_deliveries"),
-            F.max(F.when(is_late, seconds_between("event_time", "front"))).alias("max_behind_seconds"),
+            F.count("*").alias("deliveries"),
+            F.count(behind).alias("late_deliveries"),
+            F.max(behind).alias("max_behind_seconds"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Positions in a total order, without sending the rows through one task.
+"""Positions and running figures in a total order, without sending the rows through one task.
 
 Rows are sorted into range partitions, which are checkpointed so that their borders cannot change
 if an executor is lost. One number per partition then tells where each partition starts.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.execution import checkpointed
-from gridflow.functions.evaluation import ColumnOrName
+from gridflow.functions.evaluation import ColumnOrName, array_literal
 
 # The lower 33 bits of monotonically_increasing_id() count the rows within a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -36,6 +36,25 @@ def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name:
     return rows.orderBy(*order).limit(count).select(position.alias(name), "*")
 
 
+def with_running_max(rows: DataFrame, key: str, order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the greatest value of a column among a key's rows up to each row.
+
+    It is taken within each range partition and over the maxima of the partitions before, so a key
+    may have any number of rows, however they are spread.
+    """
+    parts = checkpointed(sort_evenly(rows, [key, *order]).withColumn("part", F.spark_partition_id()))
+    earlier_parts = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a partition's first key can go on from an earlier one: at most one row per partition.
+    carried = (
+        parts.groupBy(key, "part")
+        .agg(F.max(column).alias("greatest"))
+        .select(key, "part", F.max("greatest").over(earlier_parts).alias("carried"))
+        .where(F.col("carried").isNotNull())
+    )
+    so_far = F.max(column).over(Window.partitionBy(key, "part").orderBy(*order))
+    return parts.join(carried, [key, "part"], "left").select(*rows.columns, F.greatest(so_far, "carried").alias(name))
+
+
 def values_at(rows: DataFrame, column: str, positions: Collection[int]) -> DataFrame:
     """The ``value`` that stands at each of a few ``position``s, from 0, when a column is sorted."""
     counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
@@ -62,5 +81,4 @@ def _partition_starts(ordered: DataFrame, weight: Column) -> list[int]:
 
 
 def _of_this_partition(values: Sequence[int]) -> Column:
-    # One text literal is far cheaper to hand to Spark than an array of thousands of literals.
-    return F.get(F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>"), F.spark_partition_id())
+    return F.get(array_literal(values, "long"), F.spark_partition_id())

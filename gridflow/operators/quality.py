@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.execution import checkpointed
 from gridflow.functions.numbers import is_decimal
 from gridflow.functions.times import parse_instant
 from gridflow.operators.cleaning import is_complete
@@ -49,7 +50,7 @@ def load_report(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _copies(files: DataFrame) -> DataFrame:
-    digests = files.select("file_id", "landed_at", F.sha2("content", 256).alias("digest"))
+    digests = checkpointed(files.select("file_id", "landed_at", F.sha2("content", 256).alias("digest")))
     first = F.min(F.struct("landed_at", "file_id"))["file_id"]
     originals = digests.groupBy("digest").agg(first.alias("original"))
     copy_of = F.nullif("original", "file_id")

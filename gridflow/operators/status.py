@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflow.functions.evaluation import array_literal
 from gridflow.functions.numbers import finite_or_null, is_finite
 from gridflow.functions.times import calendar_day, seconds_between
 from gridflow.operators.model import unit_rows
@@ -102,10 +103,10 @@ def daily_status(log: DataFrame) -> DataFrame:
                 "max_power_mw": F.max("power_mw").over(same_time),
             }
         )
-        .withColumn("log_days", log.select(F.collect_set("day")).scalar())
     )
+    log_days = array_literal(log.select(F.collect_set("day")).first()[0], "date")
     valid_days = F.filter(
-        "log_days", lambda day: (day >= F.col("day")) & F.coalesce(day < F.col("next_change"), F.lit(True))
+        log_days, lambda day: (day >= F.col("day")) & F.coalesce(day < F.col("next_change"), F.lit(True))
     )
     return changes.select(
         F.explode(valid_days).alias("as_of_date"), "facility_code", "latest_time", "status_rows", "max_power_mw"

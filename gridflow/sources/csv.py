@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import parse_decimal
 from gridflow.schemas import READING, READING_NUMBERS, TEXT, as_text, record
-from gridflow.sources.datasets import batch_bytes
+from gridflow.sources.datasets import file_stream
 from gridflow.sources.locations import Location
 
 logger = logging.getLogger(__name__)
@@ -81,9 +81,8 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_landed``, as a stream of the files that land in a folder."""
-    reader = spark.readStream.schema(_LINE).options(maxBytesPerTrigger=batch_bytes(spark), **_WHOLE_LINES)
-    return parse_lines(_with_source_file(reader.csv(path)))
+    """Like ``read_landed``, as a stream of the files that land in a folder. Each must be complete when it appears."""
+    return parse_lines(_with_source_file(file_stream(spark).schema(_LINE).options(**_WHOLE_LINES).csv(path)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

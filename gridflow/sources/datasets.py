@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gridflow import schemas
 from gridflow.sources.locations import Location
@@ -32,11 +33,10 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Like ``load``, as a stream of the table's files. A backlog comes in batches of bounded size."""
+    """Like ``load``, as a stream of the table's files."""
     folder = Location(spark, data_dir)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source takes a single file only when a pattern names it.
-    rows = reader.parquet(f"{folder.path}/{{{name}}}.parquet")
+    rows = file_stream(spark).schema(SCHEMAS[name]).parquet(f"{folder.path}/{{{name}}}.parquet")
     return _spread_if_small(rows, folder / f"{name}.parquet") if spread else rows
 
 
@@ -48,6 +48,10 @@ def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
     return rows
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much file input one batch of a stream takes at most."""
-    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files that takes a backlog in batches of bounded size.
+
+    By default Spark would skip a file that arrives with a modification time over a week old.
+    """
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.sources.commits import APPEND, Commits
-from gridflow.sources.datasets import batch_bytes
+from gridflow.sources.datasets import file_stream
 from gridflow.sources.locations import Location
 
 _COUNT_FILE = "_messages"
@@ -52,6 +52,6 @@ class Feed:
 
     def read_stream(self) -> DataFrame:
         """The feed as a stream of deliveries."""
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(self.spark))
+        reader = file_stream(self.spark).options(recursiveFileLookup=True)
         # As a pattern, the path need not exist before the first cycle.
         return as_deliveries(reader.text(f"{self.location.path}/[^_.]*"))

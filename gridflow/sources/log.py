@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridflow.schemas import LOG, STATUS_COLUMNS
 from gridflow.sources.commits import APPEND, COMMIT_COLUMN, REWRITE
-from gridflow.sources.datasets import batch_bytes
+from gridflow.sources.datasets import file_stream
 from gridflow.sources.tables import DailyTable, DayPartition, empty_frame
 
 LOG_NAME = "mqtt_received_measurements"
@@ -40,7 +40,7 @@ class ReceivedLog(DailyTable):
     def read_stream(self) -> DataFrame:
         """The rows appended since the last reset, as a stream. Compaction does not deliver them again."""
         self.ensure()
-        reader = self.spark.readStream.schema(LOG).option("maxBytesPerTrigger", batch_bytes(self.spark))
+        reader = file_stream(self.spark).schema(LOG)
         appended = reader.parquet(f"{self.location.path}/{COMMIT_COLUMN}=*-{APPEND}-*/*/*.parquet")
         number = F.regexp_extract("_metadata.file_path", rf".*/{COMMIT_COLUMN}=(\d+)-", 1).cast("long")
         return appended.where(number > self._current_commits()[0].number)

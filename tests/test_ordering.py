@@ -1,10 +1,11 @@
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.operators.ordering import number_rows
+from gridflow.operators.ordering import number_rows, with_running_max
 from gridflow.operators.profiles import exact_profile
 from tests.support import NAN, raw_frame, reading, tuples, values
 
@@ -19,6 +20,16 @@ def test_positions_have_no_gaps_and_equal_rows_are_shared_out(uncoalesced):
     assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 1000
 
 
+def test_a_running_maximum_carries_over_from_partition_to_partition(uncoalesced):
+    key = F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 7)
+    rows = uncoalesced.range(3000).select(key.alias("key"), "id", (F.col("id") * 7919 % 1000).alias("value"))
+    result = sorted(tuples(with_running_max(rows, "key", ["id"], "value", "greatest")))
+    assert len(result) == 3000
+    for wanted in range(7):
+        _, _, numbers, greatest = zip(*(row for row in result if row[0] == wanted))
+        assert list(greatest) == list(accumulate(numbers, max))
+
+
 @pytest.mark.parametrize(
     "numbers",
     [[1.0, 2.0, 3.0, 4.0], [0.0] * 700 + [random.Random(seed).uniform(-1, 9) for seed in range(1302)]],

@@ -1,5 +1,6 @@
 """Streams end where the batch operators do, whatever the arrival order, batch borders and stops."""
 
+import os
 import random
 import time
 from datetime import timedelta
@@ -62,9 +63,12 @@ class Arrivals:
             self.run(lambda: start(self.stream(schema)))
 
     def play_files(self, start) -> None:
-        for part in halves(READING_FILES):
+        """Land the CSV files in two parts; the second was written years before it arrives."""
+        for part, modified in zip(halves(READING_FILES), (time.time(), 1e9)):
             for file in part:
-                (self.folder / f"{file['file_id']}.csv").write_bytes(file["content"].encode())
+                path = self.folder / f"{file['file_id']}.csv"
+                path.write_bytes(file["content"].encode())
+                os.utime(path, (modified, modified))
             self.run(lambda: start(csv.stream_landed(self.spark, str(self.folder))))
 
     def run(self, start) -> None:
