@@ -53,13 +53,6 @@ _ARGUMENTS = {
     "--start": {"type": datetime.fromisoformat, "default": DEFAULT_SELECTION.start, "help": "ISO time with offset"},
     "--end": {"type": datetime.fromisoformat, "default": DEFAULT_SELECTION.end, "help": "ISO time with offset"},
     "--connections": {"type": int, "default": retrieval.CONNECTIONS, "help": "requests under way at once"},
-    "--landed": {
-        "dest": "read",
-        "action": "store_const",
-        "const": csv.read_landed,
-        "default": csv.read_cache,
-        "help": "the CSV comes from another system: one record per line, and words such as NA are null",
-    },
     "--keep-log": {"action": "store_true", "help": "do not empty an existing log"},
     "--cap": {"type": int, "help": "publish only the first messages"},
     "--port": {"type": int, "default": broker.MQTT_PORT},
@@ -118,12 +111,12 @@ def batch(spark: SparkSession, args: Arguments) -> None:
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw readings CSV into the integrated CSV."""
-    cleaning.integrate(args.read(spark, args.csv), args.integrated_csv, Table(spark, args.quarantine))
+    cleaning.integrate(csv.read_readings(spark, args.csv), args.integrated_csv, Table(spark, args.quarantine))
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build the model from a readings CSV."""
-    model.build(args.csv, Model(spark, args.model), args.keep_log, args.read)
+    model.build(args.csv, Model(spark, args.model), args.keep_log)
 
 
 def update_model(spark: SparkSession, args: Arguments) -> None:
@@ -134,7 +127,7 @@ def update_model(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Append a readings CSV to the feed, in event order."""
-    records = args.read(spark, args.csv)
+    records = csv.read_readings(spark, args.csv)
     publishing.publish_cycle(records, Feed(spark, args.feed), Table(spark, args.quarantine), args.cap)
 
 
@@ -147,7 +140,7 @@ def publish_files(spark: SparkSession, args: Arguments) -> None:
 def send(spark: SparkSession, args: Arguments) -> None:
     """Send a readings CSV to an MQTT topic, each message at most once."""
     topic = broker.mqtt_topic(args.host, args.topic, args.port)
-    publishing.send_to_broker(well_formed(args.read(spark, args.csv)), topic, args.work_dir)
+    publishing.send_to_broker(well_formed(csv.read_readings(spark, args.csv)), topic, args.work_dir)
 
 
 def tap(spark: SparkSession, args: Arguments) -> None:
@@ -194,12 +187,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     fetch: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
     retry: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
     batch: ("responses", "caches", "model", *_SELECTION),
-    clean: ("csv", "integrated_csv", "quarantine", "--landed"),
-    build: ("csv", "model", "--keep-log", "--landed"),
+    clean: ("csv", "integrated_csv", "quarantine"),
+    build: ("csv", "model", "--keep-log"),
     update_model: ("landing", "model", "--once"),
-    publish: ("csv", "feed", "quarantine", "--cap", "--landed"),
+    publish: ("csv", "feed", "quarantine", "--cap"),
     publish_files: ("landing", "feed", "quarantine", "--once"),
-    send: ("csv", "host", "topic", "work_dir", "--port", "--landed"),
+    send: ("csv", "host", "topic", "work_dir", "--port"),
     tap: ("feed", "--once"),
     subscribe: ("feed", "model", "--once"),
     serve: ("feed", "model", "dashboard", "--metric", "--once"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.numbers import finite_or_null, is_finite
 from gridflow.market import SLOTS_PER_HOUR
 from gridflow.operators.joins import join_back
-from gridflow.operators.model import measurements, one_per_instant
+from gridflow.operators.model import one_per_instant
 from gridflow.schemas import MEASURES, UNIT_KEY
 
 MIN_TRAINING_ROWS = 12
@@ -36,9 +36,9 @@ def emission_factors(readings: DataFrame) -> DataFrame:
     )
 
 
-def powered_readings(raw: DataFrame) -> DataFrame:
+def powered_readings(measurements: DataFrame) -> DataFrame:
     """One row per unit and instant with finite power; its emissions are null unless finite."""
-    rows = measurements(raw.where(is_finite("power_mw"))).withColumn("emissions_t", finite_or_null("emissions_t"))
+    rows = measurements.where(is_finite("power_mw")).withColumn("emissions_t", finite_or_null("emissions_t"))
     return one_per_instant(rows, *MEASURES)
 
 

@@ -54,20 +54,19 @@ def one_per_instant(rows: DataFrame, *precedence: str) -> DataFrame:
     return rows.groupBy(*READING_KEY).agg(F.max(F.struct(*precedence)).alias("best")).select(*READING_KEY, "best.*")
 
 
-def usable_measurements(raw: DataFrame) -> DataFrame:
-    """Measurements in which both measures are finite."""
-    return measurements(raw.where(is_finite(*MEASURES)))
+def usable(rows: DataFrame) -> DataFrame:
+    """Rows in which both measures are finite."""
+    return rows.where(is_finite(*MEASURES))
 
 
-def readings(raw: DataFrame) -> DataFrame:
+def readings(measured: DataFrame) -> DataFrame:
     """The series that reports build on: per unit and instant, the usable measurement with the most power."""
-    return one_per_instant(usable_measurements(raw), *MEASURES)
+    return one_per_instant(usable(measured), *MEASURES)
 
 
 def logged_readings(log: DataFrame) -> DataFrame:
     """Per unit and instant, the usable log row that arrived last, so that a correction replaces its reading."""
-    usable = log.dropna(subset=READING_KEY).where(is_finite(*MEASURES))
-    return one_per_instant(usable, "received_at", *MEASURES)
+    return one_per_instant(usable(log.dropna(subset=READING_KEY)), "received_at", *MEASURES)
 
 
 def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:

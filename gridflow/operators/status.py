@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.evaluation import array_literal
-from gridflow.functions.numbers import finite_or_null, is_finite
+from gridflow.functions.numbers import finite_or_null
 from gridflow.functions.times import calendar_day, seconds_between
-from gridflow.operators.model import unit_rows
+from gridflow.operators.model import unit_rows, usable
 from gridflow.schemas import MEASURES, STATUS_COLUMNS, UNIT_KEY
 
 _DISPLAY_ORDER = ("facility_name", "facility_code", "unit_code", "power_mw", "emissions_t", "latitude", "longitude")
@@ -65,9 +65,9 @@ def status_ages(log: DataFrame) -> DataFrame:
 def current_output(log: DataFrame) -> DataFrame:
     """Each facility's total power and emissions from the latest usable reading of each of its units."""
     precedence = ("event_time", "received_at", *MEASURES)
-    usable = unit_rows(dated_rows(log).where(is_finite(*MEASURES)), *precedence)
     return (
-        usable.groupBy(*UNIT_KEY)
+        unit_rows(usable(dated_rows(log)), *precedence)
+        .groupBy(*UNIT_KEY)
         .agg(F.max(F.struct(*precedence)).alias("latest"))
         .groupBy("facility_code")
         .agg(

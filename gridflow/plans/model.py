@@ -1,7 +1,6 @@
 """Building the stored model, and keeping its measurements up to date."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +28,12 @@ def replace_tables(raw: DataFrame, model: Model) -> None:
     )
 
 
-def build(csv_path: str, model: Model, keep_log: bool = False, read: Callable = csv.read_cache) -> dict[str, int]:
+def build(csv_path: str, model: Model, keep_log: bool = False) -> dict[str, int]:
     """Build the model from a readings CSV, define its SQL views, and return the row count of each.
 
     A missing CSV fails the job before anything is written. The log starts empty unless ``keep_log``.
-    Pass ``read=csv.read_landed`` for files from other systems.
     """
-    with cached(cleaning.parse_times(read(model.spark, csv_path))) as records:
+    with cached(cleaning.parse_times(csv.read_readings(model.spark, csv_path))) as records:
         raw = cleaning.well_formed(records)
         run_together(
             model.spark,
@@ -62,7 +60,7 @@ def build_from_responses(
     spark = model.spark
     raw_csv, integrated_csv = f"{cache_dir}/raw.csv", f"{cache_dir}/integrated.csv"
     retrieve(catalogues, metrics, raw_csv, cache_dir, selection)
-    integrate(csv.read_cache(spark, raw_csv), integrated_csv, Table(spark, f"{cache_dir}/rejected_readings"))
+    integrate(csv.read_readings(spark, raw_csv), integrated_csv, Table(spark, f"{cache_dir}/rejected_readings"))
     return build(integrated_csv, model, keep_log=True)
 
 

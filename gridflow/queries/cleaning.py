@@ -6,6 +6,7 @@ from gridflow.execution import scratch_folder
 from gridflow.operators import cleaning, model, profiles, quality
 from gridflow.plans.cleaning import integrate, preview
 from gridflow.queries.files import export_raw_csv
+from gridflow.queries.model import measurements
 from gridflow.schemas import MEASURES, UNIT_KEY
 from gridflow.sources import csv
 from gridflow.sources.datasets import load
@@ -34,7 +35,7 @@ def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of one unit and instant that disagree, which dropping exact repeats lets through."""
-    return quality.disagreements(model.usable_measurements(load(spark, data_dir, "raw_readings", spread=True)))
+    return quality.disagreements(model.usable(measurements(spark, data_dir)))
 
 
 def emissions_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +51,4 @@ def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reporting_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of facilities and units that reported in each hour."""
-    return profiles.estimated_reporters(model.measurements(load(spark, data_dir, "raw_readings", spread=True)))
+    return profiles.estimated_reporters(measurements(spark, data_dir))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
-from gridflow.operators import deliveries, model, profiles
+from gridflow.operators import deliveries, profiles
+from gridflow.queries.model import measurements
 from gridflow.queries.retrieval import listed_facilities
 from gridflow.sources.datasets import load, load_stream
 from gridflow.sources.tables import Table
@@ -12,8 +13,7 @@ from gridflow.streaming.followers import ReportingSessions, start_catalogue_aler
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility, stored readings that never reached the log, and repeated or unexpected deliveries."""
-    stored = model.measurements(load(spark, data_dir, "raw_readings", spread=True))
-    return deliveries.reconcile(stored, load(spark, data_dir, "received_log"))
+    return deliveries.reconcile(measurements(spark, data_dir), load(spark, data_dir, "received_log"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
 from gridflow.operators import energy, model, series
+from gridflow.queries.model import measurements
 from gridflow.sources.datasets import load, load_stream
 from gridflow.streaming.followers import HourlyTotals
 
 
 def unit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable reading per unit and instant."""
-    return model.readings(load(spark, data_dir, "raw_readings", spread=True))
+    return model.readings(measurements(spark, data_dir))
 
 
 def facility_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def unit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches missing from each unit's series, for fetching them again."""
-    return series.gaps(model.usable_measurements(load(spark, data_dir, "raw_readings", spread=True)))
+    return series.gaps(model.usable(measurements(spark, data_dir)))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

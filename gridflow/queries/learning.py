@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridflow.execution import checkpointed
 from gridflow.operators import emissions, forecast, shapes
 from gridflow.queries.energy import unit_readings
-from gridflow.sources.datasets import load
+from gridflow.queries.model import measurements
 
 # Models learn from readings before this instant and are applied to those from then on.
 TRAINING_CUTOFF = datetime(2026, 5, 14, tzinfo=timezone.utc)
@@ -20,7 +20,7 @@ def unit_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_emissions(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Emissions estimated from power, so that readings without them need not be dropped."""
-    rows = checkpointed(emissions.powered_readings(load(spark, data_dir, "raw_readings", spread=True)))
+    rows = checkpointed(emissions.powered_readings(measurements(spark, data_dir)))
     return emissions.estimate_after(rows, cutoff)
 
 

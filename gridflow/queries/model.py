@@ -20,6 +20,11 @@ def new_model(spark: SparkSession) -> Model:
     return Model(spark, scratch_folder(spark, "model"))
 
 
+def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed measurements of the raw readings, without storing them."""
+    return derive.measurements(load(spark, data_dir, "raw_readings", spread=True))
+
+
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model from the raw readings CSV, and count the rows of its tables and its view."""
     model = new_model(spark)
@@ -75,7 +80,7 @@ def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one measurement per unit and instant, merge the logged readings in, and mark each row's outcome."""
     table = new_model(spark).measurements
-    table.replace(derive.readings(load(spark, data_dir, "raw_readings", spread=True)))
+    table.replace(derive.readings(measurements(spark, data_dir)))
     return upsert_logged(load(spark, data_dir, "received_log"), table)
 
 

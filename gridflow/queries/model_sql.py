@@ -10,7 +10,6 @@ from gridflow.queries.shared_sql import (
     clean,
     facilities,
     last_versions,
-    nan_as_null,
     timed,
 )
 
@@ -20,7 +19,7 @@ FACILITY_DIMENSION = f"SELECT *, 'POINT(' || longitude || ' ' || latitude || ')'
 
 UNIT_DIMENSION = f"SELECT DISTINCT unit_code, facility_code FROM {UNIT_ROWS}"
 
-MEASUREMENT_FACT = f"SELECT * REPLACE ({nan_as_null('power_mw', 'emissions_t')}) FROM {MEASUREMENTS}"
+MEASUREMENT_FACT = f"SELECT * FROM {MEASUREMENTS}"
 
 BUILD_MODEL = f"""
     SELECT 'raw_power_emissions' AS table_name, count(*) AS row_count FROM raw_readings

@@ -63,7 +63,9 @@ UNIT_ROWS = f"""(
     FROM raw_readings WHERE facility_code IS NOT NULL AND unit_code IS NOT NULL
 )"""
 
-MEASUREMENTS = f"(SELECT * FROM {UNIT_ROWS} WHERE event_time IS NOT NULL)"
+MEASUREMENTS = f"""(
+    SELECT * REPLACE ({nan_as_null("power_mw", "emissions_t")}) FROM {UNIT_ROWS} WHERE event_time IS NOT NULL
+)"""
 
 USABLE_MEASUREMENTS = f"(SELECT * FROM {MEASUREMENTS} WHERE isfinite(power_mw) AND isfinite(emissions_t))"
 

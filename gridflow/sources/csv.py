@@ -1,6 +1,6 @@
 """Readings as CSV: lossless write-once caches, and files landed by other systems.
 
-Both readers return *records*: the eight reading columns, plus ``source_file`` and
+The readers return *records*: the eight reading columns, plus ``source_file`` and
 ``malformed_line``. The latter is null for a well-formed line and otherwise holds its text.
 """
 
@@ -54,7 +54,7 @@ def cache_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     cache = Location(spark, path)
     if cache.create_once(lambda staging: write(staging.path)):
         return True
-    if not cache.is_file() and not (cache / "_SUCCESS").exists():
+    if not cache.is_file() and not _is_finished(cache):
         raise FileExistsError(f"{path} exists but has no _SUCCESS mark, so it may be half-written.")
     logger.info("The CSV cache %s exists and is left as it is.", path)
     return False
@@ -65,10 +65,20 @@ def write_cache(readings: DataFrame, path: str) -> bool:
     return cache_once(readings.sparkSession, path, lambda folder: write_csv(readings, folder))
 
 
-def read_cache(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a CSV in which only an unquoted empty field is null, as ``write_csv`` writes it."""
-    if not Location(spark, path).exists():
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Records of any readings CSV: a folder that Spark has finished is a cache, and anything else has landed."""
+    location = Location(spark, path)
+    if not location.exists():
         raise FileNotFoundError(f"No readings CSV at {path}")
+    return read_cache(spark, path) if _is_finished(location) else read_landed(spark, path)
+
+
+def _is_finished(folder: Location) -> bool:
+    return not folder.is_file() and (folder / "_SUCCESS").exists()
+
+
+def read_cache(spark: SparkSession, path: str) -> DataFrame:
+    """Records of a CSV in which only an unquoted empty field is null and quoted text may span lines."""
     reader = spark.read.schema(_RECORD).options(
         header=True, enforceSchema=False, multiLine=True, nullValue=_NEVER_IN_TEXT, **_DOUBLED_QUOTES, **_KEEP_MALFORMED
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridflow.market import MARKET_TIME
+from gridflow.operators.model import measurements
 from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING
 
 NAN = math.nan
@@ -90,6 +91,10 @@ def raw_frame(spark, rows) -> DataFrame:
     return frame(spark, READING, rows)
 
 
+def measurement_frame(spark, rows) -> DataFrame:
+    return measurements(raw_frame(spark, rows))
+
+
 def log_frame(spark, rows) -> DataFrame:
     return frame(spark, LOG, rows)
 

@@ -21,7 +21,7 @@ def test_from_a_raw_csv_to_the_dashboard(spark, run, tmp_path):
     lines = [f"Alpha,A,A1,{power},0.5,{iso(minutes)},-33.5,151" for minutes, power in ((5, 2), (0, 1), (10, "NA"))]
     (tmp_path / "raw.csv").write_text("\n".join([CSV_HEADER, *lines]))
 
-    run("clean", "@raw.csv", "@integrated", "@rejected", "--landed")
+    run("clean", "@raw.csv", "@integrated", "@rejected")
     run("build", "@integrated", "@model")
     run("subscribe", "@feed", "@model", "--once")
     run("publish", "@integrated", "@feed", "@unpublished")

@@ -19,6 +19,7 @@ from tests.support import (
     iso,
     log_frame,
     logged,
+    measurement_frame,
     metric_body,
     metric_response,
     raw_frame,
@@ -95,7 +96,7 @@ def test_the_batch_side_goes_on_from_its_finished_caches(spark, model, tmp_path,
 
 def test_an_upsert_can_be_run_again(spark, model):
     table = model.measurements
-    table.replace(derive.readings(raw_frame(spark, [reading(0), reading(5), reading(10)])))
+    table.replace(derive.readings(measurement_frame(spark, [reading(0), reading(5), reading(10)])))
     log = log_frame(spark, [logged(0), logged(5, 6, power_mw=99.0), logged(5, 7, power_mw=1.0), logged(3000)])
 
     merged = jobs.upsert_logged(log, table)
