@@ -22,6 +22,7 @@ from gridflow.sources import broker, csv, service
 from gridflow.sources.feed import Feed
 from gridflow.sources.model import Model
 from gridflow.sources.tables import Table
+from gridflow.streaming import followers
 from gridflow.streaming.model import start_model_updates
 from gridflow.streaming.monitors import start_tap
 from gridflow.streaming.publisher import CYCLE, start_publisher
@@ -42,6 +43,8 @@ _ARGUMENTS = {
     "model": {"help": "folder of the stored model"},
     "feed": {"help": "folder of the message feed"},
     "dashboard": {"help": "folder of the dashboard's snapshots"},
+    "table": {"choices": ["status", "first-deliveries", "hourly-totals", "sessions"]},
+    "target": {"help": "folder of that table"},
     "host": {"help": "MQTT broker"},
     "topic": {"help": "MQTT topic"},
     "work_dir": {"help": "shared folder for outbox, ledger and receipts"},
@@ -161,6 +164,20 @@ def serve(spark: SparkSession, args: Arguments) -> None:
     _wait(start_serving(deliveries, stored.log, stored.rejected_messages, stored.facilities.read(), dashboard, every))
 
 
+def follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current as the model's log grows."""
+    log, every = Model(spark, args.model).log.read_stream(), None if args.once else CYCLE
+    match args.table:
+        case "status":
+            _wait(followers.start_latest_status(log, Table(spark, args.target), every))
+        case "first-deliveries":
+            _wait(followers.start_replay_filter(log, Table(spark, args.target), every))
+        case "hourly-totals":
+            _wait(followers.HourlyTotals(spark, args.target).start(log, every))
+        case "sessions":
+            _wait(followers.ReportingSessions(spark, args.target).start(log, every))
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the many small files of the log and the model's other tables into few."""
     Model(spark, args.model).compact()
@@ -196,6 +213,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     tap: ("feed", "--once"),
     subscribe: ("feed", "model", "--once"),
     serve: ("feed", "model", "dashboard", "--metric", "--once"),
+    follow: ("model", "table", "target", "--once"),
     compact: ("model",),
     reset_log: ("model",),
     sql: ("model", "statement", "--output"),

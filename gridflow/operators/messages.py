@@ -1,6 +1,8 @@
 """Readings as JSON messages, and back. Encoding and decoding serve tables and streams alike."""
 
 from datetime import timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.geo import point
 from gridflow.functions.numbers import is_finite
 from gridflow.functions.text import decode_utf8
-from gridflow.functions.times import iso_text, parse_instant
+from gridflow.functions.times import iso_text
 from gridflow.market import MARKET_TIME
-from gridflow.operators.cleaning import is_complete, with_event_time
+from gridflow.operators.cleaning import is_complete, parse_times, with_event_time
 from gridflow.operators.ordering import first_rows, number_rows, sort_evenly
 from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING, READING_NUMBERS
 
@@ -66,34 +68,32 @@ def payload_texts(deliveries: DataFrame) -> DataFrame:
 
 
 def decode(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's typed ``message`` and ``event_time``, and the first ``reason`` to refuse it, if any."""
-    message = F.col("message")
+    """Add each delivery's typed fields and ``event_time``, and the first ``reason`` to refuse it, if any."""
+    texts = deliveries.select(*DELIVERY.names, decode_utf8("payload").alias("text"))
+    parsed = parse_times(with_parsed(texts, "message", parse_object("text", READING)).select("*", "message.*"))
     # A null field may be absent or merely null; only then are the keys looked at.
     missing_keys = F.array_except(F.lit(list(MESSAGE_KEYS)), object_keys("text"))
     reason = (
         F.when(F.col("text").isNull(), "bad_utf8")
-        .when(message.isNull(), "bad_json")
-        .when(_any_null(message, MESSAGE_KEYS) & (F.size(missing_keys) > 0), "missing_key")
-        .when(_any_null(message, READING_NUMBERS), "bad_number")
-        .when(message["timestamp"].isNotNull() & F.col("event_time").isNull(), "bad_time")
+        .when(F.col("message").isNull(), "bad_json")
+        .when(_any_null(MESSAGE_KEYS) & (F.size(missing_keys) > 0), "missing_key")
+        .when(_any_null(READING_NUMBERS), "bad_number")
+        .when(F.col("timestamp").isNotNull() & F.col("event_time").isNull(), "bad_time")
     )
-    decoded = deliveries.withColumn("text", decode_utf8("payload"))
-    decoded = with_parsed(decoded, "message", parse_object("text", READING))
-    decoded = with_parsed(decoded, "event_time", parse_instant(message["timestamp"]))
     # Only refused payloads are needed later; the others would double the size of a cached batch.
     refused_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return decoded.withColumn("reason", reason).withColumn("payload", refused_payload).drop("text")
+    return parsed.withColumn("reason", reason).withColumn("payload", refused_payload).drop("text", "message")
 
 
-def _any_null(struct: Column, names: tuple[str, ...]) -> Column:
-    return F.greatest(*(struct[name].isNull() for name in names))
+def _any_null(names: tuple[str, ...]) -> Column:
+    return reduce(or_, map(F.isnull, names))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """Accepted deliveries as log rows."""
     return (
         decoded.where(F.col("reason").isNull())
-        .select("delivered_at", "event_time", "message.*", point("message.lon", "message.lat").alias("geometry"))
+        .withColumn("geometry", point("lon", "lat"))
         .withColumnsRenamed({"delivered_at": "received_at", "lat": "latitude", "lon": "longitude"})
         .select(*LOG.names)
     )

@@ -69,15 +69,17 @@ def logged_readings(log: DataFrame) -> DataFrame:
     return one_per_instant(usable(log.dropna(subset=READING_KEY)), "received_at", *MEASURES)
 
 
-def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The readings after an upsert, each marked as inserted, updated or unchanged."""
-    earlier = before.select(*READING_KEY, F.struct(*MEASURES).alias("earlier"))
-    outcome = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == F.struct(*MEASURES), "unchanged")
-        .otherwise("updated")
+def real_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings that differ from the stored ones, with their ``outcome``: inserted or updated."""
+    key = list(READING_KEY)
+    # An outer join cannot broadcast the side that it keeps, so the stored rows are narrowed first.
+    earlier = stored.join(changes.select(*key), key, "left_semi").select(*key, F.struct(*MEASURES).alias("earlier"))
+    outcome = F.when(F.col("earlier").isNull(), "inserted").otherwise("updated")
+    return (
+        changes.join(earlier, key, "left")
+        .where(~F.col("earlier").eqNullSafe(F.struct(*MEASURES)))
+        .select(*stored.columns, outcome.alias("outcome"))
     )
-    return after.join(earlier, list(READING_KEY), "left").select(*READING_KEY, *MEASURES, outcome.alias("outcome"))
 
 
 def facility_periods(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from gridflow.execution import cached, run_together
+from gridflow.execution import cached, checkpointed, run_together
 from gridflow.market import DEFAULT_SELECTION, Selection
 from gridflow.operators import cleaning
 from gridflow.operators import model as derive
@@ -28,7 +28,7 @@ def replace_tables(raw: DataFrame, model: Model) -> None:
     )
 
 
-def build(csv_path: str, model: Model, keep_log: bool = False) -> dict[str, int]:
+def build(csv_path: str, model: Model, keep_log: bool = False) -> DataFrame:
     """Build the model from a readings CSV, define its SQL views, and return the row count of each.
 
     A missing CSV fails the job before anything is written. The log starts empty unless ``keep_log``.
@@ -45,14 +45,14 @@ def build(csv_path: str, model: Model, keep_log: bool = False) -> dict[str, int]
         model.log.ensure()
     else:
         model.log.reset()
-    counts = dict(model.row_counts().collect())
-    logger.info("Built the model at %s: %s", model.path, counts)
+    counts = checkpointed(model.row_counts())
+    logger.info("Built the model at %s: %s", model.path, dict(counts.collect()))
     return counts
 
 
 def build_from_responses(
     catalogues: DataFrame, metrics: DataFrame, cache_dir: str, model: Model, selection: Selection = DEFAULT_SELECTION
-) -> dict[str, int]:
+) -> DataFrame:
     """Run the whole batch side: retrieve, clean and build. Return the model's row counts.
 
     A rerun starts from whichever CSV caches in ``cache_dir`` were finished, and keeps the log.
@@ -65,12 +65,14 @@ def build_from_responses(
 
 
 def upsert_logged(log: DataFrame, readings: DailyTable) -> DataFrame:
-    """Merge logged readings into a table that has one row per unit and instant. A rerun changes nothing.
+    """Merge logged readings into a table that has one row per unit and instant.
 
-    Return the merged table with each row's ``outcome``.
+    Only days with a real change are rewritten, so a rerun rewrites nothing. Return the merged table
+    with each row's ``outcome``.
     """
     trimmed = derive.unit_rows(log, "event_time", "received_at", *MEASURES)
-    before = readings.read()
-    with cached(derive.logged_readings(trimmed).select(*before.columns)) as changes:
-        readings.upsert(changes, READING_KEY)
-    return derive.with_outcome(before, readings.read())
+    with cached(derive.logged_readings(trimmed)) as logged:
+        changes = checkpointed(derive.real_changes(logged, readings.read(readings.days_of(logged))))
+    readings.upsert(changes.drop("outcome"), READING_KEY)
+    merged = readings.read().join(changes.drop(*MEASURES), list(READING_KEY), "left")
+    return merged.fillna({"outcome": "unchanged"})

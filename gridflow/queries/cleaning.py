@@ -24,7 +24,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility, how many raw rows cleaning keeps, and why it drops the others."""
-    return cleaning.cleaning_account(load(spark, data_dir, "raw_readings"))
+    return cleaning.cleaning_account(load(spark, data_dir, "raw_readings", spread=True))
 
 
 def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,7 @@ def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model from the raw readings CSV, and count the rows of its tables and its view."""
-    model = new_model(spark)
-    build(export_raw_csv(spark, data_dir), model)
-    return model.row_counts()
+    return build(export_raw_csv(spark, data_dir), new_model(spark))
 
 
 def responses_to_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,5 +60,6 @@ def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean readings, stream that feed into an empty log, and return its latest status."""
     model = new_model(spark)
-    publish_and_ingest(load(spark, data_dir, "raw_readings"), _new_feed(spark), model.log, model.rejected_messages)
+    raw = load(spark, data_dir, "raw_readings", spread=True)
+    publish_and_ingest(raw, _new_feed(spark), model.log, model.rejected_messages)
     return latest_status(model.log.read())

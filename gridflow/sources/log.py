@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridflow.schemas import LOG, STATUS_COLUMNS
 from gridflow.sources.commits import APPEND, COMMIT_COLUMN, REWRITE
 from gridflow.sources.datasets import file_stream
-from gridflow.sources.tables import DailyTable, DayPartition, empty_frame
+from gridflow.sources.tables import DailyTable, DayPartition
 
 LOG_NAME = "mqtt_received_measurements"
 STATUS_VIEW_NAME = "latest_facility_status"
@@ -26,7 +26,7 @@ class ReceivedLog(DailyTable):
 
     def reset(self) -> None:
         """Start again from an empty, typed table with no ingest progress. Views must be defined anew."""
-        self.replace(empty_frame(self.spark, LOG))
+        self.clear(LOG)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         self.ensure()

@@ -152,6 +152,15 @@ class DailyTable(Table):
         """Like ``read``, with the partition column as the last column."""
         return self._read_days(self._current_commits(), days)
 
+    def clear(self, schema: StructType) -> None:
+        """Replace the table by one without rows. An empty file still tells plain Parquet readers its types."""
+
+        def write(folder: Location) -> None:
+            empty_frame(self.spark, schema).write.parquet((folder / f"{self.partition.name}={_NO_DAY}").path)
+            (folder / _SCHEMA_FILE).write_text(schema.json())
+
+        self._commits.add(REPLACE, None, write)
+
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days into which rows fall. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.partition.value()).distinct().collect()}
@@ -213,6 +222,3 @@ class DailyTable(Table):
             # Gathers a small day into one file and splits a large one. Appends skip this shuffle.
             dated = dated.hint("rebalance", self.partition.name)
         dated.write.partitionBy(self.partition.name).parquet(folder.path)
-        if mode == REPLACE and not folder.names(f"{self.partition.name}="):
-            # No rows means no partitions; an empty file still tells plain Parquet readers the types.
-            empty_frame(self.spark, rows.schema).write.parquet((folder / f"{self.partition.name}={_NO_DAY}").path)

@@ -3,6 +3,7 @@ import pytest
 
 from gridflow.cli import parse_arguments
 from gridflow.plans.dashboard import Dashboard
+from gridflow.streaming.followers import ReportingSessions
 from tests.support import CSV_HEADER, iso, values
 
 
@@ -27,9 +28,11 @@ def test_from_a_raw_csv_to_the_dashboard(spark, run, tmp_path):
     run("publish", "@integrated", "@feed", "@unpublished")
     run("serve", "@feed", "@model", "@dashboard", "--once")
     run("compact", "@model")
+    run("follow", "@model", "sessions", "@sessions", "--once")
     run("sql", "@model", "SELECT power_mw FROM latest_facility_status", "--output", "@answer")
 
     assert values(Dashboard(spark, tmp_path / "dashboard").current().markers(), "tooltip") == ["Alpha | 2.000 MW"]
+    assert values(ReportingSessions(spark, tmp_path / "sessions").read(), "deliveries") == [2]
     assert pq.read_table(tmp_path / "answer").to_pylist() == [{"power_mw": 2.0}]
 
 

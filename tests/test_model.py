@@ -65,8 +65,8 @@ def test_building_again_replaces_the_tables_and_empties_the_log_unless_asked(spa
     csv.write_cache(raw_frame(spark, rows), path)
     model.log.append(log_frame(spark, [logged()]))
 
-    assert list(jobs.build(path, model, keep_log=True).values()) == [3, 2, 1, 2, 1, 1]
-    assert list(jobs.build(path, model).values()) == [3, 2, 1, 2, 0, 0]
+    assert values(jobs.build(path, model, keep_log=True), "row_count") == [3, 2, 1, 2, 1, 1]
+    assert values(jobs.build(path, model), "row_count") == [3, 2, 1, 2, 0, 0]
     assert values(model.rejected_readings.read(), "reason") == ["bad_time"]
     assert tuples(spark.sql("SELECT DISTINCT geometry.x, geometry.y FROM facilities")) == [(151.0, -33.5)]
 
@@ -89,7 +89,7 @@ def test_the_batch_side_goes_on_from_its_finished_caches(spark, model, tmp_path,
         jobs.build_from_responses(catalogues, metrics, str(tmp_path), model)
     assert not (tmp_path / "integrated.csv").exists()
 
-    counts = jobs.build_from_responses(catalogues.limit(0), metrics.limit(0), str(tmp_path), model)
+    counts = dict(tuples(jobs.build_from_responses(catalogues.limit(0), metrics.limit(0), str(tmp_path), model)))
     assert (counts["facilities"], counts["facility_units"], counts["power_emissions_measurements"]) == (1, 1, 1)
     assert tuples(model.measurements.read()) == [(at(0), "A", "A1", 1.0, 1.0)]
 
