@@ -10,7 +10,7 @@ from gridflow.functions.numbers import finite_or_null, is_finite, three_decimals
 from gridflow.functions.text import fill, html_text, or_empty
 from gridflow.functions.times import iso_text
 from gridflow.operators.ordering import first_rows
-from gridflow.operators.status import display_order
+from gridflow.operators.status import DISPLAY_ORDER
 from gridflow.schemas import FACILITY_COLUMNS, LOG, MEASURES, STATUS_COLUMNS
 
 
@@ -44,7 +44,7 @@ def placeholders(facilities: DataFrame, count: int = PLACEHOLDER_ROWS) -> DataFr
 
 def preview(status: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows by facility name, with their ``position``."""
-    return first_rows(status, display_order(), count, "position")
+    return first_rows(status, DISPLAY_ORDER, count, "position")
 
 
 def viewport(status: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING, READING_NUMBE
 
 EVENT_ORDER = ("event_time", "facility_code", "unit_code", "facility_name", "power_mw", "emissions_t", "lat", "lon")
 
-# Up to this cap, the first messages are picked without sorting the others.
-_SMALL_CAP = 10_000
-
 
 def publishable(raw: DataFrame) -> DataFrame:
     """Raw rows that make a message: all fields present, finite numbers and a readable time. Repeats stay."""
@@ -46,10 +43,7 @@ def numbered_messages(rows: DataFrame, cap: int | None = None) -> DataFrame:
     """Messages in event order with their position ``seq``: the first ``cap``, or all if it is None."""
     if cap is not None and cap < 0:
         raise ValueError("cap must not be negative")
-    if cap is not None and cap <= _SMALL_CAP:
-        return encode(first_rows(rows, EVENT_ORDER, cap, "seq"))
-    numbered = number_rows(rows, EVENT_ORDER, "seq")
-    return encode(numbered if cap is None else numbered.where(F.col("seq") < cap))
+    return encode(number_rows(rows, EVENT_ORDER, "seq") if cap is None else first_rows(rows, EVENT_ORDER, cap, "seq"))
 
 
 def with_fields(feed: DataFrame) -> DataFrame:

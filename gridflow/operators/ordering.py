@@ -1,7 +1,8 @@
 """Positions and running figures in a total order, without sending the rows through one task.
 
-Rows are sorted into range partitions, which are checkpointed so that their borders cannot change
-if an executor is lost. One number per partition then tells where each partition starts.
+An ``order`` is a list of column names, each ascending with nulls last. Rows are sorted into range
+partitions, which are checkpointed so that their borders cannot change if an executor is lost.
+One figure per partition then tells what came before it.
 """
 
 from bisect import bisect_right
@@ -12,28 +13,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.execution import checkpointed
-from gridflow.functions.evaluation import ColumnOrName, array_literal
+from gridflow.functions.evaluation import array_literal
 
 # The lower 33 bits of monotonically_increasing_id() count the rows within a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+# Up to this many first rows are picked without sorting the others.
+_FEW_ROWS = 10_000
 
-def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+
+def sort_key(order: Sequence[str]) -> Column:
+    """One value that compares as the rows do."""
+    return F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
+
+
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort such that even a huge group of equal rows is shared among partitions."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.orderBy(*map(F.asc_nulls_last, order), "_origin").drop("_origin")
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort rows and put their position, counted from 0 without gaps, in front."""
     ordered = checkpointed(sort_evenly(rows, order))
     start = _of_this_partition(_partition_starts(ordered, F.lit(1)))
     return ordered.select((start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)).alias(name), "*")
 
 
-def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
-    """The first few rows with their position from 0. Each task passes on only its own best ``count``."""
-    position = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
-    return rows.orderBy(*order).limit(count).select(position.alias(name), "*")
+def first_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
+    """The first rows of ``number_rows``. If they are few, each task passes on only its own first."""
+    if count > _FEW_ROWS:
+        return number_rows(rows, order, name).where(F.col(name) < count)
+    return _number_few(rows.orderBy(*map(F.asc_nulls_last, order)).limit(count), order, name)
+
+
+def last_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
+    """The last rows of ``number_rows``. If they are few, each task passes on only its own last."""
+    skipped = F.greatest(rows.select(F.count("*")).scalar() - count, F.lit(0))
+    if count > _FEW_ROWS:
+        return number_rows(rows, order, name).where(F.col(name) >= skipped)
+    last = _number_few(rows.orderBy(*map(F.desc_nulls_first, order)).limit(count), order, name)
+    return last.withColumn(name, F.col(name) + skipped)
 
 
 def with_running_max(rows: DataFrame, key: str, order: Sequence[str], column: str, name: str) -> DataFrame:
@@ -51,19 +71,19 @@ def with_running_max(rows: DataFrame, key: str, order: Sequence[str], column: st
         .select(key, "part", F.max("greatest").over(earlier_parts).alias("carried"))
         .where(F.col("carried").isNotNull())
     )
-    so_far = F.max(column).over(Window.partitionBy(key, "part").orderBy(*order))
+    so_far = F.max(column).over(Window.partitionBy(key, "part").orderBy(*map(F.asc_nulls_last, order)))
     return parts.join(carried, [key, "part"], "left").select(*rows.columns, F.greatest(so_far, "carried").alias(name))
 
 
 def values_at(rows: DataFrame, column: str, positions: Collection[int]) -> DataFrame:
-    """The ``value`` that stands at each of a few ``position``s, from 0, when a column is sorted."""
+    """The ``value`` that stands at each of a few ``position``s, from 0, when a column without nulls is sorted."""
     counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
     ordered = checkpointed(counts.orderBy("value"))
     starts = _partition_starts(ordered, F.col("copies"))
     wanted_starts = sorted({starts[bisect_right(starts, position) - 1] for position in positions})
     end = F.col("start") + F.sum("copies").over(Window.partitionBy("start").orderBy("value"))
     held = F.filter(
-        F.lit(sorted(set(positions))).cast("array<long>"),
+        array_literal(set(positions), "long"),
         lambda position: position.between(F.col("end") - F.col("copies"), F.col("end") - 1),
     )
     return (
@@ -74,6 +94,13 @@ def values_at(rows: DataFrame, column: str, positions: Collection[int]) -> DataF
     )
 
 
+def _number_few(few: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number at most ``_FEW_ROWS`` rows, as one sorted array."""
+    in_order = F.sort_array(F.collect_list(F.struct(sort_key(order), F.struct(*few.columns).alias("row"))))
+    numbered = few.select(in_order.alias("rows")).select(F.posexplode("rows.row").alias(name, "row"))
+    return numbered.select(F.col(name).cast("long"), "row.*")
+
+
 def _partition_starts(ordered: DataFrame, weight: Column) -> list[int]:
     """For each partition, the total weight of the partitions before it."""
     totals = dict(ordered.groupBy(F.spark_partition_id()).agg(F.sum(weight)).collect())

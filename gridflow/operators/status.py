@@ -1,20 +1,17 @@
 """What the log says about each facility now, and what it said on earlier days."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.evaluation import array_literal
 from gridflow.functions.numbers import finite_or_null
 from gridflow.functions.times import calendar_day, seconds_between
 from gridflow.operators.model import unit_rows, usable
+from gridflow.operators.ordering import sort_key
 from gridflow.schemas import MEASURES, STATUS_COLUMNS, UNIT_KEY
 
-_DISPLAY_ORDER = ("facility_name", "facility_code", "unit_code", "power_mw", "emissions_t", "latitude", "longitude")
-
-
-def display_order() -> list[Column]:
-    """By facility name, with every tie broken and nulls last."""
-    return [F.asc_nulls_last(name) for name in _DISPLAY_ORDER]
+# Status rows are shown by facility name, with every tie broken.
+DISPLAY_ORDER = ("facility_name", "facility_code", "unit_code", "power_mw", "emissions_t", "latitude", "longitude")
 
 
 def dated_rows(log: DataFrame) -> DataFrame:
@@ -40,10 +37,8 @@ def latest_status(log: DataFrame) -> DataFrame:
 
 def one_status_row(log: DataFrame) -> DataFrame:
     """One latest row per facility: the last received, then the first in display order."""
-    preference = [-F.unix_micros("received_at")]
-    for name in _DISPLAY_ORDER:
-        preference += [F.col(name).isNull(), F.col(name)]
-    chosen = F.min_by(F.struct(*STATUS_COLUMNS, "received_at"), F.struct(*preference))
+    preference = F.struct(-F.unix_micros("received_at"), sort_key(DISPLAY_ORDER))
+    chosen = F.min_by(F.struct(*STATUS_COLUMNS, "received_at"), preference)
     return (
         latest_rows(log)
         .groupBy("facility_code")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridflow.execution import checkpointed, run_together
 from gridflow.operators import dashboard
 from gridflow.operators.ordering import number_rows
-from gridflow.operators.status import display_order
+from gridflow.operators.status import DISPLAY_ORDER
 from gridflow.sources.commits import REPLACE, Commits
 from gridflow.sources.locations import Location
 
@@ -71,7 +71,7 @@ class Dashboard:
                 rows.write.parquet((folder / name).path)
 
             def save_in_order() -> None:
-                shown = number_rows(status, display_order(), "position")
+                shown = number_rows(status, DISPLAY_ORDER, "position")
                 preview = shown.where(F.col("position") < dashboard.PREVIEW_ROWS)
                 run_together(self.spark, lambda: save("shown", shown), lambda: save("preview", preview))
 

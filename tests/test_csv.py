@@ -68,6 +68,7 @@ def test_files_in_a_folder_read_like_files_in_a_table(spark, tmp_path):
 
 
 def test_malformed_lines_are_quarantined_with_their_file(spark, tmp_path):
+    # The last two lines are broken on purpose, made up for the test.
     lines = [CSV_HEADER, '"a, ""b""\\", A ,NA,1e2,,soon,-1,1', "a,A,A1,offline,1,,1,1", "too,few"]
     (tmp_path / "landed.csv").write_text("\n".join(lines))
     readings, quarantine = Table(spark, tmp_path / "readings"), Table(spark, tmp_path / "quarantine")

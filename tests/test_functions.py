@@ -92,6 +92,7 @@ def test_a_part_of_the_wrong_shape_leaves_its_neighbours_intact(spark):
 
 
 def test_text_helpers(spark):
+    # The invalid bytes are made up for the test.
     payloads = ["é".encode(), b"", b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xe2\x82"]
     assert evaluate(spark, decode_utf8, payloads, pa.binary()) == ["é", "", None, None, None, None]
     assert evaluate(spark, html_text, ["A & <B>", None], pa.string()) == ["A &amp; &lt;B&gt;", ""]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.operators.ordering import number_rows, with_running_max
+from gridflow.operators.ordering import first_rows, last_rows, number_rows, with_running_max
 from gridflow.operators.profiles import exact_profile
 from tests.support import NAN, raw_frame, reading, tuples, values
 
@@ -20,6 +20,15 @@ def test_positions_have_no_gaps_and_equal_rows_are_shared_out(uncoalesced):
     assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 1000
 
 
+@pytest.mark.parametrize("count", [3, 10_001, 20_000])
+def test_first_and_last_rows_have_their_positions_among_all(spark, count):
+    rows = spark.range(10_010).select(F.nullif(F.col("id") * 7919 % 10_007, F.lit(5)).alias("value"))
+    everything = tuples(number_rows(rows, ["value"], "position"))
+    assert everything[-1] == (10_009, None)
+    assert tuples(first_rows(rows, ["value"], count, "position")) == everything[:count]
+    assert tuples(last_rows(rows, ["value"], count, "position")) == everything[-count:]
+
+
 def test_a_running_maximum_carries_over_from_partition_to_partition(uncoalesced):
     key = F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 7)
     rows = uncoalesced.range(3000).select(key.alias("key"), "id", (F.col("id") * 7919 % 1000).alias("value"))

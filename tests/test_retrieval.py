@@ -20,6 +20,7 @@ TOKEN = "not-a-real-token"
 
 @pytest.fixture
 def catalogues(spark):
+    # The unreadable bodies are made up for the tests.
     bodies = [[entry("A"), entry("B")], "<html>", "{}"]
     return frame(spark, CATALOGUE_RESPONSE, [catalogue_response(number, body) for number, body in enumerate(bodies)])
 

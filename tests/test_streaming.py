@@ -22,7 +22,7 @@ from gridflow.sources.tables import Table
 from gridflow.streaming import followers, monitors, subscriber
 from gridflow.streaming.model import start_model_updates
 from gridflow.streaming.publisher import start_publisher
-from gridflow.streaming.runner import stop_cleanly
+from gridflow.streaming.runner import start_batches, stop_cleanly
 from tests.odd_tables import CATALOGUE_RESPONSES, MIDNIGHT, RAW_READINGS, READING_FILES, RECEIVED_LOG, TOPIC_MESSAGES
 from tests.support import (
     NAN,
@@ -100,6 +100,16 @@ def halves(rows: list) -> list[list]:
     return [shuffled[::2], shuffled[1::2]]
 
 
+def test_batches_run_with_adaptive_execution(arrivals, table):
+    settings = []
+
+    def note(rows, _label):
+        settings.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    arrivals.play(LOG, [[logged()]], lambda log: start_batches(log, note, table.progress_path(), every=None))
+    assert settings == ["true"]
+
+
 def test_latest_status(spark, arrivals, table):
     arrivals.play(LOG, halves(RECEIVED_LOG), lambda log: followers.start_latest_status(log, table))
     assert bag(table.read()) == bag(latest_status(log_frame(spark, RECEIVED_LOG)))
@@ -164,6 +174,7 @@ def test_counts_are_reported_per_batch_and_kept_per_hour(arrivals, table):
 
 def test_the_tap_passes_every_delivery(spark, arrivals, tmp_path):
     path = str(tmp_path / "tap")
+    # The invalid bytes are made up for the test.
     parts = [delivery_rows([b"\xff", b""]), delivery_rows(["é\n".encode()], first_id=2)]
     arrivals.play(DELIVERY, parts, lambda deliveries: monitors.start_tap(deliveries, path))
     assert sorted(tuples(spark.read.parquet(path))) == [(0, 1, None), (1, 0, ""), (2, 3, "é\n")]
