@@ -33,7 +33,7 @@ MESSAGES_PER_BLOCK = 20_000
 MQTT_PORT = 1883
 
 
-def mqtt_topic(host: str, name: str, port: int = MQTT_PORT) -> Topic:
+def mqtt_topic(host: str, name: str, port: int = MQTT_PORT, timeout_seconds: float = 10) -> Topic:
     """A topic of an MQTT broker, published to at quality of service 0. Executors need ``paho-mqtt``."""
 
     @contextmanager
@@ -44,12 +44,19 @@ def mqtt_topic(host: str, name: str, port: int = MQTT_PORT) -> Topic:
             raise ImportError("Publishing to an MQTT broker needs the paho-mqtt package.") from error
 
         client = mqtt.Client(mqtt.CallbackAPIVersion.VERSION2)
+
+        def send(payload: bytes) -> None:
+            progress = client.publish(name, payload, qos=0)
+            progress.wait_for_publish(timeout_seconds)
+            if not progress.is_published():
+                raise TimeoutError("The message did not leave the client.")
+
         with ExitStack() as closing:
             client.connect(host, port)
             client.loop_start()
             closing.callback(client.loop_stop)
             closing.callback(client.disconnect)
-            yield lambda payload: client.publish(name, payload, qos=0).wait_for_publish()
+            yield send
 
     return connect
 
@@ -98,23 +105,27 @@ def _send_if_unclaimed(block_uri: str, topic: Topic, payloads: list[bytes]) -> l
     if files.get_file_info(f"{path}/errors.json").is_file:
         with files.open_input_stream(f"{path}/errors.json") as stream:
             return json.loads(stream.read())
+    errors = _claim_and_send(lambda: _claim(files, path), topic, payloads)
+    if errors is not None:
+        with _publishing(files, path, "errors.json") as stream:
+            stream.write(json.dumps(errors).encode())
+    return errors
+
+
+def _claim(files: fs.FileSystem, path: str) -> bool:
     # Of two attempts that claim at the same moment, at least one sees the other's claim.
     files.open_output_stream(f"{path}/claim-{uuid.uuid4().hex}").close()
-    if len(files.get_file_info(fs.FileSelector(path))) > 1:
-        return None
-    errors = _send_all(topic, payloads)
-    with _publishing(files, path, "errors.json") as stream:
-        stream.write(json.dumps(errors).encode())
-    return errors
+    return len(files.get_file_info(fs.FileSelector(path))) == 1
 
 
-def _send_all(topic: Topic, payloads: list[bytes]) -> list[str | None]:
+def _claim_and_send(claim: Callable[[], bool], topic: Topic, payloads: list[bytes]) -> list[str | None] | None:
+    # Connecting comes first, so that a badly set up client fails the job without using up the block.
     with ExitStack() as connection:
         try:
             send = connection.enter_context(topic())
-        except OSError as error:
-            return [repr(error)] * len(payloads)
-        return [_error_of(send, payload) for payload in payloads]
+        except OSError as unreachable:
+            return [repr(unreachable)] * len(payloads) if claim() else None
+        return [_error_of(send, payload) for payload in payloads] if claim() else None
 
 
 def _error_of(send: Send, payload: bytes) -> str | None:

@@ -27,6 +27,9 @@ ROWS_PER_CACHE_FILE = 1_000_000
 _RECORD = record(**{field.name: field.dataType for field in READING}, malformed_line=TEXT)
 _DOUBLED_QUOTES = {"escape": '"'}
 _KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed_line"}
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+_PARSER_MAX_FIELDS = 20_480
 # A Unicode noncharacter, which text for interchange does not hold.
 _NEVER_IN_TEXT = "\ufffe"
 _WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": ""}
@@ -43,6 +46,7 @@ def write_csv(readings: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CACHE_FILE,
         **_DOUBLED_QUOTES,
+        **_MARK_FINISHED,
     ).csv(path)
 
 
@@ -118,10 +122,11 @@ def content_lines(files: DataFrame) -> DataFrame:
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add each line's eight fields as text, null where missing, and ``has_all_fields``."""
     fields = F.from_csv("line", as_text(_RECORD).simpleString(), {**_DOUBLED_QUOTES, **_KEEP_MALFORMED})
-    return with_parsed(lines, "fields", fields).select(
+    parsable = (F.octet_length("line") < _PARSER_MAX_FIELDS) | (F.regexp_count("line", F.lit(",")) < _PARSER_MAX_FIELDS)
+    return with_parsed(lines, "fields", F.when(parsable, fields)).select(
         *lines.columns,
         *(_present(F.col("fields")[name]).alias(name) for name in READING.names),
-        F.col("fields.malformed_line").isNull().alias("has_all_fields"),
+        (F.col("fields").isNotNull() & F.col("fields.malformed_line").isNull()).alias("has_all_fields"),
     )
 
 

@@ -142,13 +142,13 @@ class DailyTable(Table):
     def __init__(self, spark: SparkSession, path: str, partition: DayPartition):
         super().__init__(spark, path)
         self.partition = partition
-        self._days_in: dict[Commit, list[date]] = {}
+        self._days_in: dict[Commit, list[str]] = {}
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The rows of some days, by default of all."""
         return self.read_with_day(days).drop(self.partition.name)
 
-    def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
+    def read_with_day(self, days: Collection[date | str] | None = None) -> DataFrame:
         """Like ``read``, with the partition column as the last column."""
         return self._read_days(self._current_commits(), days)
 
@@ -161,9 +161,10 @@ class DailyTable(Table):
 
         self._commits.add(REPLACE, None, write)
 
-    def days_of(self, rows: DataFrame) -> set[date]:
-        """The days into which rows fall. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self.partition.value()).distinct().collect()}
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days into which rows fall, as text, since Python's dates end sooner. The calendar bounds their number."""
+        days = rows.select(self.partition.value()).distinct()
+        return {row[0] for row in days.select(F.col(self.partition.name).cast("string")).collect()}
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
         """Rewrite the touched days as ``combine`` of stored and new rows; it must keep rows in their day."""
@@ -194,24 +195,25 @@ class DailyTable(Table):
         # Even with all its days rewritten, a replacement still hides the commits before it.
         return {commit for commit in commits if commit.mode == REPLACE}.union(*self._commits_by_day(commits).values())
 
-    def _commits_by_day(self, commits: Sequence[Commit]) -> dict[date, list[Commit]]:
+    def _commits_by_day(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
         """The commits that hold each day's rows: its last rewrite and whatever was added after it."""
-        holders: dict[date, list[Commit]] = {}
+        holders: dict[str, list[Commit]] = {}
         for commit in commits:
             if commit not in self._days_in:
                 names = self._commits.folder(commit).names(f"{self.partition.name}=")
-                self._days_in[commit] = [date.fromisoformat(name) for name in names if name != _NO_DAY]
+                self._days_in[commit] = [name for name in names if name != _NO_DAY]
             for day in self._days_in[commit]:
                 if commit.mode == REWRITE:
                     holders.pop(day, None)
                 holders.setdefault(day, []).append(commit)
         return holders
 
-    def _read_days(self, commits: Sequence[Commit], days: Collection[date] | None) -> DataFrame:
+    def _read_days(self, commits: Sequence[Commit], days: Collection[date | str] | None) -> DataFrame:
+        wanted = None if days is None else set(map(str, days))
         folders = [
             self._commits.folder(commit) / f"{self.partition.name}={day}"
             for day, holders in self._commits_by_day(commits).items()
-            if days is None or day in days
+            if wanted is None or day in wanted
             for commit in holders
         ]
         return self._scan(folders, self._schema(commits[-1]).add(self.partition.name, "date"))

@@ -78,3 +78,16 @@ def test_malformed_lines_are_quarantined_with_their_file(spark, tmp_path):
         ("landed.csv", lines[2]),
         ("landed.csv", lines[3]),
     ]
+
+
+def test_a_line_with_countless_fields_is_only_malformed(spark):
+    content = "\n".join([CSV_HEADER, "," * 50_000, f"{'x' * 50_000},A,A1,1,1,,1,1"])
+    records = csv.parse_lines(csv.content_lines(frame(spark, READING_FILE, [{"file_id": 1, "content": content}])))
+    assert (malformed_lines(records).count(), well_formed(records).count()) == (1, 1)
+
+
+def test_a_cache_is_marked_as_finished_even_where_spark_is_told_not_to(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "raw.csv")
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    csv.write_cache(raw_frame(session, [reading(facility_name="NA")]), path)
+    assert tuples(csv.read_readings(session, path), "facility_name") == [("NA",)]

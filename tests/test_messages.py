@@ -22,6 +22,9 @@ def test_the_first_reason_that_applies_is_given(spark):
         (payload()[:-1], "bad_json"),
         (payload() + b" ok", "bad_json"),
         (payload().replace(b"Alpha", b"Al\npha"), "bad_json"),
+        (b'{"a":' * 100_000, "bad_json"),
+        (b"\x00" * 8, "bad_json"),
+        (b'{"lat": null, "lat": 1}', "missing_key"),
         (payload(without="facility_name", power_mw=None), "missing_key"),
         (payload(without="unit_code", Unit_Code="A1"), "missing_key"),
         (payload(power_mw="", timestamp="soon"), "bad_number"),

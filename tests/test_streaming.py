@@ -1,5 +1,6 @@
 """Streams end where the batch operators do, whatever the arrival order, batch borders and stops."""
 
+import json
 import os
 import random
 import time
@@ -29,6 +30,7 @@ from tests.support import (
     Interrupted,
     at,
     bag,
+    data_files,
     delivery_rows,
     frame,
     log_frame,
@@ -225,6 +227,10 @@ def test_the_publisher_neither_skips_nor_resends_a_file(spark, arrivals, table,
     expected = messages.encode(messages.publishable(cleaning.well_formed(csv.read_landed(spark, str(arrivals.folder)))))
     assert bag(feed.read()) == bag(expected, "payload")
     assert feed.message_count() == expected.count()
+    for cycle in (tmp_path / "feed").glob("commit=*"):
+        lines = [line for file in data_files(cycle, ".txt") for line in file.read_text().splitlines()]
+        times = [json.loads(line)["timestamp"] for line in lines]
+        assert times == sorted(times)
     assert set(values(table.read(), "reason")) == {"malformed_line", "bad_time"}
 
 

@@ -9,7 +9,7 @@ from gridflow.sources import commits
 from gridflow.sources.locations import Location
 from gridflow.sources.model import BY_EVENT_DATE
 from gridflow.sources.tables import DailyTable, Table
-from tests.support import at, bag, data_files, log_frame, logged, tuples, values
+from tests.support import at, bag, data_files, log_frame, logged, measurement_frame, reading, tuples, values
 
 DAY = 1440
 
@@ -99,6 +99,15 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, daily, tmp_path):
     assert len(daily.read([date(2026, 5, 9)]).inputFiles()) == 1
 
 
+def test_days_at_the_ends_of_the_calendar(spark, daily):
+    times = ["0001-01-01T00:00:00+10:00", "9999-12-31T23:59:59-03:00"]
+    rows = measurement_frame(spark, [reading(timestamp=time) for time in times])
+    daily.replace(rows)
+    daily.upsert(rows.withColumn("power_mw", F.lit(1.0)), READING_KEY)
+    elapsed = F.unix_micros("event_time")
+    assert bag(daily.read(), elapsed, "power_mw") == bag(rows, elapsed, F.lit(1.0))
+
+
 def test_compaction_keeps_the_rows_and_skips_tidy_days(spark, daily, tmp_path):
     for minutes in (0, 0, 5, DAY):
         daily.append(log_frame(spark, [logged(minutes)]))
