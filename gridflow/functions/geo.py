@@ -31,6 +31,12 @@ def is_on_globe(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
 
 
+def distance_m(lat: ColumnOrName, lon: ColumnOrName, other_lat: ColumnOrName, other_lon: ColumnOrName) -> Column:
+    """The great-circle distance between two places, in metres."""
+    x, y, z = (a - b for a, b in zip(unit_vector(lat, lon), unit_vector(other_lat, other_lon)))
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(x * x + y * y + z * z) / 2, F.lit(1.0)))
+
+
 def unit_vector(latitude: ColumnOrName, longitude: ColumnOrName) -> tuple[Column, Column, Column]:
     """A place as x, y and z on the unit sphere, where the poles and the date line are nothing special."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.documents import parse_object
 from gridflow.functions.evaluation import with_parsed
+from gridflow.functions.geo import distance_m, is_on_globe
 from gridflow.functions.numbers import nan_to_null
 from gridflow.market import DEFAULT_SELECTION, METRICS, Selection
-from gridflow.schemas import CATALOGUE_BODY, CATALOGUE_RESPONSE
+from gridflow.operators.joins import join_back
+from gridflow.schemas import CATALOGUE_BODY, CATALOGUE_RESPONSE, FACILITY_COLUMNS
+
+PLACE_TOLERANCE_M = 500.0
 
 
 def parse_catalogues(responses: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -78,6 +82,19 @@ def coverage(facilities: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def misplaced(reported: DataFrame, listed: DataFrame, tolerance_m: float = PLACE_TOLERANCE_M) -> DataFrame:
+    """Rows of the facility dimension that lie further than ``tolerance_m`` from their listed place."""
+    places = listed.where(is_on_globe("lat", "lon")).select(
+        "facility_code", F.col("lat").alias("listed_lat"), F.col("lon").alias("listed_lon")
+    )
+    return (
+        join_back(reported.where(is_on_globe("latitude", "longitude")), places, ["facility_code"])
+        .withColumn("distance_m", distance_m("latitude", "longitude", "listed_lat", "listed_lon"))
+        .where(F.col("distance_m") > tolerance_m)
+        .select(*FACILITY_COLUMNS, "listed_lat", "listed_lon", "distance_m")
+    )
+
+
 def catalogue_alerts(log: DataFrame, facilities: DataFrame) -> DataFrame:
     """Log rows whose code is not listed, or whose name is not the listed one. Padding is ignored."""
     listed = facilities.select(F.col("facility_code").alias("listed_code"), F.col("facility_name").alias("listed_name"))

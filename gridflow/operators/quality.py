@@ -23,6 +23,23 @@ def ambiguous_codes(facilities: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_codes(rows: DataFrame) -> DataFrame:
+    """Facility codes that differ only in case or outer blanks from a more frequent one, the ``usual_code``."""
+    spellings = (
+        rows.where(F.col("facility_code").isNotNull())
+        .groupBy("facility_code")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.lower(F.btrim("facility_code", F.lit(" \t"))))
+    )
+    most_frequent = F.min_by("facility_code", F.struct(-F.col("row_count"), "facility_code"))
+    usual = spellings.groupBy("folded").agg(most_frequent.alias("usual_code"))
+    return (
+        join_back(spellings, usual, ["folded"])
+        .where(F.col("facility_code") != F.col("usual_code"))
+        .select("facility_code", "usual_code", "row_count")
+    )
+
+
 def disagreements(measurements: DataFrame) -> DataFrame:
     """Units and instants that have more than one version of their measures."""
     extremes = []

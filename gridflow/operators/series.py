@@ -1,4 +1,4 @@
-"""Each unit's series in time: trailing figures, coverage, gaps and interpolation.
+"""Each unit's series in time: trailing figures, spikes, coverage, gaps and interpolation.
 
 No window runs over the whole history of a unit. Series are cut into overlapping blocks of a few
 hours, or are first condensed to one bit per slot.
@@ -18,6 +18,7 @@ from gridflow.operators.model import unit_rows
 from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY
 
 LONGEST_FILLED_GAP = timedelta(minutes=30)
+SPIKE_FACTOR = 2.0
 BLOCK = timedelta(hours=4)
 
 _BITS_PER_WORD = 64
@@ -73,6 +74,22 @@ def rolling_power(readings: DataFrame) -> DataFrame:
     )
 
 
+def spikes(readings: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Readings of a generating unit with over ``factor`` times the power of the slots before and after."""
+    # Each reading looks back at the two before it, so that blocks need to overlap on one side only.
+    triples = in_blocks(readings, 2 * SLOT).select(
+        *UNIT_KEY,
+        F.timestamp_micros(F.col("elapsed") - micros(SLOT)).alias("event_time"),
+        power_before(SLOT).alias("power_mw"),
+        power_before(2 * SLOT).alias("before_mw"),
+        F.col("power_mw").alias("after_mw"),
+        "is_context",
+    )
+    generating = (F.col("before_mw") > 0) & (F.col("after_mw") > 0)
+    stands_out = F.col("power_mw") > factor * F.greatest("before_mw", "after_mw")
+    return triples.where(~F.col("is_context") & generating & stands_out).drop("is_context")
+
+
 def on_grid(readings: DataFrame, longest_gap: timedelta = LONGEST_FILLED_GAP) -> DataFrame:
     """The series at the five-minute marks: read there, or interpolated between two close readings."""
     previous = F.lag(F.struct("event_time", "elapsed", *MEASURES)).over(along_block())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
-from gridflow.operators import deliveries, profiles
+from gridflow.operators import deliveries, profiles, quality
 from gridflow.queries.model import measurements
 from gridflow.queries.retrieval import listed_facilities
 from gridflow.sources.datasets import load, load_stream
@@ -21,6 +21,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(load(spark, data_dir, "received_log"))
 
 
+def facility_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of facility codes in the log, each of which puts a second, stale marker on the map."""
+    return quality.misspelt_codes(load(spark, data_dir, "received_log"))
+
+
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily percentiles of the delay between a reading and its arrival."""
     return profiles.estimated_delays(load(spark, data_dir, "received_log"))

@@ -23,6 +23,14 @@ LATE_ARRIVALS = f"""
     FROM arrivals GROUP BY 1
 """
 
+FACILITY_CODE_VARIANTS = """
+    SELECT facility_code, first_value(facility_code) OVER (
+        PARTITION BY lower(trim(facility_code, ' ' || chr(9))) ORDER BY row_count DESC, facility_code
+    ) AS usual_code, row_count
+    FROM (SELECT facility_code, count(*) AS row_count FROM received_log GROUP BY 1)
+    QUALIFY facility_code <> usual_code
+"""
+
 STREAM_DROP_REPLAYS = f"SELECT DISTINCT {STATUS_COLUMNS} FROM {LOG}"
 
 STREAM_UNLISTED_FACILITIES = f"""

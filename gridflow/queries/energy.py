@@ -41,6 +41,11 @@ def unit_rolling_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_power(unit_readings(spark, data_dir))
 
 
+def power_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single readings with over twice the power of both neighbours, to check before they inflate totals."""
+    return series.spikes(unit_readings(spark, data_dir))
+
+
 def unit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the requested week each unit's readings cover."""
     return series.completeness(load(spark, data_dir, "raw_readings", spread=True))

@@ -57,6 +57,17 @@ UNIT_ROLLING_POWER = f"""
     )
 """
 
+POWER_SPIKES = f"""
+    WITH readings AS {READINGS}
+    SELECT facility_code, unit_code, event_time, r.power_mw, b.power_mw AS before_mw, a.power_mw AS after_mw
+    FROM readings r
+    JOIN (SELECT * REPLACE (event_time + INTERVAL 5 MINUTE AS event_time) FROM readings) b
+        USING (facility_code, unit_code, event_time)
+    JOIN (SELECT * REPLACE (event_time - INTERVAL 5 MINUTE AS event_time) FROM readings) a
+        USING (facility_code, unit_code, event_time)
+    WHERE least(a.power_mw, b.power_mw) > 0 AND r.power_mw > 2 * greatest(a.power_mw, b.power_mw)
+"""
+
 UNIT_COMPLETENESS = f"""
     SELECT facility_code, unit_code, count(DISTINCT slot) AS reported_slots,
         count(DISTINCT slot) FILTER (isfinite(power_mw) AND isfinite(emissions_t)) AS usable_slots,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
-from gridflow.operators import catalogue, cleaning, pairing, responses
+from gridflow.operators import catalogue, cleaning, model, pairing, responses
 from gridflow.plans import retrieval
 from gridflow.sources import csv, service
 from gridflow.sources.datasets import load
@@ -30,6 +30,12 @@ def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.coverage(listed_facilities(spark, data_dir), load(spark, data_dir, "raw_readings"))
 
 
+def misplaced_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose readings put them over 500 metres from where the catalogue has them."""
+    reported = model.facilities(load(spark, data_dir, "raw_readings"))
+    return catalogue.misplaced(reported, listed_facilities(spark, data_dir))
+
+
 def fetch_metric_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request both metrics for every listed facility, replaying the recorded service, and land the answers."""
     requests = catalogue.metric_requests(listed_facilities(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``gridflow.queries.retrieval``."""
 
-from gridflow.queries.shared_sql import CATALOGUE, IN_WEEK, instant, json_object, number
+from gridflow.queries.shared_sql import CATALOGUE, IN_WEEK, facilities, instant, json_object, number
 
 _LAST_RESPONSES = """(
     SELECT * FROM metric_responses WHERE facility_code IS NOT NULL AND metric IN ('power', 'emissions')
@@ -67,6 +67,15 @@ CATALOGUE_COVERAGE = f"""
     FROM listed l FULL JOIN reporting r ON l.code = r.code
 """
 
+MISPLACED_FACILITIES = f"""
+    SELECT f.*, lat AS listed_lat, lon AS listed_lon,
+        2 * 6371000 * asin(sqrt(
+            sin(radians(lat - latitude) / 2) ** 2
+            + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(lon - longitude) / 2) ** 2)) AS distance_m
+    FROM {facilities("raw_readings")} f JOIN {CATALOGUE} USING (facility_code)
+    WHERE abs(lat) <= 90 AND abs(latitude) <= 90 AND abs(lon) <= 180 AND abs(longitude) <= 180 AND distance_m > 500
+"""
+
 FETCH_METRIC_RESPONSES = f"""
     SELECT r.*, status_code, body FROM {_REQUESTS} r LEFT JOIN {_LAST_RESPONSES} USING (facility_code, metric)
 """

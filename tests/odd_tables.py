@@ -37,6 +37,8 @@ RAW_READINGS = [
     reading(65, power_mw=40.0),
     reading(100),
     reading(-5),
+    reading(0, facility_code="B", lat=-30.001, lon=150.001),
+    *(reading(110 + 5 * step, unit_code="SPIKY", power_mw=power) for step, power in enumerate((1, 3, 1, 9, 4, 8, 0))),
     reading(7 * DAY - 5),
     reading(7 * DAY),
     *(reading(10, **{column: None}) for column in reading()),
