@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress so well that the default of one megabyte would leave cores idle on small batches.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams checkpoint DataFrames in every batch; let Spark release those that are no longer used.

@@ -16,7 +16,8 @@ SCHEMAS = {
     "received_log": schemas.LOG,
 }
 
-_ROW_GROUP_BYTES = 128 << 20
+# By default, Spark does not split a file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 256 << 10
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -24,8 +25,8 @@ _BATCH_BYTES_PER_CORE = 256 << 20
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
-    A row group is read by one task, so a small table may keep a single core busy. Ask for
-    ``spread`` where costly parsing follows; tables that fill the cluster are never shuffled for it.
+    A small, well-compressed table may keep only one core busy. Ask for ``spread`` where costly
+    parsing follows; a table that gives every core a split is never shuffled for it.
     """
     table = Location(spark, data_dir) / f"{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(table.path)
@@ -43,7 +44,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = Fa
 def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files, size = table.usage()
-    if files < cores and _WORTH_SPREADING_BYTES < size < _ROW_GROUP_BYTES:
+    if files < cores and _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores, F.col("_metadata.row_index"))
     return rows
 

@@ -1,10 +1,15 @@
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from gridflow.cli import parse_arguments
 from gridflow.plans.dashboard import Dashboard
+from gridflow.sources import broker, service
+from gridflow.sources.locations import Location
+from gridflow.sources.model import Model
 from gridflow.streaming.followers import ReportingSessions
-from tests.support import CSV_HEADER, iso, values
+from tests.support import CSV_HEADER, entry, iso, metric_body, series, values
 
 
 @pytest.fixture
@@ -36,6 +41,43 @@ def test_from_a_raw_csv_to_the_dashboard(spark, run, tmp_path):
     assert pq.read_table(tmp_path / "answer").to_pylist() == [{"power_mw": 2.0}]
 
 
+def test_from_the_service_to_a_model_that_keeps_growing(spark, run, tmp_path, monkeypatch):
+    listing, body = json.dumps({"data": [entry("A")]}), metric_body(series("A1", (0, 1)))
+
+    def answer_with(status: int) -> None:
+        def transport(request, _token):
+            return (status, body) if "metric" in request else (200, listing)
+
+        monkeypatch.setattr(service, "http_transport", lambda _url: transport)
+
+    # The token is made up for the test.
+    (tmp_path / "token").write_text("not-a-real-token")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "new.csv").write_text(f"{CSV_HEADER}\nBeta,B,B1,2,1,{iso(5)},-30,150")
+
+    answer_with(500)
+    run("fetch", "https://metrics.example", "@token", "@responses", "--start", iso(0), "--end", iso(60))
+    answer_with(200)
+    run("retry", "https://metrics.example", "@token", "@responses")
+    run("batch", "@responses", "@caches", "@model")
+    run("update-model", "@landing", "@model", "--once")
+
+    assert sorted(values(Model(spark, str(tmp_path / "model")).measurements.read(), "unit_code")) == ["A1", "B1"]
+
+
+def test_sending_and_reading_a_topic_again_after_a_reset(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(broker, "mqtt_topic", lambda *_: broker.folder_topic(Location(spark, tmp_path / "topic")))
+    (tmp_path / "raw.csv").write_text(f"{CSV_HEADER}\nAlpha,A,A1,2,1,{iso(5)},-30,150")
+    log = Model(spark, str(tmp_path / "model")).log
+
+    run("send", "@raw.csv", "broker.example", "readings", "@work")
+    for _ in range(2):
+        run("subscribe", "@topic", "@model", "--once")
+        assert log.read().count() == 1
+        run("reset-log", "@model")
+        assert log.read().count() == 0
+
+
 def test_a_ready_made_query_is_shown(run, sample_dir, capsys):
     run("query", "dashboard.map_viewport", sample_dir)
     assert "centre_lat" in capsys.readouterr().out
