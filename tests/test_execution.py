@@ -1,12 +1,13 @@
-from types import SimpleNamespace
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from gridflow.execution import run_together, scratch_folder, shared_folder
+from gridflow.execution import checkpointed, run_together, scratch_folder, shared_folder
 
 
 def session_on(master: str, settings: dict):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    return mock.Mock(conf=settings, sparkContext=mock.Mock(master=master, getCheckpointDir=lambda: None))
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
@@ -15,6 +16,14 @@ def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
     assert first.startswith("hdfs://cluster/shared/job-") and first != second
 
 
+def test_a_local_session_without_the_setting_checkpoints_in_a_temporary_folder():
+    rows = mock.Mock(sparkSession=session_on("local[2]", {}))
+    checkpointed(rows)
+    folder = shared_folder(rows.sparkSession)
+    rows.sparkSession.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert Path(folder).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
