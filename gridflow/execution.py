@@ -1,4 +1,4 @@
-"""Helpers for running jobs: shared scratch space, lineage cuts, caching and parallel actions."""
+"""Helpers for running jobs: shared scratch space, lineage cuts, broadcasts, caching and parallel actions."""
 
 import atexit
 import functools
@@ -13,9 +13,13 @@ from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most that is ever broadcast, measured as JSON text.
+BROADCAST_BYTES = 32 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
@@ -50,6 +54,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join now and measure it. If it is small it is broadcast, and otherwise shuffled.
+
+    Spark's own estimate for an aggregate is about the size of its input. Adaptive execution finds
+    out the truth, but only after it has begun to shuffle the other side, however large that is.
+    """
+    rows = checkpointed(rows)
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return rows
+    size = rows.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within a block, except those that the session has chosen itself."""

@@ -8,7 +8,7 @@ from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.geo import distance_m, is_on_globe
 from gridflow.functions.numbers import nan_to_null
 from gridflow.market import DEFAULT_SELECTION, METRICS, Selection
-from gridflow.operators.joins import join_back
+from gridflow.operators.joins import join_back, narrowed
 from gridflow.schemas import CATALOGUE_BODY, CATALOGUE_RESPONSE, FACILITY_COLUMNS
 
 PLACE_TOLERANCE_M = 500.0
@@ -98,6 +98,7 @@ def misplaced(reported: DataFrame, listed: DataFrame, tolerance_m: float = PLACE
 def catalogue_alerts(log: DataFrame, facilities: DataFrame) -> DataFrame:
     """Log rows whose code is not listed, or whose name is not the listed one. Padding is ignored."""
     listed = facilities.select(F.col("facility_code").alias("listed_code"), F.col("facility_name").alias("listed_name"))
+    listed = narrowed(listed, log.select(F.trim("facility_code").alias("listed_code")), ["listed_code"])
     renamed = F.trim("facility_name") != F.trim("listed_name")
     issue = F.when(F.col("listed_code").isNull(), "unlisted").when(renamed, "other_name")
     return (

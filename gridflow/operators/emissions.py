@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.execution import broadcast_if_small
 from gridflow.functions.numbers import finite_or_null, is_finite
 from gridflow.market import SLOTS_PER_HOUR
-from gridflow.operators.joins import join_back
 from gridflow.operators.model import one_per_instant
 from gridflow.schemas import MEASURES, UNIT_KEY
 
@@ -61,7 +61,7 @@ def fit_emission_models(training: DataFrame) -> DataFrame:
 
 def with_estimate(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Rows of modelled units with ``estimate_t``, which is finite and not negative."""
-    return join_back(rows, models, UNIT_KEY).select(*rows.columns, _estimate("model").alias("estimate_t"))
+    return _with_models(rows, models).select(*rows.columns, _estimate("model").alias("estimate_t"))
 
 
 def estimate_after(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -98,10 +98,14 @@ def _plain_models(training: DataFrame) -> DataFrame:
     )
 
 
+def _with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(models), list(UNIT_KEY))
+
+
 def _without_spikes(training: DataFrame, models: DataFrame) -> DataFrame:
     """Training rows near their unit's plain ratio, each with its unit's models."""
     off_ratio = F.abs(F.col("emissions_t") - F.col("plain.ratio") * F.col("power_mw"))
-    return join_back(training, models, UNIT_KEY).where(off_ratio <= SPIKE_DEVIATIONS * F.col("usual_miss"))
+    return _with_models(training, models).where(off_ratio <= SPIKE_DEVIATIONS * F.col("usual_miss"))
 
 
 def _estimate(model_column: str) -> Column:

@@ -1,10 +1,12 @@
-"""Joining per-key results back to the rows they came from."""
+"""Joins shaped so that hot keys can be split and a large side need not be shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.execution import broadcast_if_small
+
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join an aggregate to its rows such that Spark can split a hot key among tasks.
@@ -14,3 +16,12 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str
     """
     others = [name for name in per_key.columns if name not in key]
     return rows.join(per_key.select(F.inline(F.array(F.struct(*key))), *others), list(key), how)
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with a key that occurs in a batch.
+
+    An outer or anti join cannot broadcast the side that it keeps, so looking a small batch up in a
+    large table would shuffle that table. This join can broadcast the batch's keys, if they are few.
+    """
+    return stored.join(broadcast_if_small(batch.select(*key).distinct()), list(key), "left_semi")

@@ -8,6 +8,7 @@ from gridflow.functions.numbers import is_finite, nan_to_null
 from gridflow.functions.times import period_number
 from gridflow.market import DAY
 from gridflow.operators.cleaning import with_event_time
+from gridflow.operators.joins import narrowed
 from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY
 
 
@@ -72,8 +73,7 @@ def logged_readings(log: DataFrame) -> DataFrame:
 def real_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The readings that differ from the stored ones, with their ``outcome``: inserted or updated."""
     key = list(READING_KEY)
-    # An outer join cannot broadcast the side that it keeps, so the stored rows are narrowed first.
-    earlier = stored.join(changes.select(*key), key, "left_semi").select(*key, F.struct(*MEASURES).alias("earlier"))
+    earlier = narrowed(stored, changes, key).select(*key, F.struct(*MEASURES).alias("earlier"))
     outcome = F.when(F.col("earlier").isNull(), "inserted").otherwise("updated")
     return (
         changes.join(earlier, key, "left")

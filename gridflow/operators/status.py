@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflow.execution import broadcast_if_small
 from gridflow.functions.evaluation import array_literal
 from gridflow.functions.numbers import finite_or_null
 from gridflow.functions.times import calendar_day, seconds_between
@@ -22,19 +23,30 @@ def dated_rows(log: DataFrame) -> DataFrame:
 def latest_rows(log: DataFrame) -> DataFrame:
     """All rows at their facility's greatest event time, ties and repeats included, with all columns.
 
-    A ranking window would gather a facility's ties in one task. The maximum is combined before
-    the shuffle instead, and Spark broadcasts it if it is small or splits the join if it is skewed.
+    A ranking window would gather a facility's ties in one task. Instead the maxima are broadcast if
+    they are few, so that the log is not shuffled at all; otherwise Spark can split a skewed join.
     """
-    dated = dated_rows(log)
-    newest = dated.groupBy("facility_code").agg(F.max("event_time").alias("event_time"))
-    return dated.join(newest, ["facility_code", "event_time"], "left_semi").select(*log.columns)
+    return _rows_at(log, broadcast_if_small(_newest_times(log)))
 
 
 def latest_status(log: DataFrame) -> DataFrame:
-    """The status columns of ``latest_rows``. Applied to a status and new rows together, it updates that status."""
+    """The status columns of ``latest_rows``."""
     return latest_rows(log.select(*STATUS_COLUMNS))
 
 
+def updated_status(status_and_new_rows: DataFrame) -> DataFrame:
+    """The same result as ``latest_status``, for input hardly larger than its maxima, where a broadcast gains little."""
+    return _rows_at(status_and_new_rows.select(*STATUS_COLUMNS), _newest_times(status_and_new_rows))
+
+
+def _newest_times(log: DataFrame) -> DataFrame:
+    return dated_rows(log).groupBy("facility_code").agg(F.max("event_time").alias("event_time"))
+
+
+def _rows_at(log: DataFrame, times: DataFrame) -> DataFrame:
+    return dated_rows(log).join(times, ["facility_code", "event_time"], "left_semi").select(*log.columns)
+
+
 def one_status_row(log: DataFrame) -> DataFrame:
     """One latest row per facility: the last received, then the first in display order."""
     preference = F.struct(-F.unix_micros("received_at"), sort_key(DISPLAY_ORDER))

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.execution import checkpointed, run_together
+from gridflow.execution import run_together
 from gridflow.operators import dashboard
 from gridflow.operators.ordering import number_rows
 from gridflow.operators.status import DISPLAY_ORDER
+from gridflow.schemas import STATUS, STATUS_COLUMNS
 from gridflow.sources.commits import REPLACE, Commits
 from gridflow.sources.locations import Location
 
@@ -23,8 +24,12 @@ class Snapshot:
     folder: Location
 
     def shown(self) -> DataFrame:
-        """All rows on display, with their ``position``."""
-        return self._read("shown")
+        """All rows on display."""
+        return self.folder.spark.read.schema(STATUS).parquet((self.folder / "shown").path)
+
+    def numbered(self) -> DataFrame:
+        """All rows on display with their ``position``. They are sorted on request, not in every refresh."""
+        return number_rows(self.shown(), DISPLAY_ORDER, "position")
 
     def preview(self) -> DataFrame:
         """The first rows on display, in order."""
@@ -60,29 +65,25 @@ class Dashboard:
 
     def refresh(self, status: DataFrame, facilities: DataFrame) -> Snapshot:
         """Publish the latest status; only if it has no rows at all, publish placeholders for ``facilities``."""
-        status = checkpointed(status)
-        shows_placeholders = status.isEmpty()
-        if shows_placeholders:
-            logger.warning("No facility has a status yet; the dashboard shows known locations instead.")
-            status = checkpointed(dashboard.placeholders(facilities))
-
-        def write(folder: Location) -> None:
-            def save(name: str, rows: DataFrame) -> None:
-                rows.write.parquet((folder / name).path)
-
-            def save_in_order() -> None:
-                shown = number_rows(status, DISPLAY_ORDER, "position")
-                preview = shown.where(F.col("position") < dashboard.PREVIEW_ROWS)
-                run_together(self.spark, lambda: save("shown", shown), lambda: save("preview", preview))
-
-            summary = dashboard.viewport(status).withColumn("shows_placeholders", F.lit(shows_placeholders))
-            run_together(
-                self.spark,
-                save_in_order,
-                lambda: save("markers", dashboard.markers(status, self.metric)),
-                lambda: save("summary", summary),
-            )
-
-        self._snapshots.add(REPLACE, None, write)
+        self._snapshots.add(REPLACE, None, lambda folder: self._write(folder, status, facilities))
         self._snapshots.release(self._snapshots.history()[-1:])
         return self.current()
+
+    def _write(self, folder: Location, status: DataFrame, facilities: DataFrame) -> None:
+        def save(name: str, rows: DataFrame) -> None:
+            rows.write.parquet((folder / name).path, mode="append")
+
+        save("shown", status.select(*STATUS_COLUMNS))
+        shows_placeholders = Snapshot(folder).shown().isEmpty()
+        if shows_placeholders:
+            logger.warning("No facility has a status yet; the dashboard shows known locations instead.")
+            save("shown", dashboard.placeholders(facilities))
+
+        shown = Snapshot(folder).shown()
+        summary = dashboard.viewport(shown).withColumn("shows_placeholders", F.lit(shows_placeholders))
+        run_together(
+            self.spark,
+            lambda: save("summary", summary),
+            lambda: save("preview", dashboard.preview(shown)),
+            lambda: save("markers", dashboard.markers(shown, self.metric)),
+        )

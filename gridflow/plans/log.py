@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from gridflow.execution import cached, run_together
 from gridflow.operators import messages
-from gridflow.operators.status import latest_status
+from gridflow.operators.status import updated_status
 from gridflow.schemas import STATUS_COLUMNS
 from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
@@ -36,4 +36,4 @@ def merge_status(rows: DataFrame, status: Table, label: str | None) -> bool:
 
     Ties add up, so ``label`` must identify the rows if they may come again: a retry is then skipped.
     """
-    return status.fold(rows.select(*STATUS_COLUMNS), latest_status, label)
+    return status.fold(rows.select(*STATUS_COLUMNS), updated_status, label)

@@ -1,6 +1,6 @@
 """What the map dashboard shows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
 from gridflow.operators import dashboard, sites, status
@@ -22,15 +22,15 @@ def _known_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive.facilities(load(spark, data_dir, "raw_readings"))
 
 
-def _shown_with(snapshot: Snapshot, *summary_columns: str) -> DataFrame:
+def _from_summary(snapshot: Snapshot, *names: str) -> dict[str, Column]:
     summary = snapshot.summary()
-    return snapshot.shown().withColumns({name: summary.select(name).scalar() for name in summary_columns})
+    return {name: summary.select(name).scalar() for name in names}
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, metric: str = "power") -> DataFrame:
     """Publish one snapshot from the log, and return the rows on display."""
     snapshot = _new_dashboard(spark, metric).refresh(latest_status(spark, data_dir), _known_facilities(spark, data_dir))
-    return _shown_with(snapshot, "rows_shown")
+    return snapshot.numbered().withColumns(_from_summary(snapshot, "rows_shown"))
 
 
 def dashboard_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def stream_dashboard_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = load_stream(spark, data_dir, "topic_messages", spread=True)
     facilities = _known_facilities(spark, data_dir)
     start_serving(deliveries, model.log, model.rejected_messages, facilities, served, every=None).awaitTermination()
-    return status.dated_rows(_shown_with(served.current(), "rows_shown", "centre_lat", "centre_lon")).drop("position")
+    last = served.current()
+    return status.dated_rows(last.shown()).withColumns(_from_summary(last, "rows_shown", "centre_lat", "centre_lon"))
 
 
 def status_preview(spark: SparkSession, data_dir: str) -> DataFrame:

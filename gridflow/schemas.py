@@ -63,3 +63,4 @@ READING_NUMBERS = (*MEASURES, "lat", "lon")
 MESSAGE_KEYS = ("facility_name", "facility_code", "unit_code", "timestamp", "power_mw", "emissions_t", "lat", "lon")
 FACILITY_COLUMNS = ("facility_code", "facility_name", "latitude", "longitude")
 STATUS_COLUMNS = ("facility_name", *READING_KEY, *MEASURES, "latitude", "longitude")
+STATUS = T.StructType([LOG[name] for name in STATUS_COLUMNS])

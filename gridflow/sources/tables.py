@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridflow.execution import broadcast_if_small
 from gridflow.functions.times import calendar_day
 from gridflow.sources.commits import APPEND, REPLACE, REWRITE, Commit, Commits
 from gridflow.sources.locations import Location
@@ -172,7 +173,7 @@ class DailyTable(Table):
 
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> bool:
         """Insert rows, replacing stored rows with the same key. The key must include the time column."""
-        kept = self._stored_beside(rows).join(rows.select(*key), list(key), "left_anti")
+        kept = self._stored_beside(rows).join(broadcast_if_small(rows.select(*key)), list(key), "left_anti")
         return self._commit(REWRITE, kept.unionByName(rows).select(*rows.columns), label)
 
     def compact(self, min_appends: int = 1) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.execution import cached, checkpointed, with_defaults
 from gridflow.operators import catalogue, deliveries, energy
-from gridflow.operators.joins import join_back
+from gridflow.operators.joins import narrowed
 from gridflow.operators.model import logged_readings
 from gridflow.plans.log import merge_status
 from gridflow.schemas import MEASURES, READING_KEY, STATUS_COLUMNS
@@ -81,9 +81,8 @@ class HourlyTotals:
     def _update(self, rows: DataFrame, label: str) -> None:
         with cached(logged_readings(rows)) as new:
             self._readings.append(new, label)
-            touched = new.select("facility_code", energy.hour_start()).distinct()
             kept = self._readings.read(self._readings.days_of(new)).select("*", energy.hour_start())
-            affected = join_back(kept, touched, self._KEY, "left_semi")
+            affected = narrowed(kept, new.select("*", energy.hour_start()), self._KEY)
             with cached(energy.hourly_totals(logged_readings(affected))) as totals:
                 self._totals.upsert(totals, self._KEY, label)
         self._readings.compact(_APPENDS_BEFORE_COMPACTION)

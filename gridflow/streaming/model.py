@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.execution import cached, run_together
 from gridflow.operators import cleaning
 from gridflow.operators import model as derive
+from gridflow.operators.joins import narrowed
 from gridflow.schemas import FACILITY_COLUMNS, UNIT_KEY
 from gridflow.sources.model import Model
 from gridflow.sources.tables import Table
@@ -33,5 +34,5 @@ def start_model_updates(records: DataFrame, model: Model, every: timedelta | Non
 
 
 def _insert_unseen(rows: DataFrame, table: Table, key: Sequence[str], label: str) -> None:
-    unseen = rows.join(table.read(), list(key), "left_anti") if table.exists() else rows
+    unseen = rows.join(narrowed(table.read(), rows, key), list(key), "left_anti") if table.exists() else rows
     table.append(unseen.select(*rows.columns), label)

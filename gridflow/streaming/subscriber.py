@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.execution import cached
 from gridflow.operators import cleaning, messages
-from gridflow.operators.status import latest_status
+from gridflow.operators.status import latest_status, updated_status
 from gridflow.plans.dashboard import Dashboard
 from gridflow.plans.log import ingest
 from gridflow.schemas import STATUS_COLUMNS
@@ -61,9 +61,9 @@ def start_serving(
             # A repeated batch that the log already holds was counted at the start.
             if ingest(decoded, log, quarantine, label):
                 # Placeholders have no event time, so they drop out here.
-                known = dashboard.current().shown().select(*STATUS_COLUMNS)
+                known = dashboard.current().shown()
                 new = messages.accepted(decoded).select(*STATUS_COLUMNS)
-                dashboard.refresh(latest_status(known.unionByName(new)), facilities)
+                dashboard.refresh(updated_status(known.unionByName(new)), facilities)
 
     return start_batches(messages.decode(deliveries), take, log.progress_path(), every)
 

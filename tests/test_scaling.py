@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.operators.joins import join_back
+from gridflow import execution
+from gridflow.operators.joins import join_back, narrowed
 from gridflow.operators.status import latest_rows
 from gridflow.queries import cleaning, dashboard, deliveries, energy, files, learning, model, retrieval, status
 
-LAZY_QUERIES = [
+REPORTS = [
     cleaning.approx_measure_quartiles,
     cleaning.approx_reporting_units,
     cleaning.cleaning_report,
@@ -55,7 +56,7 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
 def test_no_python_no_products_and_no_forced_broadcast(large, sample_dir, query):
     assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan_of(query(large, sample_dir)))
 
@@ -94,8 +95,34 @@ def test_a_hot_facilitys_ties_are_split_among_tasks(large):
     assert "skew=true" in plan_of(latest)
 
 
+@pytest.mark.parametrize("limit, shuffled", [(execution.BROADCAST_BYTES, False), (1000, True)])
+def test_the_log_is_shuffled_only_if_its_maxima_are_too_many(large, monkeypatch, limit, shuffled):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", limit)
+    latest = latest_rows(skewed_rows(large))
+    assert latest.toArrow().num_rows == 30_000
+    assert ("Exchange hashpartitioning" in plan_of(latest), "Broadcast" in plan_of(latest)) == (shuffled, not shuffled)
+
+
+def test_a_side_that_is_too_large_to_broadcast_still_lets_a_hot_key_be_split(large):
+    rows = skewed_rows(large)
+    joined = rows.join(execution.broadcast_if_small(rows.groupBy("facility_code").count()), "facility_code")
+    assert joined.toArrow().num_rows == 30_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_hot_key_is_split_when_its_total_is_joined_back(large):
     rows = skewed_rows(large)
     joined = join_back(rows, rows.groupBy("facility_code").count(), ["facility_code"])
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_small_batch_is_looked_up_without_shuffling_the_stored_table(large):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "8kb")
+    stored = skewed_rows(large)
+    # Like the batch of a stream, these rows come without a known size.
+    batch = large.createDataFrame([(1,), (1,), (2,)], "facility_code long")
+    found = narrowed(stored, batch, ["facility_code"])
+    assert found.toArrow().num_rows == 2
+    assert "SortMergeJoin" not in plan_of(found)

@@ -203,7 +203,7 @@ def test_serving_starts_with_placeholders_and_survives_a_stop_before_a_refresh(s
 
     arrivals.add(DELIVERY, delivery_rows([payload(5), payload(0, facility_code="B")], first_id=2))
     serve(served)
-    shown = tuples(served.current().shown(), "position", "facility_code", "event_time")
+    shown = tuples(served.current().numbered(), "position", "facility_code", "event_time")
     assert sorted(shown) == [(0, "A", at(5)), (1, "A", at(5)), (2, "B", at(5))]
     assert values(served.current().summary(), "shows_placeholders") == [False]
 
