@@ -50,13 +50,22 @@ class ReceivedLog(DailyTable):
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {self._as_sql()}")
 
     def define_status_view(self, name: str = STATUS_VIEW_NAME) -> None:
-        """Offer each facility's latest rows, with their points, to SQL. The view follows later appends."""
+        """Offer each facility's latest rows, with their points, to SQL. The view follows later appends.
+
+        A view cannot measure and broadcast as ``latest_rows`` does. So each task first keeps only its
+        own latest rows, and just those are shuffled.
+        """
         self.spark.sql(f"""
             CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS
-            WITH logged AS ({self._as_sql()})
+            WITH logged AS ({self._as_sql()}),
+            ranked AS (
+                SELECT *, rank() OVER (PARTITION BY facility_code, task ORDER BY event_time DESC) AS place
+                FROM (SELECT *, spark_partition_id() AS task FROM logged)
+            )
             SELECT {", ".join(STATUS_COLUMNS)}, geometry
-            FROM logged
-            WHERE (facility_code, event_time) IN (SELECT facility_code, max(event_time) FROM logged GROUP BY ALL)
+            FROM ranked
+            WHERE place = 1
+                AND (facility_code, event_time) IN (SELECT facility_code, max(event_time) FROM logged GROUP BY ALL)
         """)
 
     def _release_superseded(self) -> None:
