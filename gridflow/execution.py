@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most that is ever broadcast, measured as JSON text.
+# The most that ``broadcast_if_small`` broadcasts, measured as JSON text.
 BROADCAST_BYTES = 32 << 20
 
 
@@ -64,7 +64,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
         return rows
     size = rows.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
 
 
 @contextmanager

@@ -75,9 +75,11 @@ class ReceivedLog(DailyTable):
         """A query over the log's folder. Unlike a DataFrame, SQL text lists the files on every use."""
         commits = self._current_commits()
         commit, day = _quoted(COMMIT_COLUMN), self.partition.name
+        # Later compactions are ignored; the appends that they stand for are read instead.
+        known = ", ".join(f"'{other.name}'" for other in commits if other.mode != APPEND or other == commits[0])
         conditions = [
             f"{commit} >= '{commits[0].name}'",
-            f"({commit} <= '{commits[-1].name}' OR split_part({commit}, '-', 2) = '{APPEND}')",
+            f"({commit} IN ({known}) OR split_part({commit}, '-', 2) = '{APPEND}')",
             *(
                 f"NOT ({day} = DATE '{compacted}' AND {commit} < '{holders[0].name}')"
                 for compacted, holders in self._commits_by_day(commits).items()

@@ -36,6 +36,21 @@ def test_views_show_later_appends_once_whenever_the_log_is_compacted(spark, log)
     assert sorted(tuples(spark.table("status"), "unit_code", "event_time")) == [("A1", at(5)), ("A2", at(5))]
 
 
+def test_a_view_defined_during_a_compaction_shows_no_row_twice(spark, log, monkeypatch):
+    log.append(log_frame(spark, [logged(0)]))
+    write_files = log._write_files
+
+    def write_while_another_job_works(*arguments):
+        other_job = ReceivedLog(spark, log.location.path)
+        other_job.append(log_frame(spark, [logged(5)]))
+        other_job.define_view("defined_meanwhile")
+        write_files(*arguments)
+
+    monkeypatch.setattr(log, "_write_files", write_while_another_job_works)
+    log.compact()
+    assert sorted(values(spark.table("defined_meanwhile"), "event_time")) == [at(0), at(5)]
+
+
 def test_the_status_view_agrees_with_the_operator(spark, log):
     log.append(log_frame(spark, RECEIVED_LOG))
     log.define_status_view("status")
