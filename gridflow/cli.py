@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--start": {"type": datetime.fromisoformat, "default": DEFAULT_SELECTION.start, "help": "ISO time with offset"},
     "--end": {"type": datetime.fromisoformat, "default": DEFAULT_SELECTION.end, "help": "ISO time with offset"},
     "--connections": {"type": int, "default": retrieval.CONNECTIONS, "help": "requests under way at once"},
+    "--by-time": {"action": "store_true", "help": "keep all units, and pair power with emissions by time"},
     "--keep-log": {"action": "store_true", "help": "do not empty an existing log"},
     "--cap": {"type": int, "help": "publish only the first messages"},
     "--port": {"type": int, "default": broker.MQTT_PORT},
@@ -109,7 +110,8 @@ def retry(spark: SparkSession, args: Arguments) -> None:
 def batch(spark: SparkSession, args: Arguments) -> None:
     """Turn landed responses into the raw CSV, the integrated CSV and the model."""
     catalogues, metrics = (table.read() for table in _landed_responses(spark, args))
-    model.build_from_responses(catalogues, metrics, args.caches, Model(spark, args.model), _selection(args))
+    stored = Model(spark, args.model)
+    model.build_from_responses(catalogues, metrics, args.caches, stored, _selection(args), args.by_time)
 
 
 def clean(spark: SparkSession, args: Arguments) -> None:
@@ -203,7 +205,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     fetch: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
     retry: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
-    batch: ("responses", "caches", "model", *_SELECTION),
+    batch: ("responses", "caches", "model", "--by-time", *_SELECTION),
     clean: ("csv", "integrated_csv", "quarantine"),
     build: ("csv", "model", "--keep-log"),
     update_model: ("landing", "model", "--once"),

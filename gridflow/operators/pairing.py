@@ -6,7 +6,7 @@ All functions take usable responses, at most one per facility and metric.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.functions.times import parse_instant
+from gridflow.functions.times import iso_text, parse_instant
 from gridflow.market import EMISSIONS, METRICS, POWER
 from gridflow.operators.responses import explode_points, point_time, point_value
 from gridflow.schemas import READING, READING_KEY
@@ -69,6 +69,11 @@ def pair_by_time(usable: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
+def raw_by_time(usable: DataFrame, facilities: DataFrame) -> DataFrame:
+    """``pair_by_time`` as raw readings, to use in place of ``pair_by_position``."""
+    return pair_by_time(usable, facilities).withColumn("timestamp", iso_text("event_time")).select(*READING.names)
+
+
 def _first_series(usable: DataFrame) -> DataFrame:
     """Facilities with both responses: the first series of each, and the number of power series."""
 

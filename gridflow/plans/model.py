@@ -51,7 +51,12 @@ def build(csv_path: str, model: Model, keep_log: bool = False) -> DataFrame:
 
 
 def build_from_responses(
-    catalogues: DataFrame, metrics: DataFrame, cache_dir: str, model: Model, selection: Selection = DEFAULT_SELECTION
+    catalogues: DataFrame,
+    metrics: DataFrame,
+    cache_dir: str,
+    model: Model,
+    selection: Selection = DEFAULT_SELECTION,
+    by_time: bool = False,
 ) -> DataFrame:
     """Run the whole batch side: retrieve, clean and build. Return the model's row counts.
 
@@ -59,7 +64,7 @@ def build_from_responses(
     """
     spark = model.spark
     raw_csv, integrated_csv = f"{cache_dir}/raw.csv", f"{cache_dir}/integrated.csv"
-    retrieve(catalogues, metrics, raw_csv, cache_dir, selection)
+    retrieve(catalogues, metrics, raw_csv, cache_dir, selection, by_time)
     integrate(csv.read_readings(spark, raw_csv), integrated_csv, Table(spark, f"{cache_dir}/rejected_readings"))
     return build(integrated_csv, model, keep_log=True)
 

@@ -1,8 +1,9 @@
 """Retrieval: ask the metrics service, land its answers, and turn them into the raw readings CSV."""
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.execution import cached, run_together
@@ -12,6 +13,8 @@ from gridflow.sources import csv
 from gridflow.sources.service import Transport, send_requests
 from gridflow.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # Requests that the service is asked to serve at once.
 CONNECTIONS = 8
 
@@ -30,7 +33,10 @@ def land_answers(
     answers = send_requests(requests, transport, token, connections)
     asked = [name for name in answers.columns if name in requests.columns]
     stamps = {"response_id": F.xxhash64(F.lit(uuid.uuid4().hex), *asked), "fetched_at": F.current_timestamp()}
-    landing.append(answers.withColumns(stamps))
+    counts = Observation()
+    served = F.count_if(F.col("status_code").between(200, 299))
+    landing.append(answers.withColumns(stamps).observe(counts, F.count("*").alias("asked"), served.alias("served")))
+    logger.info("Sent %(asked)d requests, of which %(served)d were served.", counts.get)
 
 
 def fetch(
@@ -73,9 +79,11 @@ def retrieve(
     raw_csv: str,
     quarantine_dir: str,
     selection: Selection = DEFAULT_SELECTION,
+    by_time: bool = False,
 ) -> bool:
     """Write the raw readings CSV from landed responses unless it exists, and tell whether it was written.
 
+    Each facility's first series are paired by position, or with ``by_time`` all its units by time.
     Responses that cannot be used do not stop the job; they are kept under ``quarantine_dir`` with a reason.
     """
     spark = metrics.sparkSession
@@ -87,10 +95,11 @@ def retrieve(
         last = responses.parse_responses(responses.last_responses(metrics))
         # Only the quarantine needs bodies; the others would double the size of the cache.
         with cached(last.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))) as parsed:
+            pair = pairing.raw_by_time if by_time else pairing.pair_by_position
             run_together(
                 spark,
                 lambda: rejected_responses.replace(responses.rejected_responses(parsed)),
-                lambda: csv.write_csv(pairing.pair_by_position(responses.usable_responses(parsed), facilities), folder),
+                lambda: csv.write_csv(pair(responses.usable_responses(parsed), facilities), folder),
             )
 
     return csv.cache_once(spark, raw_csv, write)

@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridflow.execution import send_with_tasks
+from gridflow.schemas import TEXT, record
 
 send_with_tasks(__name__)
 
@@ -85,6 +86,24 @@ def request_target(request: Request) -> str:
     return f"/data/facilities/{urllib.parse.quote(request['network_id'], safe='')}?{urllib.parse.urlencode(query)}"
 
 
+def read_saved_answers(spark: SparkSession, path: str) -> DataFrame:
+    """Response bodies that were saved as one file each, in the shape of landed responses.
+
+    Folder names say what was asked for: ``network_id=NEM/status_id=operating/`` for a catalogue,
+    and ``facility_code=ALPHA/metric=power/`` for a series. A file's modification time is its fetch time.
+    """
+    asked = spark.read.text(path).drop("value").columns
+    # Declared as text, a code such as 007 is not taken for a number.
+    files = spark.read.schema(record(**dict.fromkeys(["value", *asked], TEXT))).text(path, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        *asked,
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(http.client.OK.value).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def with_recorded_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Prepare metric requests for ``replay_transport`` from one recorded answer per facility and metric.
 

@@ -63,6 +63,22 @@ def test_pairing_by_time_recovers_what_the_audit_finds_lost(catalogues, metrics)
     ]
 
 
+def test_retrieval_by_time_from_bodies_saved_as_files(spark, tmp_path):
+    saved = {
+        "catalogues/network_id=NEM/status_id=operating": json.dumps({"data": [entry("007")]}, indent=2),
+        "metrics/facility_code=007/metric=power": metric_body(series("A1", (0, 10)), series("A2", (0, 60), (5, 70))),
+        "metrics/facility_code=007/metric=emissions": metric_body(series("A2", (5, 7))),
+    }
+    for folder, body in saved.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "body.json").write_text(body)
+
+    landed = (service.read_saved_answers(spark, str(tmp_path / kind)) for kind in ("catalogues", "metrics"))
+    retrieval.retrieve(*landed, str(tmp_path / "raw.csv"), str(tmp_path), by_time=True)
+    rows = tuples(well_formed(csv.read_cache(spark, str(tmp_path / "raw.csv"))))
+    assert rows == [("Alpha", "007", "A2", 70.0, 7.0, iso(5), -33.5, 151.0)]
+
+
 def test_fetch_lands_every_answer_without_the_token_and_a_retry_asks_only_for_failures(spark, tmp_path):
     listing, body = json.dumps({"data": [entry("A"), entry("A"), entry("B")]}), metric_body(series("A1", (0, 1)))
     calls, expected_token = spark.sparkContext.accumulator(0), TOKEN
