@@ -12,8 +12,9 @@ APPEND = "append"
 REPLACE = "replace"
 REWRITE = "rewrite"
 
-# Commit folders are named like partitions, so Spark offers their names as a column.
-COMMIT_COLUMN = "commit"
+# Commit folders are named like partitions, so that Spark can read day partitions from several at once.
+FOLDER_PREFIX = "commit="
+NUMBER_DIGITS = 10
 
 # Superseded commits that stay for the sake of readers who are still in them.
 KEPT_FOR_READERS = 10
@@ -32,7 +33,7 @@ class Commit(NamedTuple):
     @property
     def name(self) -> str:
         """Names sort in the same order as commits."""
-        return f"{self.number:010d}-{self.mode}-{self.label}"
+        return f"{self.number:0{NUMBER_DIGITS}d}-{self.mode}-{self.label}"
 
 
 class Commits:
@@ -48,10 +49,10 @@ class Commits:
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        return [Commit.parse(name) for name in self._location.names(f"{COMMIT_COLUMN}=")]
+        return [Commit.parse(name) for name in self._location.names(FOLDER_PREFIX)]
 
     def folder(self, commit: Commit) -> Location:
-        return self._location / f"{COMMIT_COLUMN}={commit.name}"
+        return self._location / f"{FOLDER_PREFIX}{commit.name}"
 
     def add(self, mode: str, label: str | None, write: Callable[[Location], object], number: int | None = None) -> bool:
         """Write a commit, by default after all others. Return False if its label is already there."""

@@ -1,12 +1,13 @@
 """The log of received messages, and the SQL views over it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridflow.schemas import LOG, STATUS_COLUMNS
-from gridflow.sources.commits import APPEND, COMMIT_COLUMN, REWRITE
+from gridflow.sources.commits import APPEND, FOLDER_PREFIX, NUMBER_DIGITS, Commit
 from gridflow.sources.datasets import file_stream
-from gridflow.sources.tables import DailyTable, DayPartition
+from gridflow.sources.tables import NO_DAY, DailyTable, DayPartition
 
 LOG_NAME = "mqtt_received_measurements"
 STATUS_VIEW_NAME = "latest_facility_status"
@@ -40,10 +41,8 @@ class ReceivedLog(DailyTable):
     def read_stream(self) -> DataFrame:
         """The rows appended since the last reset, as a stream. Compaction does not deliver them again."""
         self.ensure()
-        reader = file_stream(self.spark).schema(LOG)
-        appended = reader.parquet(f"{self.location.path}/{COMMIT_COLUMN}=*-{APPEND}-*/*/*.parquet")
-        number = F.regexp_extract("_metadata.file_path", rf".*/{COMMIT_COLUMN}=(\d+)-", 1).cast("long")
-        return appended.where(number > self._current_commits()[0].number)
+        appends = self.location / _appends_after(self._current_commits()[0].number)
+        return file_stream(self.spark).schema(LOG).options(recursiveFileLookup=True).parquet(appends.path)
 
     def define_view(self, name: str = LOG_NAME) -> None:
         """Offer the log to SQL. The view also shows what any process appends later."""
@@ -72,22 +71,34 @@ class ReceivedLog(DailyTable):
         """Keep compacted appends: streams and views over the log may still be reading them."""
 
     def _as_sql(self) -> str:
-        """A query over the log's folder. Unlike a DataFrame, SQL text lists the files on every use."""
+        """A query over the log's files. Unlike a DataFrame, SQL text lists them on every use.
+
+        It names the folders that count up to the last compaction, and by pattern all appends after it.
+        """
         commits = self._current_commits()
-        commit, day = _quoted(COMMIT_COLUMN), self.partition.name
-        # Later compactions are ignored; the appends that they stand for are read instead.
-        known = ", ".join(f"'{other.name}'" for other in commits if other.mode != APPEND or other == commits[0])
-        conditions = [
-            f"{commit} >= '{commits[0].name}'",
-            f"({commit} IN ({known}) OR split_part({commit}, '-', 2) = '{APPEND}')",
-            *(
-                f"NOT ({day} = DATE '{compacted}' AND {commit} < '{holders[0].name}')"
-                for compacted, holders in self._commits_by_day(commits).items()
-                if holders[0].mode == REWRITE
-            ),
-        ]
-        files = f"parquet.{_quoted(self.location.path)}"
-        return f"SELECT {', '.join(LOG.names)} FROM {files} WHERE {' AND '.join(conditions)}"
+        settled = _last_not_appending(commits)
+        folders = [self._day_folder(commits[0], NO_DAY), _appends_after(settled)]
+        for day, holders in self._commits_by_day(commits).items():
+            folders += [self._day_folder(commit, day) for commit in holders if commit.number <= settled]
+        return f"SELECT {', '.join(LOG.names)} FROM parquet.{_quoted(self._any_of(folders))}"
+
+    def _any_of(self, folders: Sequence[str]) -> str:
+        return f"{self.location.path}/{{{','.join(folders)}}}"
+
+
+def _last_not_appending(commits: Sequence[Commit]) -> int:
+    return max((commit.number for commit in commits if commit.mode != APPEND), default=0)
+
+
+def _appends_after(number: int) -> str:
+    """A pattern for the day folders of all appends with a greater number: any one digit is the first to be greater."""
+    digits = str(number).zfill(NUMBER_DIGITS)
+    greater = (
+        f"{digits[:place]}[{int(digit) + 1}-9]" + "?" * (NUMBER_DIGITS - place - 1)
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return f"{FOLDER_PREFIX}{{{','.join(greater)}}}-{APPEND}-*/*=*"
 
 
 def _quoted(identifier: str) -> str:

@@ -14,12 +14,14 @@ from pyspark.sql.types import StructType
 
 from gridflow.execution import broadcast_if_small
 from gridflow.functions.times import calendar_day
-from gridflow.sources.commits import APPEND, REPLACE, REWRITE, Commit, Commits
+from gridflow.sources.commits import APPEND, FOLDER_PREFIX, REPLACE, REWRITE, Commit, Commits
 from gridflow.sources.locations import Location
 
 _SCHEMA_FILE = "_schema.json"
 # Spark's folder name for a null partition value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Starts the label of a compaction that took in every earlier append, so that readers need not list those.
+_ALL_APPENDS = "all-appends-to."
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -157,7 +159,7 @@ class DailyTable(Table):
         """Replace the table by one without rows. An empty file still tells plain Parquet readers its types."""
 
         def write(folder: Location) -> None:
-            empty_frame(self.spark, schema).write.parquet((folder / f"{self.partition.name}={_NO_DAY}").path)
+            empty_frame(self.spark, schema).write.parquet((folder / f"{self.partition.name}={NO_DAY}").path)
             (folder / _SCHEMA_FILE).write_text(schema.json())
 
         self._commits.add(REPLACE, None, write)
@@ -186,7 +188,8 @@ class DailyTable(Table):
         }
         if days:
             rows = self._read_days(commits, days).drop(self.partition.name)
-            self._commit(REWRITE, rows, None, number=commits[-1].number)
+            number = commits[-1].number
+            self._commit(REWRITE, rows, f"{_ALL_APPENDS}{number}" if min_appends == 1 else None, number)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         return self.read(self.days_of(rows)) if self.exists() else empty_frame(self.spark, rows.schema)
@@ -199,20 +202,26 @@ class DailyTable(Table):
     def _commits_by_day(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
         """The commits that hold each day's rows: its last rewrite and whatever was added after it."""
         holders: dict[str, list[Commit]] = {}
+        taken_in = max((commit.number for commit in commits if commit.label.startswith(_ALL_APPENDS)), default=0)
         for commit in commits:
+            if commit.mode == APPEND and commit.number <= taken_in:
+                continue
             if commit not in self._days_in:
                 names = self._commits.folder(commit).names(f"{self.partition.name}=")
-                self._days_in[commit] = [name for name in names if name != _NO_DAY]
+                self._days_in[commit] = [name for name in names if name != NO_DAY]
             for day in self._days_in[commit]:
                 if commit.mode == REWRITE:
                     holders.pop(day, None)
                 holders.setdefault(day, []).append(commit)
         return holders
 
+    def _day_folder(self, commit: Commit, day: str) -> str:
+        return f"{FOLDER_PREFIX}{commit.name}/{self.partition.name}={day}"
+
     def _read_days(self, commits: Sequence[Commit], days: Collection[date | str] | None) -> DataFrame:
         wanted = None if days is None else set(map(str, days))
         folders = [
-            self._commits.folder(commit) / f"{self.partition.name}={day}"
+            self.location / self._day_folder(commit, day)
             for day, holders in self._commits_by_day(commits).items()
             if wanted is None or day in wanted
             for commit in holders

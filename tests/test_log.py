@@ -36,6 +36,16 @@ def test_views_show_later_appends_once_whenever_the_log_is_compacted(spark, log)
     assert sorted(tuples(spark.table("status"), "unit_code", "event_time")) == [("A1", at(5)), ("A2", at(5))]
 
 
+def test_a_view_follows_appends_past_a_change_of_digit(spark, log):
+    rows = log_frame(spark, [logged()])
+    for number in range(2, 13):
+        log.append(rows)
+        if number in (8, 9):
+            log.compact()
+            log.define_view(f"after_{number}")
+    assert spark.table("after_8").count() == spark.table("after_9").count() == log.read().count() == 11
+
+
 def test_a_view_defined_during_a_compaction_shows_no_row_twice(spark, log, monkeypatch):
     log.append(log_frame(spark, [logged(0)]))
     write_files = log._write_files
