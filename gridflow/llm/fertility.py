@@ -2,12 +2,13 @@
 
 Prose takes a steady number of characters per token in a given language. Markup, noise and wrongly decoded text are
 cut much finer or fall back on raw bytes, and repetitive text has little token entropy. What is usual differs widely
-between languages and scripts, so each is held against its own medians over the whole corpus.
+between languages and scripts, so each is held against its own quartiles over the whole corpus.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -16,46 +17,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.execution import broadcast_if_small
-from gridflow.llm.arrays import Ragged, ratio, struct_array
+from gridflow.llm.arrays import Ragged, offsets_of, ratio, struct_array
 from gridflow.llm.corpus import PerWorker, of_texts, stored
 from gridflow.llm.text_statistics import BASE_COUNTS, base_counts, entropy
 from gridflow.llm.vocabularies import load_vocabulary, read_vocabulary
 from gridflow.llm.words import WordMemo, Words, split_words
 
 # Unicode script names. Letters of any other script count as "Other", and a text without letters has "None".
-SCRIPTS = (
-    "Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Bengali", "Tamil", "Thai",
-    "Hangul", "Hiragana", "Katakana", "Han",
-)
+SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Hangul Hiragana Katakana Han".split()
 
 _MEASURES = ("chars_per_token", "fallback_share", "relative_entropy")
-# A text's entropy grows with its length up to about so many tokens, and then levels off.
-_ENTROPY_SPAN_TOKENS = 512
+# Entropy grows with length, so a text's is the mean over equal segments of at most so many tokens.
+ENTROPY_SEGMENT_TOKENS = 128
 
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a document may stray from the medians of its language and script, under every vocabulary.
+    """A band reaches ``reach`` interquartile ranges from the median of a language and script.
 
-    A language with fewer than ``min_group`` documents in a script is held against that whole script. The figures of
-    a short text scatter more, so the bands are twice as wide at ``doubled_at_words`` words as for a long text.
+    The figures of a text that is shorter than usual scatter more, and its bands widen to match. A language with fewer
+    than ``min_group`` documents in a script is held against that whole script, with ``script_reach``. So that a very
+    uniform corpus does not get bands of no width, a range counts as ``min_range`` at least, or that share of a median
+    above 1.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    chars_per_token_below: float = 0.15
-    chars_per_token_above: float = 0.6
-    fallback_share_above: float = 0.1
-    entropy_below: float = 0.2
-    min_group: int = 30
-    doubled_at_words: int = 20
+    reach: float = 3.0
+    script_reach: float = 9.0
+    min_range: float = 0.015
+    min_group: int = 10
 
 
 def fertility_report(docs: DataFrame, vocabularies: Mapping[str, str], bands: Bands = Bands()) -> DataFrame:
     """One row per document with its counts, its figures under each vocabulary (a name and a file), and ``kept``.
 
-    ``base_failed`` marks a text that is too short or too repetitive; such texts do not enter the medians.
-    ``out_of_band`` lists the figures that lie outside their band, and a document is kept if neither applies.
+    ``base_failed`` marks a text that is too short or too repetitive; such texts do not shape the bands.
+    ``out_of_band`` lists the measures that lie outside their band under every vocabulary, so that the quirks of one
+    reject nothing. A document is kept if neither applies.
 
     A null or empty text has zeros throughout and fails the base rules, and a long one is measured whole. A null or
     absent ``lang`` is a language of its own. Ids are only passed on, so they may be null or repeated. Other columns
@@ -76,10 +75,10 @@ def fertility_report(docs: DataFrame, vocabularies: Mapping[str, str], bands: Ba
     base_failed = (F.col("n_words") < bands.min_words) | too_repetitive
     measured = stored(measured.withColumn("base_failed", base_failed), "fertility")
 
-    strays = (F.when(outside, F.lit(figure)) for name in vocabularies for figure, outside in _outside(name, bands))
-    out_of_band = F.array_compact(F.array(*strays))
+    strays = {measure: reduce(and_, (_outside(name, measure, bands) for name in vocabularies)) for measure in _MEASURES}
+    out_of_band = F.array_compact(F.array(*(F.when(outside, measure) for measure, outside in strays.items())))
     leading = ["doc_id", *BASE_COUNTS, "base_failed"]
-    return _with_usual(measured, figures, bands.min_group).select(
+    return _with_usual(measured, figures, bands).select(
         *leading,
         (~F.col("base_failed") & (F.size(out_of_band) == 0)).alias("kept"),
         out_of_band.alias("out_of_band"),
@@ -87,30 +86,33 @@ def fertility_report(docs: DataFrame, vocabularies: Mapping[str, str], bands: Ba
     )
 
 
-def _with_usual(measured: DataFrame, figures: Sequence[str], min_group: int) -> DataFrame:
-    """Add the ``usual`` figures. Their medians are exact over hundredths, so a group's state is a small histogram."""
-    medians = F.struct(*(F.median(F.round(figure, 2)).alias(figure) for figure in figures))
+def _with_usual(measured: DataFrame, figures: Sequence[str], bands: Bands) -> DataFrame:
+    """Add the ``usual`` quartiles. They are exact over rounded figures, so a group's state is a small histogram."""
+    quartiles = F.struct(
+        F.median(F.round(F.log2("n_words"), 1)).alias("log_words"),
+        *(F.percentile(F.round(figure, 3), [0.25, 0.5, 0.75]).alias(figure) for figure in figures),
+    )
     grouped = measured.withColumn("group", F.struct("lang", "script"))
     sound = grouped.where(~F.col("base_failed"))
-    languages = sound.groupBy("group").agg(medians.alias("of_language"), F.count("*").alias("documents"))
-    tables = {
-        "group": languages.where(F.col("documents") >= min_group),
-        "script": sound.groupBy("script").agg(medians.alias("of_script")),
-    }
-    joined = reduce(lambda rows, key: rows.join(broadcast_if_small(tables[key]), key, "left"), tables, grouped)
-    return joined.withColumn("usual", F.coalesce("of_language", "of_script"))
-
-
-def _outside(vocabulary: str, bands: Bands) -> list[tuple[str, Column]]:
-    width = 1 + F.sqrt(bands.doubled_at_words / F.greatest("n_words", F.lit(1)))
-    chars, fallback, spread = (f"{vocabulary}_{measure}" for measure in _MEASURES)
-    usual = F.col("usual")
-    fewest, most = 1 - bands.chars_per_token_below * width, 1 + bands.chars_per_token_above * width
-    return [
-        (chars, ~F.col(chars).between(usual[chars] * fewest, usual[chars] * most)),
-        (fallback, F.col(fallback) > usual[fallback] + bands.fallback_share_above * width),
-        (spread, F.col(spread) < usual[spread] * (1 - bands.entropy_below * width)),
-    ]
+    languages = sound.groupBy("group").agg(quartiles.alias("of_language"), F.count("*").alias("documents"))
+    scripts = sound.groupBy("script").agg(quartiles.alias("of_script"))
+    return (
+        grouped.join(broadcast_if_small(languages.where(F.col("documents") >= bands.min_group)), "group", "left")
+        .join(broadcast_if_small(scripts), "script", "left")
+        .withColumn("usual", F.coalesce("of_language", "of_script"))
+        .withColumn("reach", F.when(F.isnull("of_language"), bands.script_reach).otherwise(bands.reach))
+    )
+
+
+def _outside(vocabulary: str, measure: str, bands: Bands) -> Column:
+    figure = f"{vocabulary}_{measure}"
+    lower, median, upper = (F.col("usual")[figure][place] for place in range(3))
+    shortness = F.pow(2, "usual.log_words") / F.greatest("n_words", F.lit(1))
+    spread = F.greatest(upper - lower, bands.min_range * F.greatest(median, F.lit(1)))
+    distance = (F.col(figure) - median) / (spread * F.sqrt(F.greatest(shortness, F.lit(1))))
+    # Little fallback and high entropy are never a fault.
+    excess = {"chars_per_token": F.abs(distance), "fallback_share": distance, "relative_entropy": -distance}
+    return excess[measure] > F.col("reach")
 
 
 def _measure(meter: PerWorker, texts: Ragged) -> pa.Array:
@@ -135,11 +137,21 @@ class _Meter:
             figures[f"{name}_chars_per_token"] = ratio(counts["word_chars"], ids.lengths)
             raw = ids.holding(self._fallback[name][ids.values])
             figures[f"{name}_fallback_share"] = ratio(raw.reduce(), ids.lengths)
-            attainable = np.log2(np.clip(ids.lengths, 2, _ENTROPY_SPAN_TOKENS))
-            figures[f"{name}_relative_entropy"] = entropy(ids.frequencies()) / attainable
+            figures[f"{name}_relative_entropy"] = _relative_entropy(ids)
         return struct_array(**counts, script=_main_scripts(words), **totals, **figures)
 
 
+def _relative_entropy(ids: Ragged) -> np.ndarray:
+    """The mean token entropy of each text's segments, as a share of what all different tokens would give."""
+    counts = -(-ids.lengths // ENTROPY_SEGMENT_TOKENS)
+    of_texts = Ragged(np.repeat(np.arange(len(ids)), counts), offsets_of(counts))
+    text = of_texts.values
+    starts = ids.offsets[text] + of_texts.places() * ids.lengths[text] // counts[text]
+    segments = Ragged(ids.values, np.append(starts, len(ids.values)))
+    shares = entropy(segments.frequencies()) / np.log2(np.maximum(segments.lengths, 2))
+    return ratio(of_texts.holding(shares).reduce(), counts)
+
+
 def _main_scripts(words: Words) -> pa.Array:
     """The script in which most words of each text start. Ties go to the one listed first."""
     names = [*SCRIPTS, "Other", "None"]
