@@ -9,23 +9,30 @@ from gridflow.functions.numbers import parse_decimal
 from gridflow.schemas import NUMBER, TEXT, as_text, record
 
 _FRAME = "gridflow_frame_7c1e52d9"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
-# Read as text, a bare NaN or Infinity comes with quotes around it.
-_NON_FINITE = ("NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"')
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# From the last match on, whole strings and anything else that cannot start one of these words; then such a value.
+_BARE_NON_FINITE = rf'''\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!I))*+)({"|".join(_NON_FINITE)})(?=\s*[,\]}}])'''
 
 
 def parse_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
-    The leaves of ``schema`` are text or doubles, and a double may come as numeric text. A part with
-    another shape than declared becomes null and leaves its neighbours intact. Only documents that
-    stray from the schema take the slower second path.
+    The leaves of ``schema`` are text or doubles. A double is a JSON number, or decimal text, or NaN, Infinity or
+    -Infinity with or without quotes. A part with another shape than declared becomes null and leaves its neighbours
+    intact. The first path takes JSON numbers only; documents with anything else take the slower second one.
     """
-    text = as_column(text)
-    by_parts = let(_parse_whole(text, as_text(schema)), lambda fields: _parse_fields(fields, schema))
+    text = _with_non_finite_quoted(as_column(text))
+    by_parts = let(_parse_whole(text, as_text(schema)), lambda fields: _parse_fields(fields, schema, text))
     return F.coalesce(_parse_whole(text, schema), by_parts)
 
 
+def _with_non_finite_quoted(text: Column) -> Column:
+    """Spark's own leniency would also let ``+INF`` and the like through."""
+    mentions = text.contains("NaN") | text.contains("Infinity")
+    return F.when(mentions, F.regexp_replace(text, _BARE_NON_FINITE, '$1"$2"')).otherwise(text)
+
+
 def object_keys(text: ColumnOrName) -> Column:
     """The keys of a JSON object. Unlike ``json_object_keys``, this copes with a bare NaN."""
     return F.map_keys(F.from_json(text, T.MapType(TEXT, TEXT)))
@@ -50,19 +57,26 @@ def _parse_whole(text: Column, schema: T.StructType) -> Column:
     return let(F.from_json(framed, frame, _OPTIONS), unframe)
 
 
-def _parse_fields(fields: Column, schema: T.StructType) -> Column:
-    parsed = (_parse_part(fields[field.name], field.dataType).alias(field.name) for field in schema)
-    return F.when(fields.isNotNull(), F.struct(*parsed))
+def _parse_fields(fields: Column, schema: T.StructType, source: Column) -> Column:
+    def parse(field: T.StructField) -> Column:
+        text, value = fields[field.name], _parse_part(fields[field.name], field.dataType)
+        if field.dataType != NUMBER:
+            return value
+        # Read as text, a number beyond the range of doubles comes as a quoted word. The source tells if it was one.
+        as_number = F.from_json(source, T.StructType([field]), _OPTIONS)[field.name]
+        return F.when(text.startswith('"'), as_number).otherwise(value)
+
+    return F.when(fields.isNotNull(), F.struct(*(parse(field).alias(field.name) for field in schema)))
 
 
 def _parse_part(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         fields = F.from_json(text, as_text(data_type))
-        return F.when(text.startswith("{"), let(fields, lambda bound: _parse_fields(bound, data_type)))
+        return F.when(text.startswith("{"), let(fields, lambda bound: _parse_fields(bound, data_type, text)))
     if isinstance(data_type, T.ArrayType):
         elements = F.from_json(text, T.ArrayType(TEXT))
         return F.when(text.startswith("["), F.transform(elements, lambda e: _parse_part(e, data_type.elementType)))
     if data_type == NUMBER:
-        non_finite = F.when(text.isin(*_NON_FINITE), F.btrim(text, F.lit('"')).try_cast("double"))
-        return non_finite.otherwise(parse_decimal(F.trim(text)))
+        text = F.trim(text)
+        return F.when(text.isin(*_NON_FINITE), text.try_cast("double")).otherwise(parse_decimal(text))
     return text

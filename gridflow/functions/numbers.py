@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gridflow.functions.evaluation import ColumnOrName, as_column, let
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# The digits of the greatest double, and as many as can be doubled within a long.
+_DOUBLE_DIGITS = 309
+_GROUP_DIGITS = 18
 
 
 def is_finite(*columns: ColumnOrName) -> Column:
@@ -66,16 +69,37 @@ def three_decimals(value: ColumnOrName) -> Column:
     """A finite number with three decimals: its exact binary value rounded half to even, sign kept.
 
     Spark's own formatters round the shortest decimal spelling instead, which changes the last digit
-    of many values that end in 5. From 2**63 on, digits after the seventeenth print as zeros.
+    of many values that end in 5.
     """
     value = as_column(value)
     size = F.abs(value)
     fraction = size % 1.0
     thousandths = _nearest_thousandth(fraction)
-    whole = size.try_cast("long") + (thousandths == 1000).cast("long")
+    rounded = size.try_cast("long") + (thousandths == 1000).cast("long")
+    whole = F.when(size < 2.0**63, rounded.cast("string")).otherwise(_digits_beyond_long(size))
     sign = F.when(F.signum(value).cast("string").startswith("-"), "-").otherwise("")
-    exact = F.concat(sign, whole.cast("string"), F.lit("."), F.lpad((thousandths % 1000).cast("string"), 3, "0"))
-    return F.when(size < 2.0**63, exact).when(is_finite(value), F.format_string("%.3f", value))
+    decimals = F.lpad((thousandths % 1000).cast("string"), 3, "0")
+    return F.when(is_finite(value), F.concat(sign, whole, F.lit("."), decimals))
+
+
+def _digits_beyond_long(size: Column) -> Column:
+    """All digits of a number that no integer type holds: its mantissa is doubled in groups of digits, lowest first."""
+    base = 10**_GROUP_DIGITS
+    doublings = F.floor(F.log2(size)).cast("int") - 56
+    mantissa = (size / F.pow(2.0, doublings)).cast("long")
+
+    def doubled(groups: Column, _step: Column) -> Column:
+        # Twice a group is even, so a carry into it never carries on.
+        return F.transform(groups, lambda group, i: 2 * group % base + _carry(F.get(groups, i - 1), base))
+
+    start = F.concat(F.array(mantissa), F.array_repeat(F.lit(0).cast("long"), _DOUBLE_DIGITS // _GROUP_DIGITS))
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    padded = F.transform(F.reverse(groups), lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+
+
+def _carry(group: Column, base: int) -> Column:
+    return F.when(2 * group >= base, 1).otherwise(0)
 
 
 def _nearest_thousandth(fraction: Column) -> Column:

@@ -12,6 +12,8 @@ _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _WITH_ZONE = _DATE_AND_TIME + r"(?:[+-]\d\d:\d\d|Z)\z"
 _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"
 _MICROS_PER_SECOND = 1_000_000
+_EPOCH = datetime(1970, 1, 1)
+_WIDEST_OFFSET = timedelta(hours=18)
 
 
 def micros(span: timedelta) -> int:
@@ -29,14 +31,27 @@ def parse_instant(text: ColumnOrName) -> Column:
 
 
 def iso_text(instant: ColumnOrName, zone: timezone = MARKET_TIME) -> Column:
-    """An instant as ISO text at a fixed offset, with six fraction digits unless they are all zero."""
+    """An instant as ISO text at a fixed offset, with six fraction digits unless they are all zero.
+
+    Where the year at that offset would not be from 0001 to 9999, the offset that is furthest from it is used. So
+    ``parse_instant`` can read back whatever it has read.
+    """
+    local = F.unix_micros(instant) + micros(zone.utcoffset(None))
+    return (
+        F.when(local > micros(datetime.max - _EPOCH), _text_at(instant, timezone(-_WIDEST_OFFSET)))
+        .when(local < micros(datetime.min - _EPOCH), _text_at(instant, timezone(_WIDEST_OFFSET)))
+        .otherwise(_text_at(instant, zone))
+    )
+
+
+def _text_at(instant: ColumnOrName, zone: timezone) -> Column:
     local = F.unix_micros(instant) + micros(zone.utcoffset(None))
     fraction = F.pmod(local, F.lit(_MICROS_PER_SECOND))
     clock = F.timestamp_add("MICROSECOND", local - fraction, F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.concat(
         F.replace(clock.cast("string"), F.lit(" "), F.lit("T")),
         F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise(""),
-        F.lit(datetime(1970, 1, 1, tzinfo=zone).isoformat().removeprefix("1970-01-01T00:00:00")),
+        F.lit(_EPOCH.replace(tzinfo=zone).isoformat().removeprefix(_EPOCH.isoformat())),
     )
 
 

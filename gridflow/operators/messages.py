@@ -20,18 +20,33 @@ from gridflow.schemas import DELIVERY, LOG, MESSAGE_KEYS, READING, READING_NUMBE
 
 EVENT_ORDER = ("event_time", "facility_code", "unit_code", "facility_name", "power_mw", "emissions_t", "lat", "lon")
 
+# Spark writes an infinite number as a string. A number beyond the range of doubles reads back as the same value.
+_INFINITY_AS_NUMBER = rf'''("(?:{"|".join(READING_NUMBERS)})":)"(?<sign>-?)Infinity"''', "$1${sign}1e999"
+
+
+def has_sendable_fields() -> Column:
+    return is_complete() & is_finite(*READING_NUMBERS)
+
 
 def publishable(raw: DataFrame) -> DataFrame:
     """Raw rows that make a message: all fields present, finite numbers and a readable time. Repeats stay."""
-    return with_event_time(raw.where(is_complete() & is_finite(*READING_NUMBERS)))
+    return with_event_time(raw.where(has_sendable_fields()))
+
+
+def payload(timestamp: Column | None = None) -> Column:
+    """A reading as one line of JSON. By default its ``timestamp`` is the event time at the market's offset."""
+    timestamp = iso_text("event_time") if timestamp is None else timestamp
+    fields = (timestamp.alias(key) if key == "timestamp" else key for key in MESSAGE_KEYS)
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    spelled = F.when(is_finite(*READING_NUMBERS), text).otherwise(F.regexp_replace(text, *_INFINITY_AS_NUMBER))
+    return spelled.alias("payload")
 
 
 def encode(rows: DataFrame, zone: timezone = MARKET_TIME) -> DataFrame:
     """The eight message fields and their JSON ``payload``, behind any other columns of the rows."""
     others = [name for name in rows.columns if name not in (*MESSAGE_KEYS, "event_time")]
-    return rows.withColumn("timestamp", iso_text("event_time", zone)).select(
-        *others, *MESSAGE_KEYS, F.to_json(F.struct(*MESSAGE_KEYS), {"ignoreNullFields": "false"}).alias("payload")
-    )
+    timed = rows.withColumn("timestamp", iso_text("event_time", zone))
+    return timed.select(*others, *MESSAGE_KEYS, payload(F.col("timestamp")))
 
 
 def ordered_messages(rows: DataFrame) -> DataFrame:

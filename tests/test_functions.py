@@ -40,6 +40,16 @@ def test_iso_text_is_what_python_prints_and_reads_back(spark, times):
     assert evaluate(spark, parse_instant, expected, pa.string()) == times
 
 
+def test_times_at_the_ends_of_the_calendar_can_be_read_back(spark):
+    texts = ["9999-12-31T23:59:59Z", "9999-12-31T23:59:59.999999-18:00", "9999-12-31T23:59:59.999999+10:00"]
+    texts += ["0001-01-01T00:00:00+10:00", "0001-01-01T00:00:00+10:01", "0001-01-01T00:00:00+18:00"]
+
+    def survives(text):
+        return parse_instant(iso_text(parse_instant(text))) == parse_instant(text)
+
+    assert evaluate(spark, survives, texts, pa.string()) == [True] * len(texts)
+
+
 def test_periods_round_down_before_the_epoch_too(spark):
     just_before = datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)
     floors = evaluate(spark, lambda time: floor_time(time, SLOT), [just_before, at(5)], INSTANT)
@@ -53,7 +63,8 @@ def test_only_decimal_text_is_a_number(spark):
     assert evaluate(spark, parse_decimal, texts, pa.string()) == [1.0, -0.5, 2.0, 0.3] + [None] * 9
 
 
-@given(st.lists(st.floats(-9e18, 9e18), min_size=50))
+@given(st.lists(st.floats(-9e18, 9e18) | st.floats(allow_nan=False, allow_infinity=False), min_size=50))
+@example([2.0**63, -(2.0**63) + 1024, 2.0**64 - 2048, 1e23, -1.7976931348623157e308, 2.0**1023])
 @example([0.0625, 0.1875, 0.0005, -0.0001, -0.0, 0.9995, 0.99951, 1234.5, 1e15 + 0.125])
 @example([number / 10_000 for number in range(5, 30_000, 10)])
 def test_three_decimals_rounds_the_binary_value(spark, numbers):

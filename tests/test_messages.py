@@ -1,5 +1,6 @@
 import json
 import math
+from collections import Counter
 from datetime import datetime, timezone
 
 from hypothesis import example, given
@@ -59,3 +60,22 @@ def test_decoding_inverts_encoding(spark, cases):
     deliveries = as_deliveries(messages.encode(rows).select(F.col("payload").alias("value")))
     sent = rows.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
     assert bag(messages.accepted(messages.decode(deliveries)), *STATUS_COLUMNS) == bag(sent, *STATUS_COLUMNS)
+
+
+def test_a_numbers_verdict_does_not_depend_on_the_other_fields(spark):
+    accepted = {"NaN": "NaN", "-Infinity": -math.inf, '"Infinity"': math.inf, "1e999": math.inf, '" 2.5"': 2.5}
+    refused = dict.fromkeys(["+INF", "-INF", "+Infinity", "INF", "-NaN", "NaNa"], "bad_json")
+    refused |= dict.fromkeys(['"+INF"', '"+Infinity"', r'"\"NaN\""', r'"\"Infinity\""', '"1d"'], "bad_number")
+    for lat in (1.5, "1.5"):
+        template = payload(power_mw="?", lat=lat, facility_name='"x": NaN, \\')
+        payloads = [template.replace(b'"?"', spelling.encode()) for spelling in (*accepted, *refused)]
+        decoded = messages.decode(delivery_frame(spark, payloads))
+        assert values(decoded, "reason") == [None] * len(accepted) + list(refused.values())
+        kept = bag(messages.accepted(decoded), "power_mw", "facility_name")
+        assert kept == Counter((number, '"x": NaN, \\') for number in accepted.values())
+
+
+def test_an_infinite_number_is_still_a_json_number(spark):
+    row = reading(power_mw=math.inf, lon=-math.inf, facility_name='"lat":"Infinity"', unit_code="Infinity")
+    (text,) = values(messages.encode(cleaning.with_event_time(raw_frame(spark, [row]))), "payload")
+    assert json.loads(text, parse_constant=str) == row
