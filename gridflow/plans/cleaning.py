@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.execution import cached, checkpointed, run_together
+from gridflow.execution import checkpointed, run_together
 from gridflow.functions.times import iso_text
 from gridflow.operators import cleaning, profiles
 from gridflow.operators.messages import EVENT_ORDER
@@ -24,13 +24,24 @@ class Preview:
 
 
 def load_records(records: DataFrame, readings: Table, quarantine: Table) -> None:
-    """Store the typed rows of CSV records, and the malformed lines with their files."""
-    with cached(records):
-        run_together(
-            records.sparkSession,
-            lambda: readings.replace(cleaning.well_formed(records)),
-            lambda: quarantine.replace(cleaning.malformed_lines(records)),
-        )
+    """Store the typed rows of CSV records, and the malformed lines, each with its ``source_file``."""
+    run_together(
+        records.sparkSession,
+        lambda: readings.replace(records.where(F.isnull("malformed_line")).drop("malformed_line")),
+        lambda: quarantine.replace(cleaning.malformed_lines(records)),
+    )
+
+
+def load_by_header(files: csv.Files, readings: Table, quarantine: Table, refused: Table) -> None:
+    """Load files whose columns stand in differing orders, such as ``csv.landed_files`` of a folder.
+
+    Those whose header lacks or repeats a reading column give no rows, and are listed in ``refused`` with that header.
+    """
+    headers = checkpointed(files.headers)
+    refused.replace(csv.refused_headers(headers))
+    load_records(csv.parse_by_header(csv.Files(headers, files.lines)), readings, quarantine)
+    if count := refused.read().count():
+        logger.warning("%d files were refused for their header; see %s.", count, refused.location.path)
 
 
 def integrate(records: DataFrame, integrated_csv: str, quarantine: Table) -> bool:
@@ -40,13 +51,12 @@ def integrate(records: DataFrame, integrated_csv: str, quarantine: Table) -> boo
     """
 
     def write(folder: str) -> None:
-        with cached(cleaning.parse_times(records)) as parsed:
-            ordered = cleaning.clean(cleaning.well_formed(parsed)).orderBy(*EVENT_ORDER)
-            run_together(
-                records.sparkSession,
-                lambda: quarantine.replace(cleaning.rejected_records(parsed)),
-                lambda: csv.write_csv(ordered.withColumn("timestamp", iso_text("event_time")), folder),
-            )
+        ordered = cleaning.clean(cleaning.well_formed(cleaning.parse_times(records))).orderBy(*EVENT_ORDER)
+        run_together(
+            records.sparkSession,
+            lambda: quarantine.replace(cleaning.rejected_records(records)),
+            lambda: csv.write_csv(ordered.withColumn("timestamp", iso_text("event_time")), folder),
+        )
 
     return csv.cache_once(records.sparkSession, integrated_csv, write)
 

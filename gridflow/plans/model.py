@@ -10,7 +10,7 @@ from gridflow.operators import cleaning
 from gridflow.operators import model as derive
 from gridflow.plans.cleaning import integrate
 from gridflow.plans.retrieval import retrieve
-from gridflow.schemas import MEASURES, READING, READING_KEY
+from gridflow.schemas import MEASURES, READING_KEY
 from gridflow.sources import csv
 from gridflow.sources.model import Model
 from gridflow.sources.tables import DailyTable, Table
@@ -28,19 +28,18 @@ def replace_tables(raw: DataFrame, model: Model) -> None:
     )
 
 
-def build(csv_path: str, model: Model, keep_log: bool = False) -> DataFrame:
+def build(csv_path: str, model: Model, keep_log: bool = False, dialect: str = csv.LANDED) -> DataFrame:
     """Build the model from a readings CSV, define its SQL views, and return the row count of each.
 
     A missing CSV fails the job before anything is written. The log starts empty unless ``keep_log``.
     """
-    with cached(cleaning.parse_times(csv.read_readings(model.spark, csv_path))) as records:
-        raw = cleaning.well_formed(records)
-        run_together(
-            model.spark,
-            lambda: replace_tables(raw, model),
-            lambda: model.raw.replace(raw.select(*READING.names)),
-            lambda: model.rejected_readings.replace(cleaning.rejected_records(records)),
-        )
+    records = csv.read_readings(model.spark, csv_path, dialect)
+    run_together(
+        model.spark,
+        lambda: model.raw.replace(cleaning.well_formed(records)),
+        lambda: model.rejected_readings.replace(cleaning.rejected_records(records)),
+    )
+    replace_tables(model.raw.read(), model)
     if keep_log:
         model.log.ensure()
     else:
@@ -60,13 +59,14 @@ def build_from_responses(
 ) -> DataFrame:
     """Run the whole batch side: retrieve, clean and build. Return the model's row counts.
 
-    A rerun starts from whichever CSV caches in ``cache_dir`` were finished, and keeps the log.
+    A rerun starts from whichever CSV caches in ``cache_dir`` were finished, and keeps the log. So each
+    period needs a folder of its own.
     """
     spark = model.spark
     raw_csv, integrated_csv = f"{cache_dir}/raw.csv", f"{cache_dir}/integrated.csv"
     retrieve(catalogues, metrics, raw_csv, cache_dir, selection, by_time)
-    integrate(csv.read_readings(spark, raw_csv), integrated_csv, Table(spark, f"{cache_dir}/rejected_readings"))
-    return build(integrated_csv, model, keep_log=True)
+    integrate(csv.read_cache(spark, raw_csv), integrated_csv, Table(spark, f"{cache_dir}/rejected_readings"))
+    return build(integrated_csv, model, keep_log=True, dialect=csv.CACHE)
 
 
 def upsert_logged(log: DataFrame, readings: DailyTable) -> DataFrame:

@@ -15,7 +15,7 @@ from gridflow.sources.tables import Table, empty_frame
 def export_raw_csv(spark: SparkSession, data_dir: str) -> str:
     """Write the raw readings, unchanged, as the CSV that the batch jobs start from, and return its path."""
     path = scratch_folder(spark, "raw-csv")
-    csv.write_cache(load(spark, data_dir, "raw_readings", spread=True), path)
+    csv.write_cache(load(spark, data_dir, "raw_readings"), path)
     return path
 
 
@@ -30,7 +30,7 @@ def csv_scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = Table(spark, f"{folder}/readings")
     records = csv.parse_lines(csv.content_lines(load(spark, data_dir, "reading_files")))
     load_records(records, readings, Table(spark, f"{folder}/malformed_lines"))
-    return readings.read()
+    return readings.read().drop("source_file")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,6 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_write_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache the raw readings as CSV and read them back. A later write, here of no rows, leaves the cache alone."""
     path = scratch_folder(spark, "cache")
-    csv.write_cache(cleaning.blanks_as_null(load(spark, data_dir, "raw_readings", spread=True)), path)
+    csv.write_cache(cleaning.blanks_as_null(load(spark, data_dir, "raw_readings")), path)
     csv.write_cache(empty_frame(spark, READING), path)
     return cleaning.well_formed(csv.read_cache(spark, path))

@@ -10,6 +10,7 @@ from gridflow.operators import model as derive
 from gridflow.plans.model import build, build_from_responses, replace_tables, upsert_logged
 from gridflow.queries.files import export_raw_csv, landing_records
 from gridflow.schemas import FACILITY_COLUMNS
+from gridflow.sources import csv
 from gridflow.sources.datasets import load
 from gridflow.sources.model import Model
 from gridflow.streaming.model import start_model_updates
@@ -22,12 +23,12 @@ def new_model(spark: SparkSession) -> Model:
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed measurements of the raw readings, without storing them."""
-    return derive.measurements(load(spark, data_dir, "raw_readings", spread=True))
+    return derive.measurements(load(spark, data_dir, "raw_readings"))
 
 
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model from the raw readings CSV, and count the rows of its tables and its view."""
-    return build(export_raw_csv(spark, data_dir), new_model(spark))
+    return build(export_raw_csv(spark, data_dir), new_model(spark), dialect=csv.CACHE)
 
 
 def responses_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def unit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the measurements table. Rows with an unreadable time are quarantined."""
     model = new_model(spark)
-    raw = load(spark, data_dir, "raw_readings", spread=True)
+    raw = load(spark, data_dir, "raw_readings")
     run_together(
         spark,
         lambda: model.measurements.replace(derive.measurements(raw)),
@@ -72,7 +73,7 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's names and places as periods of validity."""
-    return derive.facility_periods(load(spark, data_dir, "raw_readings", spread=True))
+    return derive.facility_periods(load(spark, data_dir, "raw_readings"))
 
 
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model, stream the landed files into it, and return the facilities with the new ones marked."""
     model = new_model(spark)
-    replace_tables(load(spark, data_dir, "raw_readings", spread=True), model)
+    replace_tables(load(spark, data_dir, "raw_readings"), model)
     known = model.facilities.read().select(*FACILITY_COLUMNS, F.lit(True).alias("known"))
     start_model_updates(landing_records(spark, data_dir), model).awaitTermination()
     facilities = model.facilities.read().join(known, list(FACILITY_COLUMNS), "left")

@@ -115,19 +115,21 @@ CATALOGUE = f"""(
     QUALIFY row_number() OVER (PARTITION BY entry[1] ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
 )"""
 
-CSV_FIELDS = r"""(
+
+def csv_fields(line: str) -> str:
+    missing = "('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None')"
+    texts = f"""list_transform(
+        regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+        lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+    return f"list_transform({texts}, lambda f: CASE WHEN f NOT IN {missing} THEN f END)"
+
+
+CSV_FIELDS = rf"""(
     WITH lines AS (
         SELECT file_id, unnest(list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '')[2:]) AS line
         FROM reading_files
-    ), unquoted AS (
-        SELECT file_id, line, list_transform(
-            regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-            lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS texts
-        FROM lines
     )
-    SELECT file_id, line, list_transform(
-        texts, lambda f: CASE WHEN f NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None') THEN f END) AS field
-    FROM unquoted
+    SELECT file_id, line, {csv_fields("line")} AS field FROM lines
 )"""
 
 CSV_RECORDS = f"""(

@@ -5,19 +5,26 @@ The readers return *records*: the eight reading columns, plus ``source_file`` an
 """
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.execution import broadcast_if_small
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import parse_decimal
-from gridflow.schemas import READING, READING_NUMBERS, TEXT, as_text, record
+from gridflow.schemas import READING, READING_NUMBERS, TEXT, record
 from gridflow.sources.datasets import file_stream
 from gridflow.sources.locations import Location
 
 logger = logging.getLogger(__name__)
 
+# The two dialects: that of ``read_landed`` and that of ``read_cache``.
+LANDED = "landed"
+CACHE = "cache"
+
 # How landed files spell a missing value, besides leaving the field empty.
 MISSING_VALUES = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
@@ -25,17 +32,24 @@ MISSING_VALUES = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 ROWS_PER_CACHE_FILE = 1_000_000
 
 _RECORD = record(**{field.name: field.dataType for field in READING}, malformed_line=TEXT)
-_DOUBLED_QUOTES = {"escape": '"'}
-_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed_line"}
+_HEADER = ",".join(READING.names)
+# Left unset, the second option is NUL, which the reader would then drop from quoted text.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# Spark's CSV parser fails the whole job on a line with more fields than this.
-_PARSER_MAX_FIELDS = 20_480
-# A Unicode noncharacter, which text for interchange does not hold.
-_NEVER_IN_TEXT = "\ufffe"
-_WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": ""}
+# Turns off an option of Spark's CSV reader that must have some value. It is drawn anew in each process.
+_NEVER_IN_TEXT = f"\ufffe{uuid.uuid4().hex}"
+_WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": "\r"}
 # Lines are read as one column. Naming it like the header makes Spark warn of files with another one.
-_HEADER = ",".join(READING.names)
 _LINE = record(**{_HEADER: TEXT})
+# A comma and the field after it. A quote that opens a field runs to the closing one, or to the end of the line.
+_FIELD = r',((?:"(?:[^"]++|"")*+)?+[^,]*+)'
+
+
+class Files(NamedTuple):
+    """Landed files as two tables: each ``source_file`` with its ``header``, and with every ``line`` below that."""
+
+    headers: DataFrame
+    lines: DataFrame
 
 
 def write_csv(readings: DataFrame, path: str) -> None:
@@ -69,12 +83,11 @@ def write_cache(readings: DataFrame, path: str) -> bool:
     return cache_once(readings.sparkSession, path, lambda folder: write_csv(readings, folder))
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Records of any readings CSV: a folder that Spark has finished is a cache, and anything else has landed."""
-    location = Location(spark, path)
-    if not location.exists():
+def read_readings(spark: SparkSession, path: str, dialect: str = LANDED) -> DataFrame:
+    """Records of a readings CSV, a file or a folder, in the dialect ``LANDED`` or ``CACHE``."""
+    if not Location(spark, path).exists():
         raise FileNotFoundError(f"No readings CSV at {path}")
-    return read_cache(spark, path) if _is_finished(location) else read_landed(spark, path)
+    return {LANDED: read_landed, CACHE: read_cache}[dialect](spark, path)
 
 
 def _is_finished(folder: Location) -> bool:
@@ -83,25 +96,35 @@ def _is_finished(folder: Location) -> bool:
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
     """Records of a CSV in which only an unquoted empty field is null and quoted text may span lines."""
-    reader = spark.read.schema(_RECORD).options(
-        header=True, enforceSchema=False, multiLine=True, nullValue=_NEVER_IN_TEXT, **_DOUBLED_QUOTES, **_KEEP_MALFORMED
-    )
+    reader = spark.read.schema(_RECORD).options(header=True, enforceSchema=False, multiLine=True, **_DOUBLED_QUOTES)
+    reader = reader.options(nullValue=_NEVER_IN_TEXT, columnNameOfCorruptRecord="malformed_line")
     return reader.csv(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Records of files from other systems: one per line, with any of the ``MISSING_VALUES`` as null."""
-    return parse_lines(read_lines(spark, path))
+    """Records of files from other systems: one per line, with any of the ``MISSING_VALUES`` as null.
 
+    Each file is read by its own header, as ``parse_by_header`` says.
+    """
+    return parse_by_header(landed_files(spark, path))
 
-def stream_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_landed``, as a stream of the files that land in a folder. Each must be complete when it appears."""
-    return parse_lines(_with_source_file(file_stream(spark).schema(_LINE).options(**_WHOLE_LINES).csv(path)))
 
+def landed_files(spark: SparkSession, path: str) -> Files:
+    """A file, or the files of a folder, with one record per line. Large files are split among tasks."""
+    first_splits = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    numbered = first_splits.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+        F.col("_metadata.file_path").alias("source_file"), "value", F.monotonically_increasing_id().alias("line_no")
+    )
+    headers = numbered.groupBy("source_file").agg(F.min_by("value", "line_no").alias("header"))
+    return Files(headers, _with_source_file(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(path)))
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of landed files with one record per line. Large files are split among tasks."""
-    return _with_source_file(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(path))
+
+def stream_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The files that land in a folder, as a stream of records. Each must be complete when it appears.
+
+    A stream cannot look a file's header up, so the columns must stand in the declared order.
+    """
+    return parse_lines(_with_source_file(file_stream(spark).schema(_LINE).options(**_WHOLE_LINES).csv(path)))
 
 
 def _with_source_file(lines: DataFrame) -> DataFrame:
@@ -119,28 +142,76 @@ def content_lines(files: DataFrame) -> DataFrame:
     return in_pieces.drop("line_no")
 
 
+def content_files(files: DataFrame) -> Files:
+    """The files of a table with ``file_id`` and ``content``. A header is the first line that is not empty."""
+    header = F.regexp_extract("content", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+    headers = files.select(F.col("file_id").alias("source_file"), header.alias("header"))
+    return Files(headers.where(F.col("header") != ""), content_lines(files))
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a line of any length, without their quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), unquoted)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's eight fields as text, null where missing, and ``has_all_fields``."""
-    fields = F.from_csv("line", as_text(_RECORD).simpleString(), {**_DOUBLED_QUOTES, **_KEEP_MALFORMED})
-    parsable = (F.octet_length("line") < _PARSER_MAX_FIELDS) | (F.regexp_count("line", F.lit(",")) < _PARSER_MAX_FIELDS)
-    return with_parsed(lines, "fields", F.when(parsable, fields)).select(
-        *lines.columns,
-        *(_present(F.col("fields")[name]).alias(name) for name in READING.names),
-        (F.col("fields").isNotNull() & F.col("fields.malformed_line").isNull()).alias("has_all_fields"),
-    )
+    """Add each line's eight fields, by position, as text that is null where missing, and ``has_all_fields``."""
+    return _split(lines, {name: F.lit(place) for place, name in enumerate(READING.names)}, F.lit(len(READING)))
 
 
-def _present(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_VALUES), field)
+def _split(lines: DataFrame, places: Mapping[str, Column], width: Column) -> DataFrame:
+    def present(field: Column) -> Column:
+        return F.when(~field.isin("", *MISSING_VALUES), field)
+
+    return with_parsed(lines, "fields", _fields(F.col("line"))).select(
+        "source_file",
+        "line",
+        *(present(F.get("fields", place)).alias(name) for name, place in places.items()),
+        F.array_size("fields").eqNullSafe(width).alias("has_all_fields"),
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Records of landed lines. A line is malformed unless it has eight fields and its numbers are numeric."""
+    return _typed(split_fields(lines))
+
+
+def parse_by_header(files: Files) -> DataFrame:
+    """Like ``parse_lines``, with each column taken from where its file's header names it. Others are ignored.
+
+    A line needs as many fields as its header. Below one of the ``refused_headers``, every line is malformed.
+    """
+    names = F.col("names")
+    places = F.struct(*((F.array_position(names, name) - 1).cast("int").alias(name) for name in READING.names))
+    usable = _with_names(files.headers).where("usable")
+    layouts = usable.select("source_file", places.alias("places"), F.size(names).alias("width"))
+    placed = files.lines.join(broadcast_if_small(layouts), "source_file", "left")
+    return _typed(_split(placed, {name: F.col("places")[name] for name in READING.names}, F.col("width")))
+
+
+def refused_headers(headers: DataFrame) -> DataFrame:
+    """The headers that lack or repeat one of the reading columns."""
+    return _with_names(headers).where("NOT usable").select(*headers.columns)
+
+
+def _with_names(headers: DataFrame) -> DataFrame:
+    known = F.sort_array(F.filter("names", lambda name: name.isin(READING.names)))
+    named = with_parsed(headers, "names", _fields(F.col("header")))
+    return named.withColumn("usable", known == F.lit(sorted(READING.names)))
+
+
+def _typed(split: DataFrame) -> DataFrame:
     numbers = F.struct(*(parse_decimal(name).alias(name) for name in READING_NUMBERS))
     well_formed = F.col("has_all_fields")
     for name in READING_NUMBERS:
         well_formed &= F.col(name).isNull() | F.col("numbers")[name].isNotNull()
-    return with_parsed(split_fields(lines), "numbers", numbers).select(
+    return with_parsed(split, "numbers", numbers).select(
         *(f"numbers.{name}" if name in READING_NUMBERS else name for name in READING.names),
         F.when(~well_formed, F.col("line")).alias("malformed_line"),
         "source_file",

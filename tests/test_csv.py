@@ -6,14 +6,14 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from gridflow.operators.cleaning import malformed_lines, well_formed
-from gridflow.plans.cleaning import load_records
+from gridflow.plans.cleaning import load_by_header, load_records
 from gridflow.schemas import READING_FILE
 from gridflow.sources import csv
 from gridflow.sources.tables import Table
 from tests.odd_tables import AWKWARD_NAMES, READING_FILES
 from tests.support import CSV_HEADER, NAN, Interrupted, bag, data_files, frame, iso, raw_frame, reading, tuples
 
-texts = st.none() | st.text(' ",\\\r\n\t#Na') | st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+texts = st.none() | st.text(' ",\\\r\n\t#Na\x00\ufffe\ufeff') | st.text()
 
 
 @given(st.lists(st.tuples(texts, texts, st.none() | st.floats()), min_size=30))
@@ -73,7 +73,8 @@ def test_malformed_lines_are_quarantined_with_their_file(spark, tmp_path):
     (tmp_path / "landed.csv").write_text("\n".join(lines))
     readings, quarantine = Table(spark, tmp_path / "readings"), Table(spark, tmp_path / "quarantine")
     load_records(csv.read_landed(spark, str(tmp_path / "landed.csv")), readings, quarantine)
-    assert tuples(readings.read()) == [('a, "b"\\', " A ", None, 100.0, None, "soon", -1.0, 1.0)]
+    loaded = tuples(readings.read().drop("source_file"))
+    assert loaded == [('a, "b"\\', " A ", None, 100.0, None, "soon", -1.0, 1.0)]
     assert [(file.rpartition("/")[2], line) for file, line in tuples(quarantine.read())] == [
         ("landed.csv", lines[2]),
         ("landed.csv", lines[3]),
@@ -90,4 +91,47 @@ def test_a_cache_is_marked_as_finished_even_where_spark_is_told_not_to(spark, tm
     session, path = spark.newSession(), str(tmp_path / "raw.csv")
     session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     csv.write_cache(raw_frame(session, [reading(facility_name="NA")]), path)
-    assert tuples(csv.read_readings(session, path), "facility_name") == [("NA",)]
+    assert tuples(csv.read_readings(session, path, csv.CACHE), "facility_name") == [("NA",)]
+    assert not csv.write_cache(raw_frame(session, []), path)
+
+
+@pytest.mark.parametrize("name", ["," * 50_000, '",' * 50_000, "\x00a\x00", "a\ufffeb"], ids=range(4))
+def test_a_fields_size_and_content_do_not_decide_whether_it_loads(spark, tmp_path, name):
+    field = '"' + name.replace('"', '""') + '"' if "," in name else name
+    (tmp_path / "landed.csv").write_text(f"{CSV_HEADER}\n{field},A,A1,1,1,,1,1\n" + '"never closed,A,A1,1,1,,1,1')
+    records = csv.read_landed(spark, str(tmp_path))
+    assert tuples(well_formed(records), "facility_name") == [(name,)]
+    assert malformed_lines(records).count() == 1
+
+
+def test_a_success_mark_changes_no_value(spark, tmp_path):
+    (tmp_path / "landed.csv").write_text(f"{CSV_HEADER}\nAlpha,A,A1,NA,1,,1,1\nAlpha,A,A1,1d,1,,1,1")
+    before = bag(csv.read_readings(spark, str(tmp_path)))
+    (tmp_path / "_SUCCESS").touch()
+    assert bag(csv.read_readings(spark, str(tmp_path))) == before
+    assert tuples(well_formed(csv.read_readings(spark, str(tmp_path))), "power_mw") == [(None,)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "usual": f"{CSV_HEADER}\nAlpha,A,A1,2,1,soon,-30,150",
+        "moved": '\ufeff\r\nlon,"lat",note,timestamp,emissions_t,power_mw,unit_code,facility_code,facility_name\r\n'
+        + '150,-30,"a, b",soon,1,2,A1,A,Alpha\r\n' * 200
+        + "Alpha,A,A1,2,1,soon,-30,150",
+        "lacking": f"{CSV_HEADER.replace('lon', 'Lon')}\nAlpha,A,A1,2,1,soon,-30,150",
+        "repeating": f"{CSV_HEADER},lat",
+    }
+    (tmp_path / "landing").mkdir()
+    for name, content in files.items():
+        (tmp_path / "landing" / name).write_bytes(content.encode())
+    # Small splits, so that most of a file is read by tasks that never see its header.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    readings, quarantine, refused = (Table(session, tmp_path / name) for name in ("readings", "malformed", "refused"))
+    load_by_header(csv.landed_files(session, str(tmp_path / "landing")), readings, quarantine, refused)
+
+    def names(table: Table) -> list[str]:
+        return sorted(path.rpartition("/")[2] for path, _ in tuples(table.read()))
+
+    assert bag(readings.read().drop("source_file")) == {("Alpha", "A", "A1", 2.0, 1.0, "soon", -30.0, 150.0): 201}
+    assert (names(refused), names(quarantine)) == (["lacking", "repeating"], ["lacking", "moved"])
