@@ -59,7 +59,7 @@ def viewport(status: DataFrame) -> DataFrame:
 
 
 def markers(status: DataFrame, *metrics: str) -> DataFrame:
-    """The rows that have a place, once per display metric, with ``label``, ``tooltip`` and ``popup_html``.
+    """Rows with a place, once per display metric, with its value, ``label``, ``tooltip`` and ``popup_html``.
 
     The popup is escaped HTML. The tooltip is plain text.
     """
@@ -80,7 +80,8 @@ def markers(status: DataFrame, *metrics: str) -> DataFrame:
 
 def _label(metric: DisplayMetric) -> Column:
     text = F.coalesce(F.concat(three_decimals(metric.column), F.lit(f" {metric.unit}")), F.lit(NO_VALUE_LABEL))
-    return F.struct(F.lit(metric.title).alias("metric"), text.alias("label"))
+    value = finite_or_null(metric.column)
+    return F.struct(F.lit(metric.title).alias("metric"), value.alias("metric_value"), text.alias("label"))
 
 
 def grid_cells(status: DataFrame) -> DataFrame:

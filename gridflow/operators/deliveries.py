@@ -1,5 +1,6 @@
 """How well messages get through: losses, repeats, lateness and interruptions."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,11 +10,13 @@ from gridflow.functions.times import calendar_day, period_number, seconds_betwee
 from gridflow.operators.model import unit_rows
 from gridflow.operators.ordering import with_running_max
 from gridflow.operators.status import dated_rows
-from gridflow.schemas import READING_KEY, STATUS_COLUMNS
+from gridflow.schemas import MEASURES, NUMBER, READING_KEY, STATUS, STATUS_COLUMNS
 
 # One lost five-minute reading does not end a session.
 SESSION_GAP = timedelta(minutes=10)
 
+_REPLAY_SALTS = 64
+
 
 def reconcile(measurements: DataFrame, log: DataFrame) -> DataFrame:
     """Per facility, the stored readings that were delivered or missed, and the surplus in the log."""
@@ -51,19 +54,23 @@ def lateness(log: DataFrame) -> DataFrame:
     )
 
 
+def undelivered(readings: DataFrame, log: DataFrame) -> DataFrame:
+    """The distinct readings for which the log has no row with the same codes, instant and measures."""
+    key = [*READING_KEY, *MEASURES]
+    return readings.distinct().join(log.select(*key).distinct(), key, "left_anti").select(*readings.columns)
+
+
 def drop_replays(log: DataFrame) -> DataFrame:
-    """Each distinct reading once; on a stream, in update mode, in the batch that first brings it.
+    """Each distinct reading once; on a stream, in the batch that first brings it.
 
-    On a stream ``dropDuplicates`` would send all copies of a reading to one task. An aggregate
-    combines them first. It remembers the time of the first batch, which a repeated batch keeps.
+    On a stream ``dropDuplicates`` sends all copies of a reading to one task. So they are first thinned out in several
+    salted groups, each of which lets one copy through.
     """
-    return (
-        log.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*STATUS_COLUMNS)
-        .agg(F.min("batch_time").alias("first_seen"))
-        .where(F.col("first_seen") == F.current_timestamp())
-        .drop("first_seen")
-    )
+    # The state compares numbers bit by bit, so the two zeros and all NaNs are given one spelling each.
+    numbers = [field.name for field in STATUS if field.dataType == NUMBER]
+    alike = {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in numbers}
+    salted = log.select(*STATUS_COLUMNS, (F.spark_partition_id() % _REPLAY_SALTS).alias("salt")).withColumns(alike)
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
 
 
 def reporting_spans(log: DataFrame) -> DataFrame:

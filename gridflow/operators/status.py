@@ -26,7 +26,7 @@ def latest_rows(log: DataFrame) -> DataFrame:
     A ranking window would gather a facility's ties in one task. Instead the maxima are broadcast if
     they are few, so that the log is not shuffled at all; otherwise Spark can split a skewed join.
     """
-    return _rows_at(log, broadcast_if_small(_newest_times(log)))
+    return rows_at(log, broadcast_if_small(newest_times(log)))
 
 
 def latest_status(log: DataFrame) -> DataFrame:
@@ -36,14 +36,16 @@ def latest_status(log: DataFrame) -> DataFrame:
 
 def updated_status(status_and_new_rows: DataFrame) -> DataFrame:
     """The same result as ``latest_status``, for input hardly larger than its maxima, where a broadcast gains little."""
-    return _rows_at(status_and_new_rows.select(*STATUS_COLUMNS), _newest_times(status_and_new_rows))
+    return rows_at(status_and_new_rows.select(*STATUS_COLUMNS), newest_times(status_and_new_rows))
 
 
-def _newest_times(log: DataFrame) -> DataFrame:
+def newest_times(log: DataFrame) -> DataFrame:
+    """Each facility's greatest event time."""
     return dated_rows(log).groupBy("facility_code").agg(F.max("event_time").alias("event_time"))
 
 
-def _rows_at(log: DataFrame, times: DataFrame) -> DataFrame:
+def rows_at(log: DataFrame, times: DataFrame) -> DataFrame:
+    """The rows whose facility and event time are among ``times``."""
     return dated_rows(log).join(times, ["facility_code", "event_time"], "left_semi").select(*log.columns)
 
 

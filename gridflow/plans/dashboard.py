@@ -1,6 +1,7 @@
 """The dashboard's serving tables, published as snapshots that are either complete or absent."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +10,26 @@ from pyspark.sql import functions as F
 from gridflow.execution import run_together
 from gridflow.operators import dashboard
 from gridflow.operators.ordering import number_rows
-from gridflow.operators.status import DISPLAY_ORDER
+from gridflow.operators.status import DISPLAY_ORDER, newest_times, rows_at, updated_status
 from gridflow.schemas import STATUS, STATUS_COLUMNS
-from gridflow.sources.commits import REPLACE, Commits
+from gridflow.sources.commits import APPEND, GRACE, REPLACE, Commits
 from gridflow.sources.locations import Location
 
 logger = logging.getLogger(__name__)
 
+# Every update reads those before it, so they are folded into a full refresh sooner than a table's appends are.
+UPDATES_PER_REFRESH = 30
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of one refresh, which always agree with each other."""
+    """Tables that always agree with each other: those of a full refresh, and of each update since."""
 
-    folder: Location
+    folders: Sequence[Location]
 
     def shown(self) -> DataFrame:
         """All rows on display."""
-        return self.folder.spark.read.schema(STATUS).parquet((self.folder / "shown").path)
+        return updated_status(self._stored_rows()) if len(self.folders) > 1 else self._stored_rows()
 
     def numbered(self) -> DataFrame:
         """All rows on display with their ``position``. They are sorted on request, not in every refresh."""
@@ -33,57 +37,83 @@ class Snapshot:
 
     def preview(self) -> DataFrame:
         """The first rows on display, in order."""
-        return self._read("preview").orderBy("position")
+        return self._spark.read.parquet(self._paths("preview")[-1]).orderBy("position")
 
-    def markers(self) -> DataFrame:
-        return self._read("markers")
+    def markers(self, metric: str = "power") -> DataFrame:
+        """The markers for one display metric. Every snapshot holds both, so a reader may switch at any time."""
+        if metric not in dashboard.DISPLAY_METRICS:
+            raise ValueError(f"metric must be one of {sorted(dashboard.DISPLAY_METRICS)}")
+        stored = self._spark.read.parquet(*self._paths("markers"))
+        chosen = stored.where(F.col("metric") == dashboard.DISPLAY_METRICS[metric].title)
+        return rows_at(chosen, newest_times(self._stored_rows())) if len(self.folders) > 1 else chosen
 
     def summary(self) -> DataFrame:
         """One row: ``centre_lat``, ``centre_lon``, ``zoom``, ``rows_shown`` and ``shows_placeholders``."""
-        return self._read("summary")
+        return self._spark.read.parquet(self._paths("summary")[-1])
 
-    def _read(self, name: str) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / name).path)
+    @property
+    def _spark(self) -> SparkSession:
+        return self.folders[0].spark
+
+    def _paths(self, name: str) -> list[str]:
+        return [(folder / name).path for folder in self.folders]
+
+    def _stored_rows(self) -> DataFrame:
+        return self._spark.read.schema(STATUS).parquet(*self._paths("shown"))
 
 
 class Dashboard:
-    """A folder of snapshots for a front end to poll. ``metric`` is what the markers show."""
+    """A folder of snapshots for a front end to poll."""
 
-    def __init__(self, spark: SparkSession, path: str, metric: str = "power"):
-        if metric not in dashboard.DISPLAY_METRICS:
-            raise ValueError(f"metric must be one of {sorted(dashboard.DISPLAY_METRICS)}")
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.metric = metric
         self._snapshots = Commits(Location(spark, path))
 
     def current(self) -> Snapshot:
-        history = self._snapshots.history()
-        if not history:
-            raise FileNotFoundError(f"No dashboard snapshot at {self.path}")
-        return Snapshot(self._snapshots.folder(history[-1]))
+        return Snapshot([self._snapshots.folder(commit) for commit in self._snapshots.current()])
 
     def refresh(self, status: DataFrame, facilities: DataFrame) -> Snapshot:
         """Publish the latest status; only if it has no rows at all, publish placeholders for ``facilities``."""
-        self._snapshots.add(REPLACE, None, lambda folder: self._write(folder, status, facilities))
-        self._snapshots.release(self._snapshots.history()[-1:])
+
+        def write(folder: Location, notes: dict) -> None:
+            _save(status.select(*STATUS_COLUMNS), folder, "shown")
+            notes["placeholders"] = Snapshot([folder]).shown().isEmpty()
+            if notes["placeholders"]:
+                logger.warning("No facility has a status yet; the dashboard shows known locations instead.")
+                _save(dashboard.placeholders(facilities), folder, "shown")
+            self._derive(Snapshot([folder]), notes["placeholders"])
+
+        earlier = self._snapshots.history()
+        self._snapshots.add(REPLACE, None, write)
+        self._snapshots.release(earlier, GRACE)
         return self.current()
 
-    def _write(self, folder: Location, status: DataFrame, facilities: DataFrame) -> None:
-        def save(name: str, rows: DataFrame) -> None:
-            rows.write.parquet((folder / name).path, mode="append")
+    def update(self, new_rows: DataFrame, facilities: DataFrame) -> Snapshot:
+        """Take new log rows in. Besides count, preview and viewport, only they and their markers are written."""
+        before, new = self.current(), updated_status(new_rows)
+        if len(before.folders) > UPDATES_PER_REFRESH or self._snapshots.notes(self._snapshots.last())["placeholders"]:
+            # Placeholders have no event time, so they drop out here.
+            return self.refresh(updated_status(before.shown().unionByName(new)), facilities)
+
+        def write(folder: Location, _notes: dict) -> None:
+            _save(new, folder, "shown")
+            self._derive(Snapshot([*before.folders, folder]), shows_placeholders=False)
 
-        save("shown", status.select(*STATUS_COLUMNS))
-        shows_placeholders = Snapshot(folder).shown().isEmpty()
-        if shows_placeholders:
-            logger.warning("No facility has a status yet; the dashboard shows known locations instead.")
-            save("shown", dashboard.placeholders(facilities))
+        self._snapshots.add(APPEND, None, write)
+        return self.current()
 
-        shown = Snapshot(folder).shown()
+    def _derive(self, snapshot: Snapshot, shows_placeholders: bool) -> None:
+        """Complete a snapshot's last folder, whose rows have been written."""
+        folder, shown = snapshot.folders[-1], snapshot.shown()
         summary = dashboard.viewport(shown).withColumn("shows_placeholders", F.lit(shows_placeholders))
         run_together(
             self.spark,
-            lambda: save("summary", summary),
-            lambda: save("preview", dashboard.preview(shown)),
-            lambda: save("markers", dashboard.markers(shown, self.metric)),
+            lambda: _save(summary, folder, "summary"),
+            lambda: _save(dashboard.preview(shown), folder, "preview"),
+            lambda: _save(dashboard.markers(Snapshot([folder]).shown(), *dashboard.DISPLAY_METRICS), folder, "markers"),
         )
+
+
+def _save(rows: DataFrame, folder: Location, name: str) -> None:
+    rows.write.parquet((folder / name).path, mode="append")

@@ -18,7 +18,7 @@ def ingest(decoded: DataFrame, log: ReceivedLog, quarantine: Table, label: str |
     appended, _ = run_together(
         decoded.sparkSession,
         lambda: log.append(messages.accepted(decoded), label),
-        lambda: quarantine.append(messages.rejected(decoded), label),
+        lambda: quarantine.append_any(messages.rejected(decoded), label),
     )
     return appended
 

@@ -24,12 +24,12 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility, how many raw rows cleaning keeps, and why it drops the others."""
-    return cleaning.cleaning_account(load(spark, data_dir, "raw_readings", spread=True))
+    return cleaning.cleaning_account(load(spark, data_dir, "raw_readings"))
 
 
 def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five clean readings in event order."""
-    ends = preview(cleaning.clean(cleaning.parse_times(load(spark, data_dir, "raw_readings", spread=True))))
+    ends = preview(cleaning.clean(cleaning.parse_times(load(spark, data_dir, "raw_readings"))))
     return ends.rows.select("side", "seq", "event_time", "facility_name", *UNIT_KEY, *MEASURES)
 
 

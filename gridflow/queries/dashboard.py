@@ -9,13 +9,13 @@ from gridflow.plans.dashboard import Dashboard, Snapshot
 from gridflow.queries.model import new_model
 from gridflow.queries.retrieval import listed_facilities
 from gridflow.queries.status import latest_status
-from gridflow.schemas import STATUS_COLUMNS, UNIT_KEY
+from gridflow.schemas import READING_KEY, STATUS_COLUMNS, UNIT_KEY
 from gridflow.sources.datasets import load, load_stream
 from gridflow.streaming.subscriber import start_serving
 
 
-def _new_dashboard(spark: SparkSession, metric: str = "power") -> Dashboard:
-    return Dashboard(spark, scratch_folder(spark, "dashboard"), metric)
+def _new_dashboard(spark: SparkSession) -> Dashboard:
+    return Dashboard(spark, scratch_folder(spark, "dashboard"))
 
 
 def _known_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,9 @@ def _from_summary(snapshot: Snapshot, *names: str) -> dict[str, Column]:
     return {name: summary.select(name).scalar() for name in names}
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, metric: str = "power") -> DataFrame:
-    """Publish one snapshot from the log, and return the rows on display."""
-    snapshot = _new_dashboard(spark, metric).refresh(latest_status(spark, data_dir), _known_facilities(spark, data_dir))
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one snapshot from the log, with the markers of both metrics, and return the rows on display."""
+    snapshot = _new_dashboard(spark).refresh(latest_status(spark, data_dir), _known_facilities(spark, data_dir))
     return snapshot.numbered().withColumns(_from_summary(snapshot, "rows_shown"))
 
 
@@ -43,13 +43,24 @@ def dashboard_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dashboard_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a dashboard current while the deliveries stream in, and return the status rows of its last snapshot."""
     model, served = new_model(spark), _new_dashboard(spark)
-    deliveries = load_stream(spark, data_dir, "topic_messages", spread=True)
+    deliveries = load_stream(spark, data_dir, "topic_messages")
     facilities = _known_facilities(spark, data_dir)
     start_serving(deliveries, model.log, model.rejected_messages, facilities, served, every=None).awaitTermination()
     last = served.current()
     return status.dated_rows(last.shown()).withColumns(_from_summary(last, "rows_shown", "centre_lat", "centre_lon"))
 
 
+def stream_switch_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the existing log while the deliveries stream in, and read the last snapshot's markers for each metric."""
+    model, served = new_model(spark), _new_dashboard(spark)
+    model.log.append(load(spark, data_dir, "received_log"))
+    deliveries, facilities = load_stream(spark, data_dir, "topic_messages"), _known_facilities(spark, data_dir)
+    start_serving(deliveries, model.log, model.rejected_messages, facilities, served, every=None).awaitTermination()
+    last = served.current()
+    both = last.markers().unionByName(last.markers("emissions"))
+    return both.select("metric", *READING_KEY, "latitude", "longitude", "metric_value", "label", "tooltip")
+
+
 def status_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 30 rows of the latest status, by facility name."""
     return dashboard.preview(latest_status(spark, data_dir))

@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of ``gridflow.queries.dashboard``."""
 
-from gridflow.queries.shared_sql import ACCEPTED, DISPLAY_ORDER, STATUS, STATUS_COLUMNS, facilities, latest
+from gridflow.queries.shared_sql import (
+    ACCEPTED,
+    DISPLAY_ORDER,
+    LOG_WITH_ACCEPTED,
+    STATUS,
+    STATUS_COLUMNS,
+    facilities,
+    latest,
+)
 
 _PLACEHOLDERS = f"""(
     SELECT facility_name, facility_code, NULL::VARCHAR AS unit_code, NULL::TIMESTAMP AS event_time,
@@ -15,6 +23,17 @@ def _html(text: str) -> str:
     return f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
 
 
+def _labelled(status: str) -> str:
+    return f"""(
+        SELECT *, CASE WHEN isfinite(amount) THEN printf('%.3f %s', amount, unit) ELSE 'Waiting for stream' END AS label
+        FROM (
+            SELECT *, unnest(['Power', 'Emissions']) AS metric, unnest([power_mw, emissions_t]) AS amount,
+                unnest(['MW', 't']) AS unit
+            FROM {status} WHERE isfinite(latitude) AND isfinite(longitude)
+        )
+    )"""
+
+
 DASHBOARD_REFRESH = f"""
     WITH status AS {STATUS}
     SELECT {_POSITION}, *, count(*) OVER () AS rows_shown
@@ -39,22 +58,21 @@ MAP_VIEWPORT = f"""
     FROM {STATUS}
 """
 
+STREAM_SWITCH_METRIC = f"""
+    SELECT metric, facility_code, unit_code, event_time, latitude, longitude,
+        CASE WHEN isfinite(amount) THEN amount END AS metric_value,
+        label, concat(facility_name, ' | ', label) AS tooltip
+    FROM {_labelled(latest(LOG_WITH_ACCEPTED))}
+"""
+
 MAP_MARKERS = f"""
-    WITH labelled AS (
-        SELECT *, CASE WHEN isfinite(amount) THEN printf('%.3f %s', amount, unit) ELSE 'Waiting for stream' END AS label
-        FROM (
-            SELECT *, unnest(['Power', 'Emissions']) AS metric, unnest([power_mw, emissions_t]) AS amount,
-                unnest(['MW', 't']) AS unit
-            FROM {STATUS} WHERE isfinite(latitude) AND isfinite(longitude)
-        )
-    )
     SELECT metric, facility_code, unit_code, latitude, longitude, label, concat(facility_name, ' | ', label) AS tooltip,
         concat(
             '<b>', {_html("facility_name")}, '</b><br>Facility code: ', {_html("facility_code")},
             '<br>Unit code: ', {_html("unit_code")}, '<br>Latest time: ',
             replace(strftime(event_time + INTERVAL 10 HOUR, '%Y-%m-%dT%H:%M:%S.%f+10:00'), '.000000', ''),
             '<br>', metric, ': ', label) AS popup_html
-    FROM labelled
+    FROM {_labelled(STATUS)}
 """
 
 MAP_GRID_CELLS = f"""

@@ -10,7 +10,7 @@ from gridflow.queries.model import new_model
 from gridflow.sources.datasets import load, load_stream
 from gridflow.sources.log import STATUS_VIEW_NAME
 from gridflow.sources.tables import Table
-from gridflow.streaming.followers import start_latest_status
+from gridflow.streaming.followers import LatestStatus
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def latest_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's latest status, merge the waiting deliveries in as one batch, and return the table."""
     table = Table(spark, scratch_folder(spark, "status"))
     table.replace(latest_status(spark, data_dir))
-    with cached(messages.accepted(messages.decode(load(spark, data_dir, "topic_messages", spread=True)))) as batch:
+    with cached(messages.accepted(messages.decode(load(spark, data_dir, "topic_messages")))) as batch:
         merge_status(batch, table, label="waiting-deliveries")
     return table.read()
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a latest-status table, and return that table."""
-    table = Table(spark, scratch_folder(spark, "status"))
-    start_latest_status(load_stream(spark, data_dir, "received_log"), table).awaitTermination()
+    table = LatestStatus(spark, scratch_folder(spark, "status"))
+    table.start(load_stream(spark, data_dir, "received_log")).awaitTermination()
     return table.read()

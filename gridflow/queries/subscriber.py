@@ -1,5 +1,7 @@
 """Receiving messages, and looking after the log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
@@ -18,7 +20,7 @@ def stream_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the existing log, and return all its rows."""
     model = new_model(spark)
     model.log.append(load(spark, data_dir, "received_log"))
-    deliveries = load_stream(spark, data_dir, "topic_messages", spread=True)
+    deliveries = load_stream(spark, data_dir, "topic_messages")
     start_subscriber(deliveries, model.log, model.rejected_messages, every=None).awaitTermination()
     return model.log.read().select(*STATUS_COLUMNS)
 
@@ -26,7 +28,7 @@ def stream_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the deliveries that the subscriber refuses, and list them with their reasons."""
     quarantine = new_model(spark).rejected_messages
-    quarantine.replace(messages.rejected(messages.decode(load(spark, data_dir, "topic_messages", spread=True))))
+    quarantine.replace(messages.rejected(messages.decode(load(spark, data_dir, "topic_messages"))))
     return quarantine.read().select("delivery_id", "delivered_at", "reason")
 
 
@@ -34,15 +36,16 @@ def log_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the existing log, refill it from the retained deliveries, and return it."""
     model = new_model(spark)
     model.log.append(load(spark, data_dir, "received_log"))
-    reset_and_replay(load(spark, data_dir, "topic_messages", spread=True), model.log, model.rejected_messages)
+    reset_and_replay(load(spark, data_dir, "topic_messages"), model.log, model.rejected_messages)
     return model.log.read().select("received_at", *STATUS_COLUMNS, *point_fields("geometry"))
 
 
 def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log as parallel appends leave it, a file per task and day; compact it, and return it."""
+    """Store the log as parallel appends leave it, a file per task and day; compact it, drop those, and return it."""
     log = new_model(spark).log
     log.append(load(spark, data_dir, "received_log").repartition(spark.sparkContext.defaultParallelism))
     log.compact()
+    log.expire(grace=timedelta())
     return log.read_with_day().select("arrival_date", "received_at", *STATUS_COLUMNS, *point_fields("geometry"))
 
 
@@ -56,5 +59,5 @@ def stream_payload_tap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of received, accepted and rejected deliveries per hour."""
     hourly = Table(spark, scratch_folder(spark, "ingest-counts"))
-    start_ingest_counts(load_stream(spark, data_dir, "topic_messages", spread=True), hourly).awaitTermination()
+    start_ingest_counts(load_stream(spark, data_dir, "topic_messages"), hourly).awaitTermination()
     return hourly.read()

@@ -48,6 +48,7 @@ CATALOGUE_RESPONSE = record(response_id=ID, network_id=TEXT, status_id=TEXT, fet
 METRIC_RESPONSE = record(
     response_id=ID, facility_code=TEXT, metric=TEXT, fetched_at=INSTANT, status_code=T.IntegerType(), body=TEXT
 )
+PERIOD_RESPONSE = T.StructType([*METRIC_RESPONSE.fields, *record(period_start=INSTANT, period_end=INSTANT).fields])
 READING_FILE = record(file_id=ID, landed_at=INSTANT, content=TEXT)
 DELIVERY = record(delivery_id=ID, delivered_at=INSTANT, payload=T.BinaryType())
 

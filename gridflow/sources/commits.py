@@ -1,79 +1,121 @@
 """Numbered folders that make writes atomic and repeatable."""
 
-import re
-import uuid
-from collections.abc import Callable, Collection
+import json
+import time
+from collections.abc import Callable, Iterable
+from contextlib import suppress
+from datetime import timedelta
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+
 from gridflow.sources.locations import Location
 
-# What a commit does to the ones before it.
+# What a commit does to the ones before it. Of two with the same number, the later one here comes later.
 APPEND = "append"
 REPLACE = "replace"
 REWRITE = "rewrite"
+TIDY = "tidy"
 
 # Commit folders are named like partitions, so that Spark can read day partitions from several at once.
 FOLDER_PREFIX = "commit="
 NUMBER_DIGITS = 10
 
-# Superseded commits that stay for the sake of readers who are still in them.
-KEPT_FOR_READERS = 10
+# How long a superseded commit stays for the sake of readers who are still in it.
+GRACE = timedelta(minutes=30)
+
+_NOTES_FILE = "_commit.json"
+_LAST_FILE = "_last"
 
 
 class Commit(NamedTuple):
     number: int
     mode: str
-    label: str
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
-        number, mode, label = name.split("-", 2)
-        return cls(int(number), mode, label)
+        number, mode = name.split("-")
+        return cls(int(number), mode)
 
     @property
     def name(self) -> str:
         """Names sort in the same order as commits."""
-        return f"{self.number:0{NUMBER_DIGITS}d}-{self.mode}-{self.label}"
+        return f"{self.number:0{NUMBER_DIGITS}d}-{self.mode}"
 
 
 class Commits:
     """The commits under one path. Each is written once and never changed.
 
-    A label names the input that a commit was made from, such as one batch of a stream. A second
-    write with the same label is skipped, which is what makes retries harmless.
+    A label names the input that a commit was made from, and a second write with that label is skipped. A stream's
+    labels read ``<source>.<batch number>``, so only each source's highest number has to be remembered. Every commit
+    carries that record forward in its notes. A write thus costs the same however many came before it.
     """
 
     def __init__(self, location: Location):
         self._location = location
         self._written_here: dict[Commit, Location] = {}
+        self._superseded_since: dict[Commit, float] = {}
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
         return [Commit.parse(name) for name in self._location.names(FOLDER_PREFIX)]
 
+    def current(self) -> list[Commit]:
+        """The last replacement and all commits after it."""
+        history = self.history()
+        if not history:
+            raise FileNotFoundError(f"Nothing is stored at {self._location.path}")
+        return history[max((index for index, commit in enumerate(history) if commit.mode == REPLACE), default=0) :]
+
+    def last(self) -> Commit | None:
+        """The commit with the highest number. The others are listed only after a write that was cut off."""
+        pointer = self._location / _LAST_FILE
+        with suppress(Py4JJavaError, ValueError):
+            if pointer.exists() and self.folder(announced := Commit.parse(pointer.read_text())).exists():
+                return announced
+        return max(self.history(), default=None)
+
     def folder(self, commit: Commit) -> Location:
         return self._location / f"{FOLDER_PREFIX}{commit.name}"
 
-    def add(self, mode: str, label: str | None, write: Callable[[Location], object], number: int | None = None) -> bool:
-        """Write a commit, by default after all others. Return False if its label is already there."""
-        if label is None:
-            label = uuid.uuid4().hex
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-        history = self.history()
-        if any(commit.label == label for commit in history):
-            return False
-        if number is None:
-            number = history[-1].number + 1 if history else 1
-        commit = Commit(number, mode, label)
+    def notes(self, commit: Commit | None) -> dict:
+        """What has been noted up to a commit, such as ``base``, the number of the last replacement."""
+        return json.loads((self.folder(commit) / _NOTES_FILE).read_text()) if commit else {"applied": {}}
+
+    def add(
+        self, mode: str, label: str | None, write: Callable[[Location, dict], object], behind: Commit | None = None
+    ) -> bool:
+        """Have ``write`` fill a commit and add to its notes. Return False if the label has been applied before.
+
+        A commit that only reorganises rows takes its place ``behind`` the last one it read, so others may go on.
+        """
+        previous = behind or self.last()
+        notes = self.notes(previous)
+        if label is not None:
+            source, _, batch = label.rpartition(".")
+            source, batch = (source, int(batch)) if source and batch.isdecimal() else (label, 0)
+            if batch <= notes["applied"].get(source, -1):
+                return False
+            notes["applied"][source] = batch
+        commit = Commit(behind.number if behind else previous.number + 1 if previous else 1, mode)
+        if mode == REPLACE and not behind:
+            notes["base"] = commit.number
+
+        def fill(staging: Location) -> None:
+            write(staging, notes)
+            (staging / _NOTES_FILE).write_text(json.dumps(notes))
+            if not behind:
+                (self._location / _LAST_FILE).write_text(commit.name, overwrite=True)
+
         folder = self.folder(commit)
-        if not folder.create_once(write):
-            return False
-        self._written_here[commit] = folder
-        return True
-
-    def release(self, needed: Collection[Commit]) -> None:
-        """Remove old commits that this object wrote and that are not needed any more."""
-        superseded = sorted(commit for commit in self._written_here if commit not in needed)
-        for commit in superseded[:-KEPT_FOR_READERS]:
-            self._written_here.pop(commit).discard()
+        if written := folder.create_once(fill):
+            self._written_here[commit] = folder
+        return written
+
+    def release(self, superseded: Iterable[Commit], grace: timedelta) -> None:
+        """Remove the commits that this object wrote and has known to be superseded for ``grace``."""
+        now = time.monotonic()
+        for commit in self._written_here.keys() & set(superseded):
+            if now - self._superseded_since.setdefault(commit, now) >= grace.total_seconds():
+                self._written_here.pop(commit).discard()
+                del self._superseded_since[commit]

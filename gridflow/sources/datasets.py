@@ -1,52 +1,32 @@
-"""The six landed Parquet tables of a data folder, as batch input or as streams."""
+"""The landed Parquet tables of a data folder, as batch input or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridflow import schemas
-from gridflow.sources.locations import Location
 
 SCHEMAS = {
     "catalogue_responses": schemas.CATALOGUE_RESPONSE,
     "metric_responses": schemas.METRIC_RESPONSE,
+    "period_responses": schemas.PERIOD_RESPONSE,
     "raw_readings": schemas.READING,
     "reading_files": schemas.READING_FILE,
     "topic_messages": schemas.DELIVERY,
     "received_log": schemas.LOG,
 }
 
-# By default, Spark does not split a file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 256 << 10
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
-
-    A small, well-compressed table may keep only one core busy. Ask for ``spread`` where costly
-    parsing follows; a table that gives every core a split is never shuffled for it.
-    """
-    table = Location(spark, data_dir) / f"{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table.path)
-    return _spread_if_small(rows, table) if spread else rows
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``load``, as a stream of the table's files."""
-    folder = Location(spark, data_dir)
     # The file source takes a single file only when a pattern names it.
-    rows = file_stream(spark).schema(SCHEMAS[name]).parquet(f"{folder.path}/{{{name}}}.parquet")
-    return _spread_if_small(rows, folder / f"{name}.parquet") if spread else rows
-
-
-def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = table.usage()
-    if files < cores and _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, F.col("_metadata.row_index"))
-    return rows
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -7,8 +7,6 @@ from gridflow.sources.commits import APPEND, Commits
 from gridflow.sources.datasets import file_stream
 from gridflow.sources.locations import Location
 
-_COUNT_FILE = "_messages"
-
 
 def as_deliveries(
     messages: DataFrame, delivered_at: Column | None = None, delivery_id: Column | None = None
@@ -36,14 +34,14 @@ class Feed:
         """Write the ``payload`` column in its present order, once per label. Return the number written now."""
         written = Observation()
 
-        def write(folder: Location) -> None:
+        def write(folder: Location, notes: dict) -> None:
             messages.observe(written, F.count("*").alias("messages")).select("payload").write.text(folder.path)
-            (folder / _COUNT_FILE).write_text(str(written.get["messages"]))
+            notes["messages"] = notes.get("messages", 0) + written.get["messages"]
 
         return written.get["messages"] if self._cycles.add(APPEND, label, write) else 0
 
     def message_count(self) -> int:
-        return sum(int((self._cycles.folder(cycle) / _COUNT_FILE).read_text()) for cycle in self._cycles.history())
+        return self._cycles.notes(self._cycles.last()).get("messages", 0)
 
     def read(self) -> DataFrame:
         """The ``payload`` of every message."""

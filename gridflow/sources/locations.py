@@ -43,11 +43,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
-        summary = self._files.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
-
     def names(self, prefix: str = "") -> list[str]:
         """What follows ``prefix`` in the names of the folder's entries that start with it."""
         if not self.exists():
@@ -62,8 +57,8 @@ class Location:
         with closing(self._files.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
-        with closing(self._files.create(self._hadoop_path, False)) as stream:
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        with closing(self._files.create(self._hadoop_path, overwrite)) as stream:
             stream.write(text.encode())
 
     def create_once(self, write: Callable[[Location], object]) -> bool:

@@ -1,13 +1,16 @@
 """The log of received messages, and the SQL views over it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.schemas import LOG, STATUS_COLUMNS
-from gridflow.sources.commits import APPEND, FOLDER_PREFIX, NUMBER_DIGITS, Commit
+from gridflow.sources.commits import APPEND, FOLDER_PREFIX, GRACE, NUMBER_DIGITS, REPLACE
 from gridflow.sources.datasets import file_stream
-from gridflow.sources.tables import NO_DAY, DailyTable, DayPartition
+from gridflow.sources.locations import Location
+from gridflow.sources.tables import NO_DAY, DailyTable, DayPartition, empty_frame
 
 LOG_NAME = "mqtt_received_measurements"
 STATUS_VIEW_NAME = "latest_facility_status"
@@ -18,6 +21,7 @@ class ReceivedLog(DailyTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DayPartition("arrival_date", "received_at"))
+        self._views: dict[str, Callable[[str], None]] = {}
 
     def ensure(self) -> "ReceivedLog":
         """Create the log if it is missing, and keep its rows if not."""
@@ -26,26 +30,42 @@ class ReceivedLog(DailyTable):
         return self
 
     def reset(self) -> None:
-        """Start again from an empty, typed table with no ingest progress. Views must be defined anew."""
-        self.clear(LOG)
+        """Start again from an empty, typed table with no ingest progress."""
+
+        def write(folder: Location, notes: dict) -> None:
+            empty_frame(self.spark, LOG).write.parquet((folder / f"{self.partition.name}={NO_DAY}").path)
+            notes["schema"] = LOG.jsonValue()
+
+        self._commits.add(REPLACE, None, write)
+        self._define_views_anew()
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         self.ensure()
         return super().append(rows.select(*LOG.names), label)
 
+    def expire(self, grace: timedelta = GRACE) -> None:
+        """Like ``Table.expire``. The grace must cover how far followers, and other sessions' views, may lag behind."""
+        super().expire(grace)
+        self._define_views_anew()
+
     def progress_path(self) -> str:
         """Where the subscriber records how far it has read. Every reset gives a new, empty place."""
         self.ensure()
-        return f"{super().progress_path()}/{self._current_commits()[0].name}"
+        return f"{super().progress_path()}/{self._commits.notes(self._commits.last())['base']}"
 
-    def read_stream(self) -> DataFrame:
-        """The rows appended since the last reset, as a stream. Compaction does not deliver them again."""
-        self.ensure()
-        appends = self.location / _appends_after(self._current_commits()[0].number)
-        return file_stream(self.spark).schema(LOG).options(recursiveFileLookup=True).parquet(appends.path)
+    def read_stream(self, follower: str) -> DataFrame:
+        """The log's rows as a stream: those it holds when a named follower first asks, then all later appends.
+
+        That starting point is kept under the follower's name, so compaction never delivers a row again.
+        """
+        start = Location(self.spark, f"{self.progress_path()}-followers/{sha256(follower.encode()).hexdigest()}")
+        start.create_once(lambda folder: (folder / "folders").write_text(self._folders_from_now()))
+        folders = self.location / (start / "folders").read_text()
+        return file_stream(self.spark).schema(LOG).options(recursiveFileLookup=True).parquet(folders.path)
 
     def define_view(self, name: str = LOG_NAME) -> None:
-        """Offer the log to SQL. The view also shows what any process appends later."""
+        """Offer the log to SQL. The view shows what any process appends later, and follows this object's resets."""
+        self._views[name] = self.define_view
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {self._as_sql()}")
 
     def define_status_view(self, name: str = STATUS_VIEW_NAME) -> None:
@@ -54,6 +74,7 @@ class ReceivedLog(DailyTable):
         A view cannot measure and broadcast as ``latest_rows`` does. So each task first keeps only its
         own latest rows, and just those are shuffled.
         """
+        self._views[name] = self.define_status_view
         self.spark.sql(f"""
             CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS
             WITH logged AS ({self._as_sql()}),
@@ -67,27 +88,22 @@ class ReceivedLog(DailyTable):
                 AND (facility_code, event_time) IN (SELECT facility_code, max(event_time) FROM logged GROUP BY ALL)
         """)
 
-    def _release_superseded(self) -> None:
-        """Keep compacted appends: streams and views over the log may still be reading them."""
+    def _define_views_anew(self) -> None:
+        for name, define in self._views.items():
+            define(name)
 
     def _as_sql(self) -> str:
-        """A query over the log's files. Unlike a DataFrame, SQL text lists them on every use.
+        """A query over the log's files. Unlike a DataFrame, SQL text lists them on every use."""
+        return f"SELECT {', '.join(LOG.names)} FROM parquet.{_quoted((self.location / self._folders_from_now()).path)}"
 
-        It names the folders that count up to the last compaction, and by pattern all appends after it.
-        """
-        commits = self._current_commits()
-        settled = _last_not_appending(commits)
+    def _folders_from_now(self) -> str:
+        """A pattern for the folders that count up to the last compaction, and for all appends after it."""
+        commits = self._commits.current()
+        settled = max(commit.number for commit in commits if commit.mode != APPEND)
         folders = [self._day_folder(commits[0], NO_DAY), _appends_after(settled)]
         for day, holders in self._commits_by_day(commits).items():
             folders += [self._day_folder(commit, day) for commit in holders if commit.number <= settled]
-        return f"SELECT {', '.join(LOG.names)} FROM parquet.{_quoted(self._any_of(folders))}"
-
-    def _any_of(self, folders: Sequence[str]) -> str:
-        return f"{self.location.path}/{{{','.join(folders)}}}"
-
-
-def _last_not_appending(commits: Sequence[Commit]) -> int:
-    return max((commit.number for commit in commits if commit.mode != APPEND), default=0)
+        return f"{{{','.join(folders)}}}"
 
 
 def _appends_after(number: int) -> str:
@@ -98,7 +114,7 @@ def _appends_after(number: int) -> str:
         for place, digit in enumerate(digits)
         if digit != "9"
     )
-    return f"{FOLDER_PREFIX}{{{','.join(greater)}}}-{APPEND}-*/*=*"
+    return f"{FOLDER_PREFIX}{{{','.join(greater)}}}-{APPEND}/*=*"
 
 
 def _quoted(identifier: str) -> str:

@@ -3,9 +3,8 @@
 The three are to replace a table, to append to it, and to rewrite some of its partitions.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +13,25 @@ from pyspark.sql.types import StructType
 
 from gridflow.execution import broadcast_if_small
 from gridflow.functions.times import calendar_day
-from gridflow.sources.commits import APPEND, FOLDER_PREFIX, REPLACE, REWRITE, Commit, Commits
+from gridflow.sources.commits import APPEND, FOLDER_PREFIX, GRACE, REPLACE, REWRITE, TIDY, Commit, Commits
 from gridflow.sources.locations import Location
 
-_SCHEMA_FILE = "_schema.json"
 # Spark's folder name for a null partition value.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-# Starts the label of a compaction that took in every earlier append, so that readers need not list those.
-_ALL_APPENDS = "all-appends-to."
+# A stream folds what its batches have appended once in so many commits.
+FOLD_EVERY = 100
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table:
     """A folder of Parquet commits: the last replacement and whatever was added after it.
 
@@ -41,12 +45,17 @@ class Table:
         self.location = Location(spark, path)
         self._commits = Commits(self.location)
 
+    def version(self) -> int:
+        """How many writes have changed the rows."""
+        last = self._commits.last()
+        return last.number if last else 0
+
     def exists(self) -> bool:
-        return bool(self._commits.history())
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the result."""
-        return self._read(self._current_commits())
+        return self._read(self._commits.current())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         return self._commit(REPLACE, rows, label)
@@ -54,48 +63,52 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         return self._commit(APPEND, rows, label)
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
+    def append_any(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Like ``append``, but once the table exists, no commit is spent on no rows."""
+        return not (self.exists() and rows.isEmpty()) and self.append(rows, label)
+
+    def fold(self, rows: DataFrame, combine: Combine, label: str | None = None) -> bool:
         """Replace the table by ``combine`` of its rows and the new ones."""
-        return self.replace(combine(self.read().unionByName(rows) if self.exists() else rows), label)
+        written = self.replace(combine(self.read().unionByName(rows) if self.exists() else rows), label)
+        self.expire()
+        return written
 
-    def compact(self) -> None:
-        """Rewrite a table that has grown by appends into few files.
+    def accumulate(self, rows: DataFrame, combine: Combine, label: str | None = None) -> None:
+        """Append rows to a table whose readers apply ``combine``, and now and then fold all of it that way."""
+        if self.append(rows, label) and self.version() % FOLD_EVERY == 0:
+            self.compact(combine)
+            self.expire()
 
-        The result takes its place right behind the last commit that it read, so appends may go on meanwhile.
-        """
-        commits = self._current_commits()
+    def compact(self, combine: Combine = _unchanged) -> None:
+        """Rewrite a table that has grown by appends into few files. Appends may go on meanwhile."""
+        commits = self._commits.current()
         if commits[-1].mode == APPEND:
-            self._commit(REPLACE, self._read(commits).hint("rebalance"), None, number=commits[-1].number)
+            self._commit(REPLACE, combine(self._read(commits)).hint("rebalance"), None, behind=commits[-1])
 
-    def progress_path(self) -> str:
-        """Where the stream that feeds this table records how far it has read."""
-        return f"{self.location.path}/_progress"
+    def expire(self, grace: timedelta = GRACE) -> None:
+        """Remove the commits that this object wrote, once it has found them superseded for ``grace``."""
+        self._commits.release(self._superseded(), grace)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that hold no current rows. A job removes only those it wrote itself; the rest may be expired."""
-        history, needed = self._commits.history(), self._needed_commits()
-        return [self._commits.folder(commit).path for commit in history if commit not in needed]
+        """Folders that hold no current rows. A job removes only those it wrote itself; the rest may be deleted."""
+        return [self._commits.folder(commit).path for commit in self._superseded()]
 
-    def _current_commits(self) -> list[Commit]:
-        history = self._commits.history()
-        if not history:
-            raise FileNotFoundError(f"No table at {self.location.path}")
-        start = max((index for index, commit in enumerate(history) if commit.mode == REPLACE), default=0)
-        return history[start:]
+    def progress_path(self) -> str:
+        """Where the stream that feeds this table records how far it has read."""
+        return f"{self.location.path}/_progress"
 
-    def _needed_commits(self) -> set[Commit]:
-        # The newest labels guard against a retry, even once their rows have been compacted.
-        history = self._commits.history()
-        return {commit for commit in history if commit.number == history[-1].number} | self._commits_in_effect()
+    def _superseded(self) -> list[Commit]:
+        history, needed = self._commits.history(), self._in_effect(self._commits.current())
+        return [commit for commit in history if commit not in needed]
 
-    def _commits_in_effect(self) -> set[Commit]:
-        return set(self._current_commits())
+    def _in_effect(self, commits: Sequence[Commit]) -> set[Commit]:
+        return set(commits)
 
-    def _schema(self, commit: Commit) -> StructType:
-        return StructType.fromJson(json.loads((self._commits.folder(commit) / _SCHEMA_FILE).read_text()))
+    def _schema(self, commits: Sequence[Commit]) -> StructType:
+        return StructType.fromJson(self._commits.notes(commits[-1])["schema"])
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan([self._commits.folder(commit) for commit in commits], self._schema(commits[-1]))
+        return self._scan([self._commits.folder(commit) for commit in commits], self._schema(commits))
 
     def _scan(self, folders: Sequence[Location], schema: StructType) -> DataFrame:
         if not folders:
@@ -103,30 +116,19 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
 
-    def _commit(self, mode: str, rows: DataFrame, label: str | None, number: int | None = None) -> bool:
-        def write(folder: Location) -> None:
-            if mode != REPLACE:
-                self._require_same_columns(rows)
+    def _commit(self, mode: str, rows: DataFrame, label: str | None, behind: Commit | None = None) -> bool:
+        def write(folder: Location, notes: dict) -> None:
+            stored = StructType.fromJson(notes["schema"]) if mode != REPLACE and "schema" in notes else rows.schema
+            if stored.simpleString() != rows.schema.simpleString():
+                raise ValueError(f"{self.location.path} holds {stored.toDDL()}, not {rows.schema.toDDL()}")
             self._write_files(mode, rows, folder)
-            (folder / _SCHEMA_FILE).write_text(rows.schema.json())
+            notes["schema"] = rows.schema.jsonValue()
 
-        written = self._commits.add(mode, label, write, number)
-        if mode != APPEND:
-            self._release_superseded()
-        return written
-
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        for last in self._commits.history()[-1:]:
-            stored, new = self._schema(last).simpleString(), rows.schema.simpleString()
-            if stored != new:
-                raise ValueError(f"{self.location.path} holds {stored}, not {new}")
+        return self._commits.add(mode, label, write, behind)
 
     def _write_files(self, mode: str, rows: DataFrame, folder: Location) -> None:
         rows.write.parquet(folder.path)
 
-    def _release_superseded(self) -> None:
-        self._commits.release(self._needed_commits())
-
 
 class DayPartition(NamedTuple):
     """A partition column that holds the UTC date of a time column."""
@@ -153,64 +155,43 @@ class DailyTable(Table):
 
     def read_with_day(self, days: Collection[date | str] | None = None) -> DataFrame:
         """Like ``read``, with the partition column as the last column."""
-        return self._read_days(self._current_commits(), days)
-
-    def clear(self, schema: StructType) -> None:
-        """Replace the table by one without rows. An empty file still tells plain Parquet readers its types."""
-
-        def write(folder: Location) -> None:
-            empty_frame(self.spark, schema).write.parquet((folder / f"{self.partition.name}={NO_DAY}").path)
-            (folder / _SCHEMA_FILE).write_text(schema.json())
-
-        self._commits.add(REPLACE, None, write)
+        return self._read_days(self._commits.current(), days)
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days into which rows fall, as text, since Python's dates end sooner. The calendar bounds their number."""
         days = rows.select(self.partition.value()).distinct()
         return {row[0] for row in days.select(F.col(self.partition.name).cast("string")).collect()}
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
-        """Rewrite the touched days as ``combine`` of stored and new rows; it must keep rows in their day."""
-        return self._commit(REWRITE, combine(self._stored_beside(rows).unionByName(rows)), label)
-
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> bool:
         """Insert rows, replacing stored rows with the same key. The key must include the time column."""
-        kept = self._stored_beside(rows).join(broadcast_if_small(rows.select(*key)), list(key), "left_anti")
+        stored = self.read(self.days_of(rows)) if self.exists() else empty_frame(self.spark, rows.schema)
+        kept = stored.join(broadcast_if_small(rows.select(*key)), list(key), "left_anti")
         return self._commit(REWRITE, kept.unionByName(rows).select(*rows.columns), label)
 
-    def compact(self, min_appends: int = 1) -> None:
-        """Rewrite into few files the days with at least ``min_appends`` appends. Appends may go on meanwhile."""
-        commits = self._current_commits()
-        days = {
-            day
-            for day, holders in self._commits_by_day(commits).items()
-            if sum(commit.mode == APPEND for commit in holders) >= min_appends
-        }
+    def compact(self, combine: Combine = _unchanged) -> None:
+        """Rewrite the days that have been appended to into few files. Appends may go on meanwhile."""
+        commits = self._commits.current()
+        days = [day for day, holders in self._commits_by_day(commits).items() if holders[-1].mode == APPEND]
         if days:
-            rows = self._read_days(commits, days).drop(self.partition.name)
-            number = commits[-1].number
-            self._commit(REWRITE, rows, f"{_ALL_APPENDS}{number}" if min_appends == 1 else None, number)
-
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        return self.read(self.days_of(rows)) if self.exists() else empty_frame(self.spark, rows.schema)
+            self._commit(TIDY, combine(self._read_days(commits, days).drop(self.partition.name)), None, commits[-1])
 
-    def _commits_in_effect(self) -> set[Commit]:
-        commits = self._current_commits()
-        # Even with all its days rewritten, a replacement still hides the commits before it.
-        return {commit for commit in commits if commit.mode == REPLACE}.union(*self._commits_by_day(commits).values())
+    def _in_effect(self, commits: Sequence[Commit]) -> set[Commit]:
+        # Even without rows of their own, a replacement hides the commits before it and the last commit has the notes.
+        marks = {commit for commit in commits if commit.mode == REPLACE} | {commits[-1]}
+        return marks.union(*self._commits_by_day(commits).values())
 
     def _commits_by_day(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
         """The commits that hold each day's rows: its last rewrite and whatever was added after it."""
+        compacted = max((commit.number for commit in commits if commit.mode == TIDY), default=0)
+        self._days_in = days_in = {
+            commit: self._days_in.get(commit) or self._commits.folder(commit).names(f"{self.partition.name}=")
+            for commit in commits
+            if commit.mode != APPEND or commit.number > compacted
+        }
         holders: dict[str, list[Commit]] = {}
-        taken_in = max((commit.number for commit in commits if commit.label.startswith(_ALL_APPENDS)), default=0)
-        for commit in commits:
-            if commit.mode == APPEND and commit.number <= taken_in:
-                continue
-            if commit not in self._days_in:
-                names = self._commits.folder(commit).names(f"{self.partition.name}=")
-                self._days_in[commit] = [name for name in names if name != NO_DAY]
-            for day in self._days_in[commit]:
-                if commit.mode == REWRITE:
+        for commit, days in days_in.items():
+            for day in set(days) - {NO_DAY}:
+                if commit.mode != APPEND:
                     holders.pop(day, None)
                 holders.setdefault(day, []).append(commit)
         return holders
@@ -226,11 +207,14 @@ class DailyTable(Table):
             if wanted is None or day in wanted
             for commit in holders
         ]
-        return self._scan(folders, self._schema(commits[-1]).add(self.partition.name, "date"))
+        return self._scan(folders, self._schema(commits).add(self.partition.name, "date"))
 
     def _write_files(self, mode: str, rows: DataFrame, folder: Location) -> None:
         dated = rows.select("*", self.partition.value())
         if mode != APPEND:
             # Gathers a small day into one file and splits a large one. Appends skip this shuffle.
             dated = dated.hint("rebalance", self.partition.name)
+        if mode == TIDY:
+            # In time order, a file's statistics let a reader of a few hours skip the rest of the day.
+            dated = dated.sortWithinPartitions(*self.partition)
         dated.write.partitionBy(self.partition.name).parquet(folder.path)

@@ -1,37 +1,42 @@
-"""Tables that follow the log. All take a stream of log rows, such as ``ReceivedLog.read_stream()``.
+"""Tables that follow the log. All take a stream of log rows, such as ``ReceivedLog.read_stream`` gives.
 
-None uses a watermark: a row may arrive days late and still be its facility's newest.
+None uses a watermark: a row may arrive days late and still be its facility's newest. A batch appends only
+what it brings, in reduced form. Readers combine that with the rest, and every hundredth batch folds it in for good.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.execution import cached, checkpointed, with_defaults
+from gridflow.functions.times import period_number
+from gridflow.market import HOUR
 from gridflow.operators import catalogue, deliveries, energy
 from gridflow.operators.joins import narrowed
 from gridflow.operators.model import logged_readings
-from gridflow.plans.log import merge_status
+from gridflow.operators.status import updated_status
 from gridflow.schemas import MEASURES, READING_KEY, STATUS_COLUMNS
 from gridflow.sources.model import BY_EVENT_DATE
 from gridflow.sources.tables import DailyTable, DayPartition, Table
 from gridflow.streaming.runner import STATE_ON_DISK, start_batches
 
-# A day of kept readings is compacted once this many batches have added to it.
-_APPENDS_BEFORE_COMPACTION = 50
 
+class LatestStatus:
+    """Every facility's latest rows. The state is a table, not a value per facility, so ties may be any number."""
 
-def start_latest_status(log: DataFrame, status: Table, every: timedelta | None = None) -> StreamingQuery:
-    """Keep every facility's latest rows in ``status``.
+    def __init__(self, spark: SparkSession, path: str):
+        self._candidates = Table(spark, path)
 
-    The state is that table, not a value per facility, so one facility may have any number of ties.
-    """
+    def start(self, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        return start_batches(log.select(*STATUS_COLUMNS), self._update, self._candidates.progress_path(), every)
 
-    def merge(rows: DataFrame, label: str) -> None:
-        merge_status(rows, status, label)
+    def read(self) -> DataFrame:
+        return updated_status(self._candidates.read())
 
-    return start_batches(log.select(*STATUS_COLUMNS), merge, status.progress_path(), every)
+    def _update(self, rows: DataFrame, label: str) -> None:
+        self._candidates.accumulate(updated_status(rows), updated_status, label)
 
 
 def start_replay_filter(log: DataFrame, firsts: Table, every: timedelta | None = None) -> StreamingQuery:
@@ -62,7 +67,7 @@ class HourlyTotals:
     """Energy and emissions per facility and hour, in which a correction replaces its reading.
 
     That takes the earlier readings of an hour, so they are kept beside the totals. A batch
-    computes anew only the hours of the facilities that it touches.
+    computes anew only the hours of the facilities that it touches, and appends a new version of those.
     """
 
     _KEY = ("facility_code", "hour_start")
@@ -76,22 +81,30 @@ class HourlyTotals:
         return start_batches(rows, self._update, self._totals.progress_path(), every)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._last_versions(self._totals.read()).drop("version")
 
     def _update(self, rows: DataFrame, label: str) -> None:
-        with cached(logged_readings(rows)) as new:
-            self._readings.append(new, label)
-            kept = self._readings.read(self._readings.days_of(new)).select("*", energy.hour_start())
-            affected = narrowed(kept, new.select("*", energy.hour_start()), self._KEY)
-            with cached(energy.hourly_totals(logged_readings(affected))) as totals:
-                self._totals.upsert(totals, self._KEY, label)
-        self._readings.compact(_APPENDS_BEFORE_COMPACTION)
+        with cached(self._counting(rows)) as new:
+            self._readings.accumulate(new, self._counting, label)
+            # The calendar bounds the hours. As a list of numbers they reach the scan, which then skips the others.
+            hours = ", ".join(str(row.hour) for row in new.select("hour").distinct().collect())
+            kept = self._readings.read(self._readings.days_of(new)).where(f"hour IN ({hours or 'NULL'})")
+            totals = energy.hourly_totals(logged_readings(narrowed(kept, new, ("facility_code", "hour"))))
+            versioned = totals.withColumn("version", F.lit(self._readings.version()).cast("long"))
+            self._totals.accumulate(versioned, self._last_versions, label)
+
+    @staticmethod
+    def _counting(rows: DataFrame) -> DataFrame:
+        return logged_readings(rows).withColumn("hour", period_number("event_time", HOUR))
+
+    def _last_versions(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self._KEY).agg(F.max_by(F.struct("*"), "version").alias("last")).select("last.*")
 
 
 class ReportingSessions:
     """The periods in which each facility reported without interruption.
 
-    They are stored cut at midnight, so that a batch rewrites only its own days, and joined on reading.
+    They are stored cut at midnight, so that folding rewrites only the days that were added to, and joined on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -105,5 +118,4 @@ class ReportingSessions:
         return deliveries.sessions(self._spans.read())
 
     def _update(self, rows: DataFrame, label: str) -> None:
-        with cached(deliveries.reporting_spans(rows)) as spans:
-            self._spans.fold(spans, deliveries.sessions_within_days, label)
+        self._spans.accumulate(deliveries.reporting_spans(rows), deliveries.sessions_within_days, label)

@@ -24,7 +24,7 @@ def start_model_updates(records: DataFrame, model: Model, every: timedelta | Non
             raw = cleaning.well_formed(batch)
             run_together(
                 batch.sparkSession,
-                lambda: model.rejected_readings.append(cleaning.rejected_records(batch), label),
+                lambda: model.rejected_readings.append_any(cleaning.rejected_records(batch), label),
                 lambda: _insert_unseen(derive.facilities(raw), model.facilities, FACILITY_COLUMNS, label),
                 lambda: _insert_unseen(derive.units(raw), model.units, UNIT_KEY, label),
                 lambda: model.measurements.append(derive.measurements(raw), label),

@@ -1,6 +1,8 @@
 """The subscriber: deliveries are validated and logged, and may keep a dashboard current."""
 
+import json
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -9,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.execution import cached
 from gridflow.operators import cleaning, messages
-from gridflow.operators.status import latest_status, updated_status
+from gridflow.operators.status import latest_status
 from gridflow.plans.dashboard import Dashboard
 from gridflow.plans.log import ingest
-from gridflow.schemas import STATUS_COLUMNS
+from gridflow.sources import tables
 from gridflow.sources.feed import Feed
 from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
@@ -30,13 +32,26 @@ class TripCounts(NamedTuple):
 
 
 def start_subscriber(
-    deliveries: DataFrame, log: ReceivedLog, quarantine: Table, every: timedelta | None = REFRESH
+    deliveries: DataFrame,
+    log: ReceivedLog,
+    quarantine: Table,
+    every: timedelta | None = REFRESH,
+    keep_compacted: timedelta | None = None,
+    then: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
-    """Append every accepted delivery to the log, however late or repeated, and quarantine the others."""
+    """Append every accepted delivery to the log, however late or repeated, and quarantine the others.
+
+    With ``keep_compacted``, this run's appends are removed that long after a compaction has taken them in.
+    ``then`` is called with the rows that a batch has added to the log.
+    """
 
     def take(decoded: DataFrame, label: str) -> None:
         with cached(decoded):
-            ingest(decoded, log, quarantine, label)
+            if ingest(decoded, log, quarantine, label) and then:
+                then(messages.accepted(decoded))
+        if keep_compacted is not None and log.version() % tables.FOLD_EVERY == 0:
+            log.expire(keep_compacted)
+            quarantine.expire(keep_compacted)
 
     return start_batches(messages.decode(deliveries), take, log.progress_path(), every)
 
@@ -48,34 +63,33 @@ def start_serving(
     facilities: DataFrame,
     dashboard: Dashboard,
     every: timedelta | None = REFRESH,
+    keep_compacted: timedelta | None = None,
 ) -> StreamingQuery:
-    """Run the subscriber, and refresh the dashboard after each batch.
+    """Run the subscriber, and update the dashboard after each batch.
 
-    The whole log is read once, at the start. From then on a refresh merges the new rows into the
-    last snapshot, so its cost does not grow with the log.
+    The whole log is read once, at the start, which also covers a batch that was logged just before a stop. From then
+    on a batch reads the status, not the log, and writes what it brings.
     """
     dashboard.refresh(latest_status(log.ensure().read()), facilities)
-
-    def take(decoded: DataFrame, label: str) -> None:
-        with cached(decoded):
-            # A repeated batch that the log already holds was counted at the start.
-            if ingest(decoded, log, quarantine, label):
-                # Placeholders have no event time, so they drop out here.
-                known = dashboard.current().shown()
-                new = messages.accepted(decoded).select(*STATUS_COLUMNS)
-                dashboard.refresh(updated_status(known.unionByName(new)), facilities)
-
-    return start_batches(messages.decode(deliveries), take, log.progress_path(), every)
+    return start_subscriber(
+        deliveries, log, quarantine, every, keep_compacted, then=lambda rows: dashboard.update(rows, facilities)
+    )
 
 
 def publish_and_ingest(raw: DataFrame, feed: Feed, log: ReceivedLog, quarantine: Table) -> TripCounts:
     """Run both sides to the end: publish each clean reading once, and stream that feed into the log.
 
-    A rerun after a stop goes on where the last run ended.
+    A rerun after a stop goes on where the last run ended. Rows stored before the first run are not counted.
     """
-    feed.append(messages.ordered_messages(cleaning.clean(raw)), label="clean-readings")
+
+    def stored_counts() -> list[int]:
+        return [feed.message_count(), *(table.read().count() if table.exists() else 0 for table in (log, quarantine))]
+
+    start = feed.location / "_before-trip"
+    start.create_once(lambda folder: (folder / "counts").write_text(json.dumps(stored_counts())))
+    feed.append(messages.encode(cleaning.clean(raw)), label="clean-readings")
     start_subscriber(feed.read_stream(), log, quarantine, every=None).awaitTermination()
-    refused = quarantine.read().count() if quarantine.exists() else 0
-    counts = TripCounts(feed.message_count(), log.read().count(), refused)
+    before = json.loads((start / "counts").read_text())
+    counts = TripCounts(*(now - earlier for now, earlier in zip(stored_counts(), before)))
     logger.info("Published %d messages; %d were accepted and %d rejected.", *counts)
     return counts

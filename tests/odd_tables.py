@@ -1,4 +1,4 @@
-"""Six small tables of awkward rows. All of it, the corrupted text included, is made up for the tests."""
+"""Seven small tables of awkward rows. All of it, the corrupted text included, is made up for the tests."""
 
 import json
 import math
@@ -15,6 +15,7 @@ from tests.support import (
     metric_body,
     metric_response,
     payload,
+    period_response,
     reading,
     series,
 )
@@ -123,6 +124,25 @@ METRIC_RESPONSES = [
     ),
 ]
 
+WEEK = 7 * DAY
+
+PERIOD_RESPONSES = [
+    *(
+        period_response(start, start + WEEK, 2 * start + offset, "A", metric, metric_body(series("A1", (start, 4))))
+        for start in (0, WEEK)
+        for offset, metric in enumerate(("power", "emissions"))
+    ),
+    period_response(0, WEEK, 2, "B", "power", _PLAIN),
+    period_response(0, WEEK, 3, "B", "emissions", _PLAIN),
+    period_response(0, WEEK, 4, "B", "emissions", _PLAIN, status=500),
+    period_response(WEEK, WEEK + DAY, 5, "A", "power", metric_body(series("A1", (WEEK, 5))), fetched=9),
+    period_response(5, 15, 6, "A", "power", metric_body(series("A1", (0, 9), (5, None), (10, 8), (10, 3), (15, 9)))),
+    period_response(0, 5, 7, "A", "power", metric_body(series("A2", (0, 1))), fetched=-1),
+    period_response(0, 5, 8, "A", "price", _PLAIN),
+    period_response(0, 5, 9, None, "power", _PLAIN),
+    period_response(0, 5, 10, "E", "power", "<html>"),
+]
+
 _LINE = f"Alpha,A,A1,1.5,0.25,{iso(0)},-33.5,151"
 _ODD_LINES = [
     _LINE,
@@ -137,6 +157,7 @@ _ODD_LINES = [
     f"Alpha,A,A1,offline,0.25,{iso(0)},-1,1",
     f"Alpha,A,A1,1d,0.25,{iso(0)},-2,2",
     "Alpha,A,A1,1,1,soon,-3,3",
+    f'"{"," * 50_000}",COMMAS,C1,1,1,{iso(0)},1,1',
     ',"",NULL,NaN,nan,None,null,NA',
 ]
 
@@ -185,6 +206,7 @@ TOPIC_MESSAGES = delivery_rows(
 TABLES = {
     "catalogue_responses": CATALOGUE_RESPONSES,
     "metric_responses": METRIC_RESPONSES,
+    "period_responses": PERIOD_RESPONSES,
     "raw_readings": RAW_READINGS,
     "reading_files": READING_FILES,
     "topic_messages": TOPIC_MESSAGES,

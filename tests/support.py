@@ -2,7 +2,10 @@
 
 import json
 import math
+import time
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -83,6 +86,10 @@ def metric_response(response_id: int, code, metric: str, body, status: int = 200
     return {**row, "fetched_at": at(fetched), "status_code": status, "body": body}
 
 
+def period_response(start: float, end: float, *arguments, **options) -> dict:
+    return {**metric_response(*arguments, **options), "period_start": at(start), "period_end": at(end)}
+
+
 def frame(spark, schema, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
@@ -138,3 +145,23 @@ def data_files(folder: Path, suffix: str) -> list[Path]:
 
 class Interrupted(Exception):
     """Stands for a job that is stopped from outside."""
+
+
+def folder_topic(folder: Path):
+    """A stand-in topic that keeps each connection's payloads in a file, where ``Feed.read_stream`` finds them."""
+    folder.mkdir(exist_ok=True)
+
+    @contextmanager
+    def connect():
+        with open(folder / f"{time.time_ns()}-{uuid.uuid4().hex}.txt", "wb") as file:
+            yield lambda content: file.write(content + b"\n")
+
+    return connect
+
+
+def lines_in(folder: Path) -> list[str]:
+    return [line for file in data_files(folder, ".txt") for line in file.read_text().splitlines()]
+
+
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder, ".parquet"))

@@ -3,7 +3,7 @@ import pytest
 from gridflow.operators import dashboard, model
 from gridflow.operators.status import latest_status
 from gridflow.plans.dashboard import Dashboard
-from tests.support import Interrupted, log_frame, logged, raw_frame, reading, tuples, values
+from tests.support import Interrupted, bag, log_frame, logged, raw_frame, reading, stored_rows, tuples, values
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_placeholders_are_shown_and_flagged_only_without_any_status(spark, facil
 
 
 def test_readers_never_see_half_a_snapshot(spark, facilities, tmp_path, monkeypatch):
-    served = Dashboard(spark, tmp_path, metric="emissions")
+    served = Dashboard(spark, tmp_path)
     served.refresh(status_of(spark, logged(emissions_t=0.0625)), facilities)
 
     def stop(*_):
@@ -39,12 +39,32 @@ def test_readers_never_see_half_a_snapshot(spark, facilities, tmp_path, monkeypa
     monkeypatch.setattr(dashboard, "preview", stop)
     with pytest.raises(Interrupted):
         served.refresh(status_of(spark, logged(emissions_t=2.0)), facilities)
-    assert values(served.current().markers(), "label") == ["0.062 t"]
+    assert values(served.current().markers("emissions"), "label") == ["0.062 t"]
 
 
-def test_an_unknown_metric_is_refused(spark, tmp_path):
+def test_one_snapshot_serves_both_metrics_and_refuses_others(spark, facilities, tmp_path):
+    snapshot = Dashboard(spark, tmp_path).refresh(status_of(spark, logged()), facilities)
+    assert tuples(snapshot.markers(), "metric", "metric_value", "label") == [("Power", 10.0, "10.000 MW")]
+    assert tuples(snapshot.markers("emissions"), "metric", "metric_value", "label") == [("Emissions", 1.0, "1.000 t")]
     with pytest.raises(ValueError):
-        Dashboard(spark, tmp_path, metric="price")
+        snapshot.markers("price")
+
+
+def test_an_update_writes_only_what_it_brings_until_the_next_full_refresh(spark, facilities, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridflow.plans.dashboard.UPDATES_PER_REFRESH", 2)
+    served, log = Dashboard(spark, tmp_path), [logged(5, facility_code=str(number)) for number in range(500)]
+    served.refresh(status_of(spark, *log), facilities)
+    written = []
+    for batch in ([logged(10, facility_code="0")], [logged(0, facility_code="1"), logged(5, facility_code="2")], []):
+        before, log = stored_rows(tmp_path), log + batch
+        snapshot, status = served.update(log_frame(spark, batch), facilities), status_of(spark, *log)
+        written.append(stored_rows(tmp_path) - before)
+        assert bag(snapshot.shown()) == bag(status)
+        assert bag(snapshot.markers("emissions")) == bag(dashboard.markers(status, "emissions"))
+        assert tuples(snapshot.preview()) == tuples(dashboard.preview(status))
+        assert values(snapshot.summary(), "rows_shown") == [status.count()]
+    # A row and its two markers, then 30 rows of preview and the summary.
+    assert written == [3 + 31, 2 * 3 + 31, 501 * 3 + 31]
 
 
 def test_the_viewport_averages_each_coordinate_over_rows(spark):

@@ -1,13 +1,17 @@
+from datetime import timedelta
+
 import pytest
 
+from gridflow.operators.messages import decode
 from gridflow.operators.status import latest_rows
-from gridflow.plans.log import merge_status, reset_and_replay
+from gridflow.plans.log import ingest, merge_status, reset_and_replay
 from gridflow.schemas import LOG, STATUS_COLUMNS
+from gridflow.sources.locations import Location
 from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
-from gridflow.streaming.followers import start_latest_status
+from gridflow.streaming.followers import LatestStatus
 from tests.odd_tables import RECEIVED_LOG
-from tests.support import Interrupted, at, bag, delivery_frame, log_frame, logged, payload, tuples, values
+from tests.support import Interrupted, at, bag, data_files, delivery_frame, log_frame, logged, payload, tuples, values
 
 
 @pytest.fixture
@@ -97,13 +101,13 @@ def test_a_reset_forgets_rows_and_progress(spark, log, tmp_path):
 
 
 def test_a_follower_sees_each_row_since_the_reset_once(spark, log, tmp_path):
-    status = Table(spark, tmp_path / "status")
+    status = LatestStatus(spark, tmp_path / "status")
     log.append(log_frame(spark, [logged(99)]))
     log.reset()
     for _ in range(2):
         log.append(log_frame(spark, [logged(5)]))
         log.compact()
-        start_latest_status(log.read_stream(), status).awaitTermination()
+        status.start(log.read_stream("status")).awaitTermination()
     assert values(status.read(), "event_time") == [at(5), at(5)]
 
 
@@ -116,3 +120,55 @@ def test_merging_replaces_adds_ignores_and_skips_a_retry(spark, tmp_path):
     assert not merge_status(log_frame(spark, batch), status, "batch")
     expected = [("A", at(10)), ("B", at(5)), ("B", at(5)), ("C", at(5)), ("D", at(5)), ("E", at(0))]
     assert sorted(tuples(status.read(), "facility_code", "event_time")) == expected
+
+
+def test_a_retry_changes_nothing_after_fifty_later_merges(spark, tmp_path):
+    status, first, older = Table(spark, tmp_path), log_frame(spark, [logged(5)]), log_frame(spark, [logged(0)])
+    merge_status(first, status, "b0")
+    for number in range(1, 51):
+        merge_status(older, status, f"b{number}")
+    status.expire(grace=timedelta())
+    assert status.superseded_paths() == []
+    assert not merge_status(first, Table(spark, tmp_path), "b0")
+    assert values(status.read(), "event_time") == [at(5)]
+
+
+def test_taking_a_batch_in_lists_no_folder_and_spends_no_commit_on_no_rejects(spark, log, tmp_path, monkeypatch):
+    decoded, quarantine = decode(delivery_frame(spark, [payload()])), Table(spark, tmp_path / "rejected")
+    ingest(decoded, log, quarantine, "feed.0")
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "names")
+        restarted = ReceivedLog(spark, log.location.path)
+        assert [ingest(decoded, restarted, quarantine, label) for label in ("feed.0", "feed.1")] == [False, True]
+    assert (log.read().count(), quarantine.version()) == (2, 1)
+
+
+def test_views_are_empty_after_a_reset(spark, log):
+    log.append(log_frame(spark, [logged(5)]))
+    log.define_view("all_rows")
+    log.define_status_view("status")
+    log.reset()
+    assert spark.table("all_rows").count() == spark.table("status").count() == 0
+    log.append(log_frame(spark, [logged(0)]))
+    assert values(spark.table("status"), "event_time") == [at(0)]
+
+
+def test_expiry_leaves_fewer_files_and_neither_views_nor_followers_lose_a_row(spark, log, tmp_path):
+    def follow(name: str) -> int:
+        status = LatestStatus(spark, tmp_path / name)
+        status.start(log.read_stream(name)).awaitTermination()
+        return status.read().count()
+
+    for _ in range(3):
+        log.append(log_frame(spark, [logged()]))
+    log.define_view("all_rows")
+    assert follow("early") == 3
+    files = len(data_files(tmp_path / "log", ".parquet"))
+
+    log.compact()
+    log.expire(grace=timedelta())
+    assert len(data_files(tmp_path / "log", ".parquet")) == files - 2
+    assert spark.read.parquet(log.location.path).count() == 3
+
+    log.append(log_frame(spark, [logged()]))
+    assert spark.table("all_rows").count() == follow("early") == follow("late") == 4

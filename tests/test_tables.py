@@ -1,11 +1,10 @@
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridflow.schemas import READING_KEY
-from gridflow.sources import commits
 from gridflow.sources.locations import Location
 from gridflow.sources.model import BY_EVENT_DATE
 from gridflow.sources.tables import DailyTable, Table
@@ -28,8 +27,8 @@ def ids(table) -> list[int]:
     return sorted(values(table.read(), "id"))
 
 
-def rewritten_days(folder) -> list[str]:
-    return sorted(path.name.removeprefix("event_date=") for path in folder.glob("daily/*rewrite*/event_date=*"))
+def rewritten_days(folder, mode: str = "rewrite") -> list[str]:
+    return sorted(path.name.removeprefix("event_date=") for path in folder.glob(f"daily/*-{mode}/event_date=*"))
 
 
 def test_replace_and_append(spark, table):
@@ -49,8 +48,24 @@ def test_a_label_is_written_once(spark, table):
     assert table.append(spark.range(1), "second")
     assert not Table(spark, table.location.path).append(spark.range(1), "first")
     assert ids(table) == [0, 0]
-    with pytest.raises(ValueError):
-        table.append(spark.range(1), "../elsewhere")
+
+
+def test_a_label_is_never_part_of_a_path(spark, table, tmp_path):
+    assert table.append(spark.range(1), "../elsewhere") and not table.append(spark.range(1), "../elsewhere")
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_streams_batches_are_known_by_their_highest_number(spark, table):
+    labels = "one.0", "one.1", "two.0", "one.0", "one.10", "one.2"
+    assert [table.append(spark.range(1), label) for label in labels] == [True, True, True, False, True, False]
+
+
+def test_a_write_that_was_announced_but_cut_off_is_passed_over(spark, table):
+    table.append(spark.range(1), "first")
+    for torn in ("0000000007-append", ""):
+        (table.location / "_last").write_text(torn, overwrite=True)
+        assert table.version() == 1 and not table.append(spark.range(1), "first")
+    assert table.append(spark.range(1), "second") and table.version() == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -62,12 +77,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert table.replace(spark.range(3), "rebuild")
 
 
-def test_only_a_runs_own_old_commits_are_removed(spark, table, monkeypatch):
-    monkeypatch.setattr(commits, "KEPT_FOR_READERS", 1)
-    Table(spark, table.location.path).replace(spark.range(1), "earlier-run")
-    for label in "abcd":
-        table.replace(spark.range(1), label)
-    assert [path.rpartition("replace-")[2] for path in table.superseded_paths()] == ["earlier-run", "c"]
+def test_only_a_runs_own_old_commits_are_removed_and_only_after_their_grace(spark, table):
+    Table(spark, table.location.path).replace(spark.range(1))
+    for _ in range(3):
+        table.replace(spark.range(1))
+    of_earlier_run, *own = table.superseded_paths()
+    table.expire()
+    assert table.superseded_paths() == [of_earlier_run, *own] and len(own) == 2
+    table.expire(grace=timedelta())
+    assert table.superseded_paths() == [of_earlier_run] and ids(table) == [0]
     with pytest.raises(PermissionError):
         Location(spark, table.location.path).discard()
 
@@ -109,21 +127,22 @@ def test_days_at_the_ends_of_the_calendar(spark, daily):
 
 
 def test_compaction_keeps_the_rows_and_skips_tidy_days(spark, daily, tmp_path):
-    for minutes in (0, 0, 5, DAY):
+    for minutes in (0, 0, 5):
         daily.append(log_frame(spark, [logged(minutes)]))
+    daily.compact()
+    assert rewritten_days(tmp_path, "tidy") == ["2026-05-08"]
+    daily.append(log_frame(spark, [logged(DAY)]))
     before = bag(daily.read().drop("geometry"))
 
-    daily.compact(min_appends=2)
-    assert rewritten_days(tmp_path) == ["2026-05-08"]
     for _ in range(2):
         daily.compact()
-        assert rewritten_days(tmp_path) == ["2026-05-08", "2026-05-09"]
+        assert rewritten_days(tmp_path, "tidy") == ["2026-05-08", "2026-05-09"]
 
     for path in daily.superseded_paths():
         shutil.rmtree(path)
     assert bag(daily.read().drop("geometry")) == before
     assert len(daily.read().inputFiles()) == 2
-    assert len(data_files(tmp_path, ".parquet")) == 3
+    assert len(data_files(tmp_path, ".parquet")) == 2
 
 
 def test_an_append_during_compaction_is_kept(spark, daily, monkeypatch):
