@@ -33,5 +33,15 @@ class Selection:
         if self.start >= self.end:
             raise ValueError("start must lie before end")
 
+    @property
+    def local_bounds(self) -> tuple[str, str]:
+        """The period as the service takes it: in local time, without offset."""
+        return self.start.replace(tzinfo=None).isoformat(), self.end.replace(tzinfo=None).isoformat()
+
+    @property
+    def period_name(self) -> str:
+        """The period as a folder name."""
+        return "-".join(f"{bound.astimezone(timezone.utc):%Y%m%dT%H%M%S}Z" for bound in (self.start, self.end))
+
 
 DEFAULT_SELECTION = Selection()

@@ -53,14 +53,15 @@ def current_facilities(responses: DataFrame, selection: Selection = DEFAULT_SELE
 
 
 def metric_requests(facilities: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """One request per facility and metric. The service takes its period in local time, without offset."""
+    """One request per facility and metric."""
+    start, end = selection.local_bounds
     return facilities.select(
         "facility_code",
         F.explode(F.lit(list(METRICS))).alias("metric"),
         F.lit(selection.network_id).alias("network_id"),
         F.lit(selection.interval).alias("request_interval"),
-        F.lit(selection.start.replace(tzinfo=None).isoformat()).alias("date_start"),
-        F.lit(selection.end.replace(tzinfo=None).isoformat()).alias("date_end"),
+        F.lit(start).alias("date_start"),
+        F.lit(end).alias("date_end"),
     )
 
 

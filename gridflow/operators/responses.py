@@ -14,6 +14,16 @@ from gridflow.schemas import METRIC_BODY, METRIC_RESPONSE
 ERROR_STATUSES = (400, 401, 403, 404, 416, 422, 500)
 
 
+def for_period(responses: DataFrame, selection: Selection) -> DataFrame:
+    """The responses that were asked for exactly the selected period. Those landed without any period all count."""
+    if "period_start" in responses.columns:
+        return responses.where((F.col("period_start") == selection.start) & (F.col("period_end") == selection.end))
+    if "date_start" in responses.columns:
+        start, end = selection.local_bounds
+        return responses.where((F.col("date_start") == start) & (F.col("date_end") == end))
+    return responses
+
+
 def last_responses(responses: DataFrame) -> DataFrame:
     """The last response per facility and metric, usable or not.
 
@@ -43,7 +53,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.get(series, 0).isNull(), "no_series")
     )
     return with_parsed(responses, "document", document).select(
-        *METRIC_RESPONSE.names, series.alias("series"), reason.alias("reason")
+        *responses.columns, series.alias("series"), reason.alias("reason")
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gridflow.execution import cached, run_together
 from gridflow.market import DEFAULT_SELECTION, Selection
-from gridflow.operators import catalogue, pairing, responses
+from gridflow.operators import catalogue, pairing, refetches, responses
 from gridflow.sources import csv
+from gridflow.sources.scratch import scratch_tables
 from gridflow.sources.service import Transport, send_requests
 from gridflow.sources.tables import Table
 
@@ -63,7 +64,8 @@ def fetch_unanswered(
 ) -> None:
     """After a ``fetch``, ask once more for just the series whose last answer is missing or unusable."""
     requests = catalogue.metric_requests(catalogue.current_facilities(catalogues.read(), selection), selection)
-    land_answers(responses.unanswered(requests, metrics.read()).drop("reason"), transport, token, metrics, connections)
+    still_open = responses.unanswered(requests, responses.for_period(metrics.read(), selection))
+    land_answers(still_open.drop("reason"), transport, token, metrics, connections)
 
 
 def list_facilities(catalogues: DataFrame, quarantine: Table, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -81,7 +83,7 @@ def retrieve(
     selection: Selection = DEFAULT_SELECTION,
     by_time: bool = False,
 ) -> bool:
-    """Write the raw readings CSV from landed responses unless it exists, and tell whether it was written.
+    """Write the raw readings CSV of the selected period unless it exists, and tell whether it was written.
 
     Each facility's first series are paired by position, or with ``by_time`` all its units by time.
     Responses that cannot be used do not stop the job; they are kept under ``quarantine_dir`` with a reason.
@@ -92,9 +94,8 @@ def retrieve(
 
     def write(folder: str) -> None:
         facilities = list_facilities(catalogues, rejected_catalogues, selection)
-        last = responses.parse_responses(responses.last_responses(metrics))
-        # Only the quarantine needs bodies; the others would double the size of the cache.
-        with cached(last.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))) as parsed:
+        last = responses.parse_responses(responses.last_responses(responses.for_period(metrics, selection)))
+        with cached(_without_usable_bodies(last)) as parsed:
             pair = pairing.raw_by_time if by_time else pairing.pair_by_position
             run_together(
                 spark,
@@ -103,3 +104,23 @@ def retrieve(
             )
 
     return csv.cache_once(spark, raw_csv, write)
+
+
+def apply_refetches(originals: DataFrame, refetched: DataFrame, readings: Table, quarantine: Table) -> None:
+    """Store the readings that the last original responses and all answers for further periods give together.
+
+    Responses that cannot be used go to ``quarantine`` with a reason.
+    """
+    both = responses.last_responses(originals).unionByName(refetched, allowMissingColumns=True)
+    with scratch_tables(readings.spark, "refetches") as store:
+        parsed = store(_without_usable_bodies(responses.parse_responses(both)))
+        run_together(
+            readings.spark,
+            lambda: quarantine.replace(responses.rejected_responses(parsed)),
+            lambda: readings.replace(refetches.combined_readings(parsed)),
+        )
+
+
+def _without_usable_bodies(parsed: DataFrame) -> DataFrame:
+    """Only the quarantine needs bodies; the others would double the size of what is kept."""
+    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))

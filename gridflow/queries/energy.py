@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
-from gridflow.operators import energy, model, series
+from gridflow.operators import energy, model, refetches, series
 from gridflow.queries.model import measurements
 from gridflow.sources.datasets import load, load_stream
 from gridflow.streaming.followers import HourlyTotals
@@ -48,7 +48,7 @@ def power_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the requested week each unit's readings cover."""
-    return series.completeness(load(spark, data_dir, "raw_readings", spread=True))
+    return series.completeness(load(spark, data_dir, "raw_readings"))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,11 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gaps(model.usable(measurements(spark, data_dir)))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's gaps merged into few periods, to ask the service for both metrics again."""
+    return refetches.requests_for(reading_gaps(spark, data_dir))
+
+
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's series on the five-minute grid, interpolated across gaps of up to half an hour."""
     return series.on_grid(unit_readings(spark, data_dir))

@@ -86,6 +86,20 @@ READING_GAPS = f"""
     WHERE gap_start < gap_end
 """
 
+REFETCH_REQUESTS = f"""
+    WITH missed AS (
+        SELECT DISTINCT facility_code, unnest(range(gap_start, gap_end, INTERVAL 5 MINUTE)) AS slot
+        FROM ({READING_GAPS})
+    ), steps AS (
+        SELECT *, slot > lag(slot) OVER (PARTITION BY facility_code ORDER BY slot) + INTERVAL 65 MINUTE AS apart
+        FROM missed
+    )
+    SELECT facility_code, unnest(['power', 'emissions']) AS metric,
+        min(slot) AS period_start, max(slot) + INTERVAL 5 MINUTE AS period_end, count(*) AS missing_slots
+    FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY facility_code ORDER BY slot) AS period FROM steps)
+    GROUP BY facility_code, period
+"""
+
 FILL_SHORT_GAPS = f"""
     WITH steps AS (
         SELECT *, lead(event_time) OVER in_time AS next_time, lead(power_mw) OVER in_time AS next_power,

@@ -1,13 +1,22 @@
 """From the service's landed responses to readings."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridflow.execution import scratch_folder
+from gridflow.execution import run_together, scratch_folder
+from gridflow.market import DEFAULT_SELECTION, Selection
 from gridflow.operators import catalogue, cleaning, model, pairing, responses
 from gridflow.plans import retrieval
 from gridflow.sources import csv, service
 from gridflow.sources.datasets import load
-from gridflow.sources.tables import Table
+from gridflow.sources.model import BY_EVENT_DATE
+from gridflow.sources.tables import DailyTable, Table
+
+TWO_WEEKS = DEFAULT_SELECTION, Selection(start=DEFAULT_SELECTION.end, end=DEFAULT_SELECTION.end + timedelta(days=7))
 
 
 def listed_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def fetch_metric_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every metric response that cannot yield readings, and list them with their reasons."""
     quarantine = Table(spark, scratch_folder(spark, "rejected-responses"))
-    parsed = responses.parse_responses(load(spark, data_dir, "metric_responses", spread=True))
+    parsed = responses.parse_responses(load(spark, data_dir, "metric_responses"))
     quarantine.replace(responses.rejected_responses(parsed))
     return quarantine.read().select("response_id", "facility_code", "metric", "status_code", "reason")
 
@@ -78,6 +87,29 @@ def retrieve_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.well_formed(csv.read_cache(spark, f"{folder}/raw.csv"))
 
 
+def retrieve_period_readings(spark: SparkSession, data_dir: str, periods: Sequence[Selection] = TWO_WEEKS) -> DataFrame:
+    """Write one raw readings CSV for each period from the responses asked for just that, and return all their rows."""
+    root = scratch_folder(spark, "periods")
+    catalogues, answers = load(spark, data_dir, "catalogue_responses"), load(spark, data_dir, "period_responses")
+
+    def retrieved(period: Selection) -> DataFrame:
+        folder = f"{root}/{period.period_name}"
+        retrieval.retrieve(catalogues, answers, f"{folder}/raw.csv", folder, period)
+        raw = cleaning.well_formed(csv.read_cache(spark, f"{folder}/raw.csv"))
+        return raw.select(F.lit(period.start).alias("period_start"), "*")
+
+    return reduce(DataFrame.unionByName, run_together(spark, *(partial(retrieved, period) for period in periods)))
+
+
+def apply_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the week's readings, filled and corrected by the answers for further periods, and say what changed."""
+    folder = scratch_folder(spark, "refetched")
+    readings = DailyTable(spark, f"{folder}/readings", BY_EVENT_DATE)
+    originals, refetched = load(spark, data_dir, "metric_responses"), load(spark, data_dir, "period_responses")
+    retrieval.apply_refetches(originals, refetched, readings, Table(spark, f"{folder}/rejected_responses"))
+    return readings.read()
+
+
 def pair_all_units_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of all units, with power and emissions matched by time."""
     return pairing.pair_by_time(_current_series(spark, data_dir), listed_facilities(spark, data_dir))

@@ -1,11 +1,13 @@
 """DuckDB SQL for the results of ``gridflow.queries.retrieval``."""
 
-from gridflow.queries.shared_sql import CATALOGUE, IN_WEEK, facilities, instant, json_object, number
+from gridflow.queries.shared_sql import CATALOGUE, IN_WEEK, READING_COLUMNS, facilities, instant, json_object, number
 
-_LAST_RESPONSES = """(
-    SELECT * FROM metric_responses WHERE facility_code IS NOT NULL AND metric IN ('power', 'emissions')
-    QUALIFY row_number() OVER (PARTITION BY facility_code, metric ORDER BY fetched_at DESC, response_id DESC) = 1
-)"""
+
+def _last(responses: str) -> str:
+    return f"""(
+        SELECT * FROM {responses} WHERE facility_code IS NOT NULL AND metric IN ('power', 'emissions')
+        QUALIFY row_number() OVER (PARTITION BY facility_code, metric ORDER BY fetched_at DESC, response_id DESC) = 1
+    )"""
 
 
 def _parsed(responses: str) -> str:
@@ -19,33 +21,57 @@ def _parsed(responses: str) -> str:
     )"""
 
 
-_SERIES = f"""(
-    SELECT * EXCLUDE (unit), json_extract_string(unit, '$.columns.unit_code') AS unit_code,
-        json_extract(unit, '$.data[*]') AS points
-    FROM (
-        SELECT facility_code, metric, len(series) AS series_count,
-            CAST(generate_subscripts(series, 1) - 1 AS INTEGER) AS series_no, unnest(series) AS unit
-        FROM {_parsed(_LAST_RESPONSES)} WHERE reason IS NULL
-    )
-)"""
+def _series(responses: str) -> str:
+    return f"""(
+        SELECT * EXCLUDE (unit), json_extract_string(unit, '$.columns.unit_code') AS unit_code,
+            json_extract(unit, '$.data[*]') AS points
+        FROM (
+            SELECT response_id, facility_code, metric, len(series) AS series_count,
+                CAST(generate_subscripts(series, 1) - 1 AS INTEGER) AS series_no, unnest(series) AS unit
+            FROM {_parsed(responses)} WHERE reason IS NULL
+        )
+    )"""
 
-_POINTS = f"""(
-    SELECT * EXCLUDE (pair), pair[1] AS timestamp, {instant("pair[1]")} AS event_time,
-        {number("pair[2]")} AS metric_value
-    FROM (
-        SELECT facility_code, metric, series_no, CAST(generate_subscripts(points, 1) - 1 AS INTEGER) AS point_no,
-            unit_code, json_extract_string(unnest(points), ['$[0]', '$[1]']) AS pair
-        FROM {_SERIES}
-    )
-)"""
 
-_POSITIONAL_PAIRS = f"""(
-    WITH firsts AS (SELECT * FROM {_POINTS} WHERE series_no = 0)
-    SELECT facility_code, p.unit_code, p.metric_value AS power_mw, e.metric_value AS emissions_t, p.timestamp,
-        coalesce(p.event_time = e.event_time, false) AS aligned
-    FROM firsts p JOIN firsts e USING (facility_code, point_no)
-    WHERE p.metric = 'power' AND e.metric = 'emissions'
-)"""
+def _points(responses: str) -> str:
+    return f"""(
+        SELECT * EXCLUDE (pair), pair[1] AS timestamp, {instant("pair[1]")} AS event_time,
+            {number("pair[2]")} AS metric_value
+        FROM (
+            SELECT response_id, facility_code, metric, series_no,
+                CAST(generate_subscripts(points, 1) - 1 AS INTEGER) AS point_no,
+                unit_code, json_extract_string(unnest(points), ['$[0]', '$[1]']) AS pair
+            FROM {_series(responses)}
+        )
+    )"""
+
+
+def _positional_pairs(responses: str) -> str:
+    return f"""(
+        WITH firsts AS (SELECT * FROM {_points(responses)} WHERE series_no = 0)
+        SELECT facility_code, p.unit_code, p.metric_value AS power_mw, e.metric_value AS emissions_t, p.timestamp,
+            coalesce(p.event_time = e.event_time, false) AS aligned
+        FROM firsts p JOIN firsts e USING (facility_code, point_no)
+        WHERE p.metric = 'power' AND e.metric = 'emissions'
+    )"""
+
+
+def _raw_readings(responses: str) -> str:
+    return f"SELECT {READING_COLUMNS} FROM {_positional_pairs(responses)} JOIN {CATALOGUE} USING (facility_code)"
+
+
+def _raw_readings_of_week(start: str) -> str:
+    asked = f"""(
+        SELECT * FROM period_responses
+        WHERE period_start = TIMESTAMPTZ '{start}Z' AND period_end = period_start + INTERVAL 168 HOUR
+    )"""
+    return f"SELECT TIMESTAMP '{start}' AS period_start, * FROM ({_raw_readings(_last(asked))})"
+
+
+_LAST_RESPONSES = _last("metric_responses")
+_SERIES = _series(_LAST_RESPONSES)
+_POINTS = _points(_LAST_RESPONSES)
+_POSITIONAL_PAIRS = _positional_pairs(_LAST_RESPONSES)
 
 _REQUESTS = f"""(
     SELECT facility_code, unnest(['power', 'emissions']) AS metric, 'NEM' AS network_id, '5m' AS request_interval,
@@ -91,11 +117,36 @@ REJECTED_RESPONSES = f"""
     FROM {_parsed("metric_responses")} WHERE reason IS NOT NULL
 """
 
-SERIES_POINTS = f"SELECT * EXCLUDE (timestamp) FROM {_POINTS} WHERE {IN_WEEK}"
+SERIES_POINTS = f"SELECT * EXCLUDE (response_id, timestamp) FROM {_POINTS} WHERE {IN_WEEK}"
+
+RETRIEVE_RAW_READINGS = _raw_readings(_LAST_RESPONSES)
 
-RETRIEVE_RAW_READINGS = f"""
-    SELECT facility_name, facility_code, unit_code, power_mw, emissions_t, timestamp, lat, lon
-    FROM {_POSITIONAL_PAIRS} JOIN {CATALOGUE} USING (facility_code)
+RETRIEVE_PERIOD_READINGS = f"""
+    {_raw_readings_of_week("2026-05-08 14:00:00")} UNION ALL {_raw_readings_of_week("2026-05-15 14:00:00")}
+"""
+
+APPLY_REFETCHES = f"""
+    WITH points AS (
+        SELECT p.*, fetched_at, false AS refetched FROM {_POINTS} p JOIN metric_responses USING (response_id)
+        UNION ALL
+        SELECT p.*, fetched_at, true FROM {_points("period_responses")} p JOIN period_responses USING (response_id)
+        WHERE epoch_us(event_time) >= epoch_us(period_start) AND epoch_us(event_time) < epoch_us(period_end)
+    ), ranked AS (
+        SELECT *, row_number() OVER (ORDER BY fetched_at, refetched, response_id, series_no, point_no) AS place
+        FROM points
+        WHERE metric IN ('power', 'emissions') AND facility_code IS NOT NULL AND unit_code IS NOT NULL
+            AND event_time IS NOT NULL AND metric_value IS NOT NULL
+    )
+    SELECT facility_code, unit_code, event_time,
+        arg_max(metric_value, place) FILTER (metric = 'power') AS power_mw,
+        arg_max(metric_value, place) FILTER (metric = 'emissions') AS emissions_t,
+        CASE WHEN bool_and(refetched) THEN 'inserted'
+            WHEN [power_mw, emissions_t] IS NOT DISTINCT FROM [
+                arg_max(metric_value, place) FILTER (metric = 'power' AND NOT refetched),
+                arg_max(metric_value, place) FILTER (metric = 'emissions' AND NOT refetched)
+            ] THEN 'unchanged'
+            ELSE 'updated' END AS outcome
+    FROM ranked GROUP BY facility_code, unit_code, event_time
 """
 
 PAIR_ALL_UNITS_BY_TIME = f"""

@@ -9,6 +9,7 @@ from gridflow.market import Selection
 from gridflow.operators import catalogue, pairing, responses
 from gridflow.operators.cleaning import well_formed
 from gridflow.plans import retrieval
+from gridflow.queries.retrieval import TWO_WEEKS
 from gridflow.schemas import CATALOGUE_RESPONSE, METRIC_RESPONSE
 from gridflow.sources import csv, service
 from gridflow.sources.tables import Table
@@ -136,3 +137,19 @@ def test_a_selection_needs_a_proper_period():
         Selection(start=at(0).replace(tzinfo=None))
     with pytest.raises(ValueError):
         Selection(start=at(5), end=at(0))
+
+
+def test_each_of_two_landed_weeks_can_be_retrieved(spark, tmp_path):
+    listing = json.dumps({"data": [entry("A")]})
+    bodies = {week.local_bounds[0]: metric_body(series("A1", (0, number))) for number, week in enumerate(TWO_WEEKS)}
+
+    def transport(request, _token):
+        return 200, bodies[request["date_start"]] if "metric" in request else listing
+
+    catalogues, metrics = Table(spark, tmp_path / "catalogues"), Table(spark, tmp_path / "metrics")
+    for week in TWO_WEEKS:
+        retrieval.fetch(transport, TOKEN, catalogues, metrics, week, connections=1)
+    for number, week in enumerate(TWO_WEEKS):
+        folder = tmp_path / week.period_name
+        retrieval.retrieve(catalogues.read(), metrics.read(), f"{folder}/raw.csv", str(folder), week)
+        assert tuples(csv.read_cache(spark, f"{folder}/raw.csv"), "power_mw") == [(number,)]
