@@ -6,14 +6,13 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.market import DEFAULT_SELECTION, Selection
-from gridflow.operators.cleaning import well_formed
 from gridflow.operators.dashboard import DISPLAY_METRICS
 from gridflow.plans import cleaning, model, publishing, retrieval
 from gridflow.plans.dashboard import Dashboard
@@ -25,7 +24,7 @@ from gridflow.sources.tables import Table
 from gridflow.streaming import followers
 from gridflow.streaming.model import start_model_updates
 from gridflow.streaming.monitors import start_tap
-from gridflow.streaming.publisher import CYCLE, start_publisher
+from gridflow.streaming.publisher import CYCLE, start_publisher, start_sender
 from gridflow.streaming.runner import stop_cleanly
 from gridflow.streaming.subscriber import REFRESH, start_serving, start_subscriber
 
@@ -35,7 +34,7 @@ _ARGUMENTS = {
     "base_url": {"help": "address of the metrics service"},
     "token_file": {"type": Path, "help": "local file that holds the bearer token"},
     "responses": {"help": "folder of landed responses"},
-    "caches": {"help": "folder for the raw and the integrated CSV"},
+    "caches": {"help": "folder for each period's raw and integrated CSV"},
     "csv": {"help": "readings CSV, a file or a folder"},
     "integrated_csv": {"help": "CSV folder to write; an existing one is left alone"},
     "landing": {"help": "folder in which readings CSV files arrive"},
@@ -44,7 +43,7 @@ _ARGUMENTS = {
     "feed": {"help": "folder of the message feed"},
     "dashboard": {"help": "folder of the dashboard's snapshots"},
     "table": {"choices": ["status", "first-deliveries", "hourly-totals", "sessions"]},
-    "target": {"help": "folder of that table"},
+    "target": {"help": "folder of the result"},
     "host": {"help": "MQTT broker"},
     "topic": {"help": "MQTT topic"},
     "work_dir": {"help": "shared folder for outbox, ledger and receipts"},
@@ -58,6 +57,13 @@ _ARGUMENTS = {
     "--connections": {"type": int, "default": retrieval.CONNECTIONS, "help": "requests under way at once"},
     "--by-time": {"action": "store_true", "help": "keep all units, and pair power with emissions by time"},
     "--keep-log": {"action": "store_true", "help": "do not empty an existing log"},
+    "--dialect": {"choices": [csv.LANDED, csv.CACHE], "default": csv.LANDED, "help": "cache: written by these jobs"},
+    "--keep-compacted": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "metavar": "HOURS",
+        "help": "remove this run's appends so long after they were compacted",
+    },
+    "--missing-from": {"metavar": "MODEL", "help": "publish only the readings that this model's log lacks"},
     "--cap": {"type": int, "help": "publish only the first messages"},
     "--port": {"type": int, "default": broker.MQTT_PORT},
     "--metric": {"choices": sorted(DISPLAY_METRICS), "default": "power"},
@@ -75,6 +81,10 @@ def _landed_responses(spark: SparkSession, args: Arguments) -> tuple[Table, Tabl
     return Table(spark, f"{args.responses}/catalogues"), Table(spark, f"{args.responses}/metrics")
 
 
+def _records(spark: SparkSession, args: Arguments) -> DataFrame:
+    return csv.read_readings(spark, args.csv, args.dialect)
+
+
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -110,18 +120,24 @@ def retry(spark: SparkSession, args: Arguments) -> None:
 def batch(spark: SparkSession, args: Arguments) -> None:
     """Turn landed responses into the raw CSV, the integrated CSV and the model."""
     catalogues, metrics = (table.read() for table in _landed_responses(spark, args))
-    stored = Model(spark, args.model)
-    model.build_from_responses(catalogues, metrics, args.caches, stored, _selection(args), args.by_time)
+    stored, caches = Model(spark, args.model), f"{args.caches}/{_selection(args).period_name}"
+    model.build_from_responses(catalogues, metrics, caches, stored, _selection(args), args.by_time)
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of readings files, each by its own header, and set aside refused files and malformed lines."""
+    tables = (Table(spark, f"{args.target}/{name}") for name in ("readings", "malformed_lines", "refused_files"))
+    cleaning.load_by_header(csv.landed_files(spark, args.landing), *tables)
 
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw readings CSV into the integrated CSV."""
-    cleaning.integrate(csv.read_readings(spark, args.csv), args.integrated_csv, Table(spark, args.quarantine))
+    cleaning.integrate(_records(spark, args), args.integrated_csv, Table(spark, args.quarantine))
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build the model from a readings CSV."""
-    model.build(args.csv, Model(spark, args.model), args.keep_log)
+    model.build(args.csv, Model(spark, args.model), args.keep_log, args.dialect)
 
 
 def update_model(spark: SparkSession, args: Arguments) -> None:
@@ -132,8 +148,9 @@ def update_model(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Append a readings CSV to the feed, in event order."""
-    records = csv.read_readings(spark, args.csv)
-    publishing.publish_cycle(records, Feed(spark, args.feed), Table(spark, args.quarantine), args.cap)
+    log = Model(spark, args.missing_from).log.read() if args.missing_from else None
+    feed, quarantine = Feed(spark, args.feed), Table(spark, args.quarantine)
+    publishing.publish_cycle(_records(spark, args), feed, quarantine, args.cap, log)
 
 
 def publish_files(spark: SparkSession, args: Arguments) -> None:
@@ -145,7 +162,14 @@ def publish_files(spark: SparkSession, args: Arguments) -> None:
 def send(spark: SparkSession, args: Arguments) -> None:
     """Send a readings CSV to an MQTT topic, each message at most once."""
     topic = broker.mqtt_topic(args.host, args.topic, args.port)
-    publishing.send_to_broker(well_formed(csv.read_readings(spark, args.csv)), topic, args.work_dir)
+    publishing.send_to_broker(_records(spark, args), topic, args.work_dir, args.cap)
+
+
+def send_files(spark: SparkSession, args: Arguments) -> None:
+    """Send readings files to an MQTT topic as they arrive, in cycles of a minute."""
+    records, topic = csv.stream_landed(spark, args.landing), broker.mqtt_topic(args.host, args.topic, args.port)
+    receipts, quarantine = (Table(spark, f"{args.work_dir}/{name}") for name in ("receipts", "rejected_readings"))
+    _wait(start_sender(records, topic, receipts, quarantine, None if args.once else CYCLE))
 
 
 def tap(spark: SparkSession, args: Arguments) -> None:
@@ -156,22 +180,28 @@ def tap(spark: SparkSession, args: Arguments) -> None:
 def subscribe(spark: SparkSession, args: Arguments) -> None:
     """Validate the feed's messages and append them to the model's log."""
     stored, deliveries = Model(spark, args.model), Feed(spark, args.feed).read_stream()
-    _wait(start_subscriber(deliveries, stored.log, stored.rejected_messages, None if args.once else REFRESH))
+    every = None if args.once else REFRESH
+    _wait(start_subscriber(deliveries, stored.log, stored.rejected_messages, every, args.keep_compacted))
 
 
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Subscribe, and keep the dashboard's tables current."""
     stored, deliveries = Model(spark, args.model), Feed(spark, args.feed).read_stream()
-    dashboard, every = Dashboard(spark, args.dashboard, args.metric), None if args.once else REFRESH
-    _wait(start_serving(deliveries, stored.log, stored.rejected_messages, stored.facilities.read(), dashboard, every))
+    served = stored.log, stored.rejected_messages, stored.facilities.read(), Dashboard(spark, args.dashboard)
+    _wait(start_serving(deliveries, *served, None if args.once else REFRESH, args.keep_compacted))
+
+
+def markers(spark: SparkSession, args: Arguments) -> None:
+    """Read the dashboard's current markers for one metric."""
+    _deliver(Dashboard(spark, args.dashboard).current().markers(args.metric), args)
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as the model's log grows."""
-    log, every = Model(spark, args.model).log.read_stream(), None if args.once else CYCLE
+    log, every = Model(spark, args.model).log.read_stream(follower=args.target), None if args.once else CYCLE
     match args.table:
         case "status":
-            _wait(followers.start_latest_status(log, Table(spark, args.target), every))
+            _wait(followers.LatestStatus(spark, args.target).start(log, every))
         case "first-deliveries":
             _wait(followers.start_replay_filter(log, Table(spark, args.target), every))
         case "hourly-totals":
@@ -206,15 +236,18 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     fetch: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
     retry: ("base_url", "token_file", "responses", "--connections", *_SELECTION),
     batch: ("responses", "caches", "model", "--by-time", *_SELECTION),
-    clean: ("csv", "integrated_csv", "quarantine"),
-    build: ("csv", "model", "--keep-log"),
+    load: ("landing", "target"),
+    clean: ("csv", "integrated_csv", "quarantine", "--dialect"),
+    build: ("csv", "model", "--keep-log", "--dialect"),
     update_model: ("landing", "model", "--once"),
-    publish: ("csv", "feed", "quarantine", "--cap"),
+    publish: ("csv", "feed", "quarantine", "--cap", "--missing-from", "--dialect"),
     publish_files: ("landing", "feed", "quarantine", "--once"),
-    send: ("csv", "host", "topic", "work_dir", "--port"),
+    send: ("csv", "host", "topic", "work_dir", "--port", "--cap", "--dialect"),
+    send_files: ("landing", "host", "topic", "work_dir", "--port", "--once"),
     tap: ("feed", "--once"),
-    subscribe: ("feed", "model", "--once"),
-    serve: ("feed", "model", "dashboard", "--metric", "--once"),
+    subscribe: ("feed", "model", "--keep-compacted", "--once"),
+    serve: ("feed", "model", "dashboard", "--keep-compacted", "--once"),
+    markers: ("dashboard", "--metric", "--output"),
     follow: ("model", "table", "target", "--once"),
     compact: ("model",),
     reset_log: ("model",),

@@ -2,11 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from gridflow.execution import cached, checkpointed, run_together
-from gridflow.operators import cleaning, messages
+from gridflow.execution import checkpointed, run_together
+from gridflow.operators import cleaning, deliveries, messages
+from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY
 from gridflow.sources import broker
 from gridflow.sources.feed import Feed
 from gridflow.sources.locations import Location
@@ -24,35 +27,78 @@ class Cycle:
     published: int
 
 
-def publish_cycle(records: DataFrame, feed: Feed, quarantine: Table, cap: int | None = None) -> Cycle:
-    """Append the readings among CSV records to the feed in event order: the first ``cap``, or all."""
-    with cached(cleaning.parse_times(records)) as parsed:
-        readings = messages.publishable(cleaning.well_formed(parsed))
-        numbered, prepared, _ = run_together(
-            records.sparkSession,
-            lambda: messages.numbered_messages(readings, cap),
-            readings.count,
-            lambda: quarantine.replace(cleaning.rejected_records(parsed)),
-        )
-        if cap is not None:
-            numbered = checkpointed(numbered)
+class SendCounts(NamedTuple):
+    attempted: int
+    failed: int
+    unconfirmed: int
+
+
+def log_sends(counts: SendCounts) -> None:
+    level = logging.WARNING if counts.failed or counts.unconfirmed else logging.INFO
+    logger.log(level, "Attempted %d messages: %d failed and %d are unconfirmed.", *counts)
+
+
+def publish_cycle(
+    records: DataFrame, feed: Feed, quarantine: Table, cap: int | None = None, missing_from: DataFrame | None = None
+) -> Cycle:
+    """Append the readings among CSV records to the feed in event order: the first ``cap``, or all.
+
+    To catch a subscriber up, pass its log as ``missing_from``. Each reading that it lacks is then published once.
+    """
+    numbered, prepared = _prepare(records, quarantine, cap, missing_from)
     published = feed.append(numbered)
     logger.info("Prepared %d readings and published %d.", prepared, published)
     return Cycle(numbered, prepared, published)
 
 
-def send_to_broker(raw: DataFrame, topic: broker.Topic, work_dir: str) -> DataFrame:
-    """Send every publishable reading to a topic at most once, and return a receipt for each.
+def send_to_broker(records: DataFrame, topic: broker.Topic, work_dir: str, cap: int | None = None) -> DataFrame:
+    """Send the readings among CSV records, the first ``cap`` or all, to a topic, and return a receipt for each.
 
-    Failed sends are reported and not retried. The messages are fixed in an outbox in ``work_dir``
-    first, so a rerun with the same folder sends only what no earlier run has tried.
+    Failed sends are reported and not retried. The messages are fixed in an outbox in ``work_dir`` first, so a rerun
+    with the same folder sends only what no earlier run has tried. The quarantine lies there too.
     """
-    spark = raw.sparkSession
-    outbox, receipts = Table(spark, f"{work_dir}/outbox"), Table(spark, f"{work_dir}/receipts")
+    folder = Location(records.sparkSession, work_dir)
+    outbox, receipts, quarantine = (
+        Table(folder.spark, (folder / name).path) for name in ("outbox", "receipts", "rejected_readings")
+    )
     if not outbox.exists():
-        outbox.replace(messages.numbered_messages(messages.publishable(raw)).select("seq", "payload"))
-    receipts.replace(broker.send_at_most_once(outbox.read(), topic, Location(spark, f"{work_dir}/ledger")))
-    outcomes = dict(receipts.read().groupBy("outcome").count().collect())
-    level = logging.INFO if set(outcomes) <= {broker.SENT} else logging.WARNING
-    logger.log(level, "Outcomes of sending: %s. The receipts are in %s.", outcomes, receipts.location.path)
+        outbox.replace(_prepare(records, quarantine, cap)[0].select("seq", *UNIT_KEY, "payload"))
+    sent = broker.send_at_most_once(outbox.read(), ["seq"], topic, folder / "ledger")
+    counts = Observation()
+    receipts.replace(_counted(sent.drop(*UNIT_KEY), counts))
+    log_sends(SendCounts(**counts.get))
     return receipts.read()
+
+
+def send_cycle(readings: DataFrame, topic: broker.Topic, receipts: Table, label: str) -> SendCounts | None:
+    """Send one labelled cycle of readings, and append their receipts. Return None if that has been done before."""
+    ledger = receipts.location / "_ledger" / label
+    sent = broker.send_at_most_once(readings.select("*", messages.payload()), messages.EVENT_ORDER, topic, ledger)
+    counts = Observation()
+    stored = receipts.append(_counted(sent.select(*READING_KEY, *MEASURES, "outcome", "error"), counts), label)
+    return SendCounts(**counts.get) if stored else None
+
+
+def _prepare(
+    records: DataFrame, quarantine: Table, cap: int | None, missing_from: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """The numbered messages, and how many readings were fit to send. The pass that fills the quarantine counts them."""
+    parsed = cleaning.parse_times(records)
+    readings = messages.publishable(cleaning.well_formed(parsed))
+    if missing_from is not None:
+        readings = deliveries.undelivered(readings, missing_from)
+
+    def number() -> DataFrame:
+        numbered = messages.numbered_messages(readings, cap)
+        return numbered if cap is None else checkpointed(numbered)
+
+    fit = F.isnull("malformed_line") & F.isnotnull("event_time") & messages.has_sendable_fields()
+    counts = Observation()
+    rejected = cleaning.rejected_records(parsed.observe(counts, F.count_if(fit).alias("prepared")))
+    numbered, _ = run_together(records.sparkSession, number, lambda: quarantine.replace(rejected))
+    return numbered, counts.get["prepared"]
+
+
+def _counted(receipts: DataFrame, counts: Observation) -> DataFrame:
+    bad = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (broker.FAILED, broker.UNCONFIRMED))
+    return receipts.observe(counts, F.count("*").alias("attempted"), *bad)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.execution import scratch_folder
-from gridflow.operators.cleaning import as_records
+from gridflow.operators.cleaning import as_records, with_event_time
 from gridflow.operators.messages import with_fields
 from gridflow.operators.status import latest_status
 from gridflow.plans.publishing import publish_cycle, send_to_broker
@@ -12,9 +12,8 @@ from gridflow.queries.model import new_model
 from gridflow.sources import broker, csv
 from gridflow.sources.datasets import load
 from gridflow.sources.feed import Feed
-from gridflow.sources.locations import Location
 from gridflow.sources.tables import Table
-from gridflow.streaming.publisher import start_publisher
+from gridflow.streaming.publisher import start_publisher, start_sender
 from gridflow.streaming.subscriber import publish_and_ingest
 
 MESSAGES_PER_CYCLE = 300
@@ -36,18 +35,31 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_first_messages(spark: SparkSession, data_dir: str, cap: int | None = MESSAGES_PER_CYCLE) -> DataFrame:
     """Publish the first ``cap`` readings in event order and stop. None sends all, and 0 sends nothing."""
-    records = as_records(load(spark, data_dir, "raw_readings", spread=True))
+    records = as_records(load(spark, data_dir, "raw_readings"))
     return publish_cycle(records, _new_feed(spark), _new_quarantine(spark), cap).messages
 
 
-def broker_publish(spark: SparkSession, data_dir: str, topic: broker.Topic | None = None) -> DataFrame:
+def publish_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch the subscriber up: publish, once each, the stored readings that its log lacks, and return them."""
+    records, log = as_records(load(spark, data_dir, "raw_readings")), load(spark, data_dir, "received_log")
+    sent = publish_cycle(records, _new_feed(spark), _new_quarantine(spark), missing_from=log).messages
+    return with_event_time(sent.drop("payload"))
+
+
+def broker_publish(spark: SparkSession, data_dir: str, topic: broker.Topic = broker.dry_run()) -> DataFrame:
     """Send every message at most once, and return a receipt for each.
 
-    Pass ``broker.mqtt_topic(...)`` for a live broker. By default the topic is a shared folder.
+    Pass ``broker.mqtt_topic(...)`` for a live broker. By default this is a dry run.
     """
-    folder = scratch_folder(spark, "broker")
-    topic = topic or broker.folder_topic(Location(spark, f"{folder}/topic"))
-    return send_to_broker(load(spark, data_dir, "raw_readings", spread=True), topic, folder)
+    return send_to_broker(as_records(load(spark, data_dir, "raw_readings")), topic, scratch_folder(spark, "broker"))
+
+
+def stream_broker_publish(spark: SparkSession, data_dir: str, topic: broker.Topic = broker.dry_run()) -> DataFrame:
+    """Stream the landed files to a topic, by default as a dry run, and return the receipt of every message."""
+    receipts = Table(spark, scratch_folder(spark, "receipts"))
+    records = landing_records(spark, data_dir)
+    start_sender(records, topic, receipts, _new_quarantine(spark), every=None).awaitTermination()
+    return receipts.read()
 
 
 def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +72,6 @@ def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean readings, stream that feed into an empty log, and return its latest status."""
     model = new_model(spark)
-    raw = load(spark, data_dir, "raw_readings", spread=True)
+    raw = load(spark, data_dir, "raw_readings")
     publish_and_ingest(raw, _new_feed(spark), model.log, model.rejected_messages)
     return latest_status(model.log.read())

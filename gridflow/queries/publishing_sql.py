@@ -1,11 +1,12 @@
 """DuckDB SQL for the results of ``gridflow.queries.publishing``."""
 
-from gridflow.queries.shared_sql import EVENT_ORDER, IS_COMPLETE, LANDED_READINGS, clean, latest, timed
+from gridflow.queries.shared_sql import EVENT_ORDER, IS_COMPLETE, LANDED_READINGS, LOG, clean, latest, timed
 
 
 def _json_number(value: str) -> str:
     """A number as Spark spells it: very small and very large ones have an exponent."""
-    return rf"""CASE WHEN {value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7) THEN CAST({value} AS VARCHAR)
+    return rf"""CASE WHEN isinf({value}) THEN replace(CAST({value} AS VARCHAR), 'inf', '1e999')
+        WHEN {value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7) THEN CAST({value} AS VARCHAR)
         ELSE regexp_replace(printf('%.14E', {value}), '(\.\d+?)0*E\+?(-?)0*', '\1E\2') END"""
 
 
@@ -20,10 +21,26 @@ _MESSAGE = f"""
         ',"lat":', {_json_number("lat")}, ',"lon":', {_json_number("lon")}, '}}') AS payload
 """
 
-PUBLISH_FEED = f"""
-    SELECT row_number() OVER (ORDER BY {EVENT_ORDER}) - 1 AS seq, {_MESSAGE}
-    FROM {timed("raw_readings")}
+_PUBLISHABLE = f"""(
+    SELECT * FROM {timed("raw_readings")}
     WHERE {IS_COMPLETE} AND isfinite(power_mw) AND isfinite(emissions_t) AND isfinite(lat) AND isfinite(lon)
+)"""
+
+PUBLISH_FEED = f"SELECT row_number() OVER (ORDER BY {EVENT_ORDER}) - 1 AS seq, {_MESSAGE} FROM {_PUBLISHABLE}"
+
+PUBLISH_UNDELIVERED = f"""
+    SELECT row_number() OVER (ORDER BY {EVENT_ORDER}) - 1 AS seq, *
+    FROM (
+        SELECT DISTINCT facility_name, facility_code, unit_code, event_time, power_mw, emissions_t, lat, lon
+        FROM {_PUBLISHABLE} ANTI JOIN {LOG} USING (facility_code, unit_code, event_time, power_mw, emissions_t)
+    )
+"""
+
+STREAM_BROKER_PUBLISH = f"""
+    SELECT facility_code, unit_code, event_time, power_mw, emissions_t,
+        CASE WHEN strlen(facility_name) > 255 THEN 'failed' ELSE 'sent' END AS outcome,
+        CASE WHEN outcome = 'failed' THEN 'too_large' END AS error
+    FROM {timed(LANDED_READINGS)} WHERE {IS_COMPLETE}
 """
 
 PUBLISH_FIRST_MESSAGES = f"SELECT * FROM ({PUBLISH_FEED}) ORDER BY seq LIMIT 300"

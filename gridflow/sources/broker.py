@@ -1,27 +1,30 @@
-"""Sending messages to a topic from the executors, each at most once.
+"""Sending messages to a topic from the executors, each at most once and each unit's in event order.
 
-Spark repeats a task whose executor is lost, and a broker cannot take a message back. So a task
-claims each block of messages in a shared ledger before it sends them, and no one sends a claimed
-block again. If its sender died, the block is reported as unconfirmed.
+Messages are dealt by unit into *lanes*, and one task sends a lane, block after block. Spark repeats a task whose
+executor is lost, and a broker cannot take a message back. So a task claims each block in a shared ledger before it
+sends it, and no one sends a claimed block again. If its sender died, the block is reported as unconfirmed.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridflow.execution import send_with_tasks
+from gridflow.schemas import UNIT_KEY
 from gridflow.sources.locations import Location
 
 send_with_tasks(__name__)
 
-# Sends one payload, and raises if it cannot.
-Send = Callable[[bytes], None]
+# Hands one payload over, and raises if it cannot. It may return a function that waits for the outcome, and raises.
+Send = Callable[[bytes], Callable[[], object] | None]
 # Opens a connection to one topic. It is called on the executors, once per block.
 Topic = Callable[[], AbstractContextManager[Send]]
 
@@ -29,10 +32,17 @@ SENT = "sent"
 FAILED = "failed"
 UNCONFIRMED = "unconfirmed"
 
+# A ledger holds only for the number of lanes and the block size that it was begun with.
+LANES = 32
 MESSAGES_PER_BLOCK = 20_000
+MESSAGES_IN_FLIGHT = 256
 MQTT_PORT = 1883
 
 
+class Refused(Exception):
+    """Raised by a sender with the broker's answer, which becomes the receipt's ``error`` as it is."""
+
+
 def mqtt_topic(host: str, name: str, port: int = MQTT_PORT, timeout_seconds: float = 10) -> Topic:
     """A topic of an MQTT broker, published to at quality of service 0. Executors need ``paho-mqtt``."""
 
@@ -45,11 +55,15 @@ def mqtt_topic(host: str, name: str, port: int = MQTT_PORT, timeout_seconds: flo
 
         client = mqtt.Client(mqtt.CallbackAPIVersion.VERSION2)
 
-        def send(payload: bytes) -> None:
+        def send(payload: bytes) -> Callable[[], None]:
             progress = client.publish(name, payload, qos=0)
-            progress.wait_for_publish(timeout_seconds)
-            if not progress.is_published():
-                raise TimeoutError("The message did not leave the client.")
+
+            def wait() -> None:
+                progress.wait_for_publish(timeout_seconds)
+                if not progress.is_published():
+                    raise TimeoutError("The message did not leave the client.")
+
+            return wait
 
         with ExitStack() as closing:
             client.connect(host, port)
@@ -61,61 +75,74 @@ def mqtt_topic(host: str, name: str, port: int = MQTT_PORT, timeout_seconds: flo
     return connect
 
 
-def folder_topic(folder: Location) -> Topic:
-    """A topic kept in a shared folder, one file per connection. ``Feed.read_stream`` subscribes to it."""
-    uri = folder.uri()
+def dry_run(max_name_bytes: int = 255) -> Topic:
+    """A topic that needs no network and passes nothing on. Its receipts show which names a limit would refuse."""
 
-    @contextmanager
-    def connect() -> Iterator[Send]:
-        files, path = _open_folder(uri)
-        with _publishing(files, path, f"{uuid.uuid4().hex}.txt") as stream:
-            yield lambda payload: stream.write(payload + b"\n")
+    def send(payload: bytes) -> None:
+        if len(payload) > max_name_bytes and len(json.loads(payload)["facility_name"].encode()) > max_name_bytes:
+            raise Refused("too_large")
 
-    return connect
+    return lambda: nullcontext(send)
 
 
 def send_at_most_once(
-    messages: DataFrame, topic: Topic, ledger: Location, block_size: int = MESSAGES_PER_BLOCK
+    messages: DataFrame,
+    order: Sequence[str],
+    topic: Topic,
+    ledger: Location,
+    lanes: int = LANES,
+    block_size: int = MESSAGES_PER_BLOCK,
 ) -> DataFrame:
-    """Send numbered messages and return ``seq``, ``outcome`` and ``error`` for each.
+    """Send each ``payload``, and return its row with ``outcome`` and ``error`` in its place.
 
-    Blocks go out in parallel, each in ``seq`` order. A ledger belongs to one numbering of one feed.
+    ``order`` must tell apart any messages that differ. A ledger belongs to one set of messages.
     """
-    ledger_uri = ledger.uri()
+    ledger_uri, receipt = ledger.uri(), messages.drop("payload").schema
+    kept = to_arrow_schema(receipt)
 
     def send_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("seq")
-        numbers = block["seq"].to_pylist()
-        errors = _send_if_unclaimed(f"{ledger_uri}/{numbers[0]}", topic, block["payload"].to_pylist())
+        block = block.sort_by("place")
+        entry = f"{ledger_uri}/{block['lane'][0]}-{block['block'][0]}"
+        errors = _send_if_unclaimed(entry, topic, block["payload"].to_pylist())
         if errors is None:
-            outcomes, errors = [UNCONFIRMED] * len(numbers), [None] * len(numbers)
+            outcomes, errors = [UNCONFIRMED] * len(block), [None] * len(block)
         else:
             outcomes = [SENT if error is None else FAILED for error in errors]
-        return pa.table({"seq": block["seq"], "outcome": outcomes, "error": pa.array(errors, pa.string())})
+        receipts = block.select(kept.names).cast(kept).append_column("outcome", pa.array(outcomes))
+        return receipts.append_column("error", pa.array(errors, pa.string()))
 
-    blocks = messages.select(
-        F.floor(F.col("seq") / block_size).alias("block"), "seq", F.col("payload").cast("binary").alias("payload")
+    blocks = (
+        messages.withColumns({"lane": F.pmod(F.hash(*UNIT_KEY), lanes), "payload": F.col("payload").cast("binary")})
+        .withColumn("place", F.row_number().over(Window.partitionBy("lane").orderBy(*order)) - 1)
+        .withColumn("block", F.floor(F.col("place") / block_size))
     )
-    return blocks.groupBy("block").applyInArrow(send_block, "seq long, outcome string, error string")
+    # The window has left each lane in one partition, whose blocks are then taken in order.
+    return blocks.groupBy("lane", "block").applyInArrow(send_block, f"{receipt.toDDL()}, outcome string, error string")
 
 
 def _send_if_unclaimed(block_uri: str, topic: Topic, payloads: list[bytes]) -> list[str | None] | None:
     """The error of each send, from this attempt or an earlier one; None if the block's fate is unknown."""
-    files, path = _open_folder(block_uri)
+    # Hadoop and Arrow know S3 under different schemes.
+    files, path = fs.FileSystem.from_uri(block_uri.replace("s3a://", "s3://", 1))
     if files.get_file_info(f"{path}/errors.json").is_file:
         with files.open_input_stream(f"{path}/errors.json") as stream:
             return json.loads(stream.read())
     errors = _claim_and_send(lambda: _claim(files, path), topic, payloads)
     if errors is not None:
-        with _publishing(files, path, "errors.json") as stream:
+        with files.open_output_stream(f"{path}/_errors.json") as stream:
             stream.write(json.dumps(errors).encode())
+        files.move(f"{path}/_errors.json", f"{path}/errors.json")
     return errors
 
 
 def _claim(files: fs.FileSystem, path: str) -> bool:
-    # Of two attempts that claim at the same moment, at least one sees the other's claim.
-    files.open_output_stream(f"{path}/claim-{uuid.uuid4().hex}").close()
-    return len(files.get_file_info(fs.FileSelector(path))) == 1
+    """Give a folder with this attempt's mark the name of the claim. Only one folder can get that name."""
+    mark = uuid.uuid4().hex
+    files.create_dir(f"{path}/{mark}")
+    files.open_output_stream(f"{path}/{mark}/{mark}").close()
+    with suppress(OSError):
+        files.move(f"{path}/{mark}", f"{path}/claim")
+    return files.get_file_info(f"{path}/claim/{mark}").is_file
 
 
 def _claim_and_send(claim: Callable[[], bool], topic: Topic, payloads: list[bytes]) -> list[str | None] | None:
@@ -125,27 +152,26 @@ def _claim_and_send(claim: Callable[[], bool], topic: Topic, payloads: list[byte
             send = connection.enter_context(topic())
         except OSError as unreachable:
             return [repr(unreachable)] * len(payloads) if claim() else None
-        return [_error_of(send, payload) for payload in payloads] if claim() else None
-
+        return _send_all(send, payloads) if claim() else None
 
-def _error_of(send: Send, payload: bytes) -> str | None:
-    try:
-        send(payload)
-    except Exception as error:
-        return repr(error)
-    return None
 
+def _send_all(send: Send, payloads: list[bytes]) -> list[str | None]:
+    """Send in order, and wait for an outcome only once ``MESSAGES_IN_FLIGHT`` later ones are under way."""
+    errors: list[str | None] = [None] * len(payloads)
+    in_flight = deque()
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop and Arrow know S3 under different schemes.
-    files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    files.create_dir(path)
-    return files, path
-
-
-@contextmanager
-def _publishing(files: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when it is complete."""
-    with files.open_output_stream(f"{folder}/_{name}", buffer_size=1 << 20) as stream:
-        yield stream
-    files.move(f"{folder}/_{name}", f"{folder}/{name}")
+    def attempt(number: int, action: Callable, *arguments):
+        try:
+            return action(*arguments)
+        except Exception as error:
+            errors[number] = str(error) if isinstance(error, Refused) else repr(error)
+            return None
+
+    for number, payload in enumerate(payloads):
+        if callable(wait := attempt(number, send, payload)):
+            in_flight.append((number, wait))
+        if len(in_flight) > MESSAGES_IN_FLIGHT:
+            attempt(*in_flight.popleft())
+    for waiting in in_flight:
+        attempt(*waiting)
+    return errors

@@ -1,6 +1,7 @@
 """The continuous publisher: newly landed readings files become messages."""
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.execution import cached, run_together
 from gridflow.operators import cleaning, messages
+from gridflow.plans.publishing import SendCounts, log_sends, send_cycle
+from gridflow.sources.broker import Topic
 from gridflow.sources.feed import Feed
 from gridflow.sources.tables import Table
 from gridflow.streaming.runner import start_batches
@@ -22,14 +25,47 @@ def start_publisher(
 ) -> StreamingQuery:
     """Append each cycle's complete CSV records to the feed in event order. No file is skipped or sent twice."""
 
-    def publish(batch: DataFrame, label: str) -> None:
+    def publish(readings: DataFrame, label: str) -> None:
+        logger.info("Cycle %s published %d messages.", label, feed.append(messages.ordered_messages(readings), label))
+
+    return _start_cycles(records, publish, quarantine, f"{feed.location.path}/_progress", every)
+
+
+def start_sender(
+    records: DataFrame,
+    topic: Topic,
+    receipts: Table,
+    quarantine: Table,
+    every: timedelta | None = CYCLE,
+    report: Callable[[SendCounts], object] = log_sends,
+) -> StreamingQuery:
+    """Send each cycle's complete CSV records to a topic, each unit's in event order, and keep a receipt for each.
+
+    No message is attempted twice, even after a crash, and none is skipped after a clean stop. A failed send is not
+    retried and affects no other.
+    """
+
+    def send(readings: DataFrame, label: str) -> None:
+        if counts := send_cycle(readings, topic, receipts, label):
+            report(counts)
+
+    return _start_cycles(records, send, quarantine, receipts.progress_path(), every)
+
+
+def _start_cycles(
+    records: DataFrame,
+    publish: Callable[[DataFrame, str], None],
+    quarantine: Table,
+    progress_path: str,
+    every: timedelta | None,
+) -> StreamingQuery:
+    def run_cycle(batch: DataFrame, label: str) -> None:
         with cached(batch):
             readings = cleaning.with_event_time(cleaning.well_formed(batch).where(cleaning.is_complete()))
-            published, _ = run_together(
+            run_together(
                 batch.sparkSession,
-                lambda: feed.append(messages.ordered_messages(readings), label),
-                lambda: quarantine.append(cleaning.rejected_records(batch), label),
+                lambda: publish(readings, label),
+                lambda: quarantine.append_any(cleaning.rejected_records(batch), label),
             )
-        logger.info("Cycle %s published %d messages.", label, published)
 
-    return start_batches(cleaning.parse_times(records), publish, f"{feed.location.path}/_progress", every)
+    return start_batches(cleaning.parse_times(records), run_cycle, progress_path, every)

@@ -6,10 +6,10 @@ import pytest
 from gridflow.cli import parse_arguments
 from gridflow.plans.dashboard import Dashboard
 from gridflow.sources import broker, service
-from gridflow.sources.locations import Location
 from gridflow.sources.model import Model
+from gridflow.sources.tables import Table
 from gridflow.streaming.followers import ReportingSessions
-from tests.support import CSV_HEADER, entry, iso, metric_body, series, values
+from tests.support import CSV_HEADER, entry, folder_topic, iso, lines_in, metric_body, series, values
 
 
 @pytest.fixture
@@ -28,17 +28,19 @@ def test_from_a_raw_csv_to_the_dashboard(spark, run, tmp_path):
     (tmp_path / "raw.csv").write_text("\n".join([CSV_HEADER, *lines]))
 
     run("clean", "@raw.csv", "@integrated", "@rejected")
-    run("build", "@integrated", "@model")
+    run("build", "@integrated", "@model", "--dialect", "cache")
     run("subscribe", "@feed", "@model", "--once")
     run("publish", "@integrated", "@feed", "@unpublished")
     run("serve", "@feed", "@model", "@dashboard", "--once")
     run("compact", "@model")
     run("follow", "@model", "sessions", "@sessions", "--once")
     run("sql", "@model", "SELECT power_mw FROM latest_facility_status", "--output", "@answer")
+    run("markers", "@dashboard", "--metric", "emissions", "--output", "@markers")
 
     assert values(Dashboard(spark, tmp_path / "dashboard").current().markers(), "tooltip") == ["Alpha | 2.000 MW"]
     assert values(ReportingSessions(spark, tmp_path / "sessions").read(), "deliveries") == [2]
     assert pq.read_table(tmp_path / "answer").to_pylist() == [{"power_mw": 2.0}]
+    assert pq.read_table(tmp_path / "markers")["label"].to_pylist() == ["0.500 t"]
 
 
 def test_from_the_service_to_a_model_that_keeps_growing(spark, run, tmp_path, monkeypatch):
@@ -66,7 +68,7 @@ def test_from_the_service_to_a_model_that_keeps_growing(spark, run, tmp_path, mo
 
 
 def test_sending_and_reading_a_topic_again_after_a_reset(spark, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(broker, "mqtt_topic", lambda *_: broker.folder_topic(Location(spark, tmp_path / "topic")))
+    monkeypatch.setattr(broker, "mqtt_topic", lambda *_: folder_topic(tmp_path / "topic"))
     (tmp_path / "raw.csv").write_text(f"{CSV_HEADER}\nAlpha,A,A1,2,1,{iso(5)},-30,150")
     log = Model(spark, str(tmp_path / "model")).log
 
@@ -81,3 +83,14 @@ def test_sending_and_reading_a_topic_again_after_a_reset(spark, run, tmp_path, m
 def test_a_ready_made_query_is_shown(run, sample_dir, capsys):
     run("query", "dashboard.map_viewport", sample_dir)
     assert "centre_lat" in capsys.readouterr().out
+
+
+def test_landed_files_are_loaded_and_sent(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(broker, "mqtt_topic", lambda *_: folder_topic(tmp_path / "topic"))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "new.csv").write_text(f"{CSV_HEADER}\nBeta,B,B1,2,1,{iso(5)},-30,150")
+
+    run("load", "@landing", "@loaded")
+    run("send-files", "@landing", "broker.example", "readings", "@work", "--once")
+    assert values(Table(spark, tmp_path / "loaded" / "readings").read(), "unit_code") == ["B1"]
+    assert [json.loads(line)["unit_code"] for line in lines_in(tmp_path / "topic")] == ["B1"]

@@ -4,7 +4,9 @@ from gridflow.operators import cleaning
 from gridflow.operators import model as derive
 from gridflow.plans import model as jobs
 from gridflow.plans.cleaning import integrate, preview
-from gridflow.schemas import CATALOGUE_RESPONSE, METRIC_RESPONSE
+from gridflow.queries.cleaning import clean_readings, cleaning_report
+from gridflow.queries.publishing import stream_feed_round_trip
+from gridflow.schemas import CATALOGUE_RESPONSE, METRIC_RESPONSE, READING
 from gridflow.sources import csv
 from gridflow.sources.model import Model
 from gridflow.sources.tables import Table
@@ -27,6 +29,7 @@ from tests.support import (
     series,
     tuples,
     values,
+    write_parquet,
 )
 
 
@@ -109,3 +112,11 @@ def test_an_upsert_can_be_run_again(spark, model):
     again = jobs.upsert_logged(log, table)
     assert bag(again.drop("outcome")) == bag(merged.drop("outcome"))
     assert set(values(again, "outcome")) == {"unchanged"}
+
+
+def test_readings_at_the_ends_of_the_calendar_survive_the_csv_and_the_feed(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+18:00", iso(0), "9999-12-31T23:59:59Z"]
+    rows = [reading(timestamp=time, power_mw=float(number)) for number, time in enumerate(times)]
+    write_parquet(tmp_path / "raw_readings.parquet", READING, rows)
+    assert values(cleaning_report(spark, tmp_path), "kept_rows") == [clean_readings(spark, tmp_path).count()] == [3]
+    assert values(stream_feed_round_trip(spark, tmp_path), "power_mw") == [2.0]

@@ -6,9 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridflow import execution
+from gridflow.operators import messages
 from gridflow.operators.joins import join_back, narrowed
 from gridflow.operators.status import latest_rows
-from gridflow.queries import cleaning, dashboard, deliveries, energy, files, learning, model, retrieval, status
+from gridflow.queries import (
+    cleaning,
+    dashboard,
+    deliveries,
+    energy,
+    files,
+    learning,
+    model,
+    publishing,
+    retrieval,
+    status,
+)
+from gridflow.sources.datasets import load
+from gridflow.sources.feed import Feed
 
 REPORTS = [
     cleaning.approx_measure_quartiles,
@@ -23,6 +37,7 @@ REPORTS = [
     energy.facility_daily_energy,
     energy.fill_short_gaps,
     energy.reading_gaps,
+    energy.refetch_requests,
     energy.top_emitters_daily,
     energy.unit_completeness,
     energy.unit_rolling_power,
@@ -69,7 +84,7 @@ def test_filters_and_projections_reach_the_scan(large, sample_dir):
 
 def test_text_is_parsed_once(large, sample_dir):
     assert plan_of(energy.unit_readings(large, sample_dir)).count("as timestamp)") == 1
-    assert plan_of(files.csv_load_report(large, sample_dir)).count("from_csv") == 1
+    assert plan_of(files.csv_load_report(large, sample_dir)).count("regexp_extract_all") == 1
 
 
 def test_pairing_by_position_shuffles_the_responses_once(large, sample_dir):
@@ -126,3 +141,28 @@ def test_a_small_batch_is_looked_up_without_shuffling_the_stored_table(large):
     found = narrowed(stored, batch, ["facility_code"])
     assert found.toArrow().num_rows == 2
     assert "SortMergeJoin" not in plan_of(found)
+
+
+@pytest.mark.parametrize(
+    "job", [cleaning.clean_readings, model.build_model, publishing.publish_feed, publishing.publish_first_messages]
+)
+def test_batch_jobs_do_not_cache_their_input(spark, sample_dir, monkeypatch, job):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert job(spark, sample_dir).count() > 0
+
+
+def test_a_capped_cycle_takes_its_rows_straight_from_the_scan(large, sample_dir):
+    plan = plan_of(messages.numbered_messages(messages.publishable(load(large, sample_dir, "raw_readings")), cap=300))
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_the_round_trip_does_not_sort_its_feed(large, sample_dir, monkeypatch):
+    plans, append = [], Feed.append
+
+    def note_plan(feed, rows, label):
+        plans.append(plan_of(rows))
+        return append(feed, rows, label)
+
+    monkeypatch.setattr(Feed, "append", note_plan)
+    publishing.stream_feed_round_trip(large, sample_dir)
+    assert [(plan.count("Exchange"), "Sort" in plan) for plan in plans] == [(1, False)]

@@ -16,28 +16,32 @@ from gridflow.operators.status import latest_status
 from gridflow.plans.dashboard import Dashboard
 from gridflow.plans.model import replace_tables
 from gridflow.schemas import CATALOGUE_RESPONSE, DELIVERY, LOG, STATUS_COLUMNS
-from gridflow.sources import csv
+from gridflow.sources import csv, tables
 from gridflow.sources.feed import Feed
 from gridflow.sources.model import Model
 from gridflow.sources.tables import Table
 from gridflow.streaming import followers, monitors, subscriber
 from gridflow.streaming.model import start_model_updates
-from gridflow.streaming.publisher import start_publisher
+from gridflow.streaming.publisher import start_publisher, start_sender
 from gridflow.streaming.runner import start_batches, stop_cleanly
 from tests.odd_tables import CATALOGUE_RESPONSES, MIDNIGHT, RAW_READINGS, READING_FILES, RECEIVED_LOG, TOPIC_MESSAGES
 from tests.support import (
+    CSV_HEADER,
     NAN,
     Interrupted,
     at,
     bag,
-    data_files,
     delivery_rows,
+    folder_topic,
     frame,
+    iso,
+    lines_in,
     log_frame,
     logged,
     payload,
     raw_frame,
     reading,
+    stored_rows,
     tuples,
     values,
     write_parquet,
@@ -112,9 +116,21 @@ def test_batches_run_with_adaptive_execution(arrivals, table):
     assert settings == ["true"]
 
 
-def test_latest_status(spark, arrivals, table):
-    arrivals.play(LOG, halves(RECEIVED_LOG), lambda log: followers.start_latest_status(log, table))
-    assert bag(table.read()) == bag(latest_status(log_frame(spark, RECEIVED_LOG)))
+def test_latest_status(spark, arrivals, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    status, parts = followers.LatestStatus(spark, tmp_path / "status"), [*halves(RECEIVED_LOG), [logged(10)]]
+    arrivals.play(LOG, parts, status.start)
+    assert bag(status.read()) == bag(latest_status(log_frame(spark, sum(parts, []))))
+
+
+@pytest.mark.parametrize("kind", [followers.LatestStatus, followers.HourlyTotals, followers.ReportingSessions])
+def test_a_batch_of_one_row_writes_next_to_nothing(spark, arrivals, tmp_path, kind):
+    follower = kind(spark, tmp_path / "state")
+    arrivals.play(LOG, [[logged(facility_code=str(number)) for number in range(500)]], follower.start)
+    before = stored_rows(tmp_path / "state")
+    arrivals.play(LOG, [[logged(5, facility_code="7")]], follower.start)
+    assert 0 < stored_rows(tmp_path / "state") - before <= 2
+    assert follower.read().count() == 500
 
 
 def test_replays_are_dropped_however_late(spark, arrivals, table):
@@ -125,7 +141,7 @@ def test_replays_are_dropped_however_late(spark, arrivals, table):
 
 
 def test_a_correction_in_a_later_batch_replaces_its_reading(spark, arrivals, tmp_path, monkeypatch):
-    monkeypatch.setattr(followers, "_APPENDS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     totals = followers.HourlyTotals(spark, tmp_path / "hourly")
     parts = [*halves(RECEIVED_LOG), [logged(0, 9999, power_mw=-1.0), logged(5, -1, power_mw=500.0)]]
     arrivals.play(LOG, parts, totals.start)
@@ -135,7 +151,8 @@ def test_a_correction_in_a_later_batch_replaces_its_reading(spark, arrivals, tmp
         assert got[:3] == wanted[:3] and got[3:] == pytest.approx(wanted[3:])
 
 
-def test_a_late_row_unites_two_sessions_across_midnight(spark, arrivals, tmp_path):
+def test_a_late_row_unites_two_sessions_across_midnight(spark, arrivals, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     sessions = followers.ReportingSessions(spark, tmp_path / "sessions")
     arrivals.play(LOG, [[logged(MIDNIGHT + minutes) for minutes in (-15, 5, 5, 15.001)]], sessions.start)
     assert sessions.read().count() == 3
@@ -228,12 +245,39 @@ def test_the_publisher_neither_skips_nor_resends_a_file(spark, arrivals, table,
     assert bag(feed.read()) == bag(expected, "payload")
     assert feed.message_count() == expected.count()
     for cycle in (tmp_path / "feed").glob("commit=*"):
-        lines = [line for file in data_files(cycle, ".txt") for line in file.read_text().splitlines()]
-        times = [json.loads(line)["timestamp"] for line in lines]
+        times = [json.loads(line)["timestamp"] for line in lines_in(cycle)]
         assert times == sorted(times)
     assert set(values(table.read(), "reason")) == {"malformed_line", "bad_time"}
 
 
+def test_the_sender_attempts_each_message_once_and_keeps_its_receipt(spark, arrivals, table, tmp_path):
+    topic, receipts, reports = folder_topic(tmp_path / "topic"), Table(spark, tmp_path / "receipts"), []
+    arrivals.play_files(lambda records: start_sender(records, topic, receipts, table, None, reports.append))
+    expected = messages.encode(messages.publishable(cleaning.well_formed(csv.read_landed(spark, str(arrivals.folder)))))
+    assert sorted(lines_in(tmp_path / "topic")) == sorted(values(expected, "payload"))
+    assert bag(receipts.read(), "outcome", "error") == {("sent", None): expected.count()}
+    assert [sum(counts) for counts in zip(*reports)] == [expected.count(), 0, 0]
+    assert set(values(table.read(), "reason")) == {"malformed_line", "bad_time"}
+
+
+def test_a_sender_that_dies_before_storing_its_receipts_sends_nothing_again(spark, arrivals, table, tmp_path):
+    class Dying(Table):
+        def _write_files(self, *arguments):
+            super()._write_files(*arguments)
+            raise Interrupted
+
+    def send(receipts: Table) -> None:
+        records = csv.stream_landed(spark, str(arrivals.folder))
+        start_sender(records, folder_topic(tmp_path / "topic"), receipts, table, every=None).awaitTermination()
+
+    (arrivals.folder / "landed.csv").write_text(f"{CSV_HEADER}\nAlpha,A,A1,1e999,1,{iso(0)},-30,150")
+    with pytest.raises(StreamingQueryException):
+        send(Dying(spark, tmp_path / "receipts"))
+    send(receipts := Table(spark, tmp_path / "receipts"))
+    (line,) = lines_in(tmp_path / "topic")
+    assert '"power_mw":1e999,' in line and values(receipts.read(), "outcome") == ["sent"]
+
+
 def test_a_continuous_publisher_stops_cleanly(spark, arrivals, table, tmp_path):
     feed = Feed(spark, tmp_path / "feed")
     (arrivals.folder / "landed.csv").write_text(READING_FILES[0]["content"])
@@ -248,5 +292,6 @@ def test_a_continuous_publisher_stops_cleanly(spark, arrivals, table, tmp_path):
 def test_both_sides_end_to_end_can_be_run_again(spark, model, tmp_path):
     raw, feed = raw_frame(spark, RAW_READINGS), Feed(spark, tmp_path / "feed")
     clean = cleaning.clean(raw).count()
+    model.log.append(log_frame(spark, [logged()]))
     for _ in range(2):
         assert subscriber.publish_and_ingest(raw, feed, model.log, model.rejected_messages) == (clean, clean, 0)
