@@ -1,5 +1,6 @@
 """Histogram gradient-boosted trees for two classes, held as flat arrays."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
+    """Each level of a tree sees a random ``feature_share`` of the features, so that no single one decides alone."""
+
     trees: int = 60
     depth: int = 4
     bins: int = 64
@@ -15,6 +18,8 @@ class Boosting:
     l2: float = 1.0
     min_leaf_rows: int = 2
     min_gain: float = 1.0
+    feature_share: float = 0.5
+    seed: int = 0
 
 
 class TreeEnsemble(NamedTuple):
@@ -54,13 +59,16 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boostin
     borders = np.array([_bin_borders(column, settings.bins) for column in rows.T])
     binned = np.array([np.searchsorted(limits, column) for limits, column in zip(borders, rows.T)])
     margins = np.full(len(labels), model.bias)
+    random = np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
         predicted = _sigmoid(margins)
         gradients, curvatures = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(len(labels), np.int64)
         for level in range(settings.depth):
             width = 2**level
-            features, last_left = _best_splits(binned, nodes, width, gradients, curvatures, settings)
+            seen = random.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
+            chosen, last_left = _best_splits(binned[seen], nodes, width, gradients, curvatures, settings)
+            features = seen[chosen]
             model.features[tree, width - 1 : 2 * width - 1] = features
             model.thresholds[tree, width - 1 : 2 * width - 1] = borders[features, last_left]
             nodes = 2 * nodes + (binned[features[nodes], np.arange(len(nodes))] > last_left[nodes])

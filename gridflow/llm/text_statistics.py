@@ -11,6 +11,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 5
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_ENTROPY_UNIT = 2.0**-44
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _BYTE_CLASSES = {
@@ -64,7 +65,8 @@ def quality_features(texts: Ragged) -> dict[str, np.ndarray]:
 def entropy(frequencies: Ragged) -> np.ndarray:
     """The entropy of each row of counts, in bits."""
     shares = frequencies.values / np.repeat(frequencies.reduce(), frequencies.lengths)
-    return frequencies.holding(shares * np.log2(1 / shares)).reduce()
+    # Rounded terms add up exactly, so the result does not depend on their order, which other texts influence.
+    return frequencies.holding(np.rint(shares * np.log2(1 / shares) / _ENTROPY_UNIT) * _ENTROPY_UNIT).reduce()
 
 
 def _base_counts(texts: Ragged, words: Words, histograms: np.ndarray) -> dict[str, np.ndarray]:
