@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 _LOWER_A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -87,3 +88,11 @@ def segmentations(text: bytes, pieces: dict[bytes, float]):
 def entropy(values) -> float:
     counts = Counter(values)
     return -sum(count / counts.total() * math.log2(count / counts.total()) for count in counts.values())
+
+
+def repeat_digests(texts: list[bytes], width: int) -> list[tuple]:
+    """Each text's bytes, removed bytes and removed spans, and the SHA-256 of what is left."""
+    return [
+        (len(text), sum(end - start for start, end in spans), len(spans), sha256(without(text, spans)).hexdigest())
+        for text, spans in zip(texts, repeated_spans(texts, width))
+    ]
