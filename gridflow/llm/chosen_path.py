@@ -23,6 +23,9 @@ from gridflow.operators.joins import join_back
 
 TOKENS = 128
 _TOKEN_TYPE = np.dtype("<u2")
+# A node is dense if the mean similarity of its sets, estimated from so many tokens, is this share of the threshold.
+_DENSITY_TOKENS = 32
+_DENSE = 0.6
 
 
 @dataclass(frozen=True)
@@ -84,21 +87,31 @@ def minwise_tokens(sets: Ragged, seed: int) -> pa.Array:
 def candidate_links(sets: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """Edges that connect the sets (``id``, ``sketch``) which may be similar: spanning trees, never all pairs.
 
-    A node that is still large at the last level holds sets that agree on every token of a long path. They all count
-    as candidates of each other, so nothing is lost to the depth.
+    Branching would hardly shrink a large node whose sets resemble each other, such as a family of near copies. Its
+    sets all count as candidates, and so do those of any node that is still large at the last level. Nothing is lost.
     """
     sketches = sets.select("id", "sketch")
     frontier = sketches.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
-    leaves = []
-    for _ in range(forest.depth):
+    leaves, crowds = [], []
+    for level in range(1, forest.depth + 1):
         placed = store(_shared_children(frontier, forest))
         leaves.append(placed.where(F.col("size") <= forest.leaf_size))
         large = placed.where(F.col("size") > forest.leaf_size)
-        if large.isEmpty():
+        if level == forest.depth or large.isEmpty():
+            crowds.append(large.select("id", "first"))
             break
-        frontier = large.select("id", "node").join(sketches, "id")
-    compared = _compare_leaves(reduce(DataFrame.unionByName, leaves), sketches, forest.min_agreement)
-    return compared.unionByName(large.select(F.col("id").alias("left"), F.col("first").alias("right")))
+        members = large.join(sketches, "id")
+        dense = store(members.groupBy("node").agg((_mean_similarity() >= _DENSE * forest.threshold).alias("dense")))
+        crowds.append(large.join(dense.where("dense"), "node").select("id", "first"))
+        frontier = members.join(dense.where("NOT dense"), "node")
+    compared = _compare_leaves(reduce(DataFrame.union, leaves), sketches, forest.min_agreement)
+    return reduce(DataFrame.union, crowds, compared)
+
+
+def _mean_similarity() -> Column:
+    """Estimate how similar a node's sets are: the more of them share a token, the more one-sided any bit of it is."""
+    bits = (_token_at(F.lit(position)) >= F.lit(b"\x80") for position in range(_DENSITY_TOKENS))
+    return sum(F.pow(F.avg(F.when(bit, 1).otherwise(-1)), 2) for bit in bits) / _DENSITY_TOKENS
 
 
 def _shared_children(frontier: DataFrame, forest: Forest) -> DataFrame:
