@@ -124,7 +124,7 @@ class _Meter:
 
     def __init__(self, contents: Mapping[str, bytes]):
         vocabularies = {name: load_vocabulary(content) for name, content in contents.items()}
-        self._encoders = {name: WordMemo(vocabulary.encode_words, 1 << 19) for name, vocabulary in vocabularies.items()}
+        self._encoders = {name: WordMemo(vocabulary.encode_words, 6 << 20) for name, vocabulary in vocabularies.items()}
         self._fallback = {name: vocabulary.fallback_ids() for name, vocabulary in vocabularies.items()}
 
     def measure(self, texts: Ragged) -> pa.Array:

@@ -50,7 +50,7 @@ def decode_pieces(rows: DataFrame, model: UnigramModel) -> DataFrame:
 class _Encoder:
     def __init__(self, model: UnigramModel):
         self.model = model
-        self.memo = WordMemo(model.viterbi, capacity=1 << 18)
+        self.memo = WordMemo(model.viterbi, capacity=4 << 20)
 
 
 def _encode(encoder: PerWorker, verify: bool, texts: Ragged) -> pa.Array:

@@ -80,7 +80,9 @@ class TokenStore(NamedTuple):
         asked = keys.select(F.col("doc_id").cast("long")).withColumn("bucket", _bucket(len(self.buckets)))
         by_bucket = asked.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         entries = by_bucket.mapInArrow(lambda batches: store.get()._look_up(batches), _ENTRY)
-        by_shard = entries.hint("rebalance", "shard").sortWithinPartitions("shard", "offset")
+        # An entry is tiny beside its payload, so the number of tasks follows the shards and not the shuffle's size.
+        regions = entries.repartition(max(len(self.shards), 1), "shard", F.floor(F.col("offset") / _IDS_AT_ONCE))
+        by_shard = regions.sortWithinPartitions("shard", "offset")
         fetched = "doc_id long, start long, n_tokens long, ids binary"
         return by_shard.mapInArrow(lambda batches: store.get()._read_payloads(batches), fetched)
 

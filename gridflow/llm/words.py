@@ -4,6 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 
 from gridflow.llm.arrays import Ragged, changes, mix, offsets_of, ranges
 
@@ -33,6 +34,10 @@ def text_starts(texts: Ragged) -> np.ndarray:
     return starts[:-1]
 
 
+def _hashes(spellings: Ragged) -> np.ndarray:
+    return spellings.holding(mix((spellings.places() + 1) << 8 | spellings.values)).reduce()
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes."""
     count = max(len(hashes) - width + 1, 0)
@@ -51,7 +56,7 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     spellings, words = split_words(texts)
     capital = (spellings.values >= ord("A")) & (spellings.values <= ord("Z"))
     lowered = np.where(capital, spellings.values | 0x20, spellings.values)
-    word_hashes = spellings.holding(mix((spellings.places() + 1) << 8 | lowered)).reduce()
+    word_hashes = _hashes(spellings.holding(lowered))
 
     # Zeros after each text fill up the only shingle of a short one.
     padded_offsets = offsets_of(words.lengths + width - 1)
@@ -65,21 +70,39 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers up to ``capacity`` words so as not to encode them again."""
+    """Encodes texts word by word, and remembers about ``capacity`` bytes of words so as not to encode them again.
+
+    Frequent words tend to turn up early, so it is the first ones that are kept.
+    """
 
-    _NEW_BYTES_AT_ONCE = 128 << 10
+    _NEW_BYTES_AT_ONCE = 32 << 10
 
-    def __init__(self, encode: Callable[[Ragged], Ragged], capacity: int = 1 << 20):
+    def __init__(self, encode: Callable[[Ragged], Ragged], capacity: int = 12 << 20):
         self._encode = encode
         self._capacity = capacity
-        self._spellings = Ragged.of_binary([])
-        self._ids = Ragged.of_lists([])
+        # Hashes in order, and the entry of each. An empty first entry with the greatest hash ends every search.
+        self._hashes, self._entries = np.array([np.iinfo(np.uint64).max], np.uint64), np.array([0], np.int32)
+        self._spellings, self._ids = Ragged.of_binary([b""]), Ragged.of_lists([[]])
 
     def __call__(self, words: Words) -> Ragged:
         """The token ids of each text."""
-        known = len(self._spellings)
-        spellings, places = Ragged.concatenate([self._spellings, words.spellings]).distinct()
-        ids = Ragged.concatenate([self._ids, *map(self._encode, spellings[known:].parts(self._NEW_BYTES_AT_ONCE))])
-        # Frequent words tend to turn up early, so the first ones are worth keeping.
-        self._spellings, self._ids = spellings[: self._capacity], ids[: self._capacity]
-        return ids.take(places[known:]).take(words.of_texts.values).joined(words.of_texts.offsets)
+        hashes = _hashes(words.spellings)
+        order = np.argsort(hashes)
+        hashes, spellings = hashes[order], words.spellings.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[places]
+        same = pc.equal(self._spellings.take(entries).to_binary(), spellings.to_binary()).to_numpy(False)
+        known, new = np.flatnonzero(same), np.flatnonzero(~same)
+
+        unseen = spellings.take(new)
+        encoded = [self._encode(part) for part in unseen.parts(self._NEW_BYTES_AT_ONCE)]
+        ids = Ragged.concatenate([self._ids.take(entries[known]), *encoded])
+        if len(self._spellings.values) < self._capacity:
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._entries = np.insert(self._entries, places[new], len(self._ids) + np.arange(len(new)))
+            self._spellings = Ragged.concatenate([self._spellings, unseen])
+            self._ids = Ragged.concatenate([self._ids, *encoded])
+
+        rows = np.empty(len(order), np.int64)
+        rows[order[np.concatenate([known, new])]] = np.arange(len(order))
+        return ids.take(rows[words.of_texts.values]).joined(words.of_texts.offsets)
