@@ -110,6 +110,8 @@ class Commits:
         folder = self.folder(commit)
         if written := folder.create_once(fill):
             self._written_here[commit] = folder
+        elif not behind:
+            raise FileExistsError(f"{folder.path} has just appeared; is another job writing to this table?")
         return written
 
     def release(self, superseded: Iterable[Commit], grace: timedelta) -> None:

@@ -16,7 +16,7 @@ from gridflow.execution import broadcast_if_small
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import parse_decimal
 from gridflow.schemas import READING, READING_NUMBERS, TEXT, record
-from gridflow.sources.datasets import file_stream
+from gridflow.sources.datasets import landing_stream
 from gridflow.sources.locations import Location
 
 logger = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def stream_landed(spark: SparkSession, path: str) -> DataFrame:
 
     A stream cannot look a file's header up, so the columns must stand in the declared order.
     """
-    return parse_lines(_with_source_file(file_stream(spark).schema(_LINE).options(**_WHOLE_LINES).csv(path)))
+    return parse_lines(_with_source_file(landing_stream(spark).schema(_LINE).options(**_WHOLE_LINES).csv(path)))
 
 
 def _with_source_file(lines: DataFrame) -> DataFrame:

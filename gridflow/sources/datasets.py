@@ -26,13 +26,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``load``, as a stream of the table's files."""
     # The file source takes a single file only when a pattern names it.
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return landing_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for arriving files that takes a backlog in batches of bounded size.
+    """A reader for files that these jobs write. It takes a backlog in bounded batches and remembers a week's names."""
+    return spark.readStream.options(maxBytesPerTrigger=spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
-    By default Spark would skip a file that arrives with a modification time over a week old.
-    """
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+def landing_stream(spark: SparkSession) -> DataStreamReader:
+    """Like ``file_stream``, for files from elsewhere. They may bear any modification time, so none is too old."""
+    return file_stream(spark).options(maxFileAge="36500d")
