@@ -25,12 +25,14 @@ from gridflow.llm.corpus import KEY_FIELD, keyed, row_key, scratch_tables, store
 from gridflow.llm.run_length_index import build_index
 from gridflow.operators.joins import join_back
 
+Batches = Iterator[pa.RecordBatch]
+
 # Anchors with up to so many occurrences follow the block of text that one of them lies in. Neighbouring stretches
 # then mostly take the same route, and travel as one passage instead of overlapping each other.
 _FEW_OCCURRENCES = 128
 _HOME_BLOCK_BITS = 12
 _INDEXED_BYTES_AT_ONCE = 128 << 10
-_CUT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 _STRETCH = f"{KEY_FIELD}, offset long, start long, stop long, anchor long, recurs boolean"
 _PASSAGE = f"{KEY_FIELD}, offset long, content binary, salted boolean, route long"
@@ -93,8 +95,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_stretches: int =
         return stored(spans.groupBy("key").agg(in_order.alias("spans")), "repeats")
 
 
-def _stretches(window: int, anchor_bytes: int, seed: int, batches: Iterator[pa.RecordBatch]):
+def _in_parts(batches: Batches) -> Batches:
     for batch in batches:
+        yield from (batch[rows] for rows in slices(Ragged.of_binary(batch["content"]).offsets, _TEXT_BYTES_AT_ONCE))
+
+
+def _stretches(window: int, anchor_bytes: int, seed: int, batches: Batches) -> Batches:
+    for batch in _in_parts(batches):
         found = find_stretches(Ragged.of_binary(batch["content"]), window, anchor_bytes, seed)._asdict()
         rows = found.pop("text")
         yield pa.RecordBatch.from_pydict({name: batch[name].take(rows) for name in ("key", "offset")} | found)
@@ -115,26 +122,24 @@ def _routes(stretches: DataFrame, shard_stretches: int) -> DataFrame:
     return by_text.agg(F.sort_array(F.collect_set(routed)).alias("stretches"))
 
 
-def _passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(window: int, batches: Batches) -> Batches:
     """The bytes of each text's routed stretches, with neighbours on the same route as one passage."""
-    for whole in map(_at_most_two_copies, batches):
-        for rows in slices(Ragged.of_binary(whole["content"]).offsets, _CUT_BYTES_AT_ONCE):
-            batch = whole[rows]
-            texts, stretches = Ragged.of_binary(batch["content"]), batch["stretches"].flatten()
-            text = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
-            start, stop, route = (stretches.field(name).to_numpy() for name in ("start", "stop", "route"))
-            heads = np.flatnonzero(changes(text) | changes(route) | (start != np.roll(stop, 1)))
-            text, start, stop = text[heads], start[heads], np.maximum.reduceat(stop, heads)
-            content = texts.between(texts.offsets[text] + start, texts.offsets[text] + stop + window - 1)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": batch["key"].take(text),
-                    "offset": batch["offset"].to_numpy()[text] + start,
-                    "content": content.to_binary(),
-                    "salted": stretches.field("salted").take(heads),
-                    "route": route[heads],
-                }
-            )
+    for batch in _in_parts(map(_at_most_two_copies, batches)):
+        texts, stretches = Ragged.of_binary(batch["content"]), batch["stretches"].flatten()
+        text = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
+        start, stop, route = (stretches.field(name).to_numpy() for name in ("start", "stop", "route"))
+        heads = np.flatnonzero(changes(text) | changes(route) | (start != np.roll(stop, 1)))
+        text, start, stop = text[heads], start[heads], np.maximum.reduceat(stop, heads)
+        content = texts.between(texts.offsets[text] + start, texts.offsets[text] + stop + window - 1)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "key": batch["key"].take(text),
+                "offset": batch["offset"].to_numpy()[text] + start,
+                "content": content.to_binary(),
+                "salted": stretches.field("salted").take(heads),
+                "route": route[heads],
+            }
+        )
 
 
 def _at_most_two_copies(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -146,7 +151,7 @@ def _at_most_two_copies(texts: pa.RecordBatch) -> pa.RecordBatch:
     return texts if all(needed) else texts.filter(needed)
 
 
-def _findings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _findings(window: int, batches: Batches) -> Batches:
     """Index shards, several small ones together, and report what repeats and what must go on."""
     for batch in batches:
         passages = batch["passages"].flatten()
@@ -156,7 +161,7 @@ def _findings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield from _search(passages[shard_starts[shards.start] : shard_starts[shards.stop]], window)
 
 
-def _search(passages: pa.StructArray, window: int) -> Iterator[pa.RecordBatch]:
+def _search(passages: pa.StructArray, window: int) -> Batches:
     texts = Ragged.of_binary(passages.field("content"))
     index = build_index(texts)
     with_smaller, with_greater = index.matching_statistics()

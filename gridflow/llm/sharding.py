@@ -89,8 +89,8 @@ def _with_targets(permuted: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Find each row's ``target`` by a binary search for its rank among the running sums of its source's counts."""
     sums = F.from_json(F.lit(json.dumps([offsets_of(row)[:-1].tolist() for row in matrix])), "array<array<long>>")
     first_ranks = permuted.sparkSession.range(1, numPartitions=1).select(F.posexplode(sums).alias("source", "firsts"))
-    rank = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    ranked = permuted.select("row", F.spark_partition_id().alias("source"), rank.alias("rank"), F.lit(0).alias("target"))
+    rank = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias("rank")
+    ranked = permuted.select("row", F.spark_partition_id().alias("source"), rank, F.lit(0).alias("target"))
     searched = ranked.join(F.broadcast(first_ranks), "source")
     for power in reversed(range(matrix.shape[1].bit_length())):
         searched = searched.withColumn("target", _advanced(F.col("target"), 1 << power))

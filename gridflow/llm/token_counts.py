@@ -5,8 +5,12 @@ what follows it, so they are computed once per trie node however many pre-tokens
 pre-token ends holds its counts, and a text's counts are the sums over its pre-tokens.
 """
 
+import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ from gridflow.llm.unigram import LENGTH_BITS, SCORE_UNIT, UnigramModel
 _FORWARD = np.dtype([("n_tokens", "i8"), ("best", "i8"), ("expected_tokens", "f8"), ("log_likelihood", "f8")])
 _COUNTS = "n_pre_tokens long, n_tokens long, log_score double, expected_tokens double, log_likelihood double"
 _TRIE_BYTES = 512 << 10
+# A longer pre-token, such as a line of dashes, would be a chain of levels with one node each.
+_DEEPEST_TRIE = 128
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
@@ -48,8 +54,11 @@ def _count(shared: PerWorker, texts: Ragged) -> pa.Array:
     model = shared.get()
     spellings, of_documents = model.pre_tokens(texts)
     order = pc.sort_indices(spellings.to_binary()).to_numpy().astype(np.int64)
-    in_order = spellings.take(order)
     terminals = np.empty(len(order), _FORWARD)
+    for word in np.flatnonzero(spellings.lengths > _DEEPEST_TRIE):
+        terminals[word] = chain_scores(spellings[word : word + 1], model)
+    order = order[spellings.lengths[order] <= _DEEPEST_TRIE]
+    in_order = spellings.take(order)
     for words in slices(in_order.offsets, _TRIE_BYTES):
         terminals[order[words]] = terminal_scores(in_order[words], model)
     sums = {name: of_documents.holding(terminals[name][of_documents.values]).reduce() for name in _FORWARD.names}
@@ -128,3 +137,23 @@ def _extend(before: np.ndarray, nodes: np.ndarray, scores: np.ndarray, lengths:
     reached["log_likelihood"] = peak + np.log(total)
     reached["expected_tokens"] = np.bincount(nodes, weights * before["expected_tokens"]) / total + 1
     return reached
+
+
+def chain_scores(word: Ragged, model: UnigramModel) -> tuple:
+    """What ``terminal_scores`` gives for one word, without the cost of arrays at each of its levels."""
+    starts, ends, ids = model.matches(word)
+    order = np.argsort(ends)
+    edges = zip(*(map(int, column[order]) for column in (ends, ends - starts, model.scores[ids])))
+    recent = deque([(0, 0, 0.0, 0.0)], maxlen=1 << LENGTH_BITS)
+    for _, pieces in groupby(edges, itemgetter(0)):
+        paths, logs, means = [], [], []
+        for _, length, score in pieces:
+            tokens, best, expected, likelihood = recent[-length]
+            paths.append((best + score, length, tokens + 1))
+            logs.append(likelihood + score * SCORE_UNIT)
+            means.append(expected + 1)
+        (best, _, tokens), peak = max(paths), max(logs)
+        weights = [math.exp(log - peak) for log in logs]
+        expected = sum(weight * mean for weight, mean in zip(weights, means)) / sum(weights)
+        recent.append((tokens, best, expected, peak + math.log(sum(weights))))
+    return recent[-1]

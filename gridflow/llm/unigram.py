@@ -6,7 +6,7 @@ spelled in byte pieces.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -82,12 +82,11 @@ class UnigramModel:
     def viterbi(self, words: Ragged) -> Ragged:
         """The ids on the best path through each pre-token. All of them advance together, a byte at a time."""
         places = words.places()
-        starts, ends, ids = self._matches(words)
+        starts, ends, ids = self.matches(words)
         columns = places[ends - 1]
         order = np.argsort(columns.astype(np.min_scalar_type(columns.max(initial=0))), kind="stable")
         starts, ends, ids = starts[order], ends[order], ids[order]
-        borders = [*np.flatnonzero(changes(columns[order])).tolist(), len(order)]
-        by_column = [slice(low, high) for low, high in pairwise(borders)]
+        by_column = starmap(slice, pairwise(np.append(np.flatnonzero(changes(columns[order])), len(order))))
 
         # Cell 0 is the empty path, with which every pre-token starts.
         best = np.full(len(places) + 1, np.iinfo(np.int64).min)
@@ -117,7 +116,7 @@ class UnigramModel:
         content = np.delete(texts.values, texts.offsets[:-1][spaced])
         return Ragged(content, texts.offsets - np.append(0, np.cumsum(spaced)))
 
-    def _matches(self, words: Ragged) -> tuple[np.ndarray, ...]:
+    def matches(self, words: Ragged) -> tuple[np.ndarray, ...]:
         """The start, end and id of every piece in the pre-tokens, from one walk down the trie for each byte."""
         limits = np.repeat(words.offsets[1:], words.lengths)
         starts = np.arange(len(words.values))

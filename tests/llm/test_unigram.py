@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from gridflow.llm.arrays import Ragged
 from gridflow.llm.double_array import NO_VALUE, ROOT, build_trie
 from gridflow.llm.piece_encoding import decode_pieces, encode_pieces
-from gridflow.llm.token_counts import count_tokens, terminal_scores, token_totals, trie_levels
+from gridflow.llm.token_counts import chain_scores, count_tokens, terminal_scores, token_totals, trie_levels
 from gridflow.llm.unigram import SCORE_UNIT, UnigramModel
 from gridflow.llm.words import WordMemo
 from tests.llm import plain
@@ -71,6 +71,7 @@ def test_viterbi_and_shared_forward_scores_agree_with_trying_every_path(vocabula
         assert (forward["n_tokens"], forward["best"] * SCORE_UNIT) == (len(best), score)
         assert forward["log_likelihood"] == pytest.approx(math.log(likelihood))
         assert forward["expected_tokens"] == pytest.approx(sum(len(p) * math.exp(s) for p, s in paths) / likelihood)
+        assert chain_scores(ragged(word), model) == pytest.approx(forward.item())
 
 
 def test_a_shared_prefix_is_one_node():

@@ -65,7 +65,7 @@ def test_a_block_reaches_every_alias_but_those_explicitly_allowed(spark, rules):
 
 def test_links_are_resolved_as_a_browser_would(spark):
     base = "https://site.example/a/b/c?q=1"
-    links = ["d", "./d/", "../d?x=../1", "../../../d", "/d#part", "?p=2", "#top", "//other.example/e", "http://o.example"]
+    links = ["d", "./d/", "../d?x=../1", "../../../d", "/d#part", "?p=2", "#top", "//o.example/e", "http://o.example"]
     found = evaluate(spark, lambda link: address_of(resolved(F.col(link), F.lit(base))), links, pa.string())
     absolute = [urljoin(base, link) for link in links]
     assert found == evaluate(spark, lambda url: address_of(F.col(url)), absolute, pa.string())
@@ -85,7 +85,7 @@ def test_odd_rows_and_no_rows(spark, rules):
     rows = [(1, None, to_bad), (2, "bad.example/", to_bad), (3, "", ""), *[(None, "ftp://bad.example", None)] * 2]
     rows += [(4, "http://" + "a." * 50_000 + "example/", " " * 1_000_000 + to_bad)]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGE)).withColumn("host", F.lit("good.example"))
-    odd_rules = rules.union(rules).union(spark.createDataFrame([(None, "example", ""), (BLOCK, "", None)], rules.schema))
+    odd_rules = rules.union(rules).union(rule_table(spark, [(None, "example", ""), (BLOCK, "", None)]))
     assert bag(judge_urls(pages, odd_rules), "page_id", F.length("host"), "path", "verdict") == {
         (1, 0, "", ALLOW): 1,
         (2, 0, "", ALLOW): 1,
