@@ -37,7 +37,7 @@ class Forest:
     """
 
     threshold: float
-    recall: float = 0.9999
+    recall: float = 0.99999
     leaf_size: int = 128
     depth: int = 3
     tokens_per_branch: int = 4
@@ -47,10 +47,12 @@ class Forest:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("The threshold must be from 0.5 to 1, and the recall between 0 and 1.")
 
-    @property
-    def branches(self) -> int:
-        """So many that a pair at the threshold is expected to share at least one."""
-        return math.ceil(self.threshold**-self.tokens_per_branch)
+    def branches(self, level: int) -> int:
+        """At a root, so many that a pair at the threshold is expected to share one.
+
+        Few sets get any further, so more branches cost little there and spare trees, which every set pays for.
+        """
+        return math.ceil((1 if level == 1 else 3) * self.threshold**-self.tokens_per_branch)
 
     @property
     def min_agreement(self) -> int:
@@ -62,8 +64,8 @@ class Forest:
         """The fewest trees that part a pair no more often than the other half allows."""
         same_branch = (np.arange(TOKENS + 1) / TOKENS) ** self.tokens_per_branch
         same_leaf = np.ones(TOKENS + 1)
-        for _ in range(self.depth):
-            same_leaf = 1 - (1 - same_branch * same_leaf) ** self.branches
+        for level in range(self.depth, 0, -1):
+            same_leaf = 1 - (1 - same_branch * same_leaf) ** self.branches(level)
         odds, parted = self._agreement_odds()[self.min_agreement :], 1 - same_leaf[self.min_agreement :]
         return next(trees for trees in count(1) if odds @ parted**trees <= (1 - self.recall) / 2)
 
@@ -94,29 +96,34 @@ def candidate_links(sets: DataFrame, forest: Forest, store: Store) -> DataFrame:
     frontier = sketches.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     leaves, crowds = [], []
     for level in range(1, forest.depth + 1):
-        placed = store(_shared_children(frontier, forest))
+        placed = store(_shared_children(frontier, forest, level))
         leaves.append(placed.where(F.col("size") <= forest.leaf_size))
         large = placed.where(F.col("size") > forest.leaf_size)
-        if level == forest.depth or large.isEmpty():
+        sparse = None if level == forest.depth or large.isEmpty() else store(_sparse_nodes(large, sketches, forest))
+        if sparse is None or sparse.isEmpty():
             crowds.append(large.select("id", "first"))
             break
-        members = large.join(sketches, "id")
-        dense = store(members.groupBy("node").agg((_mean_similarity() >= _DENSE * forest.threshold).alias("dense")))
-        crowds.append(large.join(dense.where("dense"), "node").select("id", "first"))
-        frontier = members.join(dense.where("NOT dense"), "node")
+        crowds.append(large.join(sparse, "node", "left_anti").select("id", "first"))
+        frontier = large.join(sparse, "node", "left_semi").join(sketches, "id")
     compared = _compare_leaves(reduce(DataFrame.union, leaves), sketches, forest.min_agreement)
     return reduce(DataFrame.union, crowds, compared)
 
 
-def _mean_similarity() -> Column:
-    """Estimate how similar a node's sets are: the more of them share a token, the more one-sided any bit of it is."""
+def _sparse_nodes(large: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that are worth branching. About a leaf's worth of each one's sets tell how similar they are.
+
+    The more sets share a token, the more one-sided is any bit of it.
+    """
+    witnesses = large.where(F.pmod(F.xxhash64("id"), "size") < forest.leaf_size).join(sketches, "id")
     bits = (_token_at(F.lit(position)) >= F.lit(b"\x80") for position in range(_DENSITY_TOKENS))
-    return sum(F.pow(F.avg(F.when(bit, 1).otherwise(-1)), 2) for bit in bits) / _DENSITY_TOKENS
+    similarity = sum(F.pow(F.avg(F.when(bit, 1).otherwise(-1)), 2) for bit in bits) / _DENSITY_TOKENS
+    nodes = witnesses.groupBy("node").agg(similarity.alias("similarity"))
+    return nodes.where(F.col("similarity") < _DENSE * forest.threshold).select("node")
 
 
-def _shared_children(frontier: DataFrame, forest: Forest) -> DataFrame:
+def _shared_children(frontier: DataFrame, forest: Forest, level: int) -> DataFrame:
     """Send each set down every branch of its node, and keep the children that hold several sets."""
-    branched = frontier.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(forest.branches))))
+    branched = frontier.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(forest.branches(level)))))
     path = F.xxhash64(F.lit(forest.seed), "node", "branch")
     tokens = (_token_at(F.pmod(F.xxhash64(path, F.lit(step)), TOKENS)) for step in range(forest.tokens_per_branch))
     children = branched.select("id", F.xxhash64(path, *tokens).alias("node"))

@@ -20,11 +20,12 @@ from gridflow.llm.arrays import Ragged, changes, smallest_reachable
 from gridflow.llm.components import connected_components
 from gridflow.llm.corpus import Store, of_texts
 from gridflow.llm.words import shingle_sets
-from gridflow.operators.joins import join_back
 
 # What a text weighs in a block besides its bytes. It bounds the number of short texts, and so of pairs, in a task.
 _BYTES_PER_TEXT = 4096
-_SHINGLES_AT_ONCE = 2048
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_SHINGLES_AT_ONCE = 1024
+_ROWS_AT_ONCE = 64
 
 
 def confirmed_components(
@@ -32,7 +33,8 @@ def confirmed_components(
 ) -> DataFrame:
     """The components, as ``node`` and ``component``, among members (``group``, ``id``, ``n_shingles``, ``text``)."""
     compare = partial(_links, width=width, threshold=threshold)
-    members = store(members.withColumn("share", (F.octet_length("text") + _BYTES_PER_TEXT) / block_bytes))
+    share = F.least((F.octet_length("text") + _BYTES_PER_TEXT) / block_bytes, F.lit(1))
+    members = store(members.withColumn("share", share))
     groups = store(members.groupBy("group").agg(_blocks().alias("blocks"), F.min("n_shingles").alias("smallest")))
     placed = members.join(groups, "group").withColumns({"block": _one_of(F.col("blocks")), "probes": F.lit(1)})
     components = connected_components(compare(placed), store)
@@ -93,23 +95,33 @@ def _links(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
-        ids, blocks = tile["id"].to_numpy(), tile["block"].to_numpy()
-        sets = shingle_sets(Ragged.of_binary(tile["text"]), width)
-        rows, columns = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks == blocks[-1])
-        shared = intersection_sizes(sets, rows, columns)
-        unions = sets.lengths[rows, None] + sets.lengths[columns] - shared
-        left, right = np.nonzero(shared * threshold.denominator >= unions * threshold.numerator)
-        return pa.table({"left": ids, "right": ids[smallest_reachable(len(ids), rows[left], columns[right])]})
+        ids, blocks, texts = tile["id"].to_numpy(), tile["block"].to_numpy(), Ragged.of_binary(tile["text"])
+        sets = Ragged.concatenate(shingle_sets(part, width) for part in texts.parts(_TEXT_BYTES_AT_ONCE))
+        probes = np.count_nonzero(blocks == blocks[0])
+        return pa.table({"left": ids, "right": ids[_smallest_linked(sets, probes, threshold)]})
 
     partners = F.when(F.col("block") < F.col("probes"), F.col("blocks")).otherwise(F.col("probes"))
     paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    # A tile compares its lower block with itself too, so only the last block needs a tile of its own.
+    paired = paired.where((F.col("partner") != F.col("block")) | (F.col("block") == F.col("blocks") - 1))
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     tiles = paired.select("group", *tile, "block", "id", "text").groupBy("group", "low", "high")
     return tiles.applyInArrow(link_tile, "left long, right long")
 
 
-def intersection_sizes(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """How many members each of the sets ``rows`` shares with each other set of ``columns``.
+def _smallest_linked(sets: Ragged, probes: int, threshold: Fraction) -> np.ndarray:
+    """For each set, the first one that it reaches over the links of the first ``probes`` sets."""
+    shared, sizes, labels = _intersection_sizes(sets, probes), sets.lengths, np.arange(len(sets))
+    for start in range(0, probes, _ROWS_AT_ONCE):
+        common = shared[start : start + _ROWS_AT_ONCE].astype(np.int64)
+        unions = sizes[start : start + len(common), None] + sizes - common
+        left, right = np.nonzero(common * threshold.denominator >= unions * threshold.numerator)
+        labels = smallest_reachable(len(sets), labels[start + left], labels[right])[labels]
+    return labels
+
+
+def _intersection_sizes(sets: Ragged, probes: int) -> np.ndarray:
+    """How many members each of the first ``probes`` sets shares with each other set.
 
     They are products of incidence matrices over the members that several sets hold, a slice at a time.
     """
@@ -117,10 +129,10 @@ def intersection_sizes(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> n
     first = changes(sets.values[order])
     shared = ~(first & np.append(first[1:], True))
     holders, members = sets.owners()[order[shared]], np.cumsum(first[shared]) - 1
-    sizes = np.zeros((len(rows), len(columns)), np.int64)
+    sizes = np.zeros((probes, len(sets)), np.int32)
     for start in range(0, members.max(initial=-1) + 1, _SHINGLES_AT_ONCE):
         low, high = np.searchsorted(members, [start, start + _SHINGLES_AT_ONCE])
         incidence = np.zeros((len(sets), members[high - 1] - start + 1), np.float32)
         incidence[holders[low:high], members[low:high] - start] = 1
-        sizes += (incidence[rows] @ incidence[columns].T).astype(np.int64)
+        np.add(sizes, incidence[:probes] @ incidence.T, out=sizes, casting="unsafe")
     return sizes
