@@ -122,8 +122,7 @@ def send_at_most_once(
 
 def _send_if_unclaimed(block_uri: str, topic: Topic, payloads: list[bytes]) -> list[str | None] | None:
     """The error of each send, from this attempt or an earlier one; None if the block's fate is unknown."""
-    # Hadoop and Arrow know S3 under different schemes.
-    files, path = fs.FileSystem.from_uri(block_uri.replace("s3a://", "s3://", 1))
+    files, path = fs.FileSystem.from_uri(block_uri)
     if files.get_file_info(f"{path}/errors.json").is_file:
         with files.open_input_stream(f"{path}/errors.json") as stream:
             return json.loads(stream.read())

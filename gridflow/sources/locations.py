@@ -34,8 +34,8 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The absolute path with its scheme."""
-        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+        """The absolute path with its scheme, for Arrow's file systems. They know S3 by another name than Hadoop."""
+        return re.sub("^s3a:", "s3:", self._files.makeQualified(self._hadoop_path).toUri().toString())
 
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
