@@ -8,7 +8,6 @@ becomes of nulls, repeated rows and other odd input is said by the operator that
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.llm.chosen_path import Forest
-from gridflow.llm.corpus import scratch_tables, stored
 from gridflow.llm.decontamination import drop_contaminated
 from gridflow.llm.near_duplicates import drop_near_duplicates
 from gridflow.llm.piece_encoding import encode_pieces
@@ -16,6 +15,7 @@ from gridflow.llm.quality_classifier import drop_low_quality
 from gridflow.llm.queries import PIECE_VOCABULARY, quality_model, read_table
 from gridflow.llm.repeats import drop_repeated_passages
 from gridflow.llm.unigram import UnigramModel
+from gridflow.sources.scratch import scratch_tables, stored
 
 # Fifty words take more than this even if they are short ones.
 MIN_PASSAGE_BYTES = 200

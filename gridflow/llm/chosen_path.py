@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.arrays import Ragged, mix, offsets_of, smallest_reachable
-from gridflow.llm.corpus import Store
 from gridflow.operators.joins import join_back
+from gridflow.sources.scratch import Store
 
 TOKENS = 128
 _TOKEN_TYPE = np.dtype("<u2")

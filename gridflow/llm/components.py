@@ -7,8 +7,8 @@ never gathered: minima are combined before each shuffle, and the joins can split
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Store
 from gridflow.operators.joins import join_back
+from gridflow.sources.scratch import Store
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:

@@ -1,9 +1,7 @@
-"""What the corpus operators share on the Spark side: row identity, batched text functions and scratch tables."""
+"""What the corpus operators share on the Spark side: row identity, batched text functions and models."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
-from itertools import count
 from typing import Any
 
 import pyarrow as pa
@@ -11,17 +9,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.execution import scratch_folder, with_defaults
 from gridflow.llm.arrays import Ragged
-from gridflow.sources.locations import Location
-
-Store = Callable[[DataFrame], DataFrame]
 
 KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
 
-# Once a table is written, nothing needs the shuffles that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8. A null text is an empty one."""
@@ -75,27 +66,3 @@ class PerWorker:
         if "model" not in held:
             held["model"] = cloudpickle.loads(held["recipe"])()
         return held["model"]
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a result now and keep it as a table in the shared folder, where no lost executor affects it."""
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function like ``stored`` for the steps on the way to a result. Its tables are removed when the block ends."""
-    folder = Location(spark, scratch_folder(spark, purpose))
-    folder.create_once(lambda staging: (staging / "_scratch").write_text(purpose))
-    numbers = count()
-    try:
-        yield lambda rows: _written(rows, f"{folder.path}/{next(numbers)}")
-    finally:
-        folder.discard()
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    with with_defaults(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

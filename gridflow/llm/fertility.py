@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from gridflow.execution import broadcast_if_small
 from gridflow.llm.arrays import Ragged, offsets_of, ratio, struct_array
-from gridflow.llm.corpus import PerWorker, of_texts, stored
+from gridflow.llm.corpus import PerWorker, of_texts
 from gridflow.llm.text_statistics import BASE_COUNTS, base_counts, entropy
 from gridflow.llm.vocabularies import load_vocabulary, read_vocabulary
 from gridflow.llm.words import WordMemo, Words, split_words
+from gridflow.sources.scratch import stored
 
 # Unicode script names. Letters of any other script count as "Other", and a text without letters has "None".
 SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Hangul Hiragana Katakana Han".split()

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from gridflow.llm.arrays import Ragged, struct_array
 from gridflow.llm.chosen_path import Forest, candidate_links, minwise_tokens
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import keyed, of_texts, row_key, scratch_tables, stored, text_bytes, unpacked
+from gridflow.llm.corpus import keyed, of_texts, row_key, text_bytes, unpacked
 from gridflow.llm.set_overlap import confirmed_components
 from gridflow.llm.words import shingle_sets
 from gridflow.operators.joins import join_back
+from gridflow.sources.scratch import scratch_tables, stored
 
 _PROFILE = "n_shingles long, digest binary, sketch binary"
 

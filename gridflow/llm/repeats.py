@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.anchors import find_stretches
 from gridflow.llm.arrays import Ragged, changes, offsets_of, slices, struct_array, true_runs
-from gridflow.llm.corpus import KEY_FIELD, keyed, row_key, scratch_tables, stored, text_bytes, unpacked
+from gridflow.llm.corpus import KEY_FIELD, keyed, row_key, text_bytes, unpacked
 from gridflow.llm.run_length_index import build_index
 from gridflow.operators.joins import join_back
+from gridflow.sources.scratch import scratch_tables, stored
 
 Batches = Iterator[pa.RecordBatch]
 

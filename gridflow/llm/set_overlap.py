@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.arrays import Ragged, changes, smallest_reachable
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import Store, of_texts
+from gridflow.llm.corpus import of_texts
 from gridflow.llm.words import shingle_sets
+from gridflow.sources.scratch import Store
 
 # What a text weighs in a block besides its bytes. It bounds the number of short texts, and so of pairs, in a task.
 _BYTES_PER_TEXT = 4096

@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.arrays import Ragged, changes, offsets_of, slices
-from gridflow.llm.corpus import PerWorker, scratch_tables, text_bytes
+from gridflow.llm.corpus import PerWorker, text_bytes
 from gridflow.llm.perfect_hash import build_table, find_slots, read_from
 from gridflow.llm.vocabularies import JsonVocabulary, read_vocabulary
 from gridflow.llm.words import WordMemo, split_words
 from gridflow.sources.locations import Location
+from gridflow.sources.scratch import scratch_tables
 
 MANIFEST = "manifest.json"
 

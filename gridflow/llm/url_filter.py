@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from gridflow.execution import broadcast_if_small
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import scratch_tables, stored
 from gridflow.llm.urls import address_of, alias_links, host_of, path_of, resolved
 from gridflow.operators.joins import join_back
+from gridflow.sources.scratch import scratch_tables, stored
 
 ALLOW, BLOCK = "allow", "block"
 
