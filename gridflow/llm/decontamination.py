@@ -7,14 +7,15 @@ replaced by the same value both times. All of it is done with Spark's own functi
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.execution import broadcast_if_small
+from gridflow.execution import checkpointed
 from gridflow.llm.corpus import keyed, row_key, unpacked
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+PLACEHOLDERS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -36,6 +37,8 @@ UNIT_WORDS = """
 
 # A word, a number with its separators, or a unit sign beside a digit. All else only parts tokens.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]++|\d++(?:[.,]\d++)*+|[$€£¥](?=\d)|(?<=\d)%"
+# With a million windows in the benchmark, about one in 5,000 others passes the filter.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -59,16 +62,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
-    wanted = broadcast_if_small(_item_windows(items, matching))
+    wanted = checkpointed(_item_windows(items, matching))
     widths = sorted(row.width for row in wanted.select("width").distinct().collect()) or [matching.window]
-    found = _windows(_templates(docs.select(row_key(), "text")), F.lit(widths)).select(
+    windows = _windows(_templates(docs.select(row_key(), "text")), F.lit(widths))
+    found = _likely_among(windows, wanted).select(
         "key", "fingerprint", F.col("place").alias("doc_place"), _in_window("tokens").alias("found")
     )
     alignments = _alignments(found.join(wanted, "fingerprint"))
+    changed = F.size(F.filter("slots", lambda slot: slot.given != slot.found))
     # With most values unchanged it is a copy with slips, whatever the few others are.
-    plausible = (_conflicts(F.col("slots")) == 0) | (2 * _changed(F.col("slots")) <= F.size("slots"))
+    plausible = (_conflicts(F.col("slots")) == 0) | (2 * changed <= F.size("slots"))
     places = alignments.where(plausible).select(
-        "key", "item", "item_tokens", (_changed(F.col("slots")) > 0).alias("changed"), F.explode("places").alias("place")
+        "key", "item", "item_tokens", (changed > 0).alias("changed"), F.explode("places").alias("place")
     )
     matches = places.groupBy("key", "item").agg(
         F.size(F.collect_set("place")).alias("matched_tokens"),
@@ -140,7 +145,7 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     """A row for every ``place`` and ``width`` of a window, with its ``fingerprint``."""
     placed = templates.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("template"))))
     windows = placed.withColumn("width", F.explode(widths)).where(F.col("place") + F.col("width") <= F.size("template"))
-    return windows.where(F.col("place") >= 0).withColumn("fingerprint", F.xxhash64(_in_window("template")))
+    return windows.withColumn("fingerprint", F.xxhash64(_in_window("template")))
 
 
 def _in_window(column: str) -> Column:
@@ -158,14 +163,22 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
         "width",
         F.size("template").alias("item_tokens"),
         _in_window("template").alias("kinds"),
-        F.transform(_in_window("tokens"), F.lower).alias("given"),
+        _in_window("tokens").alias("given"),
     )
-    words = F.size(F.filter("kinds", lambda kind: ~_is_slot(kind)))
+    words = F.size(reduce(F.array_remove, PLACEHOLDERS, F.col("kinds")))
     return windows.where(words >= matching.min_words).distinct()
 
 
-def _is_slot(kind: Column) -> Column:
-    return kind.isin(NUMBER, NAME, UNIT)
+def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the wanted ones, so that next to none of the corpus is shuffled.
+
+    The filter is a table of at most ``_FILTER_WORDS`` numbers, however large the benchmark, and so can be broadcast.
+    """
+    word = F.pmod("fingerprint", _FILTER_WORDS).alias("word")
+    places = (F.shiftright("fingerprint", shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    marks = wanted.groupBy(word).agg(F.bit_or(bits).alias("marks"))
+    return windows.select("*", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bits) == bits)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -174,19 +187,15 @@ def _alignments(hits: DataFrame) -> DataFrame:
     aligned = F.struct(
         (F.col("place") + F.col("step")).alias("place"),
         F.col("token.kinds").alias("kind"),
-        "token.given",
+        F.lower("token.given").alias("given"),
         F.lower("token.found").alias("found"),
     )
     by_start = tokens.groupBy("key", "item", "item_tokens", (F.col("doc_place") - F.col("place")).alias("start"))
     return by_start.agg(F.collect_set(aligned).alias("aligned")).withColumns(
-        {"places": F.col("aligned.place"), "slots": F.filter("aligned", lambda token: _is_slot(token.kind))}
+        {"places": F.col("aligned.place"), "slots": F.filter("aligned", lambda token: token.kind.isin(*PLACEHOLDERS))}
     )
 
 
-def _changed(slots: Column) -> Column:
-    return F.size(F.filter(slots, lambda slot: slot.given != slot.found))
-
-
 def _conflicts(slots: Column) -> Column:
     """How often one value of the item became several, or several of its names became one."""
 

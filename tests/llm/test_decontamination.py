@@ -65,10 +65,16 @@ def test_odd_rows_and_no_rows(spark, odd_documents, no_documents, benchmark):
     assert not any(values(contamination_report(odd_documents, benchmark.limit(0)), "contaminated"))
 
 
-def test_no_python_runs_and_a_benchmark_need_not_be_broadcast(spark):
+def test_no_python_runs_and_only_the_filter_need_be_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     benchmark = documents(session, ITEMS).withColumnRenamed("doc_id", "item_id")
     report = contamination_report(documents(session, [ORIGINAL, prose(0)]), benchmark)
     assert sorted(tuples(report, "doc_id", "contaminated")) == [(0, True), (1, False)]
-    assert not re.search("Python|Arrow|Pandas|Broadcast|Cartesian", plan_of(report))
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(report))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(report))) == {"word"}
+
+
+def test_a_very_long_item(spark):
+    benchmark = documents(spark, [prose(0, 20_000)]).withColumnRenamed("doc_id", "item_id")
+    assert judged(benchmark, prose(0, 20_000), "") == [(0, False), (None, None)]
