@@ -120,10 +120,12 @@ def template_of(tokens: Column) -> Column:
     def canonical(token: Column, place: Column) -> Column:
         lowered = F.lower(token)
         measures = lowered.isin(UNIT_WORDS) & _is_number(F.get(tokens, place - 1))
+        # Most tokens are plain lower-case words, which this first test lets through at the least cost.
+        plain = (token >= "a") & ~token.isin(*NUMBER_WORDS, *UNIT_WORDS, *UNIT_SIGNS) & (lowered == token)
         return (
-            F.when(_is_number(token), NUMBER)
+            F.when(plain, token)
+            .when(_is_number(token), NUMBER)
             .when(measures | token.isin(*UNIT_SIGNS), UNIT)
-            .when(lowered == token, token)
             .when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
             .otherwise(lowered)
         )
@@ -174,7 +176,7 @@ def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The filter is a table of at most ``_FILTER_WORDS`` numbers, however large the benchmark, and so can be broadcast.
     """
-    word = F.pmod("fingerprint", _FILTER_WORDS).alias("word")
+    word = F.col("fingerprint").bitwiseAND(_FILTER_WORDS - 1).alias("word")
     places = (F.shiftright("fingerprint", shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     marks = wanted.groupBy(word).agg(F.bit_or(bits).alias("marks"))
