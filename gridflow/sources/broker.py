@@ -9,7 +9,7 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 import pyarrow as pa
 from pyarrow import fs
@@ -139,8 +139,11 @@ def _claim(files: fs.FileSystem, path: str) -> bool:
     mark = uuid.uuid4().hex
     files.create_dir(f"{path}/{mark}")
     files.open_output_stream(f"{path}/{mark}/{mark}").close()
-    with suppress(OSError):
+    try:
         files.move(f"{path}/{mark}", f"{path}/claim")
+    except OSError:
+        if files.get_file_info(f"{path}/claim").type == fs.FileType.NotFound:
+            raise
     return files.get_file_info(f"{path}/claim/{mark}").is_file
 
 

@@ -183,6 +183,22 @@ def test_the_subscriber_logs_or_quarantines_each_delivery_once(spark, arrivals,
     assert bag(model.rejected_messages.read()) == bag(messages.rejected(decoded))
 
 
+def test_a_running_subscriber_removes_its_compacted_appends_on_request(arrivals, model, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 1)
+    stream, other_job = arrivals.stream(DELIVERY), Model(model.spark, model.path)
+    query = subscriber.start_subscriber(stream, model.log, model.rejected_messages, timedelta(), timedelta())
+    try:
+        for minutes in (0, 5, 10):
+            other_job.compact()
+            write_parquet(arrivals.root / "next", DELIVERY, delivery_rows([payload(minutes)]))
+            (arrivals.root / "next").rename(arrivals.folder / str(minutes))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(values(model.log.read(), "event_time")) == [at(0), at(5), at(10)]
+    assert len(list(Path(model.log.location.path).glob("*-append"))) == 1
+
+
 def test_counts_are_reported_per_batch_and_kept_per_hour(arrivals, table):
     reports = []
     parts = [delivery_rows([payload(), b"", payload()]), delivery_rows([b"", payload()], first_id=5)]
