@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.arrays import Ragged
 
-KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -24,8 +24,8 @@ def row_key() -> Column:
 
     Rows with the same id and text share a key, and so get the same results.
     """
-    parts = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash")
-    return F.struct(*parts).alias("key")
+    # With the very type that a stored key has, a join needs no cast, and its partitioning can be used again.
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(KEY_TYPE).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

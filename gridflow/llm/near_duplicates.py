@@ -55,8 +55,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, forest: Forest
 
     Of rows with the same id and text, one stays.
     """
-    kept = near_duplicate_components(docs, shingle_words, forest).where("kept").select("key")
-    return unpacked(keyed(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]))
+    kept = near_duplicate_components(docs, shingle_words, forest).where("kept").select("key").distinct()
+    return unpacked(keyed(docs).dropDuplicates(["key"]).join(kept, "key"))
 
 
 def _profiles(shingle_words: int, seed: int, texts: Ragged) -> pa.Array:

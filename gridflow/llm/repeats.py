@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.functions.evaluation import with_parsed
 from gridflow.llm.anchors import find_stretches
 from gridflow.llm.arrays import Ragged, changes, offsets_of, slices, struct_array, true_runs
-from gridflow.llm.corpus import KEY_FIELD, keyed, row_key, text_bytes, unpacked
+from gridflow.llm.corpus import KEY_TYPE, keyed, row_key, text_bytes, unpacked
 from gridflow.llm.run_length_index import build_index
 from gridflow.operators.joins import join_back
 from gridflow.sources.scratch import scratch_tables, stored
@@ -35,10 +36,10 @@ _HOME_BLOCK_BITS = 12
 _INDEXED_BYTES_AT_ONCE = 128 << 10
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
-_STRETCH = f"{KEY_FIELD}, offset long, start long, stop long, anchor long, recurs boolean"
-_PASSAGE = f"{KEY_FIELD}, offset long, content binary, salted boolean, route long"
+_STRETCH = f"key {KEY_TYPE}, offset long, start long, stop long, anchor long, recurs boolean"
+_PASSAGE = f"key {KEY_TYPE}, offset long, content binary, salted boolean, route long"
 # Bytes of a document. Without content they repeat; with content they have yet to meet other shards.
-_FINDING = f"{KEY_FIELD}, start long, end long, content binary"
+_FINDING = f"key {KEY_TYPE}, start long, end long, content binary"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -200,7 +201,7 @@ def _cut(docs: DataFrame, min_bytes: int, shard_stretches: int, whole_characters
 
     content = text_bytes("row.text")
     marked = keyed(docs).join(repeated_spans(docs, min_bytes, shard_stretches), "key", "left")
-    cut = marked.select("row", cut_texts(F.when(F.isnotnull("spans"), content), "spans").alias("cut"))
+    cut = with_parsed(marked, "cut", cut_texts(F.when(F.isnotnull("spans"), content), "spans"))
     return cut.select("row", "cut.spans", F.coalesce("cut.kept", content).alias("kept"))
 
 

@@ -10,7 +10,7 @@ from gridflow.llm import anchors
 from gridflow.llm.repeats import drop_repeated_passages, remove_repeats
 from gridflow.llm.run_length_index import build_index
 from tests.llm import plain
-from tests.llm.support import ODD_ROWS, documents, edited, prose, ragged
+from tests.llm.support import ODD_ROWS, documents, edited, plan_of, prose, ragged
 from tests.support import bag, tuples
 
 few_letters = st.lists(st.text("ab", max_size=30) | st.text("a\x00é", max_size=10), min_size=1, max_size=6)
@@ -92,6 +92,6 @@ def test_cut_texts_keep_whole_characters_and_their_length_is_updated(spark):
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
     check(odd_documents, [text for _, text in ODD_ROWS], 100)
     cut = drop_repeated_passages(odd_documents, 100)
-    assert cut.columns == odd_documents.columns
+    assert cut.columns == odd_documents.columns and plan_of(cut).count("EvalPython") == 1
     assert bag(cut) == {row: 1 for row in bag(odd_documents) if row[0] not in (7, 2**63 - 1)}
     assert remove_repeats(no_documents).isEmpty()
