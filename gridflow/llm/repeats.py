@@ -62,15 +62,14 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_stretche
     """The documents with the same columns, and with what ``remove_repeats`` removes cut out of their ``text``.
 
     A character that is only partly covered stays. A document that loses all its text goes, while one that had none
-    stays as it is. A column ``n_chars`` is brought up to date where the text changes.
+    stays as it is. An integer column ``n_chars`` is brought up to date where the text changes.
     """
     cut = _cut(docs, min_bytes, shard_stretches, whole_characters=True)
     changed = F.size("spans") > 0
     text = F.when(changed, F.col("kept").cast("string")).otherwise(F.col("row.text"))
     columns = {"text": text}
-    if "n_chars" in docs.columns:
-        recounted = F.length(text).cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(changed, recounted).otherwise(F.col("row.n_chars"))
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        columns["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("row.n_chars"))
     return unpacked(cut.where(~changed | (F.length("kept") > 0)), **columns)
 
 
