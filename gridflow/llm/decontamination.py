@@ -3,9 +3,11 @@
 Both sides become *templates*: their tokens in lower case, with a typed placeholder for each number, name and unit.
 Windows of template tokens are hash-joined. The windows that agree on where an item starts in a document form an
 *alignment*, and its slots are then compared: in a re-parameterised question, a value that the item uses twice is
-replaced by the same value both times. All of it is done with Spark's own functions.
+replaced by the same value both times. Windows are also joined with their values left in, which finds the copies
+whose names cannot be told, such as those in capitals. All of it is done with Spark's own functions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,6 +39,7 @@ UNIT_WORDS = """
 
 # A word, a number with its separators, or a unit sign beside a digit. All else only parts tokens.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]++|\d++(?:[.,]\d++)*+|[$€£¥](?=\d)|(?<=\d)%"
+_SHAPE = "struct<width: int, verbatim: boolean>"
 # With a million windows in the benchmark, about one in 5,000 others passes the filter.
 _FILTER_WORDS = 1 << 20
 
@@ -45,7 +48,8 @@ _FILTER_WORDS = 1 << 20
 class Matching:
     """An item counts as present if ``min_tokens`` of its tokens, or ``min_share`` of them, lie in matching windows.
 
-    A window with fewer than ``min_words`` tokens besides placeholders would fit almost any table, and is not used.
+    A template window with fewer than ``min_words`` tokens besides placeholders would fit almost any table. It matches
+    only with its own values, and only if it has twice that many tokens.
     """
 
     window: int = 8
@@ -64,9 +68,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
     wanted = checkpointed(_item_windows(items, matching))
     widths = sorted(row.width for row in wanted.select("width").distinct().collect()) or [matching.window]
-    windows = _windows(_templates(docs.select(row_key(), "text")), F.lit(widths))
+    windows = _windows(docs.select(row_key(), "text"), [F.lit(width) for width in widths])
     found = _likely_among(windows, wanted).select(
-        "key", "fingerprint", F.col("place").alias("doc_place"), _in_window("tokens").alias("found")
+        "key", "fingerprint", F.col("place").alias("doc_place"), _in_window("values").alias("found")
     )
     alignments = _alignments(found.join(wanted, "fingerprint"))
     changed = F.size(F.filter("slots", lambda slot: slot.given != slot.found))
@@ -89,8 +93,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """One row per document: ``doc_id``, ``contaminated``, ``n_items`` found in it, and the best covered of them.
 
     A null or empty text is clean, and a long one is searched whole. An item shorter than a window is one window; one
-    that is null or has too few words matches nothing. Of equally covered items, the smallest id is reported. Ids may
-    be null or repeated, since each row is judged by its text. Other columns are ignored. An empty table gives no
+    that is null or has hardly any words matches nothing. Of equally covered items, the smallest id is reported. Ids
+    may be null or repeated, since each row is judged by its text. Other columns are ignored. An empty table gives no
     rows, and with an empty benchmark every document is clean.
     """
     described = "item_id", "matched_tokens", "coverage", "reparameterised"
@@ -111,43 +115,42 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return unpacked(keyed(docs).join(benchmark_matches(docs, benchmark, matching).select("key"), "key", "left_anti"))
 
 
-def template_of(tokens: Column) -> Column:
-    """Tokens in lower case, with placeholders.
+def _template(tokens: Column, values: Column) -> Column:
+    """The values with placeholders. Any capitalised word is taken for a name, since a sentence may start with one."""
 
-    Any capitalised word is taken for a name, since a sentence may start with one.
-    """
-
-    def canonical(token: Column, place: Column) -> Column:
-        lowered = F.lower(token)
-        measures = lowered.isin(UNIT_WORDS) & _is_number(F.get(tokens, place - 1))
-        # Most tokens are plain lower-case words, which this first test lets through at the least cost.
-        plain = (token >= "a") & ~token.isin(*NUMBER_WORDS, *UNIT_WORDS, *UNIT_SIGNS) & (lowered == token)
+    def canonical(value: Column, place: Column) -> Column:
+        token = F.get(tokens, place)
+        # Most tokens are plain lower-case words, which the first test lets through at the least cost.
+        plain = (value >= "a") & (value == token) & ~value.isin(*NUMBER_WORDS, *UNIT_WORDS, *UNIT_SIGNS)
         return (
-            F.when(plain, token)
-            .when(_is_number(token), NUMBER)
-            .when(measures | token.isin(*UNIT_SIGNS), UNIT)
+            F.when(plain, value)
+            .when(_is_number(value), NUMBER)
+            .when(value.isin(*UNIT_SIGNS) | value.isin(UNIT_WORDS) & _is_number(F.get(values, place - 1)), UNIT)
             .when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
-            .otherwise(lowered)
+            .otherwise(value)
         )
 
-    return F.transform(tokens, canonical)
-
+    return F.transform(values, canonical)
 
-def _is_number(token: Column) -> Column:
-    starts_with_digit = (token >= "0") & (token < ":")
-    return starts_with_digit | F.lower(token).isin(NUMBER_WORDS)
 
+def _is_number(value: Column) -> Column:
+    starts_with_digit = (value >= "0") & (value < ":")
+    return starts_with_digit | value.isin(NUMBER_WORDS)
 
-def _templates(texts: DataFrame) -> DataFrame:
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
-    return tokens.withColumn("template", template_of(F.col("tokens")))
 
-
-def _windows(templates: DataFrame, widths: Column) -> DataFrame:
-    """A row for every ``place`` and ``width`` of a window, with its ``fingerprint``."""
-    placed = templates.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("template"))))
-    windows = placed.withColumn("width", F.explode(widths)).where(F.col("place") + F.col("width") <= F.size("template"))
-    return windows.withColumn("fingerprint", F.xxhash64(_in_window("template")))
+def _windows(texts: DataFrame, widths: Sequence[Column]) -> DataFrame:
+    """The ``fingerprint`` of every window of these widths, once of its template and once ``verbatim``."""
+    shapes = (F.struct(width, F.lit(verbatim)).cast(_SHAPE) for width in widths for verbatim in (False, True))
+    content = F.when(F.col("verbatim"), _in_window("values")).otherwise(_in_window("template"))
+    return (
+        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        .withColumn("values", F.transform("tokens", F.lower))
+        .withColumn("template", _template(F.col("tokens"), F.col("values")))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.array_size("values"))))
+        .select("*", F.inline(F.array(*shapes)))
+        .where(F.col("place") + F.col("width") <= F.size("values"))
+        .withColumn("fingerprint", F.xxhash64("verbatim", content))
+    )
 
 
 def _in_window(column: str) -> Column:
@@ -155,20 +158,19 @@ def _in_window(column: str) -> Column:
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
-    """Items are also taken in lower case, since no name can be told in a copy that has lost its capitals."""
-    spellings = items.withColumn("text", F.explode(F.array_distinct(F.array("text", F.lower("text")))))
-    width = F.greatest(F.least(F.size("template"), F.lit(matching.window)), F.lit(1))
-    windows = _windows(_templates(spellings), F.array(width)).select(
+    width = F.greatest(F.least(F.size("values"), F.lit(matching.window)), F.lit(1))
+    words = F.size(reduce(F.array_remove, PLACEHOLDERS, _in_window("template")))
+    telling = (words >= matching.min_words) | F.col("verbatim") & (F.col("width") >= 2 * matching.min_words)
+    windows = _windows(items, [width]).where(telling)
+    return windows.select(
         "fingerprint",
         "item",
         "place",
         "width",
-        F.size("template").alias("item_tokens"),
+        F.size("values").alias("item_tokens"),
         _in_window("template").alias("kinds"),
-        _in_window("tokens").alias("given"),
+        _in_window("values").alias("given"),
     )
-    words = F.size(reduce(F.array_remove, PLACEHOLDERS, F.col("kinds")))
-    return windows.where(words >= matching.min_words).distinct()
 
 
 def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -189,8 +191,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
     aligned = F.struct(
         (F.col("place") + F.col("step")).alias("place"),
         F.col("token.kinds").alias("kind"),
-        F.lower("token.given").alias("given"),
-        F.lower("token.found").alias("found"),
+        "token.given",
+        "token.found",
     )
     by_start = tokens.groupBy("key", "item", "item_tokens", (F.col("doc_place") - F.col("place")).alias("start"))
     return by_start.agg(F.collect_set(aligned).alias("aligned")).withColumns(

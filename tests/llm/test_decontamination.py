@@ -26,7 +26,11 @@ def judged(benchmark, *passages: str) -> list[tuple]:
 
 def test_copies_are_found_whatever_their_case_spacing_and_punctuation(benchmark):
     copies = ORIGINAL, ORIGINAL.lower(), ORIGINAL.upper(), ORIGINAL.replace(" ", " \n").replace(". ", "; ")
-    assert judged(benchmark, *copies, SHORT) == [(1, False)] * 4 + [(2, False)]
+    assert judged(benchmark, *copies, ORIGINAL.title(), SHORT) == [(1, False)] * 5 + [(2, False)]
+
+
+def test_an_item_of_nothing_but_slots_is_found_with_its_own_values(benchmark):
+    assert judged(benchmark, "1+2=3; 4+5=9", "1+2=3; 4+6=10") == [(6, False), (None, None)]
 
 
 def test_other_numbers_names_and_units_are_found_if_used_consistently(benchmark):
@@ -73,6 +77,7 @@ def test_no_python_runs_and_only_the_filter_need_be_broadcast(spark):
     assert sorted(tuples(report, "doc_id", "contaminated")) == [(0, True), (1, False)]
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(report))
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(report))) == {"word"}
+    assert plan_of(report).count("xxhash64(verbatim") == 1
 
 
 def test_a_very_long_item(spark):
