@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The folder holds the Parquet
 tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns they were given. What
 becomes of nulls, repeated rows and other odd input is said by the operator that each stage calls.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.llm.chosen_path import Forest
@@ -15,6 +19,7 @@ from gridflow.llm.quality_classifier import drop_low_quality
 from gridflow.llm.queries import PIECE_VOCABULARY, quality_model, read_table
 from gridflow.llm.repeats import drop_repeated_passages
 from gridflow.llm.unigram import UnigramModel
+from gridflow.session import build_session
 from gridflow.sources.scratch import scratch_tables, stored
 
 # Fifty words take more than this even if they are short ones.
@@ -63,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "corpus-pipeline")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
