@@ -102,6 +102,12 @@ def test_a_part_of_the_wrong_shape_leaves_its_neighbours_intact(spark):
     ]
 
 
+def test_a_bare_nan_deep_in_a_long_document(spark):
+    text = json.dumps({"notes": ['"NaN", -I\\' * 10_000, *[-1, "x"] * 50_000], "data": [{"location": {"lat": NAN}}]})
+    (parsed,) = evaluate(spark, lambda column: parse_object(column, CATALOGUE_BODY), [text], pa.string())
+    assert math.isnan(parsed["data"][0]["location"]["lat"])
+
+
 def test_text_helpers(spark):
     # The invalid bytes are made up for the test.
     payloads = ["é".encode(), b"", b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xe2\x82"]
