@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The folder holds the Parquet
-tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns they were given. What
-becomes of nulls, repeated rows and other odd input is said by the operator that each stage calls.
+tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns they were given,
+whatever their names. All take long texts whole, pass on nulls in other columns, and give no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -27,27 +27,42 @@ MIN_PASSAGE_BYTES = 200
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by a classifier that is trained on the folder's labels."""
+    """Drop the documents rejected by a classifier that is trained on the folder's labels.
+
+    A null text is judged as an empty one, and repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more.
+
+    The first has the smallest id, null coming last. Texts without words stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, forest=Forest(threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs more than once."""
+    """Cut out every long passage that occurs more than once.
+
+    A document that loses all its text goes, as repeated rows of that length do. Null and empty texts stay.
+    """
     return drop_repeated_passages(docs, MIN_PASSAGE_BYTES)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, checked by decoding them again."""
+    """Add each document's token ids, checked by decoding them again.
+
+    Every row stays. A null or empty text has no ids, and columns with the added names are replaced.
+    """
     return encode_pieces(docs, UnigramModel.from_file(PIECE_VOCABULARY))
 
 

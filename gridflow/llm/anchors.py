@@ -55,7 +55,7 @@ def _anchor_changes(content: np.ndarray, window: int, anchor_bytes: int, seed: i
     for base in range(0, len(content) - window + 1, _WINDOWS_AT_ONCE):
         piece = content[base : base + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
         fingerprints = _sliding(piece, anchor_bytes, lambda left, right, level: left * factors[level] + right)
-        ranked = fingerprints * factors[-1] & ~place_bits | np.arange(len(fingerprints), dtype=np.uint64)
+        ranked = ((fingerprints * factors[-1]) & ~place_bits) | np.arange(len(fingerprints), dtype=np.uint64)
         least = _sliding(ranked, window - anchor_bytes + 1, lambda left, right, _: np.minimum(left, right))
         firsts = np.flatnonzero(changes(least))
         places = (least[firsts] & place_bits).astype(np.int64)

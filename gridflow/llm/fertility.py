@@ -58,8 +58,8 @@ def fertility_report(docs: DataFrame, vocabularies: Mapping[str, str], bands: Ba
     reject nothing. A document is kept if neither applies.
 
     A null or empty text has zeros throughout and fails the base rules, and a long one is measured whole. A null or
-    absent ``lang`` is a language of its own. Ids are only passed on, so they may be null or repeated. Other columns
-    are ignored, and an empty table gives no rows.
+    absent ``lang`` is a language of its own. Ids are only passed on, so they may be null, and repeated rows all
+    count. A figure on a band's edge is inside it. Other columns are ignored, and an empty table gives no rows.
     """
     meter = PerWorker(docs.sparkSession, _Meter, {name: read_vocabulary(file) for name, file in vocabularies.items()})
     figures = [f"{name}_{measure}" for name in vocabularies for measure in _MEASURES]
@@ -145,12 +145,12 @@ class _Meter:
 def _relative_entropy(ids: Ragged) -> np.ndarray:
     """The mean token entropy of each text's segments, as a share of what all different tokens would give."""
     counts = -(-ids.lengths // ENTROPY_SEGMENT_TOKENS)
-    of_texts = Ragged(np.repeat(np.arange(len(ids)), counts), offsets_of(counts))
-    text = of_texts.values
-    starts = ids.offsets[text] + of_texts.places() * ids.lengths[text] // counts[text]
+    by_text = Ragged(np.repeat(np.arange(len(ids)), counts), offsets_of(counts))
+    text = by_text.values
+    starts = ids.offsets[text] + by_text.places() * ids.lengths[text] // counts[text]
     segments = Ragged(ids.values, np.append(starts, len(ids.values)))
     shares = entropy(segments.frequencies()) / np.log2(np.maximum(segments.lengths, 2))
-    return ratio(of_texts.holding(shares).reduce(), counts)
+    return ratio(by_text.holding(shares).reduce(), counts)
 
 
 def _main_scripts(words: Words) -> pa.Array:

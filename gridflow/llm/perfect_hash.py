@@ -55,8 +55,8 @@ def find_slots(keys: np.ndarray, levels: Sequence[int], read: Read) -> tuple[np.
         word_numbers, places = np.divmod(_bit_in_level(keys[left], level, words), 64)
         found = read(WORD, (first_word + word_numbers) * WORD.itemsize)
         bit = np.uint64(1) << places.astype(np.uint64)
-        marked = found["bits"] & bit != 0
-        ranks[left[marked]] = (found["bits_before"] + np.bitwise_count(found["bits"] & bit - 1))[marked]
+        marked = (found["bits"] & bit) != 0
+        ranks[left[marked]] = (found["bits_before"] + np.bitwise_count(found["bits"] & (bit - 1)))[marked]
         left = left[~marked]
     placed = np.flatnonzero(ranks >= 0)
     slots = read(SLOT, sum(levels) * WORD.itemsize + ranks[placed] * SLOT.itemsize)

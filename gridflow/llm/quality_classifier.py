@@ -44,7 +44,10 @@ def quality_score(model: TreeEnsemble) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, model: TreeEnsemble, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that score ``min_score`` or more, unchanged whatever their other columns. Repeats stay repeats."""
+    """The rows that score ``min_score`` or more, unchanged.
+
+    Other columns may be null or have any name. Repeated rows all stay or all go, and an empty table gives no rows.
+    """
     return docs.where(quality_score(model) >= min_score)
 
 

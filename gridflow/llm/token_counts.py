@@ -125,7 +125,7 @@ def _extend(before: np.ndarray, nodes: np.ndarray, scores: np.ndarray, lengths:
     """Combine the pieces that end at each node. Every byte is a piece, so no node is without one."""
     heads = np.flatnonzero(changes(nodes))
     reached = np.empty(len(heads), _FORWARD)
-    paths = before["best"] + scores << LENGTH_BITS | lengths
+    paths = ((before["best"] + scores) << LENGTH_BITS) | lengths
     best = np.maximum.reduceat(paths, heads)
     reached["best"] = best >> LENGTH_BITS
     reached["n_tokens"] = before["n_tokens"][paths == best[nodes]] + 1

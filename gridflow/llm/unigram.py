@@ -23,6 +23,7 @@ FALLBACK_PENALTY = 10
 SCORE_UNIT = 2.0**-20
 # A path's score carries the length of its last piece in so many low bits. Of equal paths, the longer last piece wins.
 LENGTH_BITS = 8
+_LENGTH_MASK = (1 << LENGTH_BITS) - 1
 
 
 class UnigramModel:
@@ -33,7 +34,7 @@ class UnigramModel:
         self.is_byte = np.array(is_byte, bool)
         raw = {spells[id_]: id_ for id_ in np.flatnonzero(self.is_byte).tolist()}
         pieces = {spelling: id_ for id_, spelling in enumerate(spells) if spelling and not is_byte[id_]}
-        if len(raw) != 256 or self.spells.lengths.max() >> LENGTH_BITS:
+        if len(raw) != 256 or self.spells.lengths.max() > _LENGTH_MASK:
             raise ValueError("The vocabulary needs a fallback piece for every byte, and no piece of over 255 bytes.")
         self.trie = build_trie(raw | pieces)
 
@@ -92,11 +93,11 @@ class UnigramModel:
         best = np.full(len(places) + 1, np.iinfo(np.int64).min)
         best[0] = 0
         sources = starts * (places[starts] > 0)
-        gains = self.scores[ids] << LENGTH_BITS | ends - starts
+        gains = (self.scores[ids] << LENGTH_BITS) | (ends - starts)
         for edges in by_column:
-            np.maximum.at(best, ends[edges], (best[sources[edges]] & -1 << LENGTH_BITS) + gains[edges])
+            np.maximum.at(best, ends[edges], (best[sources[edges]] & ~_LENGTH_MASK) + gains[edges])
 
-        last_lengths = best & (1 << LENGTH_BITS) - 1
+        last_lengths = best & _LENGTH_MASK
         won = last_lengths[ends] == ends - starts
         last_ids, previous = np.zeros(len(best), np.int32), np.zeros(len(best), np.int64)
         last_ids[ends[won]], previous[ends[won]] = ids[won], sources[won]

@@ -7,7 +7,7 @@ so a blocked page cannot return under another address, however long the chain th
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.execution import broadcast_if_small
@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         return stored(verdicts, "url-filter")
 
 
-def _parts(url):
+def _parts(url: Column) -> tuple[Column, Column, Column]:
     return host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address")
 
 
