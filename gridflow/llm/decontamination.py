@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.execution import checkpointed
 from gridflow.llm.corpus import keyed, row_key, unpacked
+from gridflow.operators.joins import join_back
+from gridflow.sources.scratch import scratch_tables, stored
 
 PLACEHOLDERS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -39,6 +40,7 @@ UNIT_WORDS = """
 
 # A word, a number with its separators, or a unit sign beside a digit. All else only parts tokens.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]++|\d++(?:[.,]\d++)*+|[$€£¥](?=\d)|(?<=\d)%"
+_MATCH = "item_id", "matched_tokens", "coverage", "reparameterised"
 _SHAPE = "struct<width: int, verbatim: boolean>"
 # With a million windows in the benchmark, about one in 5,000 others passes the filter.
 _FILTER_WORDS = 1 << 20
@@ -59,34 +61,23 @@ class Matching:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Each document's ``key`` with each item (``item_id``, ``text``) that is present in it.
+    """The ``key`` of each document that holds items (``item_id``, ``text``), ``n_items``, and the best covered one.
 
-    ``matched_tokens`` and ``coverage`` tell how much of the item was found, and ``reparameterised`` whether a slot
+    ``matched_tokens`` and ``coverage`` tell how much of that item was found, and ``reparameterised`` whether a slot
     has another value. Items with the same text count as the one with the smallest id.
+
+    Documents with the same evidence are judged once. So a passage that many documents and many items share does not
+    pair each of the former with each of the latter.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
-    wanted = checkpointed(_item_windows(items, matching))
-    widths = sorted(row.width for row in wanted.select("width").distinct().collect()) or [matching.window]
-    windows = _windows(docs.select(row_key(), "text"), [F.lit(width) for width in widths])
-    found = _likely_among(windows, wanted).select(
-        "key", "fingerprint", F.col("place").alias("doc_place"), _in_window("values").alias("found")
-    )
-    alignments = _alignments(found.join(wanted, "fingerprint"))
-    changed = F.size(F.filter("slots", lambda slot: slot.given != slot.found))
-    # With most values unchanged it is a copy with slips, whatever the few others are.
-    plausible = (_conflicts(F.col("slots")) == 0) | (2 * changed <= F.size("slots"))
-    places = alignments.where(plausible).select(
-        "key", "item", "item_tokens", (changed > 0).alias("changed"), F.explode("places").alias("place")
-    )
-    matches = places.groupBy("key", "item").agg(
-        F.size(F.collect_set("place")).alias("matched_tokens"),
-        F.max("item_tokens").alias("item_tokens"),
-        F.bool_or("changed").alias("reparameterised"),
-    )
-    coverage = F.col("matched_tokens") / F.col("item_tokens")
-    present = matches.where((F.col("matched_tokens") >= matching.min_tokens) | (coverage >= matching.min_share))
-    return present.select("key", "item.item_id", "matched_tokens", coverage.alias("coverage"), "reparameterised")
+    with scratch_tables(docs.sparkSession, "decontamination") as store:
+        wanted = store(_item_windows(items, matching))
+        suspects = store(_suspects(docs, wanted))
+        hits = suspects.dropDuplicates(["evidence"]).select("evidence", F.inline("hits"))
+        verdicts = _verdicts(_alignments(hits.join(wanted, "fingerprint")), matching)
+        matches = join_back(suspects.select("key", "evidence"), verdicts, ["evidence"]).drop("evidence")
+        return stored(matches, "decontamination")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -97,16 +88,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     may be null or repeated, since each row is judged by its text. Other columns are ignored. An empty table gives no
     rows, and with an empty benchmark every document is clean.
     """
-    described = "item_id", "matched_tokens", "coverage", "reparameterised"
-    best = F.min(F.struct((-F.col("coverage")).alias("rank"), *described))
-    by_document = benchmark_matches(docs, benchmark, matching).groupBy("key")
-    found = by_document.agg(F.count("*").alias("n_items"), best.alias("best"))
-    judged = docs.select(row_key()).join(found, "key", "left")
+    judged = docs.select(row_key()).join(benchmark_matches(docs, benchmark, matching), "key", "left")
     return judged.select(
-        "key.doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
-        *(f"best.{name}" for name in described),
+        "key.doc_id", F.isnotnull("n_items").alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), *_MATCH
     )
 
 
@@ -173,6 +157,18 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _suspects(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents with wanted windows: those ``hits``, placed from the first on, and a digest of this ``evidence``."""
+    widths = [F.lit(row.width) for row in wanted.select("width").distinct().collect()] or [F.lit(1)]
+    likely = _likely_among(_windows(docs.select(row_key(), "text"), widths), wanted)
+    hit = F.struct(F.col("place").alias("doc_place"), "fingerprint", _in_window("values").alias("found"))
+    fingerprints = wanted.select("fingerprint").distinct()
+    found = join_back(likely.select("key", "fingerprint", hit.alias("hit")), fingerprints, ["fingerprint"])
+    gathered = found.groupBy("key").agg(F.sort_array(F.collect_set("hit")).alias("hits"))
+    relative = F.transform("hits", lambda one: one.withField("doc_place", one.doc_place - F.col("hits")[0].doc_place))
+    return gathered.withColumn("hits", relative).withColumn("evidence", F.sha2(F.to_json("hits"), 256))
+
+
 def _likely_among(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The windows that pass a Bloom filter of the wanted ones, so that next to none of the corpus is shuffled.
 
@@ -194,12 +190,30 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "token.given",
         "token.found",
     )
-    by_start = tokens.groupBy("key", "item", "item_tokens", (F.col("doc_place") - F.col("place")).alias("start"))
+    by_start = tokens.groupBy("evidence", "item", "item_tokens", (F.col("doc_place") - F.col("place")).alias("start"))
     return by_start.agg(F.collect_set(aligned).alias("aligned")).withColumns(
         {"places": F.col("aligned.place"), "slots": F.filter("aligned", lambda token: token.kind.isin(*PLACEHOLDERS))}
     )
 
 
+def _verdicts(alignments: DataFrame, matching: Matching) -> DataFrame:
+    """For each body of evidence that shows any item, how many it shows and the best covered one."""
+    changed = F.size(F.filter("slots", lambda slot: slot.given != slot.found))
+    # With most values unchanged it is a copy with slips, whatever the few others are.
+    plausible = (_conflicts(F.col("slots")) == 0) | (2 * changed <= F.size("slots"))
+    covered = alignments.where(plausible).select("evidence", "item", "item_tokens", "places", changed.alias("changed"))
+    matches = (
+        covered.withColumn("place", F.explode("places"))
+        .groupBy("evidence", "item", "item.item_id", "item_tokens")
+        .agg(F.size(F.collect_set("place")).alias("matched_tokens"), (F.max("changed") > 0).alias("reparameterised"))
+        .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
+        .where((F.col("matched_tokens") >= matching.min_tokens) | (F.col("coverage") >= matching.min_share))
+    )
+    best = F.min(F.struct((-F.col("coverage")).alias("rank"), *_MATCH))
+    verdicts = matches.groupBy("evidence").agg(F.count("*").alias("n_items"), best.alias("best"))
+    return verdicts.select("evidence", "n_items", *(f"best.{name}" for name in _MATCH))
+
+
 def _conflicts(slots: Column) -> Column:
     """How often one value of the item became several, or several of its names became one."""
 

@@ -3,7 +3,8 @@ import pytest
 
 from gridflow.llm.queries import PIECE_VOCABULARY
 from gridflow.llm.unigram import UnigramModel
-from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
+from gridflow.sources import scratch
+from tests.llm.support import ODD_ROWS, documents, plan_of, with_clashing_columns
 
 
 @pytest.fixture
@@ -16,6 +17,19 @@ def no_documents(spark):
     return documents(spark, [])
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of the steps that an operator stores on its way."""
+    plans, write = [], scratch._written
+
+    def note_and_write(rows, path):
+        plans.append(plan_of(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir) -> dict[int, str]:
     table = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")

@@ -69,15 +69,23 @@ def test_odd_rows_and_no_rows(spark, odd_documents, no_documents, benchmark):
     assert not any(values(contamination_report(odd_documents, benchmark.limit(0)), "contaminated"))
 
 
-def test_no_python_runs_and_only_the_filter_need_be_broadcast(spark):
+def test_no_python_runs_and_only_the_filter_need_be_broadcast(spark, stored_plans):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     benchmark = documents(session, ITEMS).withColumnRenamed("doc_id", "item_id")
     report = contamination_report(documents(session, [ORIGINAL, prose(0)]), benchmark)
     assert sorted(tuples(report, "doc_id", "contaminated")) == [(0, True), (1, False)]
-    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(report))
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(report))) == {"word"}
-    assert plan_of(report).count("xxhash64(verbatim") == 1
+    plans = "".join([*stored_plans, plan_of(report)])
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plans)
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plans) == ["word"]
+
+
+def test_a_preamble_that_many_items_and_many_documents_share(spark):
+    preamble = prose(0, 20)
+    benchmark = documents(spark, [f"{preamble} ask {prose(seed, 10)}" for seed in range(1, 2001)])
+    docs = documents(spark, [f"{prose(-seed, seed % 9)} {preamble}" for seed in range(5000, 15_000)])
+    report = contamination_report(docs, benchmark.withColumnRenamed("doc_id", "item_id"))
+    assert bag(report, "n_items", "item_id", "matched_tokens") == {(2000, 0, 20): 10_000}
 
 
 def test_a_very_long_item(spark):
