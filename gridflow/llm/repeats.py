@@ -199,7 +199,8 @@ def _cut(docs: DataFrame, min_bytes: int, shard_stretches: int, whole_characters
         return struct_array(spans=pa.array(removed, pa.list_(_SPAN)), kept=pa.array(kept, pa.binary()))
 
     content = text_bytes("row.text")
-    marked = keyed(docs).join(repeated_spans(docs, min_bytes, shard_stretches), "key", "left")
+    # The spans grow with the corpus and take far more memory than their files suggest, so they are never broadcast.
+    marked = keyed(docs).join(repeated_spans(docs, min_bytes, shard_stretches).hint("merge"), "key", "left")
     cut = with_parsed(marked, "cut", cut_texts(F.when(F.isnotnull("spans"), content), "spans"))
     return cut.select("row", "cut.spans", F.coalesce("cut.kept", content).alias("kept"))
 
