@@ -92,8 +92,9 @@ def candidate_links(sets: DataFrame, forest: Forest, store: Store) -> DataFrame:
     Branching would hardly shrink a large node whose sets resemble each other, such as a family of near copies. Its
     sets all count as candidates, and so do those of any node that is still large at the last level. Nothing is lost.
     """
-    sketches = sets.select("id", "sketch")
-    frontier = sketches.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
+    # A set has a row for every tree and branch, which Spark's size estimates overlook. So neither side is broadcast.
+    sketches = sets.select("id", "sketch").hint("merge")
+    frontier = sets.select("id", "sketch", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("node"))
     leaves, crowds = [], []
     for level in range(1, forest.depth + 1):
         placed = store(_shared_children(frontier, forest, level))
@@ -128,7 +129,8 @@ def _shared_children(frontier: DataFrame, forest: Forest, level: int) -> DataFra
     tokens = (_token_at(F.pmod(F.xxhash64(path, F.lit(step)), TOKENS)) for step in range(forest.tokens_per_branch))
     children = branched.select("id", F.xxhash64(path, *tokens).alias("node"))
     sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    return join_back(children, sizes.where(F.col("size") > 1), ["node"])
+    # Spark takes the children to be smaller than the sets that they come from, and would gather them to broadcast them.
+    return join_back(children.hint("merge"), sizes.where(F.col("size") > 1), ["node"])
 
 
 def _token_at(position: Column) -> Column:
