@@ -2,6 +2,7 @@
 
 import atexit
 import functools
+import math
 import re
 import sys
 import tempfile
@@ -20,6 +21,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The most that ``broadcast_if_small`` broadcasts, measured as JSON text.
 BROADCAST_BYTES = 32 << 20
 
+# So many readings take about 100 MB while they are sorted or grouped.
+ROWS_PER_TASK = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
@@ -61,23 +65,53 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     out the truth, but only after it has begun to shuffle the other side, however large that is.
     """
     rows = checkpointed(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts, and the rows measure ``BROADCAST_BYTES`` at most."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
-        return rows
+        return False
     size = rows.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
+    return size <= BROADCAST_BYTES
 
 
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within a block, except those that the session has chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    with _with_settings(spark, {name: settings[name] for name in settings if spark.conf.get(name, None) is None}):
+        yield
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Within a block, scan and shuffle so many rows in tasks of about ``ROWS_PER_TASK`` at most.
+
+    Spark sizes tasks by compressed bytes. Readings take twenty times that in memory, so such tasks would spill.
+    """
+    tasks, partitions = math.ceil(row_count / ROWS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.shuffle.partitions": str(max(tasks, partitions)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with _with_settings(spark, settings if tasks > min(partitions, spark.sparkContext.defaultParallelism) else {}):
+        yield
+
+
+@contextmanager
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

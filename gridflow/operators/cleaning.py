@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import nan_to_null
 from gridflow.functions.times import parse_instant
-from gridflow.schemas import READING, READING_NUMBERS
+from gridflow.operators.grouping import within_clusters
+from gridflow.schemas import READING, READING_NUMBERS, UNIT_KEY
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def clean(raw: DataFrame) -> DataFrame:
 
     Repeats are compared by the time's text, so rows that only spell it differently all stay.
     """
-    return with_event_time(raw.where(is_complete()).distinct())
+    complete, unit_and_day = raw.where(is_complete()), (*UNIT_KEY, F.substring("timestamp", 1, len("yyyy-MM-dd")))
+    return with_event_time(within_clusters(complete, unit_and_day, lambda rows: rows.distinct()))
 
 
 def cleaning_account(raw: DataFrame) -> DataFrame:

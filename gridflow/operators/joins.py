@@ -1,11 +1,16 @@
 """Joins shaped so that hot keys can be split and a large side need not be shuffled."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.execution import broadcast_if_small
+from gridflow.execution import checkpointed, fits_broadcast
+
+# Eight megabytes at most. With five million keys in it, about one in a hundred others passes the filter.
+_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 2
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,4 +29,33 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     An outer or anti join cannot broadcast the side that it keeps, so looking a small batch up in a
     large table would shuffle that table. This join can broadcast the batch's keys, if they are few.
     """
-    return stored.join(broadcast_if_small(batch.select(*key).distinct()), list(key), "left_semi")
+    return join_smaller(stored, batch.select(*key).distinct(), key, "left_semi")
+
+
+def join_smaller(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` join to a smaller side whose key has the same types.
+
+    A side that is too large to broadcast is summed up in a Bloom filter, and only the rows that pass it are shuffled.
+    """
+    side = checkpointed(side)
+    if fits_broadcast(side):
+        return rows.join(F.broadcast(side), list(key), how)
+    may_match = _may_be_among(side, key)
+    joined = rows.where(may_match).join(side.hint("merge"), list(key), how)
+    return joined if how == "left_semi" else joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
+def _may_be_among(side: DataFrame, key: Sequence[str]) -> Column:
+    """True for every key that ``side`` has, and for few others."""
+    size, digest = min(side.count() // _KEYS_PER_WORD + 1, _FILTER_WORDS), F.xxhash64(*key)
+    word = F.pmod(digest, size)
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(
+        lambda some, other: some.bitwiseOR(other),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places),
+    )
+    blank = side.sparkSession.range(size).select("id", F.lit(0))
+    marked = side.select(word.alias("word"), bits.alias("bits")).union(blank)
+    words = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(in_order, word.cast("int")).bitwiseAND(bits) == bits

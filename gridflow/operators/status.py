@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.execution import broadcast_if_small
 from gridflow.functions.evaluation import array_literal
 from gridflow.functions.numbers import finite_or_null
 from gridflow.functions.times import calendar_day, seconds_between
+from gridflow.operators.joins import join_smaller
 from gridflow.operators.model import unit_rows, usable
 from gridflow.operators.ordering import sort_key
 from gridflow.schemas import MEASURES, STATUS_COLUMNS, UNIT_KEY
@@ -24,9 +24,11 @@ def latest_rows(log: DataFrame) -> DataFrame:
     """All rows at their facility's greatest event time, ties and repeats included, with all columns.
 
     A ranking window would gather a facility's ties in one task. Instead the maxima are broadcast if
-    they are few, so that the log is not shuffled at all; otherwise Spark can split a skewed join.
+    they are few, so that the log is not shuffled at all; otherwise little more than the latest rows
+    is, and Spark can split a skewed join.
     """
-    return rows_at(log, broadcast_if_small(newest_times(log)))
+    latest = join_smaller(dated_rows(log), newest_times(log), ["facility_code", "event_time"], "left_semi")
+    return latest.select(*log.columns)
 
 
 def latest_status(log: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ MESSAGES_PER_CYCLE = 300
 
 
 def _new_feed(spark: SparkSession) -> Feed:
-    return Feed(spark, scratch_folder(spark, "feed"))
+    return Feed(spark, scratch_folder(spark, "feed"), compressed=True)
 
 
 def _new_quarantine(spark: SparkSession) -> Table:

@@ -17,6 +17,10 @@ SCHEMAS = {
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+# Options for writing compressed text. Such a file cannot be split, so its rows bound the work of one task.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 250_000}
+_GZIP_RATIO = 16
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -29,9 +33,10 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return landing_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, compressed: bool = False) -> DataStreamReader:
     """A reader for files that these jobs write. It takes a backlog in bounded batches and remembers a week's names."""
-    return spark.readStream.options(maxBytesPerTrigger=spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    per_core = _BATCH_BYTES_PER_CORE // (_GZIP_RATIO if compressed else 1)
+    return spark.readStream.options(maxBytesPerTrigger=spark.sparkContext.defaultParallelism * per_core)
 
 
 def landing_stream(spark: SparkSession) -> DataStreamReader:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.sources.commits import APPEND, Commits
-from gridflow.sources.datasets import file_stream
+from gridflow.sources.datasets import GZIP, file_stream
 from gridflow.sources.locations import Location
 
 
@@ -23,10 +23,14 @@ def as_deliveries(
 
 
 class Feed:
-    """One UTF-8 payload per line. Read by folder name, file name and line, they come in the order sent."""
+    """One UTF-8 payload per line. Read by folder name, file name and line, they come in the order sent.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A ``compressed`` feed writes its files with gzip. Files of both kinds are read either way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compressed: bool = False):
         self.spark = spark
+        self.compressed = compressed
         self.location = Location(spark, path)
         self._cycles = Commits(self.location)
 
@@ -35,7 +39,8 @@ class Feed:
         written = Observation()
 
         def write(folder: Location, notes: dict) -> None:
-            messages.observe(written, F.count("*").alias("messages")).select("payload").write.text(folder.path)
+            payloads = messages.observe(written, F.count("*").alias("messages")).select("payload")
+            payloads.write.options(**(GZIP if self.compressed else {})).text(folder.path)
             notes["messages"] = notes.get("messages", 0) + written.get["messages"]
 
         return written.get["messages"] if self._cycles.add(APPEND, label, write) else 0
@@ -50,6 +55,6 @@ class Feed:
 
     def read_stream(self) -> DataFrame:
         """The feed as a stream of deliveries."""
-        reader = file_stream(self.spark).options(recursiveFileLookup=True)
+        reader = file_stream(self.spark, self.compressed).options(recursiveFileLookup=True)
         # As a pattern, the path need not exist before the first cycle.
         return as_deliveries(reader.text(f"{self.location.path}/[^_.]*"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.execution import cached
+from gridflow.execution import bounded_tasks, cached
 from gridflow.operators import cleaning, messages
 from gridflow.operators.status import latest_status
 from gridflow.plans.dashboard import Dashboard
@@ -87,7 +87,8 @@ def publish_and_ingest(raw: DataFrame, feed: Feed, log: ReceivedLog, quarantine:
 
     start = feed.location / "_before-trip"
     start.create_once(lambda folder: (folder / "counts").write_text(json.dumps(stored_counts())))
-    feed.append(messages.encode(cleaning.clean(raw)), label="clean-readings")
+    with bounded_tasks(raw.sparkSession, raw.count()):
+        feed.append(messages.encode(cleaning.clean(raw)), label="clean-readings")
     start_subscriber(feed.read_stream(), log, quarantine, every=None).awaitTermination()
     before = json.loads((start / "counts").read_text())
     counts = TripCounts(*(now - earlier for now, earlier in zip(stored_counts(), before)))
