@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.times import calendar_day, period_number, seconds_between
+from gridflow.operators.grouping import CLUSTER, within_clusters
 from gridflow.operators.model import unit_rows
 from gridflow.operators.ordering import with_running_max
 from gridflow.operators.status import dated_rows
-from gridflow.schemas import MEASURES, NUMBER, READING_KEY, STATUS, STATUS_COLUMNS
+from gridflow.schemas import MEASURES, NUMBER, READING_KEY, STATUS, STATUS_COLUMNS, UNIT_KEY
 
 # One lost five-minute reading does not end a session.
 SESSION_GAP = timedelta(minutes=10)
@@ -57,7 +58,14 @@ def lateness(log: DataFrame) -> DataFrame:
 def undelivered(readings: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct readings for which the log has no row with the same codes, instant and measures."""
     key = [*READING_KEY, *MEASURES]
-    return readings.distinct().join(log.select(*key).distinct(), key, "left_anti").select(*readings.columns)
+
+    def not_logged(rows: DataFrame) -> DataFrame:
+        delivered = F.bool_or("from_log").over(Window.partitionBy(*key, CLUSTER))
+        return rows.distinct().withColumn("delivered", delivered).where(~F.col("delivered"))
+
+    logged = log.select(*key, F.lit(True).alias("from_log")).dropna()
+    both = readings.withColumn("from_log", F.lit(False)).unionByName(logged, allowMissingColumns=True)
+    return within_clusters(both, (*UNIT_KEY, calendar_day("event_time")), not_logged).select(*readings.columns)
 
 
 def drop_replays(log: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridflow.execution import checkpointed, run_together
+from gridflow.execution import bounded_tasks, checkpointed
 from gridflow.operators import cleaning, deliveries, messages
 from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY
 from gridflow.sources import broker
@@ -84,19 +84,17 @@ def _prepare(
 ) -> tuple[DataFrame, int]:
     """The numbered messages, and how many readings were fit to send. The pass that fills the quarantine counts them."""
     parsed = cleaning.parse_times(records)
-    readings = messages.publishable(cleaning.well_formed(parsed))
-    if missing_from is not None:
-        readings = deliveries.undelivered(readings, missing_from)
-
-    def number() -> DataFrame:
-        numbered = messages.numbered_messages(readings, cap)
-        return numbered if cap is None else checkpointed(numbered)
-
     fit = F.isnull("malformed_line") & F.isnotnull("event_time") & messages.has_sendable_fields()
     counts = Observation()
-    rejected = cleaning.rejected_records(parsed.observe(counts, F.count_if(fit).alias("prepared")))
-    numbered, _ = run_together(records.sparkSession, number, lambda: quarantine.replace(rejected))
-    return numbered, counts.get["prepared"]
+    quarantine.replace(cleaning.rejected_records(parsed.observe(counts, F.count_if(fit).alias("prepared"))))
+    prepared = counts.get["prepared"]
+
+    readings = messages.publishable(cleaning.well_formed(parsed))
+    with bounded_tasks(records.sparkSession, prepared + (0 if missing_from is None else missing_from.count())):
+        if missing_from is not None:
+            readings = deliveries.undelivered(readings, missing_from)
+        numbered = messages.numbered_messages(readings, cap)
+        return numbered if cap is None else checkpointed(numbered), prepared
 
 
 def _counted(receipts: DataFrame, counts: Observation) -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridflow import execution
-from gridflow.operators import cleaning, grouping, joins
+from gridflow.operators import cleaning, deliveries, grouping, joins
 from gridflow.operators.status import latest_rows
 from gridflow.queries import publishing
 from gridflow.schemas import READING
-from tests.support import bag, data_files, iso, raw_frame, reading, tuples, values, write_parquet
+from tests.support import bag, data_files, iso, log_frame, logged, raw_frame, reading, tuples, values, write_parquet
 
 READINGS = [reading(minutes, unit_code=unit) for minutes in range(0, 100, 5) for unit in ("A1", "A2", "A3")]
 
@@ -73,3 +73,13 @@ def test_a_log_with_many_facilities_is_screened_before_it_is_shuffled(session):
     log = session.range(1000).select((F.col("id") % 10).alias("facility_code"), F.timestamp_seconds("id"))
     latest = latest_rows(log.toDF("facility_code", "event_time"))
     assert re.search("Filter .*Subquery", plan_of(latest)) and latest.count() == 10
+
+
+def test_undelivered_readings_are_found_in_one_shuffle(session):
+    readings = cleaning.with_event_time(raw_frame(session, [*READINGS * 2, reading(500, power_mw=-0.0)]))
+    log = log_frame(session, [logged(0), logged(0), logged(5, power_mw=None), logged(500, power_mw=0.0), logged(900)])
+    missing = deliveries.undelivered(readings, log)
+    assert plan_of(missing).count("Exchange") == 1
+    key = ["facility_code", "unit_code", "event_time", "power_mw", "emissions_t"]
+    assert bag(missing) == bag(readings.distinct().join(log, key, "left_anti"), *readings.columns)
+    assert missing.count() == len(READINGS) - 1
