@@ -62,10 +62,15 @@ def send_to_broker(records: DataFrame, topic: broker.Topic, work_dir: str, cap:
         Table(folder.spark, (folder / name).path) for name in ("outbox", "receipts", "rejected_readings")
     )
     if not outbox.exists():
-        outbox.replace(_prepare(records, quarantine, cap)[0].select("seq", *UNIT_KEY, "payload"))
-    sent = broker.send_at_most_once(outbox.read(), ["seq"], topic, folder / "ledger")
-    counts = Observation()
-    receipts.replace(_counted(sent.drop(*UNIT_KEY), counts))
+        # As fields, with each unit's side by side, messages take a fraction of the room that their payloads would.
+        outbox.replace(_prepare(records, quarantine, cap)[0].drop("payload").sortWithinPartitions(*UNIT_KEY, "seq"))
+    waiting, ledger = outbox.read(), folder / "ledger"
+    payload = "payload" if "payload" in waiting.columns else messages.payload(F.col("timestamp"))
+    count, counts = waiting.count(), Observation()
+    lanes = broker.lanes_of(ledger, count)
+    with bounded_tasks(folder.spark, count):
+        sent = broker.send_at_most_once(waiting, ["seq"], topic, ledger, lanes, columns=["seq", payload])
+        receipts.replace(_counted(sent, counts))
     log_sends(SendCounts(**counts.get))
     return receipts.read()
 
@@ -73,9 +78,10 @@ def send_to_broker(records: DataFrame, topic: broker.Topic, work_dir: str, cap:
 def send_cycle(readings: DataFrame, topic: broker.Topic, receipts: Table, label: str) -> SendCounts | None:
     """Send one labelled cycle of readings, and append their receipts. Return None if that has been done before."""
     ledger = receipts.location / "_ledger" / label
-    sent = broker.send_at_most_once(readings.select("*", messages.payload()), messages.EVENT_ORDER, topic, ledger)
+    columns = [*READING_KEY, *MEASURES, messages.payload()]
+    sent = broker.send_at_most_once(readings, messages.EVENT_ORDER, topic, ledger, columns=columns)
     counts = Observation()
-    stored = receipts.append(_counted(sent.select(*READING_KEY, *MEASURES, "outcome", "error"), counts), label)
+    stored = receipts.append(_counted(sent, counts), label)
     return SendCounts(**counts.get) if stored else None
 
 

@@ -13,7 +13,7 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager, nullco
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -34,6 +34,7 @@ UNCONFIRMED = "unconfirmed"
 
 # A ledger holds only for the number of lanes and the block size that it was begun with.
 LANES = 32
+MESSAGES_PER_LANE = 50_000
 MESSAGES_PER_BLOCK = 20_000
 MESSAGES_IN_FLIGHT = 256
 MQTT_PORT = 1883
@@ -85,6 +86,14 @@ def dry_run(max_name_bytes: int = 255) -> Topic:
     return lambda: nullcontext(send)
 
 
+def lanes_of(ledger: Location, message_count: int) -> int:
+    """Enough lanes for a task to sort each in memory. A ledger keeps the number that it was begun with."""
+    lanes = max(LANES, message_count // MESSAGES_PER_LANE)
+    ledger.create_once(lambda folder: (folder / "_lanes").write_text(str(lanes)))
+    noted = ledger / "_lanes"
+    return int(noted.read_text()) if noted.exists() else LANES
+
+
 def send_at_most_once(
     messages: DataFrame,
     order: Sequence[str],
@@ -92,12 +101,15 @@ def send_at_most_once(
     ledger: Location,
     lanes: int = LANES,
     block_size: int = MESSAGES_PER_BLOCK,
+    columns: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Send each ``payload``, and return its row with ``outcome`` and ``error`` in its place.
 
     ``order`` must tell apart any messages that differ. A ledger belongs to one set of messages.
+    ``columns`` are selected after the shuffle, by default all. A ``payload`` that is made there need not travel.
     """
-    ledger_uri, receipt = ledger.uri(), messages.drop("payload").schema
+    columns = columns or messages.columns
+    ledger_uri, receipt = ledger.uri(), messages.select(*columns).drop("payload").schema
     kept = to_arrow_schema(receipt)
 
     def send_block(block: pa.Table) -> pa.Table:
@@ -112,9 +124,11 @@ def send_at_most_once(
         return receipts.append_column("error", pa.array(errors, pa.string()))
 
     blocks = (
-        messages.withColumns({"lane": F.pmod(F.hash(*UNIT_KEY), lanes), "payload": F.col("payload").cast("binary")})
+        messages.withColumn("lane", F.pmod(F.hash(*UNIT_KEY), lanes))
         .withColumn("place", F.row_number().over(Window.partitionBy("lane").orderBy(*order)) - 1)
         .withColumn("block", F.floor(F.col("place") / block_size))
+        .select(*columns, "lane", "place", "block")
+        .withColumn("payload", F.col("payload").cast("binary"))
     )
     # The window has left each lane in one partition, whose blocks are then taken in order.
     return blocks.groupBy("lane", "block").applyInArrow(send_block, f"{receipt.toDDL()}, outcome string, error string")
