@@ -15,7 +15,7 @@ from gridflow.sources.tables import Table, empty_frame
 def export_raw_csv(spark: SparkSession, data_dir: str) -> str:
     """Write the raw readings, unchanged, as the CSV that the batch jobs start from, and return its path."""
     path = scratch_folder(spark, "raw-csv")
-    csv.write_cache(load(spark, data_dir, "raw_readings"), path)
+    csv.write_cache(load(spark, data_dir, "raw_readings"), path, compressed=True)
     return path
 
 

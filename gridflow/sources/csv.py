@@ -16,7 +16,7 @@ from gridflow.execution import broadcast_if_small
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import parse_decimal
 from gridflow.schemas import READING, READING_NUMBERS, TEXT, record
-from gridflow.sources.datasets import landing_stream
+from gridflow.sources.datasets import GZIP, landing_stream
 from gridflow.sources.locations import Location
 
 logger = logging.getLogger(__name__)
@@ -52,13 +52,13 @@ class Files(NamedTuple):
     lines: DataFrame
 
 
-def write_csv(readings: DataFrame, path: str) -> None:
-    """Write readings with a header, keeping their order from file to file."""
+def write_csv(readings: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write readings with a header, keeping their order from file to file. ``compressed`` files use gzip."""
     readings.select(*READING.names).write.options(
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=ROWS_PER_CACHE_FILE,
+        **(GZIP if compressed else {"maxRecordsPerFile": ROWS_PER_CACHE_FILE}),
         **_DOUBLED_QUOTES,
         **_MARK_FINISHED,
     ).csv(path)
@@ -78,9 +78,9 @@ def cache_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     return False
 
 
-def write_cache(readings: DataFrame, path: str) -> bool:
+def write_cache(readings: DataFrame, path: str, compressed: bool = False) -> bool:
     """Cache readings as CSV unless the cache exists, and tell whether they were written."""
-    return cache_once(readings.sparkSession, path, lambda folder: write_csv(readings, folder))
+    return cache_once(readings.sparkSession, path, lambda folder: write_csv(readings, folder, compressed))
 
 
 def read_readings(spark: SparkSession, path: str, dialect: str = LANDED) -> DataFrame:

@@ -12,6 +12,7 @@ from gridflow.operators import cleaning, deliveries, grouping, joins
 from gridflow.operators.status import latest_rows
 from gridflow.queries import publishing
 from gridflow.schemas import READING
+from gridflow.sources.datasets import GZIP
 from tests.support import bag, data_files, iso, log_frame, logged, raw_frame, reading, tuples, values, write_parquet
 
 READINGS = [reading(minutes, unit_code=unit) for minutes in range(0, 100, 5) for unit in ("A1", "A2", "A3")]
@@ -83,3 +84,11 @@ def test_undelivered_readings_are_found_in_one_shuffle(session):
     key = ["facility_code", "unit_code", "event_time", "power_mw", "emissions_t"]
     assert bag(missing) == bag(readings.distinct().join(log, key, "left_anti"), *readings.columns)
     assert missing.count() == len(READINGS) - 1
+
+
+def test_a_compressed_csv_becomes_a_compressed_feed_in_event_order(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 10)
+    monkeypatch.setitem(GZIP, "maxRecordsPerFile", 7)
+    sent = tuples(publishing.publish_feed(session, tmp_path), "seq", "payload")
+    assert len(sent) == 2 * len(READINGS) and sent == list(enumerate(unzipped(tmp_path, ".txt")))
+    assert len(data_files(tmp_path, ".csv.gz")) > 1 and not data_files(tmp_path, ".csv")
