@@ -1,12 +1,14 @@
 """From raw rows to clean readings, and an account of what is left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.evaluation import with_parsed
 from gridflow.functions.numbers import nan_to_null
 from gridflow.functions.times import parse_instant
-from gridflow.operators.grouping import within_clusters
+from gridflow.operators.grouping import distinct_in_order, within_clusters
 from gridflow.schemas import READING, READING_NUMBERS, UNIT_KEY
 
 
@@ -64,12 +66,14 @@ def with_event_time(raw: DataFrame) -> DataFrame:
     return parse_times(raw).where(F.col("event_time").isNotNull()).select(*columns)
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Complete rows with a readable time, exact repeats counted once.
+def clean(raw: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Complete rows with a readable time, exact repeats counted once, sorted if an ``order`` is given.
 
     Repeats are compared by the time's text, so rows that only spell it differently all stay.
     """
     complete, unit_and_day = raw.where(is_complete()), (*UNIT_KEY, F.substring("timestamp", 1, len("yyyy-MM-dd")))
+    if order:
+        return with_event_time(distinct_in_order(parse_times(complete).where(F.isnotnull("event_time")), order))
     return with_event_time(within_clusters(complete, unit_and_day, lambda rows: rows.distinct()))
 
 

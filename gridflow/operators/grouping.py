@@ -31,6 +31,14 @@ def within_clusters(rows: DataFrame, by: Sequence[ColumnOrName], fold: Callable[
     return (folded.unionByName(fold(clustered.where(crowded))) if crowds else folded).drop(CLUSTER)
 
 
+def distinct_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The distinct rows, sorted, from one shuffle. Only rows with a crowd of copies are combined before it."""
+    digest = F.xxhash64(*rows.columns)
+    if crowds := _crowds(rows, digest):
+        rows = rows.where(~digest.isin(crowds)).union(rows.where(digest.isin(crowds)).distinct())
+    return rows.repartitionByRange(*order).distinct().orderBy(*order)
+
+
 def _crowds(rows: DataFrame, group: Column) -> list[int]:
     """The groups that seem to have ``CROWD_ROWS`` rows. The estimate decides a row's route, never a result."""
     if rows.isStreaming:

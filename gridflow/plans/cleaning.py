@@ -2,11 +2,12 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridflow.execution import checkpointed, run_together
+from gridflow.execution import bounded_tasks, checkpointed, run_together
 from gridflow.functions.times import iso_text
 from gridflow.operators import cleaning, profiles
 from gridflow.operators.messages import EVENT_ORDER
@@ -44,19 +45,19 @@ def load_by_header(files: csv.Files, readings: Table, quarantine: Table, refused
         logger.warning("%d files were refused for their header; see %s.", count, refused.location.path)
 
 
-def integrate(records: DataFrame, integrated_csv: str, quarantine: Table) -> bool:
+def integrate(records: DataFrame, integrated_csv: str, quarantine: Table, compressed: bool = False) -> bool:
     """Write the clean readings among CSV records in time order, unless that CSV exists.
 
     Return whether it was written. Malformed lines and unreadable times go to ``quarantine``.
     """
+    write_csv = partial(csv.write_csv, compressed=True) if compressed else csv.write_csv
 
     def write(folder: str) -> None:
-        ordered = cleaning.clean(cleaning.well_formed(cleaning.parse_times(records))).orderBy(*EVENT_ORDER)
-        run_together(
-            records.sparkSession,
-            lambda: quarantine.replace(cleaning.rejected_records(records)),
-            lambda: csv.write_csv(ordered.withColumn("timestamp", iso_text("event_time")), folder),
-        )
+        seen = Observation()
+        quarantine.replace(cleaning.rejected_records(records.observe(seen, F.count("*").alias("records"))))
+        with bounded_tasks(records.sparkSession, seen.get["records"]):
+            ordered = cleaning.clean(cleaning.well_formed(cleaning.parse_times(records)), EVENT_ORDER)
+            write_csv(ordered.withColumn("timestamp", iso_text("event_time")), folder)
 
     return csv.cache_once(records.sparkSession, integrated_csv, write)
 

@@ -18,7 +18,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "cleaning")
     integrated_csv = f"{folder}/integrated.csv"
     records = csv.read_cache(spark, export_raw_csv(spark, data_dir))
-    integrate(records, integrated_csv, Table(spark, f"{folder}/rejected_readings"))
+    integrate(records, integrated_csv, Table(spark, f"{folder}/rejected_readings"), compressed=True)
     return cleaning.with_event_time(cleaning.well_formed(csv.read_cache(spark, integrated_csv)))
 
 

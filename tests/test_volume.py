@@ -11,6 +11,7 @@ from gridflow import execution
 from gridflow.operators import cleaning, deliveries, grouping, joins
 from gridflow.operators.status import latest_rows
 from gridflow.queries import publishing
+from gridflow.queries.cleaning import clean_readings
 from gridflow.schemas import READING
 from gridflow.sources.datasets import GZIP
 from tests.support import bag, data_files, iso, log_frame, logged, raw_frame, reading, tuples, values, write_parquet
@@ -92,3 +93,21 @@ def test_a_compressed_csv_becomes_a_compressed_feed_in_event_order(session, tmp_
     sent = tuples(publishing.publish_feed(session, tmp_path), "seq", "payload")
     assert len(sent) == 2 * len(READINGS) and sent == list(enumerate(unzipped(tmp_path, ".txt")))
     assert len(data_files(tmp_path, ".csv.gz")) > 1 and not data_files(tmp_path, ".csv")
+
+
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (200, 2)])
+def test_cleaning_and_sorting_share_a_shuffle_and_a_crowd_is_combined_first(uncoalesced, monkeypatch, copies, shuffles):
+    monkeypatch.setattr(grouping, "CROWD_ROWS", 50)
+    raw = raw_frame(uncoalesced, [*reversed(READINGS), reading(power_mw=-0.0), *[reading(power_mw=0.0)] * copies])
+    order = ["event_time", "unit_code", "power_mw"]
+    clean = cleaning.clean(raw, order)
+    assert plan_of(clean).count("Exchange") == shuffles
+    assert tuples(clean) == tuples(cleaning.with_event_time(raw.distinct()).orderBy(*order))
+
+
+def test_the_integrated_csv_is_compressed_and_stays_in_time_order(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 10)
+    assert clean_readings(session, tmp_path).count() == len(READINGS)
+    (folder,) = tmp_path.glob("*/integrated.csv")
+    times = [line.split(",")[5] for line in unzipped(folder, ".csv")]
+    assert [time for time in times if time != "timestamp"] == [row["timestamp"] for row in READINGS]
