@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.geo import point
 from gridflow.functions.numbers import is_finite, nan_to_null
-from gridflow.functions.times import period_number
+from gridflow.functions.times import calendar_day, period_number
 from gridflow.market import DAY
 from gridflow.operators.cleaning import with_event_time
+from gridflow.operators.grouping import CLUSTER, within_clusters
 from gridflow.operators.joins import narrowed
 from gridflow.schemas import MEASURES, READING_KEY, UNIT_KEY
 
@@ -50,9 +51,18 @@ def measurements(raw: DataFrame) -> DataFrame:
     return timed.select("event_time", *UNIT_KEY, *(nan_to_null(name).alias(name) for name in MEASURES))
 
 
-def one_per_instant(rows: DataFrame, *precedence: str) -> DataFrame:
-    """For each unit and instant, the row that is greatest by the ``precedence`` columns; null is least."""
-    return rows.groupBy(*READING_KEY).agg(F.max(F.struct(*precedence)).alias("best")).select(*READING_KEY, "best.*")
+def one_per_instant(rows: DataFrame, *precedence: str, clustered: bool = False) -> DataFrame:
+    """For each unit and instant, the row that is greatest by the ``precedence`` columns; null is least.
+
+    A ``clustered`` result keeps each unit's day together, which costs another scan and pays off if it is stored.
+    """
+    best = F.max(F.struct(*precedence)).alias("best")
+    if clustered:
+        unit_and_day = (*UNIT_KEY, calendar_day("event_time"))
+        chosen = within_clusters(rows, unit_and_day, lambda some: some.groupBy(*READING_KEY, CLUSTER).agg(best))
+    else:
+        chosen = rows.groupBy(*READING_KEY).agg(best)
+    return chosen.select(*READING_KEY, "best.*")
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -60,9 +70,9 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite(*MEASURES))
 
 
-def readings(measured: DataFrame) -> DataFrame:
+def readings(measured: DataFrame, clustered: bool = False) -> DataFrame:
     """The series that reports build on: per unit and instant, the usable measurement with the most power."""
-    return one_per_instant(usable(measured), *MEASURES)
+    return one_per_instant(usable(measured), *MEASURES, clustered=clustered)
 
 
 def logged_readings(log: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from gridflow.execution import cached, checkpointed, run_together
+from gridflow.execution import bounded_tasks, cached, checkpointed, run_together
 from gridflow.market import DEFAULT_SELECTION, Selection
 from gridflow.operators import cleaning
 from gridflow.operators import model as derive
+from gridflow.operators.joins import join_smaller
 from gridflow.plans.cleaning import integrate
 from gridflow.plans.retrieval import retrieve
 from gridflow.schemas import MEASURES, READING_KEY
@@ -76,8 +77,9 @@ def upsert_logged(log: DataFrame, readings: DailyTable) -> DataFrame:
     with each row's ``outcome``.
     """
     trimmed = derive.unit_rows(log, "event_time", "received_at", *MEASURES)
-    with cached(derive.logged_readings(trimmed)) as logged:
+    row_count = log.count() + readings.read().count()
+    with bounded_tasks(log.sparkSession, row_count), cached(derive.logged_readings(trimmed)) as logged:
         changes = checkpointed(derive.real_changes(logged, readings.read(readings.days_of(logged))))
     readings.upsert(changes.drop("outcome"), READING_KEY)
-    merged = readings.read().join(changes.drop(*MEASURES), list(READING_KEY), "left")
+    merged = join_smaller(readings.read(), changes.drop(*MEASURES), READING_KEY, "left")
     return merged.fillna({"outcome": "unchanged"})

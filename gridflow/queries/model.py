@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.execution import run_together, scratch_folder
+from gridflow.execution import bounded_tasks, run_together, scratch_folder
 from gridflow.functions.geo import point_wkt
 from gridflow.operators import cleaning, quality
 from gridflow.operators import model as derive
@@ -79,7 +79,8 @@ def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one measurement per unit and instant, merge the logged readings in, and mark each row's outcome."""
     table = new_model(spark).measurements
-    table.replace(derive.readings(measurements(spark, data_dir)))
+    with bounded_tasks(spark, load(spark, data_dir, "raw_readings").count()):
+        table.replace(derive.readings(measurements(spark, data_dir), clustered=True))
     return upsert_logged(load(spark, data_dir, "received_log"), table)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.execution import broadcast_if_small
 from gridflow.functions.times import calendar_day
+from gridflow.operators.joins import join_smaller
 from gridflow.sources.commits import APPEND, FOLDER_PREFIX, GRACE, REPLACE, REWRITE, TIDY, Commit, Commits
 from gridflow.sources.locations import Location
 
@@ -165,7 +165,7 @@ class DailyTable(Table):
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> bool:
         """Insert rows, replacing stored rows with the same key. The key must include the time column."""
         stored = self.read(self.days_of(rows)) if self.exists() else empty_frame(self.spark, rows.schema)
-        kept = stored.join(broadcast_if_small(rows.select(*key)), list(key), "left_anti")
+        kept = join_smaller(stored, rows.select(*key), key, "left_anti")
         return self._commit(REWRITE, kept.unionByName(rows).select(*rows.columns), label)
 
     def compact(self, combine: Combine = _unchanged) -> None:

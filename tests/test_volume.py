@@ -12,7 +12,8 @@ from gridflow.operators import cleaning, deliveries, grouping, joins
 from gridflow.operators.status import latest_rows
 from gridflow.queries import publishing
 from gridflow.queries.cleaning import clean_readings
-from gridflow.schemas import READING
+from gridflow.queries.model import measurement_upsert
+from gridflow.schemas import LOG, READING
 from gridflow.sources.datasets import GZIP
 from tests.support import bag, data_files, iso, log_frame, logged, raw_frame, reading, tuples, values, write_parquet
 
@@ -111,3 +112,11 @@ def test_the_integrated_csv_is_compressed_and_stays_in_time_order(session, tmp_p
     (folder,) = tmp_path.glob("*/integrated.csv")
     times = [line.split(",")[5] for line in unzipped(folder, ".csv")]
     assert [time for time in times if time != "timestamp"] == [row["timestamp"] for row in READINGS]
+
+
+def test_an_upsert_too_large_to_broadcast_joins_only_the_rows_that_it_may_change(session, tmp_path):
+    write_parquet(tmp_path / "received_log.parquet", LOG, [logged(0), logged(5, power_mw=99.0), logged(3000)])
+    merged = measurement_upsert(session, tmp_path)
+    assert re.search("Filter .*Subquery", plan_of(merged))
+    expected = {("unchanged", 10.0): len(READINGS) - 1, ("updated", 99.0): 1, ("inserted", 10.0): 1}
+    assert bag(merged, "outcome", "power_mw") == expected
