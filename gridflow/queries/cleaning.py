@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.execution import scratch_folder
+from gridflow.execution import bounded_tasks, scratch_folder
 from gridflow.operators import cleaning, model, profiles, quality
 from gridflow.plans.cleaning import integrate, preview
 from gridflow.queries.files import export_raw_csv
@@ -29,7 +29,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five clean readings in event order."""
-    ends = preview(cleaning.clean(cleaning.parse_times(load(spark, data_dir, "raw_readings"))))
+    raw = load(spark, data_dir, "raw_readings")
+    with bounded_tasks(spark, raw.count()):
+        ends = preview(cleaning.clean(cleaning.parse_times(raw)))
     return ends.rows.select("side", "seq", "event_time", "facility_name", *UNIT_KEY, *MEASURES)
 
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridflow import execution
-from gridflow.operators import cleaning, deliveries, grouping, joins
+from gridflow.operators import cleaning, deliveries, grouping, joins, profiles
 from gridflow.operators.status import latest_rows
 from gridflow.queries import publishing
-from gridflow.queries.cleaning import clean_readings
+from gridflow.queries.cleaning import clean_readings, readings_preview
 from gridflow.queries.model import measurement_upsert
 from gridflow.schemas import LOG, READING
 from gridflow.sources.datasets import GZIP
@@ -120,3 +120,16 @@ def test_an_upsert_too_large_to_broadcast_joins_only_the_rows_that_it_may_change
     assert re.search("Filter .*Subquery", plan_of(merged))
     expected = {("unchanged", 10.0): len(READINGS) - 1, ("updated", 99.0): 1, ("inserted", 10.0): 1}
     assert bag(merged, "outcome", "power_mw") == expected
+
+
+def test_a_preview_drops_repeats_in_tasks_of_bounded_size(session, tmp_path, monkeypatch):
+    tasks, head_and_tail = [], profiles.head_and_tail
+
+    def note_tasks(rows, order, count):
+        tasks.append(rows.rdd.getNumPartitions())
+        return head_and_tail(rows, order, count)
+
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 6)
+    monkeypatch.setattr(profiles, "head_and_tail", note_tasks)
+    assert sorted(values(readings_preview(session, tmp_path), "seq")) == [*range(5), *range(55, 60)]
+    assert tasks == [20]
