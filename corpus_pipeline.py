@@ -17,14 +17,11 @@ from gridflow.llm.near_duplicates import drop_near_duplicates
 from gridflow.llm.piece_encoding import encode_pieces
 from gridflow.llm.quality_classifier import drop_low_quality
 from gridflow.llm.queries import PIECE_VOCABULARY, quality_model, read_table
-from gridflow.llm.repeats import drop_repeated_passages
+from gridflow.llm.repeats import MIN_PASSAGE_BYTES, drop_repeated_passages
 from gridflow.llm.unigram import UnigramModel
 from gridflow.session import build_session
 from gridflow.sources.scratch import scratch_tables, stored
 
-# Fifty words take more than this even if they are short ones.
-MIN_PASSAGE_BYTES = 200
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents rejected by a classifier that is trained on the folder's labels.

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from gridflow.execution import scratch_folder
 from gridflow.llm.boosting import TreeEnsemble
 from gridflow.llm.chosen_path import Forest
-from gridflow.llm.corpus import text_bytes
+from gridflow.llm.corpus import row_key, text_bytes
 from gridflow.llm.decontamination import contamination_report
 from gridflow.llm.fertility import fertility_report
 from gridflow.llm.near_duplicates import near_duplicate_components
 from gridflow.llm.piece_encoding import encode_pieces
 from gridflow.llm.quality_classifier import MIN_SCORE, quality_score, train_quality_model
-from gridflow.llm.repeats import remove_repeats
+from gridflow.llm.repeats import MIN_PASSAGE_BYTES, remove_repeats, repeated_spans
 from gridflow.llm.sharding import shuffle_into_shards
 from gridflow.llm.token_counts import count_tokens
 from gridflow.llm.token_store import write_token_store
@@ -90,15 +90,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400 bytes that occur twice in the corpus, and tell what each document loses and keeps."""
-    n_bytes = F.length(text_bytes()).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """Remove every 400 bytes that occur twice in the corpus, and tell what each document loses and keeps.
+
+    A passage of over fifty words can be shorter than that, and then stays. So ``has_repeated_passage`` tells whether
+    any ``MIN_PASSAGE_BYTES`` of a document occur twice, removed or not.
+    """
+    docs, n_bytes = read_table(spark, data_dir, "documents"), F.length(text_bytes()).cast("long")
+    repeating = repeated_spans(docs, MIN_PASSAGE_BYTES).select("key", F.lit(True).alias("has_repeated_passage"))
+    digests = remove_repeats(docs, min_bytes=400).select(
+        row_key(),
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return digests.join(repeating.hint("merge"), "key", "left").drop("key").fillna({"has_repeated_passage": False})
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from gridflow.llm import queries, queries_sql
 from gridflow.llm.vocabularies import read_vocabulary
 from tests.llm import plain
+from tests.llm.support import documents, prose
 from tests.support import bag, tuples, values
 
 
@@ -72,10 +73,20 @@ def test_uniform_shards(spark, sample_dir, sample_texts):
 
 
 def test_repeated_passages(spark, sample_dir, sample_texts):
-    expected = plain.repeat_digests([text.encode() for text in sample_texts.values()], 400)
+    texts = [text.encode() for text in sample_texts.values()]
+    digests, passages = plain.repeat_digests(texts, 400), plain.repeated_spans(texts, 200)
+    expected = [(*digest, bool(spans)) for digest, spans in zip(digests, passages)]
     assert [row[1:] for row in sorted(tuples(queries.repeated_passages(spark, sample_dir)))] == expected
 
 
+def test_a_shared_passage_that_is_too_short_to_remove_is_reported(spark, tmp_path):
+    passage = prose(0, 51)
+    texts = [f"{prose(1)} {passage}", f"{passage} {prose(2)}", prose(3), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "has_repeated_passage")
+    assert sorted(found) == [(0, 0, True), (1, 0, True), (2, 0, False), (3, 0, False)]
+
+
 def test_the_library_decodes_the_pieces_and_the_counts_agree(spark, sample_dir, sample_texts):
     encoded = dict(tuples(queries.unigram_pieces(spark, sample_dir), "doc_id", "ids"))
     library = SentencePieceProcessor(model_proto=read_vocabulary(queries.PIECE_VOCABULARY))
