@@ -74,9 +74,16 @@ def clean(raw: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     complete, unit_and_day = raw.where(is_complete()), (*UNIT_KEY, F.substring("timestamp", 1, len("yyyy-MM-dd")))
     if order:
         return with_event_time(distinct_in_order(parse_times(complete).where(F.isnotnull("event_time")), order))
+    if "event_time" in raw.columns:
+        complete = complete.withColumn("timestamp", _without_clock("timestamp"))
     return with_event_time(within_clusters(complete, unit_and_day, lambda rows: rows.distinct()))
 
 
+def _without_clock(time_text: str) -> Column:
+    """A time's text less its hours, minutes and seconds, which follow from its instant and the offset that stays."""
+    return F.overlay(time_text, F.lit(""), len("yyyy-MM-ddT") + 1, len("HH:mm:ss"))
+
+
 def cleaning_account(raw: DataFrame) -> DataFrame:
     """Per facility code as given, how many rows each step of ``clean`` drops and how many remain."""
     versions = raw.groupBy(*READING.names).agg(F.count("*").alias("copies"))

@@ -56,6 +56,25 @@ def last_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> D
     return last.withColumn(name, F.col(name) + skipped)
 
 
+def partition_ends(rows: DataFrame, order: Sequence[str], count: int) -> tuple[DataFrame, int]:
+    """Each partition's first and last ``count`` rows, and the number of all the others. ``rows`` is computed once."""
+    placed = rows.sortWithinPartitions(*map(F.asc_nulls_last, order)).select(
+        F.struct("*").alias("row"),
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias("place"),
+    )
+    row, place = F.col("row"), F.col("place")
+    # When sorted rows are dealt in turn onto ``count`` piles, the first lie at the bottom and the last on top.
+    bottom, top = F.collect_list(F.when(place < count, row)), F.max_by(row, F.when(place >= count, place))
+    piles = checkpointed(
+        placed.groupBy("part", place % max(count, 1)).agg(
+            F.array_compact(F.array_append(bottom, top)).alias("ends"), F.count("*").alias("height")
+        )
+    )
+    others = piles.select(F.zeroifnull(F.sum(F.col("height") - F.size("ends")))).first()[0]
+    return piles.select(F.inline("ends")), others
+
+
 def with_running_max(rows: DataFrame, key: str, order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the greatest value of a column among a key's rows up to each row.
 

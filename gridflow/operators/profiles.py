@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.numbers import finite_or_null, is_finite
 from gridflow.functions.times import calendar_day, floor_time, seconds_between
 from gridflow.market import HOUR
-from gridflow.operators.ordering import first_rows, last_rows, values_at
+from gridflow.operators.ordering import first_rows, last_rows, partition_ends, values_at
 from gridflow.schemas import MEASURES, UNIT_KEY
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -23,7 +23,9 @@ SKETCH_BITS = 14
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first and last rows by the ``order`` columns, with ``side`` and their position ``seq`` among all."""
-    head, tail = first_rows(rows, order, count, "seq"), last_rows(rows, order, count, "seq")
+    ends, between = partition_ends(rows, order, count)
+    head = first_rows(ends, order, count, "seq")
+    tail = last_rows(ends, order, count, "seq").withColumn("seq", F.col("seq") + between)
     return head.select(F.lit("head").alias("side"), "*").unionByName(tail.withColumn("side", F.lit("tail")))
 
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridflow.operators.ordering import first_rows, last_rows, number_rows, with_running_max
-from gridflow.operators.profiles import exact_profile
-from tests.support import NAN, raw_frame, reading, tuples, values
+from gridflow.operators.profiles import exact_profile, head_and_tail
+from tests.support import NAN, bag, raw_frame, reading, tuples, values
 
 
 def test_positions_have_no_gaps_and_equal_rows_are_shared_out(uncoalesced):
@@ -29,6 +29,18 @@ def test_first_and_last_rows_have_their_positions_among_all(spark, count):
     assert tuples(last_rows(rows, ["value"], count, "position")) == everything[-count:]
 
 
+@pytest.mark.parametrize(
+    "size, partitions, count", [(0, 2, 5), (3, 8, 5), (7, 1, 5), (11, 1, 5), (31, 3, 5), (900, 2, 200), (9, 2, 0)]
+)
+def test_head_and_tail_are_the_ends_of_the_whole_order(spark, size, partitions, count):
+    value = F.get(F.array(*map(F.lit, [NAN, 2.0, None, -1.0])), F.col("id") % 4)
+    rows = spark.range(0, size, 1, partitions).select(value, F.nullif(F.col("id") % 3, F.lit(2))).toDF("value", "tie")
+    everything = number_rows(rows, rows.columns, "seq")
+    head = everything.where(F.col("seq") < count).select(F.lit("head"), "*")
+    tail = everything.where(F.col("seq") >= size - count).select(F.lit("tail"), "*")
+    assert bag(head_and_tail(rows, rows.columns, count)) == bag(head) + bag(tail)
+
+
 def test_a_running_maximum_carries_over_from_partition_to_partition(uncoalesced):
     key = F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 7)
     rows = uncoalesced.range(3000).select(key.alias("key"), "id", (F.col("id") * 7919 % 1000).alias("value"))

@@ -133,3 +133,34 @@ def test_a_preview_drops_repeats_in_tasks_of_bounded_size(session, tmp_path, mon
     monkeypatch.setattr(profiles, "head_and_tail", note_tasks)
     assert sorted(values(readings_preview(session, tmp_path), "seq")) == [*range(5), *range(55, 60)]
     assert tasks == [20]
+
+
+def test_head_tail_and_count_come_from_one_pass(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def note_row(number):
+        computed.add(1)
+        return (number,)
+
+    rows = spark.createDataFrame(spark.sparkContext.range(100, numSlices=4).map(note_row), "value long")
+    ends = tuples(profiles.head_and_tail(rows, ["value"], 2))
+    assert sorted(ends) == [("head", 0, 0), ("head", 1, 1), ("tail", 98, 98), ("tail", 99, 99)]
+    assert computed.value == 100
+
+
+def test_a_parsed_time_is_not_shuffled_twice_and_its_spellings_stay_apart(spark, monkeypatch):
+    shuffled = []
+
+    def note_times(rows, by, fold):
+        shuffled.extend(values(rows.where("unit_code = 'A1'"), "timestamp"))
+        return grouping.within_clusters(rows, by, fold)
+
+    # Made up for the test: several spellings of one instant, its neighbours, and unreadable times.
+    clocks = ["T00:01:00", " 00:01:00", "T00:01:00Z", "T00:01:00.0Z", "T10:01:00+10:00", "T00:01:01", "T00:01:00.5"]
+    clocks += ["T00:00:60", "T24:00:00", "T00:01", ""]
+    odd = [reading(unit_code="B1", timestamp=f"2026-05-09{clock}") for clock in clocks]
+    raw = raw_frame(spark, (READINGS + odd) * 2)
+    monkeypatch.setattr(cleaning, "within_clusters", note_times)
+    clean = cleaning.clean(cleaning.parse_times(raw))
+    assert bag(clean) == bag(cleaning.with_event_time(raw.distinct())) and clean.count() == len(READINGS) + 7
+    assert len(set(shuffled)) == 1
