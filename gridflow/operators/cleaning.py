clean_readings: parse the raw CSV twice instead of four times

Symptom: clean_readings unzipped and parsed the whole raw CSV four times to write one integrated CSV.
Evidence: On 6.1 million readings the quarantine, the search for much-repeated rows, the sort's range sampling and the shuffle each scanned the CSV at about the same CPU cost, though the middle two kept only a sample.
Fix: The pass that fills the quarantine also sets a sample aside, and the repeated rows and the sort's ranges both come from it. The range number takes the room of the time of day, which was shuffled a second time as text. Inputs with few rows per partition keep Spark's own ranges and their pass, and much-repeated rows keep theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2144 -> 1733 s, shuffle 1.89 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.44 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 243 -> 252 MB; at 6 GB of input CPU 11466 -> 9150 s, shuffle 14.34 -> 13.14 GB, spill 0.00 -> 0.00 GB, read 28.37 -> 20.52 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2037 -> 1658 s, shuffle 2.20 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.64 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 243 -> 252 MB.

@@ -27,10 +27,15 @@ def as_records(raw: DataFrame) -> DataFrame:
     return raw.select(*READING.names, absent.alias("malformed_line"), absent.alias("source_file"))
 
 
+def reason_to_reject() -> Column:
+    """Why a record with a parsed time belongs in quarantine, or null if it does not."""
+    unreadable = F.col("timestamp").isNotNull() & F.col("event_time").isNull()
+    return F.when(F.col("malformed_line").isNotNull(), "malformed_line").when(unreadable, "bad_time")
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """What belongs in quarantine, with a ``reason``: malformed lines, and times that are given but unreadable."""
-    unreadable = F.col("timestamp").isNotNull() & F.col("event_time").isNull()
-    reason = F.when(F.col("malformed_line").isNotNull(), "malformed_line").when(unreadable, "bad_time")
+    reason = reason_to_reject()
     return (
         parse_times(records)
         .select(*READING.names, "malformed_line", F.col("source_file").cast("string"), reason.alias("reason"))
@@ -66,17 +71,26 @@ def with_event_time(raw: DataFrame) -> DataFrame:
     return parse_times(raw).where(F.col("event_time").isNotNull()).select(*columns)
 
 
-def clean(raw: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def clean(raw: DataFrame, order: Sequence[str] = (), sample: DataFrame | None = None) -> DataFrame:
     """Complete rows with a readable time, exact repeats counted once, sorted if an ``order`` is given.
 
-    Repeats are compared by the time's text, so rows that only spell it differently all stay.
+    Repeats are compared by the time's text, so rows that only spell it differently all stay. The sort is planned from
+    a stored ``sample`` of the raw rows, if there is one, instead of further passes over them.
     """
-    complete, unit_and_day = raw.where(is_complete()), (*UNIT_KEY, F.substring("timestamp", 1, len("yyyy-MM-dd")))
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        complete = rows.where(is_complete())
+        if order:
+            complete = parse_times(complete).where(F.isnotnull("event_time"))
+        if "event_time" in complete.columns:
+            complete = complete.withColumn("timestamp", _without_clock("timestamp"))
+        return complete
+
+    planning = {} if sample is None else {"sample": comparable(sample)}
     if order:
-        return with_event_time(distinct_in_order(parse_times(complete).where(F.isnotnull("event_time")), order))
-    if "event_time" in raw.columns:
-        complete = complete.withColumn("timestamp", _without_clock("timestamp"))
-    return with_event_time(within_clusters(complete, unit_and_day, lambda rows: rows.distinct()))
+        return with_event_time(distinct_in_order(comparable(raw), order, **planning))
+    unit_and_day = (*UNIT_KEY, F.substring("timestamp", 1, len("yyyy-MM-dd")))
+    return with_event_time(within_clusters(comparable(raw), unit_and_day, lambda rows: rows.distinct()))
 
 
 def _without_clock(time_text: str) -> Column:

@@ -16,6 +16,13 @@ CLUSTER = "_cluster"
 # A group of about so many rows is not left to one task.
 CROWD_ROWS = 100_000
 _SEEN_OF_A_CROWD = 50
+# With fewer sampled rows per partition the input is small, and Spark's own ranges, which it can merge, suit it better.
+_SEEN_OF_A_RANGE = 20
+
+
+def sample_share() -> float:
+    """The share of all rows that a sample must hold to show the crowds among them."""
+    return min(_SEEN_OF_A_CROWD / CROWD_ROWS, 1.0)
 
 
 def within_clusters(rows: DataFrame, by: Sequence[ColumnOrName], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -31,17 +38,40 @@ def within_clusters(rows: DataFrame, by: Sequence[ColumnOrName], fold: Callable[
     return (folded.unionByName(fold(clustered.where(crowded))) if crowds else folded).drop(CLUSTER)
 
 
-def distinct_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The distinct rows, sorted, from one shuffle. Only rows with a crowd of copies are combined before it."""
+def distinct_in_order(rows: DataFrame, order: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
+    """The distinct rows, sorted, from one shuffle. Only rows with a crowd of copies are combined before it.
+
+    A stored ``sample``, a random ``sample_share`` of the rows, spares the passes that find the crowds and the ranges.
+    """
     digest = F.xxhash64(*rows.columns)
-    if crowds := _crowds(rows, digest):
+    if crowds := _crowds(rows, digest, sample):
         rows = rows.where(~digest.isin(crowds)).union(rows.where(digest.isin(crowds)).distinct())
-    return rows.repartitionByRange(*order).distinct().orderBy(*order)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if sample is None or sample.count() < partitions * _SEEN_OF_A_RANGE:
+        return rows.repartitionByRange(*order).distinct().orderBy(*order)
+    in_ranges = _into_ranges(rows, order, sample.where(~digest.isin(crowds)), partitions)
+    return in_ranges.distinct().drop(CLUSTER).sortWithinPartitions(*order)
+
+
+def _into_ranges(rows: DataFrame, order: Sequence[str], sample: DataFrame, partitions: int) -> DataFrame:
+    """Shuffle rows into the range partitions of their sample, with the partition's number as ``CLUSTER``.
+
+    ``repartitionByRange`` of the rows themselves would compute them all once more, only to draw a sample of its own.
+    """
+    key, number = F.struct(*order), F.col(CLUSTER)
+    ranges = sample.repartitionByRange(partitions, *order).groupBy(F.spark_partition_id())
+    starts = ranges.agg(F.min(key).alias("start")).select(F.sort_array(F.collect_list("start"))).scalar()
+    # A binary search for the last range that starts at or before the row.
+    numbered = rows.withColumn(CLUSTER, F.lit(0))
+    for power in reversed(range(partitions.bit_length())):
+        later = number + 2**power
+        numbered = numbered.withColumn(CLUSTER, F.when(F.get(starts, later) <= key, later).otherwise(number))
+    return numbered.repartitionById(partitions, CLUSTER)
 
 
-def _crowds(rows: DataFrame, group: Column) -> list[int]:
+def _crowds(rows: DataFrame, group: Column, sample: DataFrame | None = None) -> list[int]:
     """The groups that seem to have ``CROWD_ROWS`` rows. The estimate decides a row's route, never a result."""
     if rows.isStreaming:
         return []
-    seen = rows.sample(min(_SEEN_OF_A_CROWD / CROWD_ROWS, 1.0), seed=0).groupBy(group).count()
+    seen = (rows.sample(sample_share(), seed=0) if sample is None else sample).groupBy(group).count()
     return [row[0] for row in seen.where(F.col("count") >= _SEEN_OF_A_CROWD).collect()]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from gridflow.execution import bounded_tasks, checkpointed, run_together
 from gridflow.functions.times import iso_text
 from gridflow.operators import cleaning, profiles
+from gridflow.operators.grouping import sample_share
 from gridflow.operators.messages import EVENT_ORDER
 from gridflow.sources import csv
+from gridflow.sources.scratch import scratch_tables
 from gridflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -53,15 +55,25 @@ def integrate(records: DataFrame, integrated_csv: str, quarantine: Table, compre
     write_csv = partial(csv.write_csv, compressed=True) if compressed else csv.write_csv
 
     def write(folder: str) -> None:
-        seen = Observation()
-        quarantine.replace(cleaning.rejected_records(records.observe(seen, F.count("*").alias("records"))))
-        with bounded_tasks(records.sparkSession, seen.get["records"]):
-            ordered = cleaning.clean(cleaning.well_formed(cleaning.parse_times(records)), EVENT_ORDER)
+        parsed = cleaning.parse_times(records)
+        row_count, sample = _screen(parsed, quarantine)
+        with bounded_tasks(records.sparkSession, row_count):
+            ordered = cleaning.clean(cleaning.well_formed(parsed), EVENT_ORDER, cleaning.well_formed(sample))
             write_csv(ordered.withColumn("timestamp", iso_text("event_time")), folder)
 
     return csv.cache_once(records.sparkSession, integrated_csv, write)
 
 
+def _screen(parsed: DataFrame, quarantine: Table) -> tuple[int, DataFrame]:
+    """Fill the quarantine, and return the number of records and a sample of them, all from one pass."""
+    seen = Observation()
+    marked = parsed.observe(seen, F.count("*").alias("records")).withColumn("sampled", F.rand(0) < sample_share())
+    with scratch_tables(parsed.sparkSession, "screening") as store:
+        set_aside = store(marked.where(F.col("sampled") | cleaning.reason_to_reject().isNotNull()))
+        quarantine.replace(cleaning.rejected_records(set_aside))
+        return seen.get["records"], checkpointed(set_aside.where("sampled").drop("sampled"))
+
+
 def preview(clean: DataFrame, count: int = 5) -> Preview:
     """The first and last clean readings in event order, how many there are in all, and their types."""
     rows = checkpointed(profiles.head_and_tail(clean, EVENT_ORDER, count))

@@ -9,15 +9,27 @@ from pyspark.sql import functions as F
 
 from gridflow import execution
 from gridflow.operators import cleaning, deliveries, grouping, joins, profiles
+from gridflow.operators.messages import EVENT_ORDER
 from gridflow.operators.status import latest_rows
+from gridflow.plans.cleaning import integrate
 from gridflow.queries import publishing
 from gridflow.queries.cleaning import clean_readings, readings_preview
 from gridflow.queries.model import measurement_upsert
 from gridflow.schemas import LOG, READING
+from gridflow.sources import csv
 from gridflow.sources.datasets import GZIP
+from gridflow.sources.tables import Table
 from tests.support import bag, data_files, iso, log_frame, logged, raw_frame, reading, tuples, values, write_parquet
 
 READINGS = [reading(minutes, unit_code=unit) for minutes in range(0, 100, 5) for unit in ("A1", "A2", "A3")]
+# Made up for the test: missing values, an unreadable time, both zeros, padding, and another spelling of an instant.
+ODD_READINGS = [
+    *(reading(**{name: None}) for name in READING.names),
+    *(reading(power_mw=power) for power in (float("nan"), float("inf"), 0.0, -0.0)),
+    reading(timestamp="soon"),
+    reading(unit_code=" A1", facility_name=""),
+    reading(timestamp=iso(0).replace("T", " ")),
+]
 
 
 @pytest.fixture
@@ -36,6 +48,17 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metered(rows):
+    """The same rows, and a counter of how many of them have been computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note_row(row):
+        computed.add(1)
+        return row
+
+    return rows.sparkSession.createDataFrame(rows.coalesce(2).rdd.map(note_row), rows.schema), computed
+
+
 def unzipped(folder, suffix: str) -> list[str]:
     files = data_files(folder, f"{suffix}.gz")
     return [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
@@ -114,6 +137,36 @@ def test_the_integrated_csv_is_compressed_and_stays_in_time_order(session, tmp_p
     assert [time for time in times if time != "timestamp"] == [row["timestamp"] for row in READINGS]
 
 
+@pytest.mark.parametrize(
+    "rows, passes", [((READINGS + ODD_READINGS) * 3, 2), (READINGS + ODD_READINGS + [reading(50)] * 200, 3), ([], 0)]
+)
+def test_integrating_takes_two_passes_and_a_third_for_crowds(uncoalesced, tmp_path, monkeypatch, rows, passes):
+    monkeypatch.setattr(grouping, "CROWD_ROWS", 50)
+    raw, computed = metered(raw_frame(uncoalesced, rows))
+    records, quarantine = cleaning.as_records(raw), Table(uncoalesced, tmp_path / "rejected")
+    integrate(records, str(tmp_path / "integrated"), quarantine)
+    assert computed.value == passes * len(rows)
+
+    files = (csv.read_cache(uncoalesced, str(file)) for file in data_files(tmp_path / "integrated", ".csv"))
+    written = [row for file in files for row in tuples(cleaning.with_event_time(cleaning.well_formed(file)))]
+    assert written == tuples(cleaning.with_event_time(raw.dropna().distinct()).orderBy(*EVENT_ORDER))
+    assert bag(quarantine.read()) == bag(cleaning.rejected_records(records))
+
+
+def test_ranges_from_a_sample_share_out_a_busy_instant(uncoalesced, monkeypatch):
+    monkeypatch.setattr(grouping, "CROWD_ROWS", 50)
+    raw = raw_frame(uncoalesced, [reading(unit_code=f"U{number}") for number in range(400)] + [reading()] * 400)
+    clean = cleaning.clean(raw, EVENT_ORDER, sample=raw)
+    sizes = bag(clean, F.spark_partition_id())
+    assert len(sizes) == 8 and sum(sizes.values()) == 401 and max(sizes.values()) < 60
+
+
+def test_a_lopsided_sample_changes_no_result(uncoalesced):
+    raw = raw_frame(uncoalesced, (READINGS + ODD_READINGS) * 2)
+    sample = raw_frame(uncoalesced, [reading(minutes) for minutes in (20, 21, 22, 50, 55)] * 40)
+    assert tuples(cleaning.clean(raw, EVENT_ORDER, sample)) == tuples(cleaning.clean(raw).orderBy(*EVENT_ORDER))
+
+
 def test_an_upsert_too_large_to_broadcast_joins_only_the_rows_that_it_may_change(session, tmp_path):
     write_parquet(tmp_path / "received_log.parquet", LOG, [logged(0), logged(5, power_mw=99.0), logged(3000)])
     merged = measurement_upsert(session, tmp_path)
