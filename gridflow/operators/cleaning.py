stream_feed_round_trip: take counts from passes that run anyway

Symptom: stream_feed_round_trip read seven rows for each reading, and decoded part of the feed twice.
Evidence: On 6.1 million readings one scan only counted the input and another only counted the new log. The search for refused messages started together with the log's write over a cache that was still empty, so some 645,000 messages were decoded by both.
Fix: One stored sample now sizes the tasks and shows the crowded units. The log's write observes how many messages were accepted and refused, the trip reports that count, and the quarantine reads the cached batch afterwards, only if something was refused or a stopped batch is repeated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2497 -> 1648 s, shuffle 1.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.82 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 12109 -> 10619 s, shuffle 8.68 -> 8.67 GB, spill 0.00 -> 0.00 GB, read 28.58 -> 16.87 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2558 -> 2138 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.21 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -74,8 +74,8 @@ def with_event_time(raw: DataFrame) -> DataFrame:
 def clean(raw: DataFrame, order: Sequence[str] = (), sample: DataFrame | None = None) -> DataFrame:
     """Complete rows with a readable time, exact repeats counted once, sorted if an ``order`` is given.
 
-    Repeats are compared by the time's text, so rows that only spell it differently all stay. The sort is planned from
-    a stored ``sample`` of the raw rows, if there is one, instead of further passes over them.
+    Repeats are compared by the time's text, so rows that only spell it differently all stay. The shuffle is planned
+    from a stored ``sample`` of the raw rows, if there is one, instead of further passes over them.
     """
 
     def comparable(rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def clean(raw: DataFrame, order: Sequence[str] = (), sample: DataFrame | None =
     if order:
         return with_event_time(distinct_in_order(comparable(raw), order, **planning))
     unit_and_day = (*UNIT_KEY, F.substring("timestamp", 1, len("yyyy-MM-dd")))
-    return with_event_time(within_clusters(comparable(raw), unit_and_day, lambda rows: rows.distinct()))
+    return with_event_time(within_clusters(comparable(raw), unit_and_day, lambda rows: rows.distinct(), **planning))
 
 
 def _without_clock(time_text: str) -> Column:

@@ -4,11 +4,13 @@ A shuffle by all columns scatters a unit's readings. Side by side, their names,
 of that, in the shuffle and in whatever is written after it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridflow.execution import checkpointed
 from gridflow.functions.evaluation import ColumnOrName
 
 CLUSTER = "_cluster"
@@ -25,14 +27,28 @@ def sample_share() -> float:
     return min(_SEEN_OF_A_CROWD / CROWD_ROWS, 1.0)
 
 
-def within_clusters(rows: DataFrame, by: Sequence[ColumnOrName], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def sample_and_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A stored, random ``sample_share`` of the rows, and an estimate of their number, from one pass.
+
+    The estimate is three standard deviations high, so that tasks which are sized by it do not turn out too large.
+    """
+    drawn = Observation()
+    sample = checkpointed(rows.sample(sample_share(), seed=0).observe(drawn, F.count("*").alias("rows")))
+    seen = drawn.get["rows"]
+    return sample, math.ceil((seen + 3 * math.sqrt(seen)) / sample_share())
+
+
+def within_clusters(
+    rows: DataFrame, by: Sequence[ColumnOrName], fold: Callable[[DataFrame], DataFrame], sample: DataFrame | None = None
+) -> DataFrame:
     """``fold`` of all rows, after one shuffle in which those that agree in ``by`` travel together.
 
     ``fold`` must have the added column ``CLUSTER`` among the keys of its aggregates and windows. Crowded clusters are
-    left to the shuffles of ``fold`` itself, which combine their repeats first and spread the rest.
+    left to the shuffles of ``fold`` itself, which combine their repeats first and spread the rest. A stored ``sample``
+    of the rows spares the pass that finds them.
     """
     clustered = rows.withColumn(CLUSTER, F.xxhash64(*by))
-    crowds = _crowds(rows, F.xxhash64(*by))
+    crowds = _crowds(rows, F.xxhash64(*by), sample)
     crowded = F.col(CLUSTER).isin(crowds)
     folded = fold(clustered.where(~crowded).repartition(CLUSTER))
     return (folded.unionByName(fold(clustered.where(crowded))) if crowds else folded).drop(CLUSTER)

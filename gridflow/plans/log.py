@@ -1,8 +1,10 @@
 """Taking deliveries into the log and into a stored status table, one batch at a time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from gridflow.execution import cached, run_together
+from pyspark.sql import DataFrame, Observation
+
+from gridflow.execution import cached
 from gridflow.operators import messages
 from gridflow.operators.status import updated_status
 from gridflow.schemas import STATUS_COLUMNS
@@ -10,16 +12,25 @@ from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
 
 
-def ingest(decoded: DataFrame, log: ReceivedLog, quarantine: Table, label: str | None = None) -> bool:
+def ingest(
+    decoded: DataFrame,
+    log: ReceivedLog,
+    quarantine: Table,
+    label: str | None = None,
+    report: Callable[[int], object] | None = None,
+) -> bool:
     """Append accepted deliveries to the log and the others to ``quarantine``, once per label.
 
-    Return whether the log took them now. ``decoded`` is read twice, so cache it.
+    Return whether the log took them now; if so, ``report`` is told how many. Refused deliveries take a second pass
+    over ``decoded``, so cache it.
     """
-    appended, _ = run_together(
-        decoded.sparkSession,
-        lambda: log.append(messages.accepted(decoded), label),
-        lambda: quarantine.append_any(messages.rejected(decoded), label),
-    )
+    # One write after the other: started together, both would find the cache empty and decode the same deliveries.
+    verdicts, refused = Observation(), messages.rejected(decoded)
+    appended = log.append(messages.accepted(decoded.observe(verdicts, *messages.verdict_counts())), label)
+    none_refused = appended and verdicts.get["rejected"] == 0
+    quarantine.append_any(refused.limit(0) if none_refused else refused, label)
+    if appended and report:
+        report(verdicts.get["accepted"])
     return appended
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.execution import bounded_tasks, cached
 from gridflow.operators import cleaning, messages
+from gridflow.operators.grouping import sample_and_size
 from gridflow.operators.status import latest_status
 from gridflow.plans.dashboard import Dashboard
 from gridflow.plans.log import ingest
@@ -38,16 +39,17 @@ def start_subscriber(
     every: timedelta | None = REFRESH,
     keep_compacted: timedelta | None = None,
     then: Callable[[DataFrame], object] | None = None,
+    report: Callable[[int], object] | None = None,
 ) -> StreamingQuery:
     """Append every accepted delivery to the log, however late or repeated, and quarantine the others.
 
     With ``keep_compacted``, this run's appends are removed that long after a compaction has taken them in.
-    ``then`` is called with the rows that a batch has added to the log.
+    ``then`` is called with the rows that a batch has added to the log, and ``report`` with their number.
     """
 
     def take(decoded: DataFrame, label: str) -> None:
         with cached(decoded):
-            if ingest(decoded, log, quarantine, label) and then:
+            if ingest(decoded, log, quarantine, label, report) and then:
                 then(messages.accepted(decoded))
         if keep_compacted is not None and log.version() % tables.FOLD_EVERY == 0:
             log.expire(keep_compacted)
@@ -81,16 +83,23 @@ def publish_and_ingest(raw: DataFrame, feed: Feed, log: ReceivedLog, quarantine:
 
     A rerun after a stop goes on where the last run ended. Rows stored before the first run are not counted.
     """
+    # The log is counted once, here. Each batch then adds the number that its write has observed.
+    logged = [_row_count(log)]
 
     def stored_counts() -> list[int]:
-        return [feed.message_count(), *(table.read().count() if table.exists() else 0 for table in (log, quarantine))]
+        return [feed.message_count(), sum(logged), _row_count(quarantine)]
 
     start = feed.location / "_before-trip"
     start.create_once(lambda folder: (folder / "counts").write_text(json.dumps(stored_counts())))
-    with bounded_tasks(raw.sparkSession, raw.count()):
-        feed.append(messages.encode(cleaning.clean(raw)), label="clean-readings")
-    start_subscriber(feed.read_stream(), log, quarantine, every=None).awaitTermination()
+    sample, row_count = sample_and_size(raw)
+    with bounded_tasks(raw.sparkSession, row_count):
+        feed.append(messages.encode(cleaning.clean(raw, sample=sample)), label="clean-readings")
+    start_subscriber(feed.read_stream(), log, quarantine, every=None, report=logged.append).awaitTermination()
     before = json.loads((start / "counts").read_text())
     counts = TripCounts(*(now - earlier for now, earlier in zip(stored_counts(), before)))
     logger.info("Published %d messages; %d were accepted and %d rejected.", *counts)
     return counts
+
+
+def _row_count(table: Table) -> int:
+    return table.read().count() if table.exists() else 0

@@ -139,6 +139,17 @@ def evaluate(spark, function, inputs: list, arrow_type: pa.DataType) -> list:
     return values(rows, function("input").alias("out"))
 
 
+def metered(rows: DataFrame):
+    """The same rows, and a counter of how many of them have been computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note_row(row):
+        computed.add(1)
+        return row
+
+    return rows.sparkSession.createDataFrame(rows.coalesce(2).rdd.map(note_row), rows.schema), computed
+
+
 def data_files(folder: Path, suffix: str) -> list[Path]:
     return sorted(folder.rglob(f"[!_.]*{suffix}"))
 

@@ -11,7 +11,19 @@ from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
 from gridflow.streaming.followers import LatestStatus
 from tests.odd_tables import RECEIVED_LOG
-from tests.support import Interrupted, at, bag, data_files, delivery_frame, log_frame, logged, payload, tuples, values
+from tests.support import (
+    Interrupted,
+    at,
+    bag,
+    data_files,
+    delivery_frame,
+    log_frame,
+    logged,
+    metered,
+    payload,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture
@@ -143,6 +155,16 @@ def test_taking_a_batch_in_lists_no_folder_and_spends_no_commit_on_no_rejects(sp
     assert (log.read().count(), quarantine.version()) == (2, 1)
 
 
+@pytest.mark.parametrize("good, broken, passes", [(3, 0, 1), (3, 2, 2), (0, 2, 2), (0, 0, 0)])
+def test_a_batch_is_read_again_only_for_its_refused_deliveries(spark, log, tmp_path, good, broken, passes):
+    # Made up for the test: the broken payloads are cut-off JSON.
+    deliveries, computed = metered(delivery_frame(spark, [payload()] * good + [b"{"] * broken))
+    quarantine, reported = Table(spark, tmp_path / "rejected"), []
+    assert ingest(decode(deliveries), log, quarantine, "feed.0", reported.append)
+    assert computed.value == passes * (good + broken)
+    assert (reported, log.read().count(), quarantine.read().count()) == ([good], good, broken)
+
+
 def test_views_are_empty_after_a_reset(spark, log):
     log.append(log_frame(spark, [logged(5)]))
     log.define_view("all_rows")

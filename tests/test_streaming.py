@@ -311,3 +311,18 @@ def test_both_sides_end_to_end_can_be_run_again(spark, model, tmp_path):
     model.log.append(log_frame(spark, [logged()]))
     for _ in range(2):
         assert subscriber.publish_and_ingest(raw, feed, model.log, model.rejected_messages) == (clean, clean, 0)
+
+
+def test_a_trip_that_stops_between_log_and_quarantine_counts_each_message_once(spark, model, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise Interrupted
+
+    raw, feed = raw_frame(spark, RAW_READINGS), Feed(spark, tmp_path / "feed")
+    clean = cleaning.clean(raw).count()
+    # Made up for the test: a cut-off message is already waiting in the feed.
+    feed.append(spark.createDataFrame([("{",)], "payload string"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Interrupted"):
+        patch.setattr(model.rejected_messages, "append_any", stop)
+        subscriber.publish_and_ingest(raw, feed, model.log, model.rejected_messages)
+    assert subscriber.publish_and_ingest(raw, feed, model.log, model.rejected_messages) == (clean, clean, 1)
+    assert model.log.read().count() == clean

@@ -18,8 +18,23 @@ from gridflow.queries.model import measurement_upsert
 from gridflow.schemas import LOG, READING
 from gridflow.sources import csv
 from gridflow.sources.datasets import GZIP
+from gridflow.sources.feed import Feed
+from gridflow.sources.log import ReceivedLog
 from gridflow.sources.tables import Table
-from tests.support import bag, data_files, iso, log_frame, logged, raw_frame, reading, tuples, values, write_parquet
+from gridflow.streaming.subscriber import publish_and_ingest
+from tests.support import (
+    bag,
+    data_files,
+    iso,
+    log_frame,
+    logged,
+    metered,
+    raw_frame,
+    reading,
+    tuples,
+    values,
+    write_parquet,
+)
 
 READINGS = [reading(minutes, unit_code=unit) for minutes in range(0, 100, 5) for unit in ("A1", "A2", "A3")]
 # Made up for the test: missing values, an unreadable time, both zeros, padding, and another spelling of an instant.
@@ -48,17 +63,6 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def metered(rows):
-    """The same rows, and a counter of how many of them have been computed."""
-    computed = rows.sparkSession.sparkContext.accumulator(0)
-
-    def note_row(row):
-        computed.add(1)
-        return row
-
-    return rows.sparkSession.createDataFrame(rows.coalesce(2).rdd.map(note_row), rows.schema), computed
-
-
 def unzipped(folder, suffix: str) -> list[str]:
     files = data_files(folder, f"{suffix}.gz")
     return [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
@@ -70,6 +74,26 @@ def test_the_round_trip_goes_through_a_compressed_feed(session, tmp_path):
     assert sorted(times) == [iso(minutes) for minutes in range(0, 100, 5) for _ in range(3)]
 
 
+@pytest.mark.parametrize("rows, messages", [((READINGS + ODD_READINGS) * 2, len(READINGS) + 4), ([], 0)])
+def test_the_round_trip_reads_its_input_twice_and_does_not_read_its_log_back(spark, tmp_path, rows, messages):
+    raw, computed = metered(raw_frame(spark, rows))
+    log = ReceivedLog(spark, tmp_path / "log")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(log, "read", None)
+        counts = publish_and_ingest(raw, Feed(spark, tmp_path / "feed"), log, Table(spark, tmp_path / "rejected"))
+    assert computed.value == 2 * len(rows)
+    assert counts == (messages, messages, 0) and log.read().count() == messages
+
+
+def test_a_sample_shows_the_crowds_and_errs_upwards_in_the_number_of_rows(uncoalesced):
+    rows = uncoalesced.range(2_000_000).select("id", F.greatest(F.floor(F.col("id") / 100), F.lit(4000)).alias("unit"))
+    sample, size = grouping.sample_and_size(rows)
+    assert 2_000_000 <= size < 2_400_000
+    folded = grouping.within_clusters(rows, ["unit"], lambda some: some.distinct(), sample)
+    tasks = folded.select("unit", F.spark_partition_id()).distinct().groupBy("unit").count()
+    assert values(tasks.where("count > 1"), "unit") == [4000]
+
+
 def test_tasks_grow_in_number_with_the_rows_and_settings_are_put_back(session):
     before = session.conf.getAll
     with execution.bounded_tasks(session, 300 * execution.ROWS_PER_TASK):
