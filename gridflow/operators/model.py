@@ -51,15 +51,18 @@ def measurements(raw: DataFrame) -> DataFrame:
     return timed.select("event_time", *UNIT_KEY, *(nan_to_null(name).alias(name) for name in MEASURES))
 
 
-def one_per_instant(rows: DataFrame, *precedence: str, clustered: bool = False) -> DataFrame:
+def one_per_instant(
+    rows: DataFrame, *precedence: str, clustered: bool = False, sample: DataFrame | None = None
+) -> DataFrame:
     """For each unit and instant, the row that is greatest by the ``precedence`` columns; null is least.
 
-    A ``clustered`` result keeps each unit's day together, which costs another scan and pays off if it is stored.
+    A ``clustered`` result keeps each unit's day together, which pays off if it is stored. That costs another scan,
+    unless a stored ``sample`` of the rows is given.
     """
     best = F.max(F.struct(*precedence)).alias("best")
     if clustered:
         unit_and_day = (*UNIT_KEY, calendar_day("event_time"))
-        chosen = within_clusters(rows, unit_and_day, lambda some: some.groupBy(*READING_KEY, CLUSTER).agg(best))
+        chosen = within_clusters(rows, unit_and_day, lambda some: some.groupBy(*READING_KEY, CLUSTER).agg(best), sample)
     else:
         chosen = rows.groupBy(*READING_KEY).agg(best)
     return chosen.select(*READING_KEY, "best.*")
@@ -70,9 +73,10 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite(*MEASURES))
 
 
-def readings(measured: DataFrame, clustered: bool = False) -> DataFrame:
+def readings(measured: DataFrame, clustered: bool = False, sample: DataFrame | None = None) -> DataFrame:
     """The series that reports build on: per unit and instant, the usable measurement with the most power."""
-    return one_per_instant(usable(measured), *MEASURES, clustered=clustered)
+    sample = None if sample is None else usable(sample)
+    return one_per_instant(usable(measured), *MEASURES, clustered=clustered, sample=sample)
 
 
 def logged_readings(log: DataFrame) -> DataFrame:

@@ -70,14 +70,15 @@ def build_from_responses(
     return build(integrated_csv, model, keep_log=True, dialect=csv.CACHE)
 
 
-def upsert_logged(log: DataFrame, readings: DailyTable) -> DataFrame:
+def upsert_logged(log: DataFrame, readings: DailyTable, stored_count: int | None = None) -> DataFrame:
     """Merge logged readings into a table that has one row per unit and instant.
 
     Only days with a real change are rewritten, so a rerun rewrites nothing. Return the merged table
-    with each row's ``outcome``.
+    with each row's ``outcome``. A caller who knows about how many rows the table holds passes that as
+    ``stored_count``, which spares counting them. It only sizes the tasks.
     """
     trimmed = derive.unit_rows(log, "event_time", "received_at", *MEASURES)
-    row_count = log.count() + readings.read().count()
+    row_count = log.count() + (readings.read().count() if stored_count is None else stored_count)
     with bounded_tasks(log.sparkSession, row_count), cached(derive.logged_readings(trimmed)) as logged:
         changes = checkpointed(derive.real_changes(logged, readings.read(readings.days_of(logged))))
     readings.upsert(changes.drop("outcome"), READING_KEY)

@@ -7,6 +7,7 @@ from gridflow.execution import bounded_tasks, run_together, scratch_folder
 from gridflow.functions.geo import point_wkt
 from gridflow.operators import cleaning, quality
 from gridflow.operators import model as derive
+from gridflow.operators.grouping import sample_and_size
 from gridflow.plans.model import build, build_from_responses, replace_tables, upsert_logged
 from gridflow.queries.files import export_raw_csv, landing_records
 from gridflow.schemas import FACILITY_COLUMNS
@@ -79,9 +80,11 @@ def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one measurement per unit and instant, merge the logged readings in, and mark each row's outcome."""
     table = new_model(spark).measurements
-    with bounded_tasks(spark, load(spark, data_dir, "raw_readings").count()):
-        table.replace(derive.readings(measurements(spark, data_dir), clustered=True))
-    return upsert_logged(load(spark, data_dir, "received_log"), table)
+    measured = measurements(spark, data_dir)
+    sample, row_count = sample_and_size(measured)
+    with bounded_tasks(spark, row_count):
+        table.replace(derive.readings(measured, clustered=True, sample=sample))
+    return upsert_logged(load(spark, data_dir, "received_log"), table, stored_count=row_count)
 
 
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:

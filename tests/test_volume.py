@@ -3,6 +3,7 @@
 import gzip
 import json
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -199,6 +200,30 @@ def test_an_upsert_too_large_to_broadcast_joins_only_the_rows_that_it_may_change
     assert bag(merged, "outcome", "power_mw") == expected
 
 
+@pytest.mark.parametrize("crowd_rows", [50, grouping.CROWD_ROWS])
+def test_an_upsert_scans_neither_readings_nor_table_only_to_count_them(session, tmp_path, monkeypatch, crowd_rows):
+    counted, count = [], type(session.range(0)).count
+
+    def note_files(rows):
+        counted.extend(Path(file).name for file in rows.inputFiles())
+        return count(rows)
+
+    log = [logged(5, power_mw=99.0), logged(3000), logged(None), logged(unit_code=None), logged(10, power_mw=None)]
+    write_parquet(tmp_path / "received_log.parquet", LOG, log * 2)
+    write_parquet(tmp_path / "raw_readings.parquet", READING, READINGS + ODD_READINGS * 10)
+    monkeypatch.setattr(grouping, "CROWD_ROWS", crowd_rows)
+    monkeypatch.setattr(type(session.range(0)), "count", note_files)
+    expected = {("unchanged", 10.0): len(READINGS) - 1, ("updated", 99.0): 1, ("inserted", 10.0): 1}
+    assert bag(measurement_upsert(session, tmp_path), "outcome", "power_mw") == expected
+    assert counted == ["received_log.parquet"]
+
+
+def test_an_upsert_into_no_readings_inserts_the_log(session, tmp_path):
+    write_parquet(tmp_path / "raw_readings.parquet", READING, [])
+    write_parquet(tmp_path / "received_log.parquet", LOG, [logged(0), logged(0), logged(5)])
+    assert values(measurement_upsert(session, tmp_path), "outcome") == ["inserted", "inserted"]
+
+
 def test_a_preview_drops_repeats_in_tasks_of_bounded_size(session, tmp_path, monkeypatch):
     tasks, head_and_tail = [], profiles.head_and_tail
 
